@@ -80,8 +80,8 @@ def silhouette(
     within ``margin`` of the estimate, and the margin is brought below the tolerances.
     """
     labels = [(F.col(label) if isinstance(label, str) else label).cast("string") for label in labellings]
-    labelled = points.select(*map(quoted, cols), F.posexplode(F.array(*labels)).alias("labelling", "label"))
-    labelled = labelled.where("label IS NOT NULL")
+    stacked = F.posexplode(F.array(*labels).cast("array<string>")).alias("labelling", "label")
+    labelled = points.select(*map(quoted, cols), stacked).where("label IS NOT NULL")
     grid, rows = Grid(cols, by=("labelling", "label")), []
     while grid:
         cells = grid.pool(labelled)

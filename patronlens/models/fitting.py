@@ -116,7 +116,9 @@ def _fit_pooled(rows: DataFrame, likelihood: Likelihood, penalizer: float, min_c
 
         candidates = np.log(likelihood.starts(*(means @ weight / customers)))
         if customers >= min_customers:
-            points, values, _ = minimize(evaluate, candidates, _POOLED_STEPS)
+            points, values, converged = minimize(evaluate, candidates, _POOLED_STEPS)
+            if converged.any():
+                points, values = points[converged], values[converged]
             order = np.argsort(values)
             distinct = np.diff(values[order], prepend=-np.inf) > 1e-7
             candidates = points[order[distinct & (values[order] < values.min() + _RIVAL_MARGIN)]]
@@ -134,7 +136,7 @@ def _fit_pooled(rows: DataFrame, likelihood: Likelihood, penalizer: float, min_c
 
 
 def _fit_exactly(rows: DataFrame, likelihood: Likelihood, pooled_fits: Sequence[Row], max_passes: int) -> list[tuple]:
-    """Take every candidate of every group to its minimum on all rows, and keep each group's best."""
+    """Take every candidate of every group to its minimum on all rows, and keep each group's best converged one."""
     if not pooled_fits:
         return []
     owners = [fit for fit in pooled_fits for _ in fit.candidates]
@@ -146,7 +148,7 @@ def _fit_exactly(rows: DataFrame, likelihood: Likelihood, pooled_fits: Sequence[
         return _objective(sums, np.exp(points), customers[problems], penalties[problems])
 
     points, values, converged = minimize(evaluate, np.vstack([fit.candidates for fit in pooled_fits]), max_passes)
-    best = {owners[i].group: i for i in np.argsort(-values)}
+    best = {owners[i].group: i for i in np.lexsort((-values, converged))}
     return [
         (group, int(customers[i]), *np.exp(points[i]).tolist(), float(values[i]), bool(converged[i]))
         for group, i in best.items()

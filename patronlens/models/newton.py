@@ -8,6 +8,7 @@ import numpy as np
 Evaluate = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _LONGEST_STEP = 2.0
+_FURTHEST = 100.0
 _FLAT = 1e-12
 _NEGLIGIBLE_GAIN = 1e-10
 _CONVERGED_GAIN = 1e-7
@@ -38,7 +39,7 @@ def minimize(evaluate: Evaluate, starts: np.ndarray, max_steps: int) -> tuple[np
             break
         trials = points[active] + steps[active]
         new_values, new_gradients, new_hessians = evaluate(active, trials)
-        better = (new_values < values[active]) & np.isfinite(new_hessians).all(axis=(1, 2))
+        better = (new_values < values[active]) & (np.abs(trials) < _FURTHEST).all(axis=1)
         taken, refused = active[better], active[~better]
         points[taken], values[taken] = trials[better], new_values[better]
         gradients[taken], hessians[taken] = new_gradients[better], new_hessians[better]

@@ -3,6 +3,10 @@
 A customer buys at a steady rate, drawn from a gamma distribution with shape ``r`` and rate ``alpha``,
 and after each purchase leaves for good with a probability drawn from a beta distribution ``(a, b)``.
 The input has ``frequency``, ``recency_weeks`` and ``tenure_weeks``.
+
+A customer whose purchases all fall on one day has a recency of 0, and lets the likelihood grow without
+bound as ``alpha`` and ``r`` vanish. That limit forecasts nothing useful, so the fit is the best proper
+minimum of the objective.
 """
 
 import math
@@ -16,11 +20,14 @@ from patronlens.models.base import LikelihoodEstimator, LikelihoodModel, number_
 from patronlens.models.fitting import Likelihood
 from patronlens.models.likelihoods import purchase_sums
 
+# Only a new customer under a vanishing alpha would ask for more, and the terms then fall as a power anyway.
+_MAX_SERIES_TERMS = 100_000
+
 
 def _starts(frequency: float, recency: float, tenure: float) -> list[tuple[float, ...]]:
-    """Parameters with the observed purchase rate, under assumptions from early to hardly any dropout."""
+    """A neutral start, and two with the observed purchase rate: with some dropout and with hardly any."""
     interval = (tenure + 0.1) / (frequency + 0.1)
-    return [(r, r * interval, a, b) for r, a, b in [(1, 1, 1), (2, 0.3, 4), (3, 0.001, 0.3)]]
+    return [(1, tenure + 0.1, 1, 1), (2, 2 * interval, 0.3, 4), (3, 3 * interval, 0.001, 0.3)]
 
 
 PURCHASE_LIKELIHOOD = Likelihood(
@@ -88,8 +95,9 @@ class PurchaseModel(LikelihoodModel):
         odds = f"({double(weeks)} / ({double(alpha)} + tenure_weeks))"
         z = f"({double(weeks)} / ({double(alpha + weeks)} + tenure_weeks))"
         c, upper = f"({double(a + b)} + (frequency - 1))", double(a + b - 1 - r)
-        terms = f"int(ceil({double(24 + 2 * a + r)} / log1p(1 / {odds})))"
-        ratio = f"{z} * ({upper} + j) * ({double(a)} + (j - 1)) / (({c} + j) * (j + 1))"
+        terms = f"int(ceil(least({double(24 + 2 * a + r)} / log1p(1 / {odds}), {_MAX_SERIES_TERMS})))"
+        lower = f"({double(a + b)} + (frequency - 1 + j))"
+        ratio = f"{z} * ({upper} + j) * ({double(a)} + (j - 1)) / ({lower} * (j + 1))"
         series = f"aggregate(sequence({terms}, 1, -1), 1D, (rest, j) -> 1 + {ratio} * rest)"
         decay = f"{double(1 - a)} * log1p({odds})"
         leading = f"log1p({odds})" if a == 1 else f"expm1({decay}) / {double(1 - a)}"

@@ -4,10 +4,10 @@ Each operator covers all of its columns in the same scan. Null and NaN count as
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently, local_table
@@ -101,6 +101,18 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, percentiles: Sequ
     )
 
 
+def describe_stages(
+    df: DataFrame, stages: Mapping[str, Mapping[str, Column]], percentiles: Sequence[float] = WIDE_PERCENTILES
+) -> DataFrame:
+    """:func:`describe` for named values at several stages, such as raw and clean, from one scan."""
+    values = {f"{stage}/{name}": value for stage, named in stages.items() for name, value in named.items()}
+    return describe(df.withColumns(values), list(values), percentiles).selectExpr(
+        "split(column_name, '/', 2)[0] AS stage",
+        "split(column_name, '/', 2)[1] AS column_name",
+        "* EXCEPT (column_name)",
+    )
+
+
 def _tallied_box_stats(tally: DataFrame, names: Sequence[str]) -> DataFrame:
     rows = []
     for series, quartiles in enumerate(stacked_quantiles(tally, len(names), QUARTILES)):

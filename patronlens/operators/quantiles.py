@@ -170,7 +170,7 @@ def quantile_bins(
         value = f"CAST({quoted(name)} AS DOUBLE)"
         passed = "".join(f" + CAST({value} > _cuts[{series * (q - 1) + j}] AS INT)" for j in range(q - 1))
         number = F.expr(f"IF({value} IS NULL OR isnan({value}), NULL, 1{passed})")
-        bins[f"{name}_bin"] = number if labels is None else F.element_at(F.lit(list(labels)), number)
+        bins[f"{name}_bin"] = number if labels is None else F.get(F.lit(list(labels)), number - 1)
     return with_cuts.withColumns(bins).drop("_cuts")
 
 

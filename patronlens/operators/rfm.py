@@ -24,6 +24,8 @@ RFM_COLUMNS = ("customer_id", *METRICS, *SCORES, "rf_score", "rfm_score", "segme
 
 # Days from the latest purchase in a table to its analysis date.
 ANALYSIS_LAG_DAYS = 2
+# That date as a SQL aggregate over per-customer rows, in days since 1970.
+ANALYSIS_DAY = f"max({epoch_day('last_purchase')}) + {ANALYSIS_LAG_DAYS}"
 
 # Segment names by pattern over the recency digit and the frequency digit.
 SEGMENTS = {
@@ -53,7 +55,7 @@ def analysis_date(df: DataFrame, col: str, as_of: Moment | None = None, offset_d
 
 def store_activity(activity: DataFrame, as_of: Moment | None = None) -> tuple[DataFrame, Column]:
     """Materialize a per-customer table, and get the analysis date of its ``last_purchase`` from that pass."""
-    stored, seen = materialize_measuring(activity, day=f"max({epoch_day('last_purchase')}) + {ANALYSIS_LAG_DAYS}")
+    stored, seen = materialize_measuring(activity, day=ANALYSIS_DAY)
     return stored, midnight(seen["day"]) if as_of is None else moment(as_of)
 
 
@@ -136,8 +138,8 @@ def rfm_segments(codes: DataFrame, mapping: Mapping[str, str] = SEGMENTS) -> Dat
         next((name for pattern, name in mapping.items() if re.fullmatch(pattern, code)), code)
         for code in (recency + frequency for recency in "12345" for frequency in "12345")
     ]
-    index = F.expr("(recency_score - 1) * 5 + frequency_score")
-    return codes.withColumn("segment", F.element_at(F.lit(names), index))
+    index = F.expr("(recency_score - 1) * 5 + frequency_score - 1")
+    return codes.withColumn("segment", F.get(F.lit(names), index))
 
 
 def label_customers(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

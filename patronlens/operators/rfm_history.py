@@ -1,16 +1,33 @@
-"""Segmentation as it stood at the end of every month, and the moves between segments."""
+"""Segmentation over time: per trading year, as of every month's end, and the moves between segments."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.execution import local_table, materialize
-from patronlens.functions.dates import epoch_day, month_start, whole_days
+from patronlens.functions.dates import month_start, whole_days
 from patronlens.functions.money import decimal_total
 from patronlens.operators.cleaning import booked_lines
-from patronlens.operators.rfm import ANALYSIS_LAG_DAYS, METRICS, label_customers
+from patronlens.operators.rfm import ANALYSIS_DAY, METRICS, customer_activity, label_customers
+
+
+def _recency() -> Column:
+    return whole_days(F.col("last_purchase"), F.date_from_unix_date("analysis_day"))
+
+
+def segment_trading_years(lines: DataFrame, first_month: int = 12) -> DataFrame:
+    """Segment the customers of every trading year on that year's lines alone, with its own analysis date.
+
+    A year begins with the calendar month ``first_month``, and ``year_start`` is its first day.
+    """
+    year_start = f"make_date(year(invoice_date) - int(month(invoice_date) < {first_month:d}), {first_month:d}, 1)"
+    dated = booked_lines(lines).withColumn("year_start", F.expr(year_start))
+    activity = materialize(customer_activity(dated, ["year_start"]))
+    years = activity.groupBy("year_start").agg(F.expr(f"{ANALYSIS_DAY} AS analysis_day"))
+    metrics = activity.where("monetary > 0").join(F.broadcast(years), "year_start").withColumn("recency", _recency())
+    return label_customers(metrics.select("year_start", "customer_id", *METRICS), by=["year_start"])
 
 
 def monthly_activity(lines: DataFrame) -> DataFrame:
@@ -45,8 +62,7 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
 
 def monthly_runs(activity: DataFrame) -> list[tuple[date, int]]:
     """The calendar months with activity, in order, each with its analysis date in days since 1970."""
-    analysis_day = F.expr(f"max({epoch_day('last_purchase')}) + {ANALYSIS_LAG_DAYS}")
-    return sorted(map(tuple, activity.groupBy("month").agg(analysis_day).collect()))
+    return sorted(map(tuple, activity.groupBy("month").agg(F.expr(ANALYSIS_DAY)).collect()))
 
 
 def segment_runs(activity: DataFrame, runs: Sequence[tuple[date, int]]) -> DataFrame:
@@ -55,8 +71,7 @@ def segment_runs(activity: DataFrame, runs: Sequence[tuple[date, int]]) -> DataF
     standing = activity.selectExpr("*", f"inline(array({listed}))").where(
         "monetary > 0 AND month <= run_month AND (next_month IS NULL OR run_month < next_month)"
     )
-    recency = whole_days(F.col("last_purchase"), F.date_from_unix_date("analysis_day"))
-    metrics = standing.withColumn("recency", recency).select("run_month", "customer_id", *METRICS)
+    metrics = standing.withColumn("recency", _recency()).select("run_month", "customer_id", *METRICS)
     return label_customers(metrics, by=["run_month"])
 
 

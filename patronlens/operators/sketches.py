@@ -10,7 +10,6 @@ from patronlens.functions.dates import month_start
 from patronlens.functions.sql import double, quoted
 
 _COUNTED = {"customers": "customer_id", "invoices": "invoice", "products": "description"}
-_QUINTILES = [0.2, 0.4, 0.6, 0.8]
 _ID_STEPS = 1000
 
 
@@ -78,22 +77,25 @@ def approximate_rfm_scores(metrics: DataFrame, accuracy: int = 10000) -> DataFra
 
     With the default accuracy a cut is misplaced by well under 1% of the customers. Ids must be integers.
     """
-    quintiles = [F.percentile_approx(name, _QUINTILES, accuracy) for name in ("recency", "frequency", "monetary")]
-    customers, recency, frequency, monetary = metrics.agg(F.count("*"), *quintiles).collect()[0]
+    customers = metrics.count()
+    # The middle of the place that the last customer before each cut takes up.
+    places = [(customers - 1) * j // 5 + 0.5 for j in range(1, 5)] if customers else []
+    shares = [place / customers for place in places]
+    recency, frequency, monetary = metrics.approxQuantile(["recency", "frequency", "monetary"], shares, 1 / accuracy)
 
     def bin_of(passed: Sequence[str]) -> Column:
         return F.expr(" + ".join(["1", *[f"int({test})" for test in passed]]))
 
     return metrics.withColumns(
         {
-            "recency_score": 6 - bin_of([f"recency > {cut}" for cut in recency or ()]),
-            "frequency_score": bin_of(_position_cuts(metrics, customers, frequency) if customers else ()),
-            "monetary_score": bin_of([f"monetary > {double(cut)}" for cut in monetary or ()]),
+            "recency_score": 6 - bin_of([f"recency > {double(cut)}" for cut in recency]),
+            "frequency_score": bin_of(_position_cuts(metrics, places, frequency) if customers else ()),
+            "monetary_score": bin_of([f"monetary > {double(cut)}" for cut in monetary]),
         }
     )
 
 
-def _position_cuts(metrics: DataFrame, customers: int, frequencies: Sequence[int]) -> list[str]:
+def _position_cuts(metrics: DataFrame, places: Sequence[float], frequencies: Sequence[float]) -> list[str]:
     """SQL tests for being past each quintile in the order by frequency and then id.
 
     A quintile usually falls among many customers of one frequency, and a sketch of their ids tells where.
@@ -108,9 +110,9 @@ def _position_cuts(metrics: DataFrame, customers: int, frequencies: Sequence[int
         ]
     ).collect()[0]
     tests = []
-    for share, value in zip(_QUINTILES, frequencies):
+    for place, value in zip(places, frequencies):
         fewer, tied, ids = ties[distinct.index(value)]
-        lower_share = (math.floor((customers - 1) * share) + 0.5 - fewer) / tied
+        lower_share = (place - fewer) / tied
         last_id = ids[min(max(round(lower_share * _ID_STEPS), 0), _ID_STEPS)]
         tests.append(f"frequency > {value} OR (frequency = {value} AND customer_id > {last_id})")
     return tests

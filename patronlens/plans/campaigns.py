@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronlens.execution import concurrently, materialize
 from patronlens.operators import audiences
 from patronlens.operators.audiences import AUDIENCES
+from patronlens.operators.joins import attach_attributes
 from patronlens.operators.rfm import segment_snapshot
 from patronlens.operators.snapshot import INTERESTS
 from patronlens.operators.snapshot_merge import updated_snapshot
@@ -36,6 +37,13 @@ def discount_audience(spark: SparkSession, data_dir: str, output_dir: str | None
     return _export_audience(spark, data_dir, output_dir, "discount")
 
 
+def segmented_customer_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each snapshot customer's segment beside their channel and interests, for drawing up new audiences."""
+    snapshot = read_table(spark, data_dir, "customer_snapshot")
+    segments = segment_snapshot(snapshot).select("customer_id", "rfm_score", "segment")
+    return attach_attributes(segments, snapshot, ["order_channel", INTERESTS])
+
+
 def campaign_audiences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export an id list for every campaign brief, and the size of each."""
     output = JobOutput(spark, output_dir)

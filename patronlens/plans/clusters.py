@@ -28,6 +28,10 @@ def _snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rfm.snapshot_rfm_metrics(read_table(spark, data_dir, "customer_snapshot")))
 
 
+def _snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return minmax_scale(_snapshot_metrics(spark, data_dir), METRICS)
+
+
 def _sweep(points: DataFrame, ks: range, seed: int) -> dict[int, Clustering]:
     return {k: fit for k, fit in kmeans.fit_kmeans(points, FEATURES, ks, seed=seed).items() if k in ks}
 
@@ -70,21 +74,39 @@ def cluster_profile(
     return group_profile(clustered, "cluster")
 
 
+def _cost_curve(points: DataFrame, max_k: int, seed: int) -> DataFrame:
+    rows = [(k, fit.cost, fit.centres) for k, fit in _sweep(points, range(1, max_k + 1), seed).items()]
+    return local_table(points.sparkSession, rows, "k int, cost double, centres array<array<double>>")
+
+
 def elbow_curve(spark: SparkSession, data_dir: str, *, max_k: int = 29, seed: int = DEFAULT_SEED) -> DataFrame:
     """Trace the k-means cost of invoice customers from 1 to ``max_k`` clusters."""
-    fits = _sweep(_invoice_points(spark, data_dir), range(1, max_k + 1), seed)
-    rows = [(k, fit.cost, fit.centres) for k, fit in fits.items()]
-    return local_table(spark, rows, "k int, cost double, centres array<array<double>>")
+    return _cost_curve(_invoice_points(spark, data_dir), max_k, seed)
 
 
-def silhouette_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rate k-means clusterings of invoice customers, from 2 to ``max_k`` clusters, by mean silhouette."""
-    points = _invoice_points(spark, data_dir)
+def snapshot_elbow_curve(spark: SparkSession, data_dir: str, *, max_k: int = 29, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Trace the k-means cost of snapshot customers from 1 to ``max_k`` clusters."""
+    return _cost_curve(_snapshot_points(spark, data_dir), max_k, seed)
+
+
+def _silhouette_curve(points: DataFrame, max_k: int, seed: int) -> DataFrame:
     fits = list(_sweep(points, range(2, max_k + 1), seed).values())
     overall = silhouette(points, FEATURES, [fit.label() for fit in fits]).where("label IS NULL")
     score_of = dict(overall.select("labelling", "silhouette").collect())
     rows = [(len(fit.centres), score_of[i], fit.centres) for i, fit in enumerate(fits)]
-    return local_table(spark, rows, "k int, silhouette double, centres array<array<double>>")
+    return local_table(points.sparkSession, rows, "k int, silhouette double, centres array<array<double>>")
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Rate k-means clusterings of invoice customers, from 2 to ``max_k`` clusters, by mean silhouette."""
+    return _silhouette_curve(_invoice_points(spark, data_dir), max_k, seed)
+
+
+def snapshot_silhouette_sweep(
+    spark: SparkSession, data_dir: str, *, max_k: int = 9, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rate k-means clusterings of snapshot customers, from 2 to ``max_k`` clusters, by mean silhouette."""
+    return _silhouette_curve(_snapshot_points(spark, data_dir), max_k, seed)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +120,7 @@ def snapshot_cluster_count(
     spark: SparkSession, data_dir: str, *, max_k: int = 19, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Choose the number of clusters for snapshot customers at the knee of the k-means cost curve."""
-    _, costs = _cluster_at_knee(minmax_scale(_snapshot_metrics(spark, data_dir), METRICS), max_k, seed)
+    _, costs = _cluster_at_knee(_snapshot_points(spark, data_dir), max_k, seed)
     rows = [(k, costs[k], gap, k == kmeans.choose_k(costs)) for k, gap in kmeans.knee_gaps(costs).items()]
     return local_table(spark, rows, "k int, cost double, gap double, chosen boolean")
 
@@ -108,7 +130,7 @@ def snapshot_kmeans_segmentation(
 ) -> DataFrame:
     """Cluster snapshot customers with the k at the knee, and report the costs and each cluster's profile."""
     output = JobOutput(spark, output_dir)
-    points = minmax_scale(_snapshot_metrics(spark, data_dir), METRICS)
+    points = _snapshot_points(spark, data_dir)
     clustering, costs = _cluster_at_knee(points, max_k, seed)
     clustered = points.withColumns({"k": F.lit(len(clustering.centres)), "cluster": clustering.label()})
     output.report("cluster_costs", costs)

@@ -21,6 +21,11 @@ def invoice_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.classify_columns(read_table(spark, data_dir, "invoice_lines"))
 
 
+def invoice_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each invoice column's missing values, the worst first. Unlike the profile this needs no shuffle."""
+    return profiling.null_counts(read_table(spark, data_dir, "invoice_lines"))
+
+
 def snapshot_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw snapshot columns: type and missing values, and statistics of the numeric ones."""
     snapshot = read_table(spark, data_dir, "customer_snapshot")
@@ -31,19 +36,9 @@ def snapshot_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe quantity, price and line total on the raw and on the clean lines, in one scan."""
     lines = line_total(with_outcome(read_table(spark, data_dir, "invoice_lines")))
-    stages = lines.selectExpr(
-        *[f"{name} AS `raw {name}`" for name in _AMOUNTS],
-        *[f"IF(outcome = 'clean', {name}, NULL) AS `clean {name}`" for name in _AMOUNTS],
-    )
-    return _split_stage(profiling.describe(stages, percentiles=profiling.WIDE_PERCENTILES))
-
-
-def _split_stage(described: DataFrame) -> DataFrame:
-    return described.selectExpr(
-        "split_part(column_name, ' ', 1) AS stage",
-        "split_part(column_name, ' ', 2) AS column_name",
-        "* EXCEPT (column_name)",
-    )
+    raw = {name: F.col(name) for name in _AMOUNTS}
+    clean = {name: F.expr(f"IF(outcome = 'clean', {name}, NULL)") for name in _AMOUNTS}
+    return profiling.describe_stages(lines, {"raw": raw, "clean": clean})
 
 
 def invoice_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

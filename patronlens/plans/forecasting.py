@@ -103,6 +103,13 @@ def cltv_prediction(
     return predicted
 
 
+def predicted_cltv_tier_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 3, as_of: str | None = None
+) -> DataFrame:
+    """Summarize the measures and forecasts of invoice customers per tier of predicted value."""
+    return tier_summary(cltv_prediction(spark, data_dir, output_dir, months=months, as_of=as_of))
+
+
 def _predict_snapshot(output: JobOutput, capped: DataFrame, months: int, as_of: str | None) -> DataFrame:
     summary, _ = concurrently(
         output.spark,

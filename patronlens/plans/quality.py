@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently
 from patronlens.operators import cleaning
-from patronlens.operators.columns import select_columns
+from patronlens.operators.columns import column_names, select_columns
 from patronlens.operators.lifetime import CAPPED_LINE_COLUMNS, clamp_snapshot
-from patronlens.operators.outliers import cap_outliers, outlier_counts
-from patronlens.operators.profiling import box_stats_around_capping
-from patronlens.operators.snapshot import find_problems, prepare_snapshot
+from patronlens.operators.outliers import cap_outliers, outlier_counts, outlier_thresholds
+from patronlens.operators.profiling import box_stats_around_capping, describe_stages
+from patronlens.operators.snapshot import find_problems, omnichannel_totals, prepare_snapshot
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.tables import read_table
 
@@ -40,6 +40,12 @@ def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_problems(prepare_snapshot(read_table(spark, data_dir, "customer_snapshot")))
 
 
+def snapshot_negative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the whole snapshot rows of customers whose combined spend is negative, to trace where it came from."""
+    customers = omnichannel_totals(read_table(spark, data_dir, "customer_snapshot"))
+    return cleaning.negative_rows(customers, "customer_value_total")
+
+
 def outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outlier limits of quantity and price on paid lines, and count the lines beyond them."""
     limits = outlier_counts(_paid_lines(spark, data_dir), CAPPED_LINE_COLUMNS)
@@ -61,3 +67,11 @@ def snapshot_clamped_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clamp the snapshot's four running totals to the rounded limits around their 5% and 95% quantiles."""
     snapshot = read_table(spark, data_dir, "customer_snapshot")
     return clamp_snapshot(select_columns(snapshot, ["master_id"], containing="ever"))
+
+
+def snapshot_capping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the snapshot's four running totals before and after capping, to show what capping does."""
+    snapshot = read_table(spark, data_dir, "customer_snapshot")
+    before = {name: F.col(name) for name in column_names(snapshot, containing="ever")}
+    after = before | {name: limits.capped(name) for name, limits in outlier_thresholds(snapshot, list(before)).items()}
+    return describe_stages(snapshot, {"before": before, "after": after})

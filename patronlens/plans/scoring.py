@@ -3,10 +3,12 @@
 ``models_dir`` is the output folder of a job that fitted them. Without it the published estimates are used.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import union_all
+from patronlens.execution import materialize, union_all
 from patronlens.operators.lifetime import MEASURES
 from patronlens.operators.profiling import relationship
 from patronlens.operators.ranking import top_k
@@ -35,22 +37,36 @@ def discounted_cltv(spark: SparkSession, data_dir: str, *, models_dir: str | Non
     )
 
 
+def _top_lists(summary: DataFrame, lists: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    return union_all(
+        top_k(summary.select("customer_id", score.alias("score")), "score", k, ["customer_id"]).select(
+            F.lit(measure).alias("measure"), "*"
+        )
+        for measure, (score, k) in lists.items()
+    )
+
+
 def top_predicted_customers(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
-    """List the customers expected to buy most often, to spend most per order and to be worth most."""
+    """List the invoice customers expected to buy most often, to spend most per order and to be worth most."""
     models = load_models(spark, models_dir)
-    summary = lifetime_summary(spark, data_dir)
     lists = {
         "expected_purchases_1w": (models.expected_purchases(1), 10),
         "expected_purchases_4w": (models.expected_purchases(4), 10),
         "expected_order_value": (models.expected_order_value(), 5),
         "cltv_3m": (models.discounted_value(3), 50),
     }
-    return union_all(
-        top_k(summary.select("customer_id", score.alias("score")), "score", k, ["customer_id"]).select(
-            F.lit(measure).alias("measure"), "*"
-        )
-        for measure, (score, k) in lists.items()
-    )
+    return _top_lists(lifetime_summary(spark, data_dir), lists)
+
+
+def snapshot_top_predicted_customers(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
+    """List the snapshot customers expected to buy most often in 12 and 24 weeks, and to be worth most."""
+    models = load_models(spark, models_dir)
+    lists = {
+        "expected_purchases_12w": (models.expected_purchases(12), 10),
+        "expected_purchases_24w": (models.expected_purchases(24), 10),
+        "cltv_6m": (models.discounted_value(6), 20),
+    }
+    return _top_lists(materialize(snapshot_lifetime_summary(spark, data_dir)), lists)
 
 
 def purchase_frequency_fit(
@@ -60,6 +76,14 @@ def purchase_frequency_fit(
     return load_purchase_model(spark, models_dir).frequency_fit(lifetime_summary(spark, data_dir), max_frequency)
 
 
+def snapshot_frequency_fit(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, max_frequency: int = 7
+) -> DataFrame:
+    """Check the purchase model in the same way against the snapshot customers."""
+    model = load_purchase_model(spark, models_dir)
+    return model.frequency_fit(snapshot_lifetime_summary(spark, data_dir), max_frequency)
+
+
 def order_value_relationship(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """Check the spend model by how closely its order values follow those of the snapshot customers."""
     scored = load_spend_model(spark, models_dir).transform(snapshot_lifetime_summary(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import concurrently, materialize
 from patronlens.operators import rfm, rfm_history, summaries
+from patronlens.operators.cleaning import filter_values
 from patronlens.operators.joins import attach_scores
 from patronlens.operators.profiling import histogram
 from patronlens.operators.rfm import METRICS, RFM_COLUMNS, SCORES
@@ -81,6 +82,18 @@ def country_rfm_segmentation(spark: SparkSession, data_dir: str, *, as_of: str |
     return segmented.select("country", "customer_id", *METRICS, "rfm_score", "segment")
 
 
+def trading_year_segmentation(spark: SparkSession, data_dir: str, *, first_month: int = 12) -> DataFrame:
+    """Segment each trading year's customers on that year alone, so that old purchases do not count."""
+    segmented = rfm_history.segment_trading_years(read_table(spark, data_dir, "invoice_lines"), first_month)
+    return segmented.select("year_start", "customer_id", *METRICS, "rfm_score", "segment")
+
+
+def rf_code_customers(spark: SparkSession, data_dir: str, *, codes: str = "55,11") -> DataFrame:
+    """List the invoice customers with some recency and frequency codes, by default the best and the worst."""
+    segmented = rfm.segment_customers(read_table(spark, data_dir, "invoice_lines"))
+    return filter_values(segmented, "rf_score", codes.split(",")).select(*RFM_COLUMNS)
+
+
 def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
     """Segment invoice customers with exact metrics but approximate quintiles, which saves sorting them."""
     scores = approximate_rfm_scores(rfm.rfm_metrics(read_table(spark, data_dir, "invoice_lines"), as_of))
@@ -172,5 +185,13 @@ def rf_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
     """Show how recency, frequency and spend are distributed among snapshot customers."""
-    metrics = rfm.snapshot_rfm_metrics(read_table(spark, data_dir, "customer_snapshot"))
+    return _metric_histograms(rfm.snapshot_rfm_metrics(read_table(spark, data_dir, "customer_snapshot")), bins)
+
+
+def invoice_rfm_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+    """Show how recency, frequency and spend are distributed among invoice customers."""
+    return _metric_histograms(rfm.rfm_metrics(read_table(spark, data_dir, "invoice_lines")), bins)
+
+
+def _metric_histograms(metrics: DataFrame, bins: int) -> DataFrame:
     return histogram(metrics, METRICS, bins).withColumnsRenamed({"column_name": "metric", "row_count": "customers"})
