@@ -5,7 +5,7 @@ two points of a cell are more than 0.05 apart, and each further level halves the
 used only if it cannot have more occupied cells than the coarsest one could, however many rows there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -42,6 +42,19 @@ def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return total
 
 
+def nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the first on ties, and its squared distance.
+
+    Going centre by centre keeps a batch of customers in the processor's cache.
+    """
+    labels, least = np.zeros(points.shape[1], dtype=np.int32), np.full(points.shape[1], np.inf)
+    for label, centre in enumerate(centres.T):
+        distance = sum(np.square(axis - position) for axis, position in zip(points, centre))
+        np.maximum(labels, (distance < least) * np.int32(label), out=labels)
+        np.minimum(least, distance, out=least)
+    return labels, least
+
+
 @dataclass(frozen=True)
 class Grid:
     """A grid over ``cols``. Each ``by`` group is pooled apart; ``key`` asks for each cell's least key."""
@@ -111,9 +124,13 @@ class Cells:
         return None
 
 
-def pool_at_least(points: DataFrame, grid: Grid, cells: int) -> Cells:
-    """Pool on ever finer grids until there are that many cells, or one for each distinct point."""
-    pooled = grid.pool(points)
-    while len(pooled) < cells and (finer := pooled.finer_grid(min(3, (cells // max(len(pooled), 1)).bit_length()))):
-        pooled = finer.pool(points)
-    return pooled
+def pool_at_least(points: DataFrame, grid: Grid, wanted: Callable[[int], int]) -> Cells:
+    """Pool on ever finer grids until each distinct point has a cell, or there are enough for the rows.
+
+    ``wanted`` turns the number of rows into a number of cells.
+    """
+    cells = grid.pool(points)
+    enough = wanted(int(cells.weights.sum()))
+    while 0 < len(cells) < enough and (finer := cells.finer_grid((enough // len(cells)).bit_length())):
+        cells = finer.pool(points)
+    return cells

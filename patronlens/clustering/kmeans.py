@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.clustering.grid import Cells, Grid, matrix, pool_at_least, settle, squared_distances
+from patronlens.clustering.grid import Cells, Grid, matrix, nearest, pool_at_least, settle
 from patronlens.clustering.seeding import run_start
-from patronlens.functions.sql import double, quoted
+from patronlens.functions.sql import quoted
+from patronlens.functions.vectorized import vectorized
+from patronlens.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ DEFAULT_SEED = 17
 
 _CELLS_PER_CLUSTER = 16
 _MIN_CELLS = 512
+_CUSTOMERS_PER_CELL = 200
 # A clustering has settled when one more iteration would move so few customers and save so little cost.
 _MOVED_SHARE = 0.005
 _SAVED_SHARE = 0.002
@@ -36,9 +39,8 @@ def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> C
     """The number, from 1, of the centre nearest to a row; the lowest on ties and null without centres."""
     if not len(centres):
         return F.lit(None).cast("int")
-    offsets = [[f"({double(x)} - {quoted(name)})" for name, x in zip(cols, centre)] for centre in centres]
-    distances = f"array({', '.join(' + '.join(f'{d} * {d}' for d in offset) for offset in offsets)})"
-    return F.expr(f"int(array_position({distances}, array_min({distances})))")
+    by_axis = np.array(centres).T
+    return vectorized(lambda points: nearest(by_axis, points)[0] + 1, cols).cast("int")
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,9 @@ def fit_kmeans(
     if min(*ks, starts, max_iter) < 1:
         raise ValueError("The numbers of clusters, starts and iterations must be at least 1.")
     points = points.select(*map(quoted, cols))
-    cells = pool_at_least(points, Grid(cols), max(_MIN_CELLS, _CELLS_PER_CLUSTER * max(ks)))
+    # Finer cells make the starts dearer but save passes, which pays off as the customers grow.
+    least = max(_MIN_CELLS, _CELLS_PER_CLUSTER * max(ks))
+    cells = pool_at_least(points, Grid(cols), lambda rows: max(least, rows // _CUSTOMERS_PER_CELL))
     if not len(cells):
         return {}
     seeded = _best_starts(points.sparkSession, cells, sorted({min(k, len(cells)) for k in ks}), starts, max_iter, seed)
@@ -157,9 +161,8 @@ def _assign(
         for batch in batches:
             customers, parts = matrix(batch, cols), []
             for k, (centres, earlier) in trials.items():
-                distances = squared_distances(centres, customers)
-                labels, costs = distances.argmin(axis=0), distances.min(axis=0)
-                before = labels if earlier is None else squared_distances(earlier, customers).argmin(axis=0)
+                labels, costs = nearest(centres, customers)
+                before = labels if earlier is None else nearest(earlier, customers)[0]
                 part = {
                     "k": np.full(k, k),
                     "cluster": np.arange(k),
@@ -172,11 +175,11 @@ def _assign(
                 parts.append(pa.record_batch(part))
             yield pa.concat_batches(parts)
 
-    totals = ["size bigint", "moved bigint", "cost double", *[f"{name} double" for name in sums]]
+    totals = {"size": "bigint", "moved": "bigint", "cost": "double", **dict.fromkeys(sums, "double")}
     clusters = (
-        points.mapInArrow(assign_batches, f"k bigint, cluster bigint, {', '.join(totals)}, farthest array<double>")
+        points.mapInArrow(assign_batches, f"k bigint, cluster bigint, {ddl(totals)}, farthest array<double>")
         .groupBy("k", "cluster")
-        .agg(*[F.sum(name).alias(name) for name in ("size", "moved", "cost", *sums)], F.max("farthest").alias("farthest"))
+        .agg(*[F.sum(name).alias(name) for name in totals], F.max("farthest").alias("farthest"))
         .toArrow()
         .sort_by("cluster")
     )

@@ -51,10 +51,10 @@ def link_leaves(points: np.ndarray, weights: np.ndarray) -> list[Merge]:
         totals = np.bincount(group_of, summed_distances(last) * weights, count)
         distances = np.divide(totals, sizes * sizes[last], out=np.full(count, np.inf), where=sizes > 0)
         distances[last] = np.inf
-        nearest = int(distances.argmin())
+        closest = int(distances.argmin())
         # The margin lets the previous link win a tie despite rounding, so a chain cannot run in a circle.
-        if len(chain) == 1 or distances[chain[-2]] > distances[nearest] * (1 + 1e-12):
-            chain.append(nearest)
+        if len(chain) == 1 or distances[chain[-2]] > distances[closest] * (1 + 1e-12):
+            chain.append(closest)
             continue
         distance = distances[chain[-2]]
         left, right = sorted((chain.pop(), chain.pop()))
@@ -78,7 +78,7 @@ class Hierarchy:
     def __init__(self, points: DataFrame, cols: Sequence[str], key: str = "customer_id", exact_points: int = 256):
         self._points = points
         self._key_type = dict(points.dtypes)[key]
-        cells = pool_at_least(points, Grid(cols, key=key), exact_points + 1)
+        cells = pool_at_least(points, Grid(cols, key=key), lambda rows: exact_points + 1)
         keys = cells.table["_key"].to_pylist()
         order = np.array(sorted(range(len(keys)), key=keys.__getitem__), dtype=int)
         self._grid = cells.grid

@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.clustering.grid import Cells, Grid, matrix, squared_distances
+from patronlens.clustering.grid import Cells, Grid, matrix, pool_at_least, squared_distances
 from patronlens.execution import local_table, spread
 from patronlens.functions.sql import quoted
 
 log = logging.getLogger(__name__)
 
+_MIN_CELLS = 128
 # Distances worked on at a time; this many stay in the processor's cache.
 _BLOCK = 1 << 15
 
@@ -81,17 +82,16 @@ def silhouette(
     """
     labels = [(F.col(label) if isinstance(label, str) else label).cast("string") for label in labellings]
     stacked = F.posexplode(F.array(*labels).cast("array<string>")).alias("labelling", "label")
-    labelled = points.select(*map(quoted, cols), stacked).where("label IS NOT NULL")
-    grid, rows = Grid(cols, by=("labelling", "label")), []
-    while grid:
-        cells = grid.pool(labelled)
-        rows = _bracket(spread(labelled), cols, cells)
+    labelled = spread(points).select(*map(quoted, cols), stacked).where("label IS NOT NULL")
+    cells = pool_at_least(labelled, Grid(cols, by=("labelling", "label")), lambda rows: _MIN_CELLS * len(labels))
+    while True:
+        rows = _bracket(labelled, cols, cells)
         excess = max((row[-1] / (tolerance if row[1] is None else label_tolerance) for row in rows), default=0)
-        if excess <= 1:
-            break
         # Halving the cells roughly quarters the margin.
-        grid = cells.finer_grid(math.ceil(math.log(excess, 4)))
-    else:
+        if excess <= 1 or not (finer := cells.finer_grid(math.ceil(math.log(excess, 4)))):
+            break
+        cells = finer.pool(labelled)
+    if excess > 1:
         log.warning("The finest grid leaves a silhouette margin of %.1f times the tolerance.", excess)
     schema = "labelling int, label string, customers bigint, silhouette double, margin double"
     return local_table(points.sparkSession, rows, schema)

@@ -2,20 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronlens.sources.files import Files
 
+_MAX_LOCAL_ROWS = 20_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -66,6 +68,26 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def pages(df: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
+    """The rows of a table of model parameters, at most ``size`` at a time, in the order of a unique key."""
+    while page := df.orderBy(key).limit(size).collect():
+        yield page
+        if len(page) < size:
+            return
+        df = materialize(df.where(F.col(key) > page[-1][key]))
+
+
+def table_of_pages(spark: SparkSession, results: Iterable[Sequence[Sequence[Any]]], schema: str) -> DataFrame:
+    """A table of results that come page by page. They are written out as they pile up."""
+    stored, waiting = [], []
+    for page in results:
+        waiting += page
+        if len(waiting) > _MAX_LOCAL_ROWS:
+            stored.append(materialize(local_table(spark, waiting, schema)))
+            waiting = []
+    return union_all([*stored, local_table(spark, waiting, schema)])
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

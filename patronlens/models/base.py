@@ -22,7 +22,7 @@ def number_param(name: str, meaning: str) -> Param:
 
 
 class LikelihoodModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A few fitted or given numbers. Scoring uses column expressions only, so it works on streams too."""
+    """A few fitted or given numbers. Scoring goes row by row without a shuffle, so it works on streams too."""
 
     customers = Param(Params._dummy(), "customers", "customers that the model was fitted to", TypeConverters.toInt)
     objective = number_param("objective", "penalized mean negative log-likelihood of the fit")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from patronlens.execution import local_table, materialize, materialize_measuring, union_all
+from patronlens.execution import materialize_measuring, pages, table_of_pages
 from patronlens.functions.sql import quoted
 from patronlens.models.newton import minimize
 
@@ -63,15 +63,9 @@ def fit_table(
     pooled_fits = _fit_pooled(rows, likelihood, penalizer, min_customers)
     parameters = ", ".join(f"{name} double" for name in likelihood.parameters)
     schema = f"group string, customers bigint, {parameters}, objective double, converged boolean"
-    tables, waiting = [], pooled_fits
-    while True:
-        page = waiting.orderBy("group").limit(groups_at_once).collect()
-        fitted = local_table(summary.sparkSession, _fit_exactly(rows, likelihood, page, max_passes), schema)
-        if len(page) < groups_at_once:
-            fits = union_all([*tables, fitted])
-            return fits.withColumnRenamed("group", by) if by else fits.drop("group")
-        tables.append(materialize(fitted))
-        waiting = materialize(waiting.where(F.col("group") > page[-1].group))
+    fitted = (_fit_exactly(rows, likelihood, page, max_passes) for page in pages(pooled_fits, "group", groups_at_once))
+    fits = table_of_pages(summary.sparkSession, fitted, schema)
+    return fits.withColumnRenamed("group", by) if by else fits.drop("group")
 
 
 def _weighted_rows(summary: DataFrame, likelihood: Likelihood, by: str | None) -> DataFrame:
@@ -137,8 +131,6 @@ def _fit_pooled(rows: DataFrame, likelihood: Likelihood, penalizer: float, min_c
 
 def _fit_exactly(rows: DataFrame, likelihood: Likelihood, pooled_fits: Sequence[Row], max_passes: int) -> list[tuple]:
     """Take every candidate of every group to its minimum on all rows, and keep each group's best converged one."""
-    if not pooled_fits:
-        return []
     owners = [fit for fit in pooled_fits for _ in fit.candidates]
     customers = np.array([fit.customers for fit in owners])
     penalties = np.array([fit.penalties for fit in owners])

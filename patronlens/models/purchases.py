@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.sql import double
+from patronlens.functions.vectorized import vectorized
 from patronlens.models.base import LikelihoodEstimator, LikelihoodModel, number_param
 from patronlens.models.fitting import Likelihood
+from patronlens.models.hypergeometric import purchases_if_alive
 from patronlens.models.likelihoods import purchase_sums
 
-# Only a new customer under a vanishing alpha would ask for more, and the terms then fall as a power anyway.
-_MAX_SERIES_TERMS = 100_000
-
 
 def _starts(frequency: float, recency: float, tenure: float) -> list[tuple[float, ...]]:
     """A neutral start, and two with the observed purchase rate: with some dropout and with hardly any."""
@@ -79,29 +78,13 @@ class PurchaseModel(LikelihoodModel):
     def purchases_if_alive(self, weeks: float) -> Column:
         """The purchases expected in the next ``weeks`` of a customer who has not dropped out.
 
-        With c = a + b + frequency - 1 and z = weeks / (alpha + tenure + weeks) this is
-
-            c / (a - 1) * (1 - (1 - z) ** (a - 1) * 2F1(a + b - 1 - r, a - 1; c; z)).
-
-        The leading 1 of the hypergeometric series is cancelled by hand, so the result keeps its precision
-        for a near 1 and for millions of purchases. The rest is summed from its far end by Horner's rule,
-        with as many terms as the customer's own z needs.
+        Summing the series with Spark's ``aggregate`` works too, but is interpreted and far slower.
         """
         if weeks < 0:
             raise ValueError(f"The horizon must not be negative, got {weeks}.")
-        if weeks == 0:
-            return F.lit(0.0)
-        r, alpha, a, b = self._values()
-        odds = f"({double(weeks)} / ({double(alpha)} + tenure_weeks))"
-        z = f"({double(weeks)} / ({double(alpha + weeks)} + tenure_weeks))"
-        c, upper = f"({double(a + b)} + (frequency - 1))", double(a + b - 1 - r)
-        terms = f"int(ceil(least({double(24 + 2 * a + r)} / log1p(1 / {odds}), {_MAX_SERIES_TERMS})))"
-        lower = f"({double(a + b)} + (frequency - 1 + j))"
-        ratio = f"{z} * ({upper} + j) * ({double(a)} + (j - 1)) / ({lower} * (j + 1))"
-        series = f"aggregate(sequence({terms}, 1, -1), 1D, (rest, j) -> 1 + {ratio} * rest)"
-        decay = f"{double(1 - a)} * log1p({odds})"
-        leading = f"log1p({odds})" if a == 1 else f"expm1({decay}) / {double(1 - a)}"
-        return F.expr(f"{c} * {leading} - exp({decay}) * {upper} * {z} * {series}")
+        parameters = self._values()
+        history = [F.expr(f"IF({name} >= 0, {name}, NULL)") for name in ("frequency", "tenure_weeks")]
+        return vectorized(lambda customers: purchases_if_alive(parameters, weeks, *customers), history)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         forecasts = {f"expected_purchases_{t}w": self.expected_purchases(t) for t in self.getOrDefault("horizons")}

@@ -1,26 +1,16 @@
-"""Market baskets, frequent itemsets, association rules and recommendations.
+"""Market baskets and association rules.
 
 Nothing is cleaned beyond null keys: a cancellation becomes an empty basket and still counts in the
 total. Support, confidence and lift are held against their thresholds in exact integer arithmetic.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import local_table, materialize, materialize_measuring, spread
-from patronlens.functions.numbers import as_fraction, ratio_at_least
+from patronlens.functions.numbers import ratio_at_least
 from patronlens.operators.cleaning import drop_missing
-from patronlens.operators.joins import lookup_join
-from patronlens.operators.ranking import top_k_per_group
-
-_ITEMSETS = "itemset array<string>, item_count int, baskets bigint, support double, all_baskets bigint"
 
 # Rule measures that are ratios of counts, as numerator and denominator.
 _RATIOS = {
@@ -62,28 +52,6 @@ def baskets(
     return netted.groupBy(*keys).agg(basket_products(item))
 
 
-def mine_itemsets(baskets: DataFrame, min_support: float = 0.02) -> DataFrame:
-    """Every sorted ``itemset`` that at least ``min_support`` of the baskets hold, by parallel FP-growth."""
-    if not 0 < min_support <= 1:
-        raise ValueError(f"The least support must be above 0 and at most 1, got {min_support}.")
-    stored, counted = materialize_measuring(baskets.select("products"), total="count(*)")
-    total = counted["total"]
-    if not total:
-        return local_table(baskets.sparkSession, [], _ITEMSETS)
-    # Asking for half a basket less keeps the miner's floating-point threshold on the right count.
-    least = (math.ceil(as_fraction(min_support) * total) - 0.5) / total
-    found = FPGrowth(itemsCol="products", minSupport=least).fit(spread(stored)).freqItemsets
-    return materialize(
-        found.selectExpr(
-            "sort_array(items) AS itemset",
-            "size(items) AS item_count",
-            "freq AS baskets",
-            f"freq / {total} AS support",
-            f"{total}L AS all_baskets",
-        )
-    )
-
-
 def _reaches(metric: str, threshold: float) -> Column:
     if metric not in _RULE_MEASURES:
         raise ValueError(f"Unknown rule metric {metric!r}; choose one of {list(_RULE_MEASURES)}.")
@@ -93,15 +61,18 @@ def _reaches(metric: str, threshold: float) -> Column:
     return F.coalesce(F.expr(_RULE_MEASURES[metric]) >= threshold, F.lit(True))
 
 
-def association_rules(itemsets: DataFrame, metric: str = "lift", min_threshold: float = 1) -> DataFrame:
+def association_rules(
+    itemsets: DataFrame, metric: str = "lift", min_threshold: float = 1, by: Sequence[str] = ()
+) -> DataFrame:
     """Every split of a frequent itemset into ``antecedent`` and ``consequent`` that reaches the threshold.
 
     Either side may have several items, whereas Spark's own rules have one-item consequents only.
     """
     splits = (
         itemsets.where("item_count > 1")
-        .selectExpr("itemset", "baskets", "all_baskets", "explode(sequence(1L, shiftleft(1L, item_count) - 2)) AS mask")
+        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, item_count) - 2)) AS mask")
         .selectExpr(
+            *by,
             "filter(itemset, (item, i) -> getbit(mask, i) = 1) AS antecedent",
             "filter(itemset, (item, i) -> getbit(mask, i) = 0) AS consequent",
             "baskets",
@@ -109,93 +80,7 @@ def association_rules(itemsets: DataFrame, metric: str = "lift", min_threshold:
         )
     )
     for side in ("antecedent", "consequent"):
-        splits = splits.join(itemsets.selectExpr(f"itemset AS {side}", f"baskets AS {side}_baskets"), side)
+        splits = splits.join(itemsets.selectExpr(*by, f"itemset AS {side}", f"baskets AS {side}_baskets"), [*by, side])
     measures = [f"{formula} AS {name}" for name, formula in _RULE_MEASURES.items()]
-    return splits.where(_reaches(metric, min_threshold)).selectExpr("antecedent", "consequent", *measures)
-
-
-def _count_shared_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per market, count the baskets that two products share as one matrix product over the batch."""
-    for batch in batches:
-        markets = batch["market"].dictionary_encode()
-        for code, market in enumerate(markets.dictionary):
-            lists = batch["products"].filter(pc.equal(markets.indices, code))
-            items = lists.flatten().dictionary_encode()
-            holds = np.zeros((len(lists), len(items.dictionary)))
-            holds[pc.list_parent_indices(lists).to_numpy(), items.indices.to_numpy()] = 1
-            shared = np.triu(holds.T @ holds, 1).astype(np.int64)
-            first, second = np.nonzero(shared)
-            columns = [pa.repeat(market, len(first)), items.dictionary.take(first), items.dictionary.take(second)]
-            yield pa.record_batch([*columns, shared[first, second]], ["market", "first", "second", "baskets"])
-
-
-def pair_rules(
-    baskets: DataFrame, by: str, min_support: float = 0.02, min_baskets: int = 5, min_lift: float = 1
-) -> DataFrame:
-    """Product-to-product rules within every market at once; ``by`` is the text column that names it.
-
-    Baskets are first cut down to the products that are frequent in their market, which loses no rule.
-    Tasks then pass on counts per pair of products, not pairs per basket, and no market has to fit in one.
-    """
-    stored = materialize(baskets.select(F.col(by).alias("market"), "products"))
-    totals = stored.groupBy("market").agg(F.count("*").alias("all_baskets"))
-    frequent = (F.col("baskets") >= min_baskets) & _reaches("support", min_support)
-    held = stored.selectExpr("market", "explode(products) AS product")
-    counts = held.groupBy("market", "product").agg(F.count("*").alias("baskets"))
-    singles = materialize(counts.join(totals, "market").where(frequent))
-
-    ranges = singles.groupBy("market").agg(F.collect_list("product").alias("frequent"))
-    pruned = (
-        lookup_join(stored.where("size(products) > 1"), ranges, ["market"])
-        .selectExpr("market", "array_intersect(frequent, products) AS products")
-        .mapInArrow(_count_shared_baskets, "market string, first string, second string, baskets bigint")
-    )
-    pairs = pruned.groupBy("market", F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
-    rules = (
-        pairs.agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-        .selectExpr("market", "stack(2, a, b, b, a) AS (antecedent, consequent)", "baskets")
-        .join(
-            singles.selectExpr("market", "product AS antecedent", "baskets AS antecedent_baskets", "all_baskets"),
-            ["market", "antecedent"],
-        )
-        .join(
-            singles.selectExpr("market", "product AS consequent", "baskets AS consequent_baskets"),
-            ["market", "consequent"],
-        )
-    )
-    measures = [F.expr(_RULE_MEASURES[name]).alias(name) for name in ("support", "confidence", "lift")]
-    return rules.where(frequent & _reaches("lift", min_lift)).select(
-        F.col("market").alias(by), "antecedent", "consequent", "baskets", *measures
-    )
-
-
-def recommend(lines: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
-    """For each customer the ``k`` products they lack that the rules suggest with greatest confidence.
-
-    A customer owns the descriptions whose quantities add up to more than zero. Only products that occur
-    in a rule are gathered per customer, and a rule is tried only on the owners of its first product.
-    """
-    usable = materialize(
-        rules.where("size(consequent) = 1").selectExpr(
-            "antecedent[0] AS anchor", "antecedent", "consequent[0] AS description", "confidence"
-        )
-    )
-    mentioned = usable.selectExpr("explode(array_append(antecedent, description)) AS description").distinct()
-    purchases = drop_missing(lines, ["customer_id", "description"]).select("customer_id", "description", "quantity")
-    owners = (
-        lookup_join(purchases, mentioned, ["description"], "left_semi")
-        .groupBy("customer_id", "description")
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy("customer_id")
-        .agg(basket_products())
-    )
-    candidates = (
-        lookup_join(owners.selectExpr("*", "explode(products) AS anchor"), usable, ["anchor"])
-        .where("NOT array_contains(products, description)")
-        .where("forall(antecedent, item -> array_contains(products, item))")
-        .groupBy("customer_id", "description")
-        .agg(F.max("confidence").alias("confidence"))
-    )
-    best = top_k_per_group(candidates, ["customer_id"], "confidence", k, ["description"])
-    return best.select("customer_id", "place", "description", "confidence")
+    strong = splits.where(_reaches(metric, min_threshold))
+    return strong.selectExpr(*by, "antecedent", "consequent", "baskets", *measures)

@@ -17,8 +17,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     The lookup is stored and measured. It is broadcast if it fits ``spark.patronlens.broadcastBytes``.
     Otherwise the facts are salted, and each lookup row is copied to the salts that its key really has,
-    so a hot key is shared by many tasks while a rare key costs a single copy. ``how`` is one of
-    ``inner``, ``left``, ``left_semi`` and ``left_anti``.
+    so a hot key is shared by many tasks while a rare key costs a single copy. The salt is a hash of the
+    row, so it survives retries; a mass of identical rows is left to Spark's own skew handling. ``how`` is
+    one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
     """
     keys = list(on)
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))

@@ -13,7 +13,7 @@ from patronlens.functions.money import unrounded_total
 from patronlens.operators.cleaning import nan_to_null, paid_lines
 from patronlens.operators.columns import column_names
 from patronlens.operators.outliers import cap_outliers
-from patronlens.operators.rfm import analysis_date, store_activity
+from patronlens.operators.rfm import store_activity, store_snapshot
 from patronlens.operators.snapshot import PROBLEMS, find_problems, prepare_snapshot
 
 MEASURES = ("recency_weeks", "tenure_weeks", "frequency", "monetary_avg")
@@ -66,8 +66,7 @@ def clamp_snapshot(snapshot: DataFrame) -> DataFrame:
 
 def summarize_snapshot(snapshot: DataFrame, as_of: Moment | None = None) -> DataFrame:
     """The measures of the snapshot customers that the models can take. Capping is up to the caller."""
-    prepared = prepare_snapshot(snapshot)
-    today = analysis_date(prepared, "last_order_date", as_of)
+    prepared, today = store_snapshot(snapshot, ["first_order_date"], as_of)
     return prepared.where(fits_models()).select(F.expr("master_id AS customer_id"), *snapshot_measures(today))
 
 

@@ -34,8 +34,8 @@ class Limits:
 
     def exceeded(self, col: str) -> Column:
         """True where the value is strictly beyond a limit."""
-        value = quoted(col)
-        return F.expr(f"NOT isnan({value}) AND {value} NOT BETWEEN {double(self.low_limit)} AND {double(self.up_limit)}")
+        value, low, up = quoted(col), double(self.low_limit), double(self.up_limit)
+        return F.expr(f"NOT isnan({value}) AND {value} NOT BETWEEN {low} AND {up}")
 
     def capped(self, col: str) -> Column:
         """The value as a double, or the rounded limit if it is strictly beyond the unrounded one.

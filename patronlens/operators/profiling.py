@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, local_table
+from patronlens.execution import concurrently, local_table, union_all
 from patronlens.functions.numbers import as_fraction
 from patronlens.functions.sql import double, quoted
 from patronlens.operators.cleaning import drop_missing, nan_to_null
@@ -22,15 +22,18 @@ QUARTILES = (0.25, 0.5, 0.75)
 WIDE_PERCENTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 
 
-def overview(df: DataFrame, distinct: bool = False) -> DataFrame:
-    """One row per column: its type and its rows, missing, present and, on request, distinct values."""
-    entries = []
-    for name, kind in df.dtypes:
-        value = quoted(name)
-        counts = ["count(*) AS row_count", f"count(*) - count({value}) AS missing_count"]
-        counts += [f"count({value}) AS present_count"]
-        counts += [f"count(DISTINCT {value}) AS distinct_count"] if distinct else []
-        entries.append(F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), *map(F.expr, counts)))
+def overview(df: DataFrame) -> DataFrame:
+    """One row per column: its type and its rows, missing and present values."""
+    entries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"count(*) - count({quoted(name)}) AS missing_count"),
+            F.expr(f"count({quoted(name)}) AS present_count"),
+        )
+        for name, kind in df.dtypes
+    ]
     return nan_to_null(df).agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
@@ -40,18 +43,38 @@ def null_counts(df: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("missing_count"), "column_name")
 
 
-def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The exact number of distinct present values per column."""
-    return overview(df.select(*map(quoted, cols)), distinct=True).select("column_name", "distinct_count")
+def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """The :func:`overview` of ``cols`` with the exact ``distinct_count`` of their present values.
+
+    The columns of each type are stacked and grouped by value. That is twice as fast as one
+    ``count(DISTINCT)`` per column, where every row carries the slots of all columns.
+    """
+    columns = [(i, name, kind) for i, (name, kind) in enumerate(df.dtypes) if cols is None or name in cols]
+    present = nan_to_null(df)
+
+    def count_type(wanted: str) -> DataFrame:
+        pairs = [f"{i}, {quoted(name)}" for i, name, kind in columns if kind == wanted]
+        stacked = present.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (series, value)")
+        return stacked.groupBy("series", "value").count().selectExpr("series", "count", "value IS NULL AS missing")
+
+    listed = local_table(df.sparkSession, columns, "series int, column_name string, data_type string")
+    values = union_all(map(count_type, sorted({kind for _, _, kind in columns})))
+    counts = values.groupBy("series").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(missing, count, 0)) AS missing_count"),
+        F.expr("sum(IF(missing, 0, count)) AS present_count"),
+        F.expr("count_if(NOT missing) AS distinct_count"),
+    )
+    return listed.join(F.broadcast(counts), "series", "left").drop("series").fillna(0)
 
 
 def classify_columns(df: DataFrame, numeric_from: int = 10, categories_up_to: int = 20) -> DataFrame:
-    """The overview with a ``column_class`` that says how to explore each column.
+    """The distinct counts with a ``column_class`` that says how to explore each column.
 
     Text is ``categorical`` up to ``categories_up_to`` distinct values and ``high_cardinality`` above.
     Any other column is ``numeric`` from ``numeric_from`` distinct values and ``categorical`` below.
     """
-    return overview(df, distinct=True).withColumn(
+    return distinct_counts(df).withColumn(
         "column_class",
         F.expr(
             f"CASE WHEN data_type = 'string' AND distinct_count > {categories_up_to:d} THEN 'high_cardinality'"

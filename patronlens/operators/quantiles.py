@@ -20,17 +20,17 @@ from patronlens.execution import materialize
 from patronlens.functions.numbers import as_fraction
 from patronlens.functions.sql import double, quoted
 from patronlens.operators.joins import lookup_join
-from patronlens.operators.ranking import rank_first
+from patronlens.operators.ranking import running_total
 
 # The first pass needs no knowledge of the data: a bucket spans 0.4% on a signed logarithmic scale.
 _FIRST_BUCKET = "IF(value = 0, 0D, signum(value) * rint((ln(abs(value)) + 746) * 256))"
 _ZOOM = 4096
 
 
-def stack_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def stack_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The present values of numeric columns as rows: ``series`` (the index in ``cols``), ``value``, ``weight``."""
     values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in cols)
-    stacked = df.selectExpr(f"posexplode(array({values})) AS (series, value)", "1L AS weight")
+    stacked = df.selectExpr(*keep, f"posexplode(array({values})) AS (series, value)", "1L AS weight")
     return stacked.where("value IS NOT NULL AND NOT isnan(value)")
 
 
@@ -184,17 +184,15 @@ def _with_cuts(df: DataFrame, cols: Sequence[str], q: int) -> DataFrame:
 
 
 def _with_group_cuts(df: DataFrame, cols: Sequence[str], q: int, by: Sequence[str]) -> DataFrame:
-    """Groups can be too many to collect, so their cuts are read off a distributed rank and joined back."""
-    grouped = df.withColumn("_group", F.struct(*by))
-    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in cols)
-    stacked = grouped.selectExpr("_group", f"posexplode(array({values})) AS (series, value)", "hash(*) % 512 AS salt")
-    present = stacked.where("value IS NOT NULL AND NOT isnan(value)")
-    ranked = rank_first(present, ["value", "salt"], by=["_group", "series"], size="size")
-    at_cut = [f"position = (size - 1) * {j} DIV {q} + 1" for j in range(1, q)]
+    """Groups can be too many to collect, so their cuts are read off running counts and joined back."""
+    tally = stack_values(df, cols, by).groupBy(*by, "series", "value").agg(F.sum("weight").alias("weight"))
+    counted = running_total(tally, "weight", ["value"], [*by, "series"], total="reached", size="size")
+    at_cut = [f"(size - 1) * {j} DIV {q} BETWEEN reached - weight AND reached - 1" for j in range(1, q)]
     cuts = [f"max(IF(series = {series} AND {test}, value, NULL))" for series in range(len(cols)) for test in at_cut]
-    found = ranked.where(" OR ".join(at_cut) or "true").groupBy("_group")
-    per_group = found.agg(F.expr(f"CAST(array({', '.join(cuts)}) AS ARRAY<DOUBLE>) AS _cuts"))
-    return lookup_join(grouped, per_group, ["_group"], "left").drop("_group")
+    # As fields of a struct, null keys are equal to each other.
+    group = F.struct(*by).alias("_group")
+    per_group = counted.groupBy(*by).agg(F.expr(f"CAST(array({', '.join(cuts)}) AS ARRAY<DOUBLE>) AS _cuts"))
+    return lookup_join(df.select("*", group), per_group.select(group, "_cuts"), ["_group"], "left").drop("_group")
 
 
 def position_bin(position: str, size: str, q: int) -> Column:

@@ -25,23 +25,42 @@ def rank_first(
     even slices whatever the groups and ties are, and each slice numbers its own rows. Counting the
     rows of every slice then tells how far its numbers have to be shifted.
     """
-    sliced = materialize(
-        df.orderBy(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
-        )
-    )
-    runs = sliced.groupBy("_slice", *by).agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
+    sliced = _sorted_slices(df, [*by, *order])
+    runs = sliced.groupBy("_slice", *by).agg(F.count("*").alias("amount"), F.max("_row").alias("last"))
+    return _shifted(sliced, runs, by, F.col("_row"), position, size)
+
+
+def running_total(
+    df: DataFrame, count: str, order: Order, by: Sequence[str] = (), total: str = "total", size: str | None = None
+) -> DataFrame:
+    """Like :func:`rank_first` for rows that each stand for ``count`` rows: add up ``count`` along ``order``."""
+    sliced = _sorted_slices(df, [*by, *order])
+    runs = sliced.groupBy("_slice", *by).agg(F.sum(count).alias("amount"), F.sum(count).alias("last"))
+    so_far = Window.partitionBy("_slice", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return _shifted(sliced, runs, by, F.sum(count).over(so_far), total, size)
+
+
+def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
+    """Range bounds are sampled anew whenever a plan runs, so the slices are stored to keep them fixed."""
+    numbering = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(df.orderBy(*order).withColumns(numbering))
+
+
+def _shifted(
+    sliced: DataFrame, runs: DataFrame, by: Sequence[str], within_slice: Column, name: str, size: str | None
+) -> DataFrame:
+    """Shift numbers so that the ``last`` of each run equals the ``amount`` of its group's runs up to there."""
     shifted = _shift_groups(sliced, runs, by) if by else _shift_slices(sliced, runs)
-    added = {position: F.expr("_row + _shift")} | ({size: F.col("_size")} if size else {})
-    return shifted.withColumns(added).drop("_slice", "_row", "_shift", "_size")
+    added = {name: within_slice + F.col("_shift")} | ({size: F.col("_size")} if size else {})
+    return shifted.withColumns(added).drop("_slice", "_row", "_run", "_shift", "_size")
 
 
 def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
     """Without groups there is one run per shuffle partition, so the shifts fit into an array literal."""
     shifts, total = {}, 0
-    for index, rows, last_row in sorted(runs.collect()):
-        total += rows
-        shifts[index] = total - last_row
+    for index, amount, last in sorted(runs.collect()):
+        total += amount
+        shifts[index] = total - last
     listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
     return sliced.selectExpr("*", f"array({listed})[_slice] AS _shift", f"{total}L AS _size")
 
@@ -49,13 +68,13 @@ def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
 def _shift_groups(sliced: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """A group has at most one run per slice, and no join key holds more rows than a slice does."""
     group = Window.partitionBy(*by)
-    run = F.struct("_slice", *by)
+    run = F.struct("_slice", *by).alias("_run")
     shifts = runs.select(
-        run.alias("_run"),
-        (F.sum("rows").over(group.orderBy("_slice")) - F.col("last_row")).alias("_shift"),
-        F.sum("rows").over(group).alias("_size"),
+        run,
+        (F.sum("amount").over(group.orderBy("_slice")) - F.col("last")).alias("_shift"),
+        F.sum("amount").over(group).alias("_size"),
     )
-    return sliced.withColumn("_run", run).join(materialize(shifts), "_run").drop("_run")
+    return sliced.select("*", run).join(materialize(shifts), "_run")
 
 
 def largest_first(col: str, tie_break: Sequence[str]) -> list[Column]:
@@ -85,14 +104,25 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], col: str, k: int, tie_brea
 
 
 def head_tail(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
-    """The first and the last ``n`` rows in ascending order, nulls last. The tail is numbered from the end."""
-    head = first_rows(df, [F.asc_nulls_last(name) for name in order_by], n)
-    tail = first_rows(df, [F.desc_nulls_first(name) for name in order_by], n)
+    """The first and the last ``n`` rows in ascending order, nulls last. The tail is numbered from the end.
+
+    The leading column is read alone first. The bounds that it gives let the scan of whole rows skip all
+    row groups that cannot hold one of them.
+    """
+    lead = order_by[0]
+    leading = df.select(lead).where(F.isnotnull(lead))
+    early = F.col(lead) <= leading.orderBy(lead).limit(n).agg(F.max(lead)).scalar()
+    late = F.col(lead) >= leading.orderBy(F.desc(lead)).limit(n).agg(F.min(lead)).scalar()
+    head = first_rows(df.where(early | F.isnull(lead)), [F.asc_nulls_last(name) for name in order_by], n)
+    tail = first_rows(df.where(late | F.isnull(lead)), [F.desc_nulls_first(name) for name in order_by], n)
     return head.selectExpr("'head' AS side", "*").union(tail.selectExpr("'tail' AS side", "*"))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest in ``newest_by``. Copies collapse before the shuffle."""
-    rest = F.struct(*[name for name in df.columns if name not in key])
-    latest = df.groupBy(*key).agg(F.max_by(rest, F.struct(*newest_by)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*df.columns)
+    """For each key the row that is greatest in ``newest_by``. Each task shuffles one row per key at most."""
+    if df.isStreaming:
+        rest = F.struct(*[name for name in df.columns if name not in key])
+        latest = df.groupBy(*key).agg(F.max_by(rest, F.struct(*newest_by)).alias("_latest"))
+        return latest.select(*key, "_latest.*").select(*df.columns)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, newest_by))
+    return df.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")

@@ -59,6 +59,18 @@ def store_activity(activity: DataFrame, as_of: Moment | None = None) -> tuple[Da
     return stored, midnight(seen["day"]) if as_of is None else moment(as_of)
 
 
+def store_snapshot(snapshot: DataFrame, keep: Sequence[str], as_of: Moment | None = None) -> tuple[DataFrame, Column]:
+    """Materialize id, last order date, combined totals and ``keep``, and get the analysis date on the way.
+
+    Filters then test typed columns. Pushed down to the raw table, each would parse the dates again.
+    """
+    prepared = prepare_snapshot(snapshot).selectExpr(
+        "master_id", "last_order_date AS last_purchase", "order_num_total", "customer_value_total", *keep
+    )
+    stored, today = store_activity(prepared, as_of)
+    return stored.withColumnRenamed("last_purchase", "last_order_date"), today
+
+
 def customer_activity(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: ``last_purchase``, distinct invoices as ``frequency`` and spend as ``monetary``.
 
@@ -87,8 +99,7 @@ def snapshot_rfm_metrics(snapshot: DataFrame, as_of: Moment | None = None, keep:
 
     ``keep`` names snapshot columns to carry along, which saves joining them back later.
     """
-    prepared = prepare_snapshot(snapshot)
-    today = analysis_date(prepared, "last_order_date", as_of)
+    prepared, today = store_snapshot(snapshot, keep, as_of)
     return prepared.where(f"NOT ({' OR '.join(_UNSEGMENTABLE.values())})").select(
         F.expr("master_id AS customer_id"),
         whole_days(F.col("last_order_date"), today).alias("recency"),

@@ -60,9 +60,11 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_runs(activity: DataFrame) -> list[tuple[date, int]]:
-    """The calendar months with activity, in order, each with its analysis date in days since 1970."""
-    return sorted(map(tuple, activity.groupBy("month").agg(F.expr(ANALYSIS_DAY)).collect()))
+def monthly_runs(activity: DataFrame) -> tuple[list[tuple[date, int]], int]:
+    """The months with activity in order, each with its analysis date in days since 1970, and the customer count."""
+    last_seen = F.expr("count_if(next_month IS NULL)")
+    months = sorted(activity.groupBy("month").agg(F.expr(ANALYSIS_DAY), last_seen).collect())
+    return [(month, day) for month, day, _ in months], sum(customers for _, _, customers in months)
 
 
 def segment_runs(activity: DataFrame, runs: Sequence[tuple[date, int]]) -> DataFrame:

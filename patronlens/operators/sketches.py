@@ -1,4 +1,8 @@
-"""Single-pass estimates from Spark's mergeable sketches, for tables where exact answers cost too much."""
+"""Estimates from Spark's mergeable sketches, for tables where exact answers cost too much.
+
+Every task makes a sketch of its own. They are merged in two steps, first within shards of tasks, so that
+no single task has to merge one sketch for each split of a huge table.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,6 +15,7 @@ from patronlens.functions.sql import double, quoted
 
 _COUNTED = {"customers": "customer_id", "invoices": "invoice", "products": "description"}
 _ID_STEPS = 1000
+_SHARD = "spark_partition_id() % 256 AS _shard"
 
 
 def monthly_sketches(lines: DataFrame, precision: int = 15) -> DataFrame:
@@ -23,16 +28,24 @@ def monthly_sketches(lines: DataFrame, precision: int = 15) -> DataFrame:
         F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {precision:d}) AS {name}")
         for name, column in _COUNTED.items()
     ]
-    dated = lines.where("invoice_date IS NOT NULL")
-    return dated.groupBy(month_start("invoice_date").alias("month")).agg(F.count("*").alias("line_count"), *sketches)
+    return (
+        lines.where("invoice_date IS NOT NULL")
+        .select("*", month_start("invoice_date").alias("month"), F.expr(_SHARD))
+        .groupBy("month", "_shard")
+        .agg(F.count("*").alias("line_count"), *sketches)
+        .groupBy("month")
+        .agg(*_merged_sketches())
+    )
+
+
+def _merged_sketches() -> list[Column]:
+    return [F.sum("line_count").alias("line_count"), *[F.hll_union_agg(name).alias(name) for name in _COUNTED]]
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Estimates for each month of :func:`monthly_sketches`, and for ``all`` from their union."""
     estimates = [f"hll_sketch_estimate({name}) AS {name}" for name in _COUNTED]
-    merged = sketches.selectExpr(
-        "sum(line_count) AS line_count", *[f"hll_union_agg({name}) AS {name}" for name in _COUNTED]
-    )
+    merged = sketches.agg(*_merged_sketches())
     months = sketches.selectExpr("left(string(month), 7) AS period", "line_count", *estimates)
     return months.union(merged.where("line_count > 0").selectExpr("'all' AS period", "line_count", *estimates))
 
@@ -46,30 +59,41 @@ def frequent_values(df: DataFrame, col: str, share: float = 0.005, error: float
     if not 0 < 2 * error < share:
         raise ValueError("The error must be positive and less than half the share.")
     candidates, counters = math.ceil(1 / (share - 2 * error)), math.ceil(4 / error)
-    summary = df.where(F.isnotnull(quoted(col))).selectExpr(
-        f"approx_top_k({quoted(col)}, {candidates}, {counters}) AS top", "count(*) AS total_rows"
+    return (
+        df.where(F.isnotnull(quoted(col)))
+        .selectExpr(f"{quoted(col)} AS value", _SHARD)
+        .groupBy("_shard")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS total_rows"))
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total_rows) AS total_rows"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS ({quoted(col)}, row_count)", "total_rows")
+        .where(f"row_count >= {double(share - error)} * total_rows")
     )
-    counts = summary.selectExpr(f"inline(top) AS ({quoted(col)}, row_count)", "total_rows")
-    return counts.where(f"row_count >= {double(share - error)} * total_rows")
 
 
 def grouped_percentiles(
-    df: DataFrame, by: str, cols: Sequence[str], percents: Sequence[int], accuracy: int = 4000
+    df: DataFrame, by: str, cols: Sequence[str], percents: Sequence[int], sketch_size: int = 8192
 ) -> DataFrame:
-    """Per group, column and ``pct``: a value whose rank is off by at most the group's size over ``accuracy``."""
-    shares = ", ".join(double(percent / 100) for percent in percents)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(quoted(name)).alias("value_count"),
-            F.expr(f"approx_percentile(double({quoted(name)}), array({shares}), {accuracy:d}) AS estimates"),
-        )
-        for name in cols
+    """Per group, column and ``pct``: one of the values, of nearly the right rank. No value may be missing.
+
+    With the default size a KLL sketch misses the rank by less than 0.04% of the group, 99 times in 100.
+    """
+    shares = f"array({', '.join(double(percent / 100) for percent in percents)})"
+    sketches = [F.kll_sketch_agg_double(F.col(quoted(name)).cast("double"), sketch_size).alias(name) for name in cols]
+    estimates = [
+        F.expr(f"kll_sketch_get_quantile_double(kll_merge_agg_double({name}, {sketch_size:d}), {shares}) AS {name}")
+        for name in map(quoted, cols)
     ]
-    per_column = df.groupBy(by).agg(F.array(*summaries).alias("summaries")).select(by, F.inline("summaries"))
-    pairs = F.arrays_zip(F.lit(list(percents)), "estimates")
-    unfolded = per_column.select("*", F.inline(pairs).alias("pct", "estimate"))
-    return unfolded.select(by, "column_name", "pct", "value_count", "estimate")
+    return (
+        df.selectExpr("*", _SHARD)
+        .groupBy(by, "_shard")
+        .agg(F.count("*").alias("value_count"), *sketches)
+        .groupBy(by)
+        .agg(F.sum("value_count").alias("value_count"), *estimates)
+        .unpivot([by, "value_count"], None, "column_name", "estimates")
+        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "estimates")).alias("pct", "estimate"))
+        .select(by, "column_name", "pct", "value_count", "estimate")
+    )
 
 
 def approximate_rfm_scores(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:

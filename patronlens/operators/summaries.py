@@ -134,11 +134,10 @@ def favourite_products(lines: DataFrame, segmented: DataFrame, k: int = 10) -> D
         .agg(F.count("*").alias("buyers"))
         .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("description")))
     )
-    sizes = segmented.groupBy("segment").count().selectExpr("segment", "count AS size", "sum(count) OVER () AS everyone")
+    sizes = segmented.groupBy("segment").agg(F.count("*").alias("size"))
     return (
         top_k_per_group(buyers, ["segment"], "buyers", k, ["description"])
-        .join(F.broadcast(sizes), "segment")
-        .selectExpr("segment", "place", "description", "buyers", "buyers / size AS reach", "all_buyers", "everyone")
-        .withColumn("lift", F.expr("reach / (all_buyers / everyone)"))
-        .drop("all_buyers", "everyone")
+        .join(F.broadcast(sizes.selectExpr("*", "sum(size) OVER () AS everyone")), "segment")
+        .withColumn("reach", F.expr("buyers / size"))
+        .selectExpr("segment", "place", "description", "buyers", "reach", "reach / (all_buyers / everyone) AS lift")
     )

@@ -68,7 +68,7 @@ def audience_changes(spark: SparkSession, data_dir: str, output_dir: str | None
     before, after = concurrently(
         spark,
         lambda: _segmented(snapshot),
-        lambda: _segmented(materialize(updated_snapshot(snapshot, read_table(spark, data_dir, "snapshot_updates")))),
+        lambda: _segmented(updated_snapshot(snapshot, read_table(spark, data_dir, "snapshot_updates"))),
     )
     changes = materialize(audiences.membership_changes(before, after))
 

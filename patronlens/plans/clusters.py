@@ -8,7 +8,7 @@ from patronlens.clustering.kmeans import DEFAULT_SEED, Clustering
 from patronlens.clustering.linkage import Hierarchy
 from patronlens.clustering.scaling import Scaling, minmax_scale, scaled_names
 from patronlens.clustering.silhouette import silhouette
-from patronlens.execution import concurrently, local_table, materialize
+from patronlens.execution import concurrently, local_table
 from patronlens.operators import rfm
 from patronlens.operators.joins import attach_scores, compare_clusterings
 from patronlens.operators.rfm import METRICS
@@ -25,7 +25,7 @@ def _invoice_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(rfm.snapshot_rfm_metrics(read_table(spark, data_dir, "customer_snapshot")))
+    return rfm.snapshot_rfm_metrics(read_table(spark, data_dir, "customer_snapshot"))
 
 
 def _snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def cluster_assignment_refresh(
 
     def updated_metrics() -> DataFrame:
         tables = (read_table(spark, data_dir, name) for name in ("customer_snapshot", "snapshot_updates"))
-        return rfm.snapshot_rfm_metrics(materialize(updated_snapshot(*tables)))
+        return rfm.snapshot_rfm_metrics(updated_snapshot(*tables))
 
     before, after = concurrently(spark, previous_clusters, updated_metrics)
     model = output.read_report("cluster_model")

@@ -113,7 +113,7 @@ def predicted_cltv_tier_summary(
 def _predict_snapshot(output: JobOutput, capped: DataFrame, months: int, as_of: str | None) -> DataFrame:
     summary, _ = concurrently(
         output.spark,
-        lambda: materialize(lifetime.summarize_snapshot(capped, as_of)),
+        lambda: lifetime.summarize_snapshot(capped, as_of),
         lambda: output.csv("unfit_customers", lifetime.unfit_customers(capped)),
     )
     return _fit_and_predict(output, summary, months, SNAPSHOT_HORIZONS)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators.baskets import association_rules, baskets, mine_itemsets, pair_rules, recommend
+from patronlens.operators.baskets import association_rules, baskets
+from patronlens.operators.itemsets import mine_itemsets
+from patronlens.operators.recommendations import recommend
 from patronlens.sources.tables import read_table
 
 HOME_MARKET = "United Kingdom"
@@ -27,7 +29,7 @@ def basket_rules(
 ) -> DataFrame:
     """Mine the association rules of a country's baskets."""
     itemsets = mine_itemsets(invoice_baskets(spark, data_dir, country=country), min_support)
-    return association_rules(itemsets, "lift", min_lift)
+    return association_rules(itemsets, "lift", min_lift).drop("baskets")
 
 
 def country_pair_rules(
@@ -35,7 +37,10 @@ def country_pair_rules(
 ) -> DataFrame:
     """Mine product-to-product rules for all countries at once, each against its own baskets."""
     found = baskets(read_table(spark, data_dir, "invoice_lines"), by=["country"])
-    return pair_rules(found, "country", min_support, min_baskets, min_lift)
+    pairs = mine_itemsets(found, min_support, min_baskets, max_size=2, by="country")
+    rules = association_rules(pairs, "lift", min_lift, by=["country"])
+    sides = ["antecedent[0] AS antecedent", "consequent[0] AS consequent"]
+    return rules.selectExpr("country", *sides, "baskets", "support", "confidence", "lift")
 
 
 def rule_recommendations(

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, union_all
+from patronlens.execution import union_all
 from patronlens.operators.lifetime import MEASURES
 from patronlens.operators.profiling import relationship
 from patronlens.operators.ranking import top_k
@@ -66,7 +66,7 @@ def snapshot_top_predicted_customers(spark: SparkSession, data_dir: str, *, mode
         "expected_purchases_24w": (models.expected_purchases(24), 10),
         "cltv_6m": (models.discounted_value(6), 20),
     }
-    return _top_lists(materialize(snapshot_lifetime_summary(spark, data_dir)), lists)
+    return _top_lists(snapshot_lifetime_summary(spark, data_dir), lists)
 
 
 def purchase_frequency_fit(

@@ -100,6 +100,7 @@ SNAPSHOT_FREQUENCY_FIT = _frequency_fit(SNAPSHOT_LIFETIMES)
 
 ORDER_VALUE_RELATIONSHIP = f"""
 SELECT count(*) AS customers, if(min(m) < max(m) AND min(e) < max(e), corr(e, m), NULL) AS correlation,
-       if(min(m) < max(m), regr_slope(e, m), NULL) AS slope, if(min(m) < max(m), regr_intercept(e, m), NULL) AS intercept
+       if(min(m) < max(m), regr_slope(e, m), NULL) AS slope,
+       if(min(m) < max(m), regr_intercept(e, m), NULL) AS intercept
 FROM (SELECT monetary_avg AS m, expected_order_value AS e FROM ({scored(SNAPSHOT_LIFETIMES)}))
 """

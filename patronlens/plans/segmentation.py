@@ -24,6 +24,8 @@ ID_LIST_HEADERS = {
     "need_attention": "need_attention_id",
 }
 
+_ROWS_PER_STEP = 5_000_000
+
 _HISTORY = {
     "run_month": "date",
     "customer_id": "bigint",
@@ -123,11 +125,12 @@ def incremental_rfm_refresh(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _update_history(
-    spark: SparkSession, data_dir: str, output: JobOutput, redo_month: str | None, months_per_step: int
+    spark: SparkSession, data_dir: str, output: JobOutput, redo_month: str | None, rows_per_step: int
 ) -> tuple[DataFrame, list[date]]:
     table = MonthlyTable(spark, output.path("segment_history"), _HISTORY, "run_month")
     activity = rfm_history.monthly_activity(read_table(spark, data_dir, "invoice_lines"))
-    runs = rfm_history.monthly_runs(activity)
+    runs, customers = rfm_history.monthly_runs(activity)
+    months_per_step = max(1, rows_per_step // max(customers, 1))
     finished = set(table.months()) - {date.fromisoformat(f"{redo_month}-01") if redo_month else None}
     missing = [(month, analysis_day) for month, analysis_day in runs if month not in finished]
     for first in range(0, len(missing), months_per_step):
@@ -142,22 +145,22 @@ def monthly_segment_history(
     output_dir: str | None = None,
     *,
     redo_month: str | None = None,
-    months_per_step: int = 18,
+    rows_per_step: int = _ROWS_PER_STEP,
 ) -> DataFrame:
     """Segment customers as of the end of every month, and keep the results in a table divided by month.
 
-    Months that are already stored are skipped, except ``redo_month`` (``yyyy-MM``). Progress is published
-    every ``months_per_step`` months, so a stopped run goes on where it was.
+    Months that are already stored are skipped, except ``redo_month`` (``yyyy-MM``). The others are done and
+    published in steps of as many months as fit ``rows_per_step``, so a stopped run goes on where it was.
     """
-    return _update_history(spark, data_dir, JobOutput(spark, output_dir), redo_month, months_per_step)[0]
+    return _update_history(spark, data_dir, JobOutput(spark, output_dir), redo_month, rows_per_step)[0]
 
 
 def segment_migration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months_per_step: int = 18
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_step: int = _ROWS_PER_STEP
 ) -> DataFrame:
     """Export how many customers moved between segments from each month to the next."""
     output = JobOutput(spark, output_dir)
-    moves = materialize(rfm_history.segment_moves(*_update_history(spark, data_dir, output, None, months_per_step)))
+    moves = materialize(rfm_history.segment_moves(*_update_history(spark, data_dir, output, None, rows_per_step)))
     output.csv("segment_migration", moves)
     return moves
 

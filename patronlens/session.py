@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where a following aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job compiles about as many classes as the default cache holds, so the next would start afresh.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites makes building a column expression ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

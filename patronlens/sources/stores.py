@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import local_table, union_all
+from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import latest_per_key
 from patronlens.sources.schemas import Schema, ddl
 from patronlens.sources.versions import VersionedFolder
@@ -98,15 +99,13 @@ class KeyedTable:
         parts = [self._read(version) for version in self.versions_in_use()]
         if not parts:
             return local_table(self.spark, [], ddl(self.schema))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        current = wanted(parts[0])
+        current = parts[0]
         if len(parts) > 1:
-            changes = wanted(union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts[1:])))
-            latest = latest_per_key(changes, self.key, ["_age"]).drop("_age")
-            current = current.join(changes, self.key, "left_anti").unionByName(latest)
+            changes = union_all(part.withColumn("_version", F.lit(i)) for i, part in enumerate(parts[1:]))
+            latest = latest_per_key(changes, self.key, ["_version"]) if len(parts) > 2 else changes
+            current = current.join(changes, self.key, "left_anti").unionByName(latest.drop("_version"))
+        if matching is not None:
+            current = lookup_join(current, matching, matching.columns, "left_semi")
         return current.select(*self.schema)
 
     def _read(self, version: str) -> DataFrame:

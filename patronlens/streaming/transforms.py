@@ -5,8 +5,10 @@ entry is a key and a few numbers, never a list, and sums are combined before the
 dominant customer or country burdens no single task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,25 @@ from patronlens.operators.snapshot import prepare_snapshot
 from patronlens.operators.snapshot_merge import latest_exports
 
 
+def first_of_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row to arrive of each key.
+
+    On a stream ``dropDuplicates`` shuffles every copy to the task that holds the key's state. So copies
+    are first dropped within each Arrow batch, and a row that is sent without end swamps no task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 def first_deliveries(feed: DataFrame, *cols: str) -> DataFrame:
     """Each ``line_id`` once. Naming ``cols`` keeps the other columns out of the shuffle."""
-    return (feed.select("line_id", *cols) if cols else feed).dropDuplicates(["line_id"])
+    return first_of_each(feed.select("line_id", *cols) if cols else feed, ["line_id"])
 
 
 def running_customer_totals(feed: DataFrame) -> DataFrame:
@@ -39,7 +57,7 @@ def running_customer_totals(feed: DataFrame) -> DataFrame:
         "price",
     )
     return (
-        events.dropDuplicates(["line_id", "customer_id", "marked_invoice"])
+        first_of_each(events, ["line_id", "customer_id", "marked_invoice"])
         .groupBy("customer_id")
         .agg(
             F.expr("min(invoice_date) AS first_purchase"),
@@ -92,13 +110,13 @@ def outlier_alerts(feed: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     ]
     alert = "struct<column_name: string, observed: double, replacement: double>"
     listed = F.array(*[found.cast(alert) for found in alerts]).cast(f"array<{alert}>")
-    return (
+    raised = (
         paid_lines(feed)
         .select("line_id", "invoice", "customer_id", F.inline(listed))
         .where("column_name IS NOT NULL")
         .select("line_id", "column_name", "invoice", "customer_id", "observed", "replacement")
-        .dropDuplicates(["line_id", "column_name"])
     )
+    return first_of_each(raised, ["line_id", "column_name"])
 
 
 def running_scores(updates: DataFrame, models: LifetimeModels) -> DataFrame:

@@ -15,7 +15,8 @@ PRODUCTS = ["mug", "Mug", "mug ", "", "café", "café", 'frame, 7" wide', "a\\b
 
 def line(invoice="1001", quantity=1, when="2011-11-01 10:00", price=5.0, customer_id=1, **changes) -> dict:
     """An invoice line that is sound except for what is asked."""
-    values = [invoice, "S1", "mug", quantity, when and datetime.fromisoformat(when), price, customer_id, "United Kingdom"]
+    time = when and datetime.fromisoformat(when)
+    values = [invoice, "S1", "mug", quantity, time, price, customer_id, "United Kingdom"]
     return dict(zip(INVOICE_LINES, values)) | changes
 
 
@@ -74,7 +75,10 @@ def _snapshot_row(rng: random.Random, master_id: str, until: date) -> dict:
     last = until - timedelta(days=rng.choice([0, 0, 3, rng.randrange(360)]))
     first = last - timedelta(days=rng.choices([0, -5, rng.randrange(2000)], [5, 2, 93])[0])
     orders = rng.choices([1.0, 2.0, 3.0, 7.0, 0.0, 1.5, 900.0, NAN], [200, 90, 50, 20, 25, 6, 1, 3], k=2)
-    spend = [rng.choices([round(rng.uniform(5, 900), 2), 99.99, 0.0, -700.1, 1e7, NAN], [200, 100, 30, 6, 1, 3])[0] for _ in orders]
+    spend = [
+        rng.choices([round(rng.uniform(5, 900), 2), 99.99, 0.0, -700.1, 1e7, NAN], [200, 100, 30, 6, 1, 3])[0]
+        for _ in orders
+    ]
     row = customer(master_id, str(first), str(last), orders, spend)
     row["order_channel"] = rng.choice(["Android", "ios", "IOS", "ios "])
     row["interested_in_categories_12"] = rng.choice(
@@ -89,8 +93,8 @@ def _snapshot_row(rng: random.Random, master_id: str, until: date) -> dict:
 def _export(rng: random.Random, prefix: str, header: str, rows: list[dict]) -> list[dict]:
     def damaged(text: str) -> str:
         fields = text.split(",")
-        wrong = rng.choice(["six", '"1,5"', "1e999", "NaN", " 4", "4.0", "9" * 20, '""', '"open', "2011-02-30 10:00:00"])
-        fields[rng.randrange(len(fields))] = wrong
+        wrong = ["six", '"1,5"', "1e999", "NaN", " 4", "4.0", "9" * 20, '""', '"open', "2011-02-30 10:00:00"]
+        fields[rng.randrange(len(fields))] = rng.choice(wrong)
         return rng.choice(["", "   ", "*** notice ***", text + ",", text[:25], *[",".join(fields)] * 8])
 
     texts = [damaged(text) if rng.random() < 0.25 else text for text in map(csv_line, rows)]

@@ -41,6 +41,10 @@ def started(datasets):
             dataset.start(job)
 
 
+def assert_same_customers(actual: list[dict], expected: list[dict]) -> None:
+    assert_same_rows(only(actual, "customer_id", *METRICS), only(expected, "customer_id", *METRICS))
+
+
 def points_of(rows: list[dict]) -> np.ndarray:
     return brute_force.scale(columns_of(rows, *METRICS))
 
@@ -58,7 +62,7 @@ def test_jobs_cope_with_no_customer_and_with_one(job, datasets):
 @both_bases(clusters.kmeans_segmentation, clusters.snapshot_kmeans_segmentation)
 def test_kmeans_clusters_are_settled_ordered_and_near_the_best(populated, job, segments):
     rows = populated.rows(job)
-    assert_same_rows(only(rows, "customer_id", *METRICS), only(populated.sql(segments), "customer_id", *METRICS))
+    assert_same_customers(rows, populated.sql(segments))
     points, labels, k = points_of(rows), labels_of(rows), rows[0].get("k", 6)
     assert sorted(set(labels)) == list(range(1, k + 1))
     means = group_means(points, labels)
@@ -97,7 +101,8 @@ def test_cluster_count_is_at_the_knee_and_is_the_one_used(populated):
     assert k.tolist() == list(range(2, 20))
     assert gap == pytest.approx(1 - (k - 2) / 17 - (cost - cost[-1]) / (cost[0] - cost[-1]))
     chosen = [row["k"] for row in rows if row["chosen"]]
-    assert chosen == [k[gap.argmax()]] == list({row["k"] for row in populated.rows(clusters.snapshot_kmeans_segmentation)})
+    used = {row["k"] for row in populated.rows(clusters.snapshot_kmeans_segmentation)}
+    assert chosen == [k[gap.argmax()]] == list(used)
     reported = populated.output(clusters.snapshot_kmeans_segmentation).read_report("cluster_costs")
     assert list(reported.values()) == cost.tolist()
 
@@ -124,9 +129,9 @@ def test_silhouettes_of_the_segments(populated):
 
 
 def test_updated_customers_go_to_the_nearest_saved_mean(populated):
-    fitted, rows = populated.rows(clusters.snapshot_kmeans_segmentation), populated.rows(clusters.cluster_assignment_refresh)
-    updated = populated.sql(segmented_snapshot(f"({UPDATED_SNAPSHOT})"))
-    assert_same_rows(only(rows, "customer_id", *METRICS), only(updated, "customer_id", *METRICS))
+    fitted = populated.rows(clusters.snapshot_kmeans_segmentation)
+    rows = populated.rows(clusters.cluster_assignment_refresh)
+    assert_same_customers(rows, populated.sql(segmented_snapshot(f"({UPDATED_SNAPSHOT})")))
     points = brute_force.scale(columns_of(rows, *METRICS), like=columns_of(fitted, *METRICS))
     nearest = distances(points, group_means(points_of(fitted), labels_of(fitted))).argmin(axis=1) + 1
     assert labels_of(rows).tolist() == nearest.tolist()
@@ -136,7 +141,7 @@ def test_updated_customers_go_to_the_nearest_saved_mean(populated):
 
 def test_tree_always_merges_the_closest_groups_and_its_cut_gives_the_clusters(populated):
     rows = populated.rows(clusters.hierarchical_segmentation)
-    assert_same_rows(only(rows, "customer_id", *METRICS), only(populated.sql(INVOICE_SEGMENTS), "customer_id", *METRICS))
+    assert_same_customers(rows, populated.sql(INVOICE_SEGMENTS))
     points, ids = points_of(rows), labels_of(rows, "customer_id")
     leaves, leaf_of, sizes = np.unique(labels_of(rows, "leaf"), return_inverse=True, return_counts=True)
     means = group_means(points, leaf_of)

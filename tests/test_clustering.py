@@ -33,21 +33,22 @@ def blobs(count: int, seed: int = 0) -> np.ndarray:
 
 
 def test_scaling_neither_clips_nor_divides_by_zero(spark):
-    fitted = Scaling.fit(spark.createDataFrame([(2, 5.0), (6, 5.0), (None, float("nan"))], "n int, c double"), ["n", "c"])
+    earlier = spark.createDataFrame([(2, 5.0), (6, 5.0), (None, float("nan"))], "n int, c double")
+    fitted = Scaling.fit(earlier, ["n", "c"])
     later = fitted.apply(spark.createDataFrame([(4, 5.0), (10, 9.0), (None, None)], "n int, c double"))
     assert [row[2:] for row in later.collect()] == [(0.5, 0.0), (2.0, 0.0), (None, None)]
 
 
 def test_pooling_keeps_every_point_within_bounds(spark):
     points = np.random.default_rng(1).random((120_000, 3))
-    cells = pool_at_least(points_frame(spark, points), Grid(AXES), 100_000)
+    cells = pool_at_least(points_frame(spark, points), Grid(AXES), lambda rows: rows)
     assert len(cells) <= MAX_CELLS and cells.weights.sum() == len(points)
     assert cells.means @ cells.weights == pytest.approx(points.sum(axis=0))
 
 
 def test_pooling_separates_points_that_an_outlier_squeezes_together(spark):
     points = np.array([[1.0], *[[i * 1e-13] for i in range(9)]])
-    cells = pool_at_least(points_frame(spark, points), Grid(["x"]), 257)
+    cells = pool_at_least(points_frame(spark, points), Grid(["x"]), lambda rows: 257)
     assert cells.exact and sorted(cells.means[0]) == sorted(points[:, 0])
 
 
@@ -100,14 +101,14 @@ def test_linking_does_not_depend_on_the_memory_it_may_use(monkeypatch):
     points, weights = blobs(300)[100:].T, np.arange(1, 201)
     generous = link_leaves(points, weights)
     monkeypatch.setattr(linkage, "_KEPT_DISTANCES", 2000)
-    frugal = link_leaves(points, weights)
-    assert [(m.left, m.right, pytest.approx(m.distance)) for m in generous] == [(m.left, m.right, m.distance) for m in frugal]
+    for merge, frugal in zip(generous, link_leaves(points, weights), strict=True):
+        assert vars(frugal) == pytest.approx(vars(merge))
 
 
 def test_hierarchy_of_four_points(spark):
     hierarchy = Hierarchy(points_frame(spark, LINE), ["x"])
-    merges = [(m.left_id, m.right_id, round(m.distance * 6, 9), m.customers, m.top) for m in hierarchy.merge_table(2).collect()]
-    assert merges == [(0, 1, 1, 2, False), (2, 3, 2, 2, False), (0, 2, 4.5, 4, True)]
+    merges = hierarchy.merge_table(2).selectExpr("left_id", "right_id", "round(distance * 6, 9)", "customers", "top")
+    assert merges.collect() == [(0, 1, 1, 2, False), (2, 3, 2, 2, False), (0, 2, 4.5, 4, True)]
     for k, labels in {1: [1, 1, 1, 1], 2: [1, 1, 2, 2], 3: [1, 1, 2, 3], 9: [1, 2, 3, 4]}.items():
         assert [row.hc_cluster for row in hierarchy.cut(k).orderBy("customer_id").collect()] == labels
 

@@ -10,7 +10,7 @@ from patronlens.operators.rfm import METRICS, SCORES, rfm_scores
 from patronlens.plans import exploration, segmentation
 from patronlens.plans.common_sql import PAID
 from patronlens.plans.segmentation_sql import INVOICE_SEGMENTS
-from tests.support import assert_same_rows, by_key, only, rows_of
+from tests.support import assert_same_rows, by_key, columns_of, only, rows_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -47,7 +47,8 @@ def test_frequent_products(dataset):
 
 def test_frequent_values_among_far_more_values_than_counters(spark):
     values = spark.range(600_000).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 150 = 1 THEN 'warm' WHEN id % 300 = 2 THEN 'cool' ELSE string(id) END AS v"
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 150 = 1 THEN 'warm' WHEN id % 300 = 2 THEN 'cool'"
+        " ELSE string(id) END AS v"
     )
     listed = {row.v: row.row_count for row in sketches.frequent_values(values, "v").collect()}
     assert listed == pytest.approx({"hot": 200_000, "warm": 4000}, abs=300)
@@ -78,7 +79,7 @@ def assert_scores_are_close(estimated: list[dict], exact: list[dict]) -> None:
     for score, order in zip(SCORES, orders):
         along = [row[score] for row in sorted(estimated, key=lambda row: (order(row), -row[score]))]
         assert along == sorted(along) and set(along) <= {1, 2, 3, 4, 5}
-        ours, theirs = (np.cumsum([[row[score] for row in rows].count(s) for s in range(6)]) for rows in (estimated, exact))
+        ours, theirs = ((columns_of(rows, score) <= [1, 2, 3, 4]).sum(axis=0) for rows in (estimated, exact))
         assert np.abs(ours - theirs).max() <= 0.005 * len(exact) + 1
 
 

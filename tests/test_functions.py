@@ -78,7 +78,11 @@ def test_month_start_ignores_the_time_zone(scattered):
 @pytest.mark.parametrize(
     "parse, valid, invalid",
     [
-        (strict_date, {"2020-02-29": date(2020, 2, 29)}, ["2021-02-29", "2021-5-3", "2021", "0000-01-01", "2021-05-03\n"]),
+        (
+            strict_date,
+            {"2020-02-29": date(2020, 2, 29)},
+            ["2021-02-29", "2021-5-3", "2021", "0000-01-01", "2021-05-03\n"],
+        ),
         (
             strict_timestamp,
             {"2011-01-01 23:59:59": datetime(2011, 1, 1, 23, 59, 59)},

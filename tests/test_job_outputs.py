@@ -45,7 +45,9 @@ def listed(folder: str, header: str) -> list[str]:
     return sorted(rest)
 
 
-@pytest.mark.parametrize("job, name", [(segmentation.rfm_segmentation, "rfm_segments"), (value.historical_cltv, "historical_cltv")])
+@pytest.mark.parametrize(
+    "job, name", [(segmentation.rfm_segmentation, "rfm_segments"), (value.historical_cltv, "historical_cltv")]
+)
 def test_exported_tables_hold_the_returned_rows(sample, job, name):
     rows = sample.rows(job)
     exported = rows_of(sample.output(job).read_csv(name))
@@ -105,7 +107,8 @@ def test_no_invoice_file_is_loaded_twice(spark, tables, tmp_path):
     for data in (early, late, late):
         loaded = ingest.invoice_csv_ingest(spark, str(data), output)
         assert_same_rows(rows_of(loaded), sql_rows(data, ingest_sql.ACCEPTED_INVOICE_LINES))
-    files, quarantine = (rows_of(spark.read.parquet(f"{output}/invoice_loads/*/{part}")) for part in ("files", "quarantine"))
+    files = rows_of(spark.read.parquet(f"{output}/invoice_loads/*/files"))
+    quarantine = rows_of(spark.read.parquet(f"{output}/invoice_loads/*/quarantine"))
     assert len(files) == 3 and sum(row["accepted"] + row["rejected"] + row["skipped"] for row in files) == len(text)
     assert len(quarantine) == sum(row["rejected"] for row in files)
     assert all(row.pop("reason") and row in text for row in quarantine)
@@ -120,10 +123,12 @@ def test_campaign_run_reads_real_files_and_never_publishes_half(spark, tmp_path,
     first = output.current("campaign_files")
     assert listed(f"{first}/new_brand", "master_id") == ["c6", "c7", "c8", "c9"]
     assert listed(f"{first}/discount", "master_id") == []
-    assert [tuple(row) for row in output.read_table("customer_quarantine").collect()] == [("export.csv", 12, "damaged", "wrong_field_count")]
+    assert output.read_table("customer_quarantine").collect() == [("export.csv", 12, "damaged", "wrong_field_count")]
+
+    def all_but_one(rows, path, write_csv=campaigns.write_csv):
+        return stop() if path.endswith("discount") else write_csv(rows, path)
 
-    write_csv = campaigns.write_csv
-    monkeypatch.setattr(campaigns, "write_csv", lambda rows, path: stop() if path.endswith("discount") else write_csv(rows, path))
+    monkeypatch.setattr(campaigns, "write_csv", all_but_one)
     with pytest.raises(InterruptedError):
         campaigns.campaign_files_run(spark, str(tmp_path), output.folder)
     assert output.current("campaign_files") == first
@@ -134,7 +139,7 @@ def test_snapshot_updates_may_come_in_any_order_and_twice(spark, tables, tmp_pat
     output = str(tmp_path / "out")
 
     def merge(name: str, updates: list[dict]):
-        data = write_tables(tmp_path / name, {"customer_snapshot": tables["customer_snapshot"], "snapshot_updates": updates})
+        data = write_tables(tmp_path / name, tables | {"snapshot_updates": updates})
         return ingest.snapshot_upsert(spark, str(data), output)
 
     before = rows_of(merge("middle", newest_first[60:150]))
@@ -167,7 +172,7 @@ def test_refresh_does_not_depend_on_batches_stops_or_the_history_table(spark, ta
 
 
 def test_monthly_history_resumes_and_redoes_single_months(spark, tmp_path, monkeypatch):
-    lines = [made_up.line(f"{month}-{i}", i, f"2011-0{month}-1{i} 10:00", 2.5, i) for month in (1, 2, 4) for i in range(1, 4)]
+    lines = [made_up.line(f"{m}-{i}", i, f"2011-0{m}-1{i} 10:00", 2.5, i) for m in (1, 2, 4) for i in range(1, 4)]
     data, output = str(write_tables(tmp_path / "data", {"invoice_lines": lines})), str(tmp_path / "out")
     steps, segment_runs = [], rfm_history.segment_runs
 
@@ -177,7 +182,7 @@ def test_monthly_history_resumes_and_redoes_single_months(spark, tmp_path, monke
 
     monkeypatch.setattr(rfm_history, "segment_runs", stopping_once)
     with pytest.raises(InterruptedError):
-        segmentation.monthly_segment_history(spark, data, output, months_per_step=2)
+        segmentation.monthly_segment_history(spark, data, output, rows_per_step=6)
     segmentation.monthly_segment_history(spark, data, output)
     history = segmentation.monthly_segment_history(spark, data, output, redo_month="2011-02")
     assert steps == [[1, 2], [4], [4], [2]]

@@ -99,9 +99,8 @@ def test_forecasts_agree_with_the_plain_series(spark, parameters):
 
 def test_forecast_is_smooth_where_a_is_one(spark):
     customer = summary(spark, [(3, 20, 30, 1)])
-    below, at, above = (
-        values(customer, PurchaseModel(r=1, alpha=5, a=a, b=2).expected_purchases(12))[0] for a in (1 - 1e-9, 1, 1 + 1e-9)
-    )
+    models = [PurchaseModel(r=1, alpha=5, a=a, b=2) for a in (1 - 1e-9, 1, 1 + 1e-9)]
+    below, at, above = (values(customer, model.expected_purchases(12))[0] for model in models)
     assert below > at > above
     assert at == pytest.approx(below, rel=1e-8)
 

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from patronlens.execution import local_table
 from patronlens.operators import baskets, cleaning, joins, lifetime, outliers, profiling, rfm, snapshot, value
 from patronlens.operators.columns import normalize_columns, select_columns
+from patronlens.operators.itemsets import mine_itemsets
 from tests.made_up import NAN, customer, line
 from tests.support import frame, physical_plan
 
@@ -33,7 +34,8 @@ def tuples(df, *cols) -> list[tuple]:
 
 
 def test_column_names_are_normalized_and_chosen(spark):
-    df = normalize_columns(spark.createDataFrame([("a", 1, 2.0)], ["StockCode", "Customer ID", "sum(price)"]), {"sum_price": "total"})
+    raw = spark.createDataFrame([("a", 1, 2.0)], ["StockCode", "Customer ID", "sum(price)"])
+    df = normalize_columns(raw, {"sum_price": "total"})
     assert df.columns == ["stock_code", "customer_id", "total"]
     assert select_columns(df, ["total"]).columns == ["total"]
     assert select_columns(df, ["total"], containing="_").columns == ["total", "stock_code", "customer_id"]
@@ -65,7 +67,8 @@ def test_bad_dates_become_null_or_an_error(spark):
 
 
 def test_inactive_customers_have_no_orders_or_no_spend(spark):
-    rows = [customer("a"), customer("b", orders=(0.0, 0.0)), customer("c", spend=(5.0, -5.0)), customer("d", spend=(NAN, 1.0))]
+    rows = [customer("a"), customer("b", orders=(0.0, 0.0)), customer("c", spend=(5.0, -5.0))]
+    rows.append(customer("d", spend=(NAN, 1.0)))
     active = snapshot.drop_inactive(snapshot.omnichannel_totals(frame(spark, "customer_snapshot", rows)))
     assert tuples(active, "master_id", "customer_value_total") == [("a", 30.0), ("d", None)]
 
@@ -88,7 +91,8 @@ def test_description_agrees_with_pandas(spark):
 
 def test_counts_of_missing_and_distinct_values(lines):
     assert tuple(profiling.null_counts(lines).first()) == ("customer_id", 1, True)
-    assert tuples(profiling.distinct_counts(lines, ["invoice", "customer_id"])) == [("customer_id", 2), ("invoice", 6)]
+    counts = profiling.distinct_counts(lines, ["invoice", "customer_id"])
+    assert tuples(counts, "column_name", "distinct_count") == [("customer_id", 2), ("invoice", 6)]
 
 
 def test_box_of_a_column_with_one_outlier(spark):
@@ -138,7 +142,8 @@ def test_all_25_codes_have_their_segment(spark):
     scores = [(recency, frequency, 3) for recency in range(1, 6) for frequency in range(1, 6)]
     codes = rfm.rfm_codes(local_table(spark, scores, "recency_score int, frequency_score int, monetary_score int"))
     assert [segment for _, segment in tuples(rfm.rfm_segments(codes), "rfm_score", "segment")] == grid.split()
-    assert tuples(rfm.rfm_segments(codes, {"5.": "recent"}), "rf_score", "segment")[19:21] == [("45", "45"), ("51", "recent")]
+    renamed = rfm.rfm_segments(codes, {"5.": "recent"})
+    assert tuples(renamed, "rf_score", "segment")[19:21] == [("45", "45"), ("51", "recent")]
 
 
 def test_historical_value_scales_with_the_profit_rate(lines):
@@ -152,16 +157,17 @@ def test_lifetime_summary_has_only_repeat_customers(lines):
 
 def test_rules_may_have_several_consequents(spark):
     found = local_table(spark, [(list(items),) for items in ("abc", "ab", "", "c")], "products array<string>")
-    itemsets = baskets.mine_itemsets(found, min_support=0.25)
+    itemsets = mine_itemsets(found, min_support=0.25)
     rules = baskets.association_rules(itemsets)
     assert (itemsets.count(), rules.count(), rules.where("size(consequent) = 2").count()) == (7, 12, 3)
-    for metric, threshold, count in [("confidence", 1, 4), ("support", 0.5, 2), ("leverage", 0.2, 2), ("conviction", 9, 4)]:
+    others = [("confidence", 1, 4), ("support", 0.5, 2), ("leverage", 0.2, 2), ("conviction", 9, 4)]
+    for metric, threshold, count in others:
         assert baskets.association_rules(itemsets, metric, threshold).count() == count
 
 
 def test_support_right_on_the_threshold_is_enough(spark):
-    found = spark.range(100).selectExpr("CASE WHEN id < 6 THEN array('a', 'b') WHEN id < 7 THEN array('a') ELSE array() END AS products")
-    assert tuples(baskets.mine_itemsets(found, min_support=0.07), "itemset", "baskets") == [(["a"], 7)]
+    found = local_table(spark, [(["a", "b"],)] * 6 + [(["a"],)] + [([],)] * 93, "products array<string>")
+    assert tuples(mine_itemsets(found, min_support=0.07), "itemset", "baskets") == [(["a"], 7)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

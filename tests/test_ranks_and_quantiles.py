@@ -79,7 +79,8 @@ def test_coinciding_quantiles_leave_bins_empty_or_raise(spark):
 def skewed():
     random = np.random.default_rng(0)
     groups = random.choice(["hot", "warm", "cool", None], 3000, p=[0.7, 0.2, 0.05, 0.05])
-    return pd.DataFrame({"id": range(3000), "g": groups, "v": random.integers(0, 400, 3000) / 4, "ties": random.poisson(0.5, 3000)})
+    values, ties = random.integers(0, 400, 3000) / 4, random.poisson(0.5, 3000)
+    return pd.DataFrame({"id": range(3000), "g": groups, "v": values, "ties": ties})
 
 
 def test_bins_agree_with_pandas_overall_and_per_group(scattered, skewed):
@@ -109,12 +110,19 @@ def test_bins_of_positions_agree_with_pandas(spark):
 def test_sorts_and_top_lists_break_ties_and_put_nulls_last(spark):
     df = numbers(spark, [2, None, 5, 2, 1])
     assert [row.id for row in ranking.sort_by(df, "v", ["id"]).collect()] == [2, 0, 3, 4, 1]
-    assert [(row.place, row.id) for row in ranking.top_k(df, "v", 9, ["id"]).collect()] == [(1, 2), (2, 0), (3, 3), (4, 4)]
-    ends = ranking.head_tail(df, ["v", "id"], n=2).collect()
-    assert [(row.side, row.place, row.id) for row in ends] == [("head", 1, 4), ("head", 2, 0), ("tail", 1, 1), ("tail", 2, 2)]
+    assert ranking.top_k(df, "v", 9, ["id"]).select("place", "id").collect() == [(1, 2), (2, 0), (3, 3), (4, 4)]
+    ends = ranking.head_tail(df, ["v", "id"], n=2).select("side", "place", "id")
+    assert ends.collect() == [("head", 1, 4), ("head", 2, 0), ("tail", 1, 1), ("tail", 2, 2)]
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
     df = spark.range(1000).selectExpr("id", "id % 3 AS g", "id % 7 AS v")
     assert "TakeOrderedAndProject" in physical_plan(ranking.top_k(df, "v", 3, ["id"]))
     assert "Partial" in physical_plan(ranking.top_k_per_group(df, ["g"], "v", 3, ["id"]))
+
+
+def test_running_totals_agree_with_pandas_overall_and_per_group(scattered, skewed):
+    df = scattered.createDataFrame(skewed).repartition(4)
+    assert column(ranking.running_total(df, "ties", ["id"]), "total") == skewed.ties.cumsum().tolist()
+    per_group = skewed.groupby("g", dropna=False).ties.cumsum()
+    assert column(ranking.running_total(df, "ties", ["id"], ["g"]), "total") == per_group.tolist()

@@ -18,11 +18,11 @@ from patronlens.sources.versions import VersionedFolder
 from tests.made_up import PRODUCTS, csv_line, customer, line, text_lines
 from tests.support import arrow_table, assert_same_rows, csv_text, frame, physical_plan, rows_of
 
-SPREADSHEET_NAMES = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+SHEET_NAMES = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
 
 
 def test_parquet_columns_are_matched_by_spelling_and_widened(spark, tmp_path):
-    stored = arrow_table("invoice_lines", [line()]).rename_columns(SPREADSHEET_NAMES)
+    stored = arrow_table("invoice_lines", [line()]).rename_columns(SHEET_NAMES)
     stored = stored.set_column(3, "Quantity", pa.array([1], pa.int32())).append_column("note", pa.array(["x"]))
     pq.write_table(stored.select(stored.column_names[::-1]), tmp_path / "invoice_lines.parquet")
     lines = read_table(spark, str(tmp_path), "invoice_lines")
@@ -40,7 +40,7 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
 
 def test_a_period_is_loaded_from_csv_and_pushed_down_to_parquet(spark, tmp_path):
     lines = [line(when=when) for when in ("2010-11-30 23:59", "2010-12-01 00:00", "2011-12-10 00:00", None)]
-    (tmp_path / "lines.csv").write_text("\n".join([",".join(SPREADSHEET_NAMES), *map(csv_line, lines)]))
+    (tmp_path / "lines.csv").write_text("\n".join([",".join(SHEET_NAMES), *map(csv_line, lines)]))
     pq.write_table(arrow_table("invoice_lines", lines), tmp_path / "lines.parquet")
     for file_format in ("csv", "parquet"):
         year = load_transactions(spark, str(tmp_path / f"lines.{file_format}"), file_format, "2010-12-01", "2011-12-10")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from patronlens.plans import feeds, feeds_sql
 from patronlens.sources.stores import KeyedTable
+from patronlens.streaming.transforms import first_deliveries
 from tests import made_up
 from tests.support import arrow_table, assert_same_rows, rows_of, sql_rows, write_tables
 
@@ -102,3 +103,13 @@ def test_streams_leave_the_session_as_they_found_it(arrivals):
     before = arrivals.spark.conf.getAll
     arrivals.run(feeds.stream_daily_revenue)
     assert arrivals.spark.conf.getAll == before and not arrivals.spark.streams.active
+
+
+def test_copies_are_dropped_before_the_shuffle(spark, tmp_path):
+    spark.range(30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, -1, id) AS line_id").write.parquet(f"{tmp_path}/in")
+    once = first_deliveries(spark.readStream.schema("line_id bigint").parquet(f"{tmp_path}/in"))
+    writer = once.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 20_001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
