@@ -15,6 +15,9 @@ from patronlens.functions.sql import quoted
 # An invoice number with this letter anywhere in it is a cancellation.
 CANCELLATION_MARKER = "C"
 
+# What makes a booked line a paid one.
+IS_PAID = "quantity > 0 AND price > 0"
+
 
 def _floating(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind in ("float", "double")]
@@ -85,7 +88,7 @@ def booked_lines(lines: DataFrame) -> DataFrame:
 
 def paid_lines(lines: DataFrame) -> DataFrame:
     """Booked lines with quantity and price above zero. Lifetime value counts these."""
-    return booked_lines(lines).where("quantity > 0 AND price > 0")
+    return booked_lines(lines).where(IS_PAID)
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:

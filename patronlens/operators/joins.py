@@ -5,30 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize_measuring
+from patronlens.execution import materialize, materialize_measuring
 
 BROADCAST_LIMIT_SETTING = "spark.patronlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
-_SALTS = 512
+_HOT_KEYS = 1024
+_MAX_SALTS = 4096
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``facts``, in which a single key may hold most rows.
 
-    The lookup is stored and measured. It is broadcast if it fits ``spark.patronlens.broadcastBytes``.
-    Otherwise the facts are salted, and each lookup row is copied to the salts that its key really has,
-    so a hot key is shared by many tasks while a rare key costs a single copy. The salt is a hash of the
-    row, so it survives retries; a mass of identical rows is left to Spark's own skew handling. ``how`` is
-    one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
+    The lookup is stored and measured. It is broadcast if it fits ``spark.patronlens.broadcastBytes``, and
+    otherwise the hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(on)
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     stored, measured = materialize_measuring(lookup, size="sum(octet_length(to_json(struct(*))))")
     if (measured["size"] or 0) <= limit:
-        return facts.join(F.broadcast(stored), keys, how)
-    salted = facts.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {_SALTS})"))
-    copies = salted.select(*keys, "_salt").distinct().join(stored, keys)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(stored), list(on), how)
+    return _salted_join(facts, stored, list(on), how)
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Split the facts of the most common keys over many salts, and copy their lookup rows to each.
+
+    Every other key holds less than a thousandth of the facts and is joined as it is. The salt is a hash
+    of the row, so a retried task sends each row to the same place.
+    """
+    commonest = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(_HOT_KEYS)
+    hot = F.broadcast(materialize(commonest))
+    salts = f"least(ceil(sqrt(coalesce(_rows, 1))), {_MAX_SALTS})"
+    split = facts.join(hot, keys, "left").withColumn("_salt", F.expr(f"pmod(xxhash64(*), {salts})"))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return split.drop("_rows").join(copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
 
 
 def attach_scores(customers: DataFrame, scores: DataFrame, key: str = "customer_id") -> DataFrame:

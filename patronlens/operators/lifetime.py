@@ -16,7 +16,6 @@ from patronlens.operators.outliers import cap_outliers
 from patronlens.operators.rfm import store_activity, store_snapshot
 from patronlens.operators.snapshot import PROBLEMS, find_problems, prepare_snapshot
 
-MEASURES = ("recency_weeks", "tenure_weeks", "frequency", "monetary_avg")
 CAPPED_LINE_COLUMNS = ("quantity", "price")
 
 _UNFIT = {**PROBLEMS, "no_repeat_order": "order_num_total <= 1"}
@@ -29,24 +28,35 @@ def _weeks(first: str, last: str, today: Column) -> list[Column]:
     ]
 
 
-def summarize_lifetimes(lines: DataFrame, as_of: Moment | None = None) -> DataFrame:
-    """The measures from the paid ones among raw invoice lines, after capping quantity and price."""
-    capped = cap_outliers(paid_lines(lines), CAPPED_LINE_COLUMNS)
-    activity = capped.groupBy("customer_id").agg(
+def _purchase_spans(paid: DataFrame, *more: Column) -> DataFrame:
+    return paid.groupBy("customer_id").agg(
         F.expr("min(invoice_date) AS first_purchase"),
         F.expr("max(invoice_date) AS last_purchase"),
         F.expr("count(DISTINCT invoice) AS frequency"),
-        unrounded_total().alias("spend"),
-    )
-    stored, today = store_activity(activity, as_of)
-    return stored.where("frequency > 1").select(
-        "customer_id",
-        *_weeks("first_purchase", "last_purchase", today),
-        "frequency",
-        F.expr("spend / frequency AS monetary_avg"),
+        *more,
     )
 
 
+def measure_spans(spans: DataFrame, as_of: Moment | None = None) -> DataFrame:
+    """Turn every buyer's ``first_purchase`` and ``last_purchase`` into weeks, and keep the repeat customers."""
+    stored, today = store_activity(spans, as_of)
+    others = column_names(spans, exclude=["customer_id", "first_purchase", "last_purchase"])
+    weeks = _weeks("first_purchase", "last_purchase", today)
+    return stored.where("frequency > 1").select("customer_id", *weeks, *others)
+
+
+def summarize_purchases(lines: DataFrame, as_of: Moment | None = None) -> DataFrame:
+    """The measures without spend, which are all that the purchase model needs. This saves the capping pass."""
+    return measure_spans(_purchase_spans(paid_lines(lines)), as_of)
+
+
+def summarize_lifetimes(lines: DataFrame, as_of: Moment | None = None) -> DataFrame:
+    """The measures from the paid ones among raw invoice lines, after capping quantity and price."""
+    capped = cap_outliers(paid_lines(lines), CAPPED_LINE_COLUMNS)
+    summary = measure_spans(_purchase_spans(capped, unrounded_total().alias("spend")), as_of)
+    return summary.withColumn("monetary_avg", F.expr("spend / frequency")).drop("spend")
+
+
 def latest_country(lines: DataFrame) -> DataFrame:
     """The ``country`` of each customer's latest paid line; on a tie the first by code point."""
     visits = paid_lines(lines).groupBy("customer_id", "country").agg(F.max("invoice_date").alias("latest"))

@@ -47,7 +47,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     estimates = [f"hll_sketch_estimate({name}) AS {name}" for name in _COUNTED]
     merged = sketches.agg(*_merged_sketches())
     months = sketches.selectExpr("left(string(month), 7) AS period", "line_count", *estimates)
-    return months.union(merged.where("line_count > 0").selectExpr("'all' AS period", "line_count", *estimates))
+    return months.union(merged.selectExpr("'all' AS period", "coalesce(line_count, 0)", *estimates))
 
 
 def frequent_values(df: DataFrame, col: str, share: float = 0.005, error: float = 0.0005) -> DataFrame:

@@ -41,18 +41,21 @@ def value_tiers(df: DataFrame, col: str = "cltv", labels: Sequence[str] = TIERS)
 
 
 def historical_value(lines: DataFrame, profit: float = 0.10) -> DataFrame:
-    """Each customer's totals, the ratios built on them, ``cltv`` and its tier.
+    """Clean raw invoice lines, and value and tier their customers."""
+    return value_customers(customer_totals(lines), profit)
+
+
+def value_customers(totals: DataFrame, profit: float = 0.10) -> DataFrame:
+    """Add to :func:`customer_totals` the ratios built on them, ``cltv`` and its tier.
 
     ``cltv`` is customer value over the churn rate, times the profit margin; it is null if nobody churned.
     Customer value is order value times purchase frequency. The number of invoices cancels out of that
     product, and is left out so that equal spend gives exactly equal value.
     """
-    totals, counts = materialize_measuring(
-        customer_totals(lines), customers="count(*)", churned="count_if(total_transaction = 1)"
-    )
+    stored, counts = materialize_measuring(totals, customers="count(*)", churned="count_if(total_transaction = 1)")
     customers = double(counts["customers"] or None)
     churn_rate = double(counts["churned"] / counts["customers"] if counts["churned"] else None)
-    valued = totals.selectExpr(
+    valued = stored.selectExpr(
         "*",
         "total_price / total_transaction AS average_order_value",
         f"total_transaction / {customers} AS purchase_frequency",

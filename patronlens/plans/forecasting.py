@@ -48,7 +48,8 @@ def purchase_model_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalizer: float = 0.001
 ) -> DataFrame:
     """Fit the BG/NBD purchase model to all repeat customers and save it."""
-    model = PurchaseEstimator(penalizer).fit_if_any(lifetime_summary(spark, data_dir))
+    summary = lifetime.summarize_purchases(read_table(spark, data_dir, "invoice_lines"))
+    model = PurchaseEstimator(penalizer).fit_if_any(summary)
     save_model(JobOutput(spark, output_dir), model)
     return _fit_row(spark, model, "r", "alpha", "a", "b")
 
@@ -73,7 +74,7 @@ def country_purchase_models(
     output = JobOutput(spark, output_dir)
     lines = read_table(spark, data_dir, "invoice_lines")
     summary, countries = concurrently(
-        spark, lambda: lifetime.summarize_lifetimes(lines), lambda: materialize(lifetime.latest_country(lines))
+        spark, lambda: lifetime.summarize_purchases(lines), lambda: materialize(lifetime.latest_country(lines))
     )
     customers = summary.join(countries, "customer_id")
     sizes = customers.groupBy("country").agg(F.count("*").alias("customers"))
@@ -152,13 +153,13 @@ def purchase_forecast_backtest(
 ) -> DataFrame:
     """Fit the purchase model without the last ``weeks``, and set its forecast against what was then bought.
 
-    Outlier limits, measures and parameters all come from the lines before the cut alone.
+    Measures and parameters come from the lines before the cut alone.
     """
     output = JobOutput(spark, output_dir)
     lines = read_table(spark, data_dir, "invoice_lines")
     last_day = paid_lines(lines).selectExpr("date(max(invoice_date))").collect()[0][0]
     cut = last_day and last_day - timedelta(days=7 * weeks - 1)
-    summary = lifetime.summarize_lifetimes(within_period(lines, end=cut), as_of=cut)
+    summary = lifetime.summarize_purchases(within_period(lines, end=cut), as_of=cut)
     later = customer_totals(within_period(lines, start=cut)).select("customer_id", "total_transaction")
     model, held_out = concurrently(spark, lambda: PurchaseEstimator().fit_if_any(summary), lambda: materialize(later))
     compared, accuracy = materialize_measuring(

@@ -9,21 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import union_all
-from patronlens.operators.lifetime import MEASURES
+from patronlens.operators.lifetime import summarize_purchases
 from patronlens.operators.profiling import relationship
 from patronlens.operators.ranking import top_k
 from patronlens.plans.forecasting import lifetime_summary, snapshot_lifetime_summary
 from patronlens.plans.stored_models import load_models, load_purchase_model, load_spend_model
+from patronlens.sources.tables import read_table
+
+
+def _purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize_purchases(read_table(spark, data_dir, "invoice_lines"))
 
 
 def expected_purchases(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """Give every repeat customer's chance of being active, and their purchases expected in 1 to 24 weeks."""
-    return load_purchase_model(spark, models_dir).transform(lifetime_summary(spark, data_dir)).drop(*MEASURES)
+    scored = load_purchase_model(spark, models_dir).transform(_purchase_summary(spark, data_dir))
+    return scored.drop("recency_weeks", "tenure_weeks", "frequency")
 
 
 def company_purchase_forecast(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """Forecast the purchases of all repeat customers together, for 1, 4, 12 and 24 weeks."""
-    return load_purchase_model(spark, models_dir).total_purchases(lifetime_summary(spark, data_dir))
+    return load_purchase_model(spark, models_dir).total_purchases(_purchase_summary(spark, data_dir))
 
 
 def discounted_cltv(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
@@ -73,7 +79,7 @@ def purchase_frequency_fit(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None, max_frequency: int = 7
 ) -> DataFrame:
     """Check the purchase model by the customers it expects, and those observed, per number of purchases."""
-    return load_purchase_model(spark, models_dir).frequency_fit(lifetime_summary(spark, data_dir), max_frequency)
+    return load_purchase_model(spark, models_dir).frequency_fit(_purchase_summary(spark, data_dir), max_frequency)
 
 
 def snapshot_frequency_fit(

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,8 +134,8 @@ def _update_history(
     months_per_step = max(1, rows_per_step // max(customers, 1))
     finished = set(table.months()) - {date.fromisoformat(f"{redo_month}-01") if redo_month else None}
     missing = [(month, analysis_day) for month, analysis_day in runs if month not in finished]
-    for first in range(0, len(missing), months_per_step):
-        table.write(rfm_history.segment_runs(activity, missing[first : first + months_per_step]))
+    for step in batched(missing, months_per_step):
+        table.write(rfm_history.segment_runs(activity, step), [month for month, _ in step])
     months = [month for month, _ in runs]
     return table.read(months), months
 

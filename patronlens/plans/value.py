@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.execution import concurrently
+from patronlens.execution import concurrently, materialize
 from patronlens.operators import summaries
+from patronlens.operators.accounts import account_purchases, account_segments, account_values, customer_accounts
 from patronlens.operators.cleaning import filter_values
 from patronlens.operators.joins import attach_scores
-from patronlens.operators.lifetime import summarize_lifetimes
 from patronlens.operators.ranking import largest_first, rank_first
-from patronlens.operators.rfm import segment_customers
 from patronlens.operators.value import customer_totals, historical_value, repeat_rates
 from patronlens.plans.stored_models import load_purchase_model
 from patronlens.sources.exports import JobOutput
@@ -39,8 +38,8 @@ def repeat_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_tier_matrix(spark: SparkSession, data_dir: str, *, profit: float = 0.10) -> DataFrame:
     """Cross behaviour segments with value tiers, to show which segments hold the value."""
-    lines = read_table(spark, data_dir, "invoice_lines")
-    segmented, valued = concurrently(spark, lambda: segment_customers(lines), lambda: historical_value(lines, profit))
+    totals = materialize(customer_accounts(read_table(spark, data_dir, "invoice_lines")))
+    segmented, valued = concurrently(spark, lambda: account_segments(totals), lambda: account_values(totals, profit))
     return summaries.cross_segments_and_tiers(segmented, valued)
 
 
@@ -49,12 +48,12 @@ def win_back_list(
 ) -> DataFrame:
     """Export a call list of valuable customers who are slipping away, the biggest spenders first.
 
-    ``probability_alive`` tells the caller how much hope there is; one-time buyers have none.
+    ``probability_alive`` is the chance that the customer is still active; it is null for one-time buyers.
     """
-    lines = read_table(spark, data_dir, "invoice_lines")
+    totals = materialize(customer_accounts(read_table(spark, data_dir, "invoice_lines")))
     alive = load_purchase_model(spark, models_dir).probability_alive().alias("probability_alive")
     segmented, valued, lifetimes = concurrently(
-        spark, lambda: segment_customers(lines), lambda: historical_value(lines), lambda: summarize_lifetimes(lines)
+        spark, lambda: account_segments(totals), lambda: account_values(totals), lambda: account_purchases(totals)
     )
     slipping = filter_values(segmented, "segment", WIN_BACK_SEGMENTS).select("customer_id", "segment", "recency")
     valuable = filter_values(valued, "segment", WIN_BACK_TIERS).selectExpr(

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronlens.execution import materialize
 from patronlens.functions.dates import strict_date, strict_timestamp
 from patronlens.functions.numbers import strict_id, strict_integer, strict_number
 from patronlens.operators.joins import lookup_join
@@ -20,6 +21,9 @@ from patronlens.sources.tables import CSV_DIALECT, read_table
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# Spark's CSV parser drops NUL and ends a record at U+FFFF, so these pass through it percent-encoded.
+_ENCODED = {"%": "%25", "+": "%2B", "\0": "%00", "\uffff": "%EF%BF%BF"}
+
 
 @dataclass(frozen=True)
 class RecordFormat:
@@ -53,15 +57,17 @@ CUSTOMER_RECORD = RecordFormat(
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all files in a folder. A large file is still split between tasks.
 
-    A first pass counts the lines of each split, which tells every split where its numbers start.
+    Counting the lines of each split tells every split where its numbers start. The lines are stored first,
+    because a second read may cut the files differently.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(folder).selectExpr(
+    text = spark.read.text(folder).selectExpr(
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row",
         "value AS raw_line",
     )
+    lines = materialize(text)
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = splits.select(*split, (last_line - F.col("last_row")).alias("shift"))
@@ -74,6 +80,18 @@ def read_export_lines(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return read_text_lines(spark, folder) if Files(spark).exists(folder) else read_table(spark, data_dir, name)
 
 
+def _split_fields(text_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the fields as text, and ``_misshapen``, which is not null if their number is wrong."""
+    encoded = F.col("raw_line")
+    for character, code in _ENCODED.items():
+        encoded = F.replace(encoded, F.lit(character), F.lit(code))
+    schema = ", ".join(f"{name} string" for name in [*fields, "_misshapen"])
+    record = F.from_csv(encoded, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "_misshapen"})
+    decoded = {name: F.expr(f"IF(contains({name}, '%'), url_decode({name}), {name})") for name in fields}
+    # A generator parses each line once, however many filters later look at its fields.
+    return text_lines.select(*TEXT_LINES, F.inline(F.array(record))).withColumns(decoded)
+
+
 def parse_records(text_lines: DataFrame, record: RecordFormat) -> DataFrame:
     """Add the typed fields, a ``status`` and a ``reason`` to every text line.
 
@@ -81,9 +99,7 @@ def parse_records(text_lines: DataFrame, record: RecordFormat) -> DataFrame:
     ``accepted`` otherwise. An empty field is null, and text is never trimmed. Only rejected lines keep
     their ``raw_line``.
     """
-    as_text = ", ".join(f"{name} string" for name in [*record.fields, "_misshapen"])
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "_misshapen"}
-    fields = text_lines.select(*TEXT_LINES, F.inline(F.array(F.from_csv("raw_line", as_text, options))))
+    fields = _split_fields(text_lines, record.fields)
     parsed = fields.withColumns({f"_typed_{name}": parse(name) for name, parse in record.parsers.items()})
 
     raw_line = F.col("raw_line")

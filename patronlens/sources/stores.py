@@ -19,7 +19,7 @@ _WHOLE_TABLE = "_WHOLE_TABLE"
 class MonthlyTable:
     """A table partitioned by a column that holds the first day of a month, or null.
 
-    A write replaces exactly the months that occur in it, all of them or none.
+    A write replaces all of its months or none, and leaves the others as they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, month: str):
@@ -28,9 +28,12 @@ class MonthlyTable:
         self.schema = schema
         self.month = month
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, months: Sequence[date] = ()) -> None:
+        """Replace the months that occur in ``rows``, and ``months`` even if they have no row."""
         with self.folder.publish() as version:
             rows.select(*self.schema).write.partitionBy(self.month).parquet(version)
+            for name in {f"{self.month}={month}" for month in months} - set(self.folder.files.children(version)):
+                self.folder.files.create(f"{version}/{name}/_EMPTY")
 
     def months(self) -> dict[date | None, str]:
         """The current folder of each stored month; ``None`` stands for the rows without one."""

@@ -25,7 +25,7 @@ def test_distinct_counts_per_month_and_overall(dataset):
         SELECT coalesce(month, 'all') AS period, count(*) AS line_count, count(DISTINCT customer_id) AS customers,
                count(DISTINCT invoice) AS invoices, count(DISTINCT description) AS products
         FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS month FROM invoice_lines WHERE invoice_date IS NOT NULL)
-        GROUP BY ROLLUP (month) HAVING line_count > 0
+        GROUP BY ROLLUP (month)
     """)
     estimates = by_key(dataset.rows(exploration.approx_distinct_counts), "period")
     assert_same_rows(only(list(estimates.values()), "period", "line_count"), only(exact, "period", "line_count"))

@@ -1,5 +1,6 @@
 """Reading inputs, and the folders and tables that results are published in."""
 
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -83,6 +84,8 @@ def test_rewriting_a_month_leaves_the_others(spark, tmp_path):
     store.write(local_table(spark, [(february, 4)], "month date, v int"))
     assert dict(store.read().collect()) == {january: 1, february: 4, None: 3}
     assert all("month=2011-01-01" in path for path in store.read([january]).inputFiles())
+    store.write(local_table(spark, [], "month date, v int"), months=[january])
+    assert dict(store.read().collect()) == {february: 4, None: 3} and january in store.months()
 
 
 def test_upserts_replace_by_key_and_are_folded_in_time(spark, tmp_path):
@@ -129,6 +132,15 @@ def test_each_line_gets_a_status_and_a_reason(spark):
     assert [(row.status, row.reason, row.description) for row in parsed.collect()] == list(verdicts.values())
 
 
+def test_any_text_survives_a_round_trip_through_a_record(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('a ,"\'\\#\t\r\n\0\ufeff\uffffé\U0001f381', k=rng.randint(1, 5))) for _ in range(3000)]
+    lines = [line(text, description=text, country=text) for text in texts]
+    records = frame(spark, "invoice_files", text_lines("a.csv", ["header", *map(csv_line, lines)]))
+    parsed = csv_records.parse_records(records, csv_records.INVOICE_RECORD)
+    assert_same_rows(rows_of(parsed.where("status = 'accepted'").select(*INVOICE_LINES)), lines)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
