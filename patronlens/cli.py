@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("output_dir", help="folder for the job's files; its table is published as 'result'")
+        command.add_argument("--no-result", action="store_true", help="publish only the job's own files")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 kind = next(kind for kind in (int, float, str) if parameter.annotation in (kind, kind | None))
@@ -69,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
-    name, output_dir = options.pop("job"), options["output_dir"]
+    name, no_result, output_dir = options.pop("job"), options.pop("no_result"), options["output_dir"]
     if "output_dir" not in inspect.signature(JOBS[name]).parameters:
         del options["output_dir"]
     logging.basicConfig(format="%(message)s")
@@ -79,4 +80,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = JOBS[name](spark, **options)
     except (SchemaError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
-    JobOutput(spark, output_dir).table("result", result).show()
+    if not no_result:
+        JobOutput(spark, output_dir).table("result", result).show()

@@ -141,8 +141,10 @@ def _fit_exactly(rows: DataFrame, likelihood: Likelihood, pooled_fits: Sequence[
 
     points, values, converged = minimize(evaluate, np.vstack([fit.candidates for fit in pooled_fits]), max_passes)
     best = {owners[i].group: i for i in np.lexsort((-values, converged))}
+    # The last digits vary with the order in which tasks finish, and would make every forecast vary too.
+    parameters = [[float(f"{parameter:.9g}") for parameter in fit] for fit in np.exp(points)]
     return [
-        (group, int(customers[i]), *np.exp(points[i]).tolist(), float(values[i]), bool(converged[i]))
+        (group, int(customers[i]), *parameters[i], float(values[i]), bool(converged[i]))
         for group, i in best.items()
     ]
 

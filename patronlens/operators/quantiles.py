@@ -1,4 +1,4 @@
-"""Exact quantiles and quantile bins of columns of any size.
+"""Exact quantiles of columns of any size.
 
 Spark's ``percentile`` gathers all distinct values in one task. Here a quantile is found by zooming in:
 one aggregate counts the values in narrow buckets, and the next splits only those buckets that hold a
@@ -10,17 +10,14 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
 from patronlens.functions.numbers import as_fraction
 from patronlens.functions.sql import double, quoted
-from patronlens.operators.joins import lookup_join
-from patronlens.operators.ranking import running_total
 
 # The first pass needs no knowledge of the data: a bucket spans 0.4% on a signed logarithmic scale.
 _FIRST_BUCKET = "IF(value = 0, 0D, signum(value) * rint((ln(abs(value)) + 746) * 256))"
@@ -144,65 +141,3 @@ def exact_quantiles(
 ) -> dict[str, list[float] | None]:
     """Exact quantiles of several columns from one scan of ``df``, ignoring nulls and NaN."""
     return dict(zip(cols, stacked_quantiles(tally_values(df, cols), len(cols), probabilities)))
-
-
-def quantile_bins(
-    df: DataFrame,
-    cols: Sequence[str],
-    q: int,
-    labels: Sequence[Any] | None = None,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``<col>_bin`` for each column: 1 plus the number of inner q-quantiles strictly below the value.
-
-    Equal values share a bin, unlike with ``ntile``, and missing values get none. Where quantiles
-    coincide some bins stay empty; :func:`require_distinct_quantiles` makes that an error. ``labels``
-    replace the numbers 1 to q. With ``by``, each group has quantiles of its own.
-
-    No value lies between an interpolated quantile and the value just below it, so that value serves as
-    the cut and no rounding can move a row to another bin. ``df`` is read several times.
-    """
-    if labels is not None and len(labels) != q:
-        raise ValueError(f"{q} bins need {q} labels, got {len(labels)}.")
-    with_cuts = _with_group_cuts(df, cols, q, by) if by else _with_cuts(df, cols, q)
-    bins = {}
-    for series, name in enumerate(cols):
-        value = f"CAST({quoted(name)} AS DOUBLE)"
-        passed = "".join(f" + CAST({value} > _cuts[{series * (q - 1) + j}] AS INT)" for j in range(q - 1))
-        number = F.expr(f"IF({value} IS NULL OR isnan({value}), NULL, 1{passed})")
-        bins[f"{name}_bin"] = number if labels is None else F.get(F.lit(list(labels)), number - 1)
-    return with_cuts.withColumns(bins).drop("_cuts")
-
-
-def _with_cuts(df: DataFrame, cols: Sequence[str], q: int) -> DataFrame:
-    def cut_ranks(count: int) -> list[int]:
-        return [(count - 1) * j // q for j in range(1, q)]
-
-    found = order_statistics(stack_values(df, cols), len(cols), cut_ranks)
-    cuts = [double(series.at_rank.get(rank)) for series in found for rank in cut_ranks(series.count)]
-    return df.withColumn("_cuts", F.expr(f"array({', '.join(cuts)})"))
-
-
-def _with_group_cuts(df: DataFrame, cols: Sequence[str], q: int, by: Sequence[str]) -> DataFrame:
-    """Groups can be too many to collect, so their cuts are read off running counts and joined back."""
-    tally = stack_values(df, cols, by).groupBy(*by, "series", "value").agg(F.sum("weight").alias("weight"))
-    counted = running_total(tally, "weight", ["value"], [*by, "series"], total="reached", size="size")
-    at_cut = [f"(size - 1) * {j} DIV {q} BETWEEN reached - weight AND reached - 1" for j in range(1, q)]
-    cuts = [f"max(IF(series = {series} AND {test}, value, NULL))" for series in range(len(cols)) for test in at_cut]
-    # As fields of a struct, null keys are equal to each other.
-    group = F.struct(*by).alias("_group")
-    per_group = counted.groupBy(*by).agg(F.expr(f"CAST(array({', '.join(cuts)}) AS ARRAY<DOUBLE>) AS _cuts"))
-    return lookup_join(df.select("*", group), per_group.select(group, "_cuts"), ["_group"], "left").drop("_group")
-
-
-def position_bin(position: str, size: str, q: int) -> Column:
-    """The quantile bin of a position among the positions 1 to ``size``, in integer arithmetic."""
-    passed = [f"CAST({q} * ({position} - 1) > {j} * ({size} - 1) AS INT)" for j in range(1, q)]
-    return F.expr(" + ".join(["1", *passed]))
-
-
-def require_distinct_quantiles(df: DataFrame, cols: Sequence[str], q: int) -> None:
-    """Raise if a column has so many equal values that two of the edges of its q bins coincide."""
-    for name, edges in exact_quantiles(df, cols, [Fraction(j, q) for j in range(q + 1)]).items():
-        if edges and len(set(edges)) < len(edges):
-            raise ValueError(f"The bin edges of {name} are not distinct: {edges}.")

@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize_measuring
+from patronlens.execution import concurrently, materialize_measuring
 from patronlens.functions.dates import Moment, epoch_day, midnight, moment, whole_days
 from patronlens.functions.money import exact_total, round_money
+from patronlens.operators.binning import QuantileBins, position_bin
 from patronlens.operators.cleaning import booked_lines, filter_values
-from patronlens.operators.quantiles import position_bin, quantile_bins
 from patronlens.operators.ranking import rank_first
 from patronlens.operators.snapshot import PROBLEMS, find_problems, prepare_snapshot
 
@@ -119,15 +119,19 @@ def rfm_scores(metrics: DataFrame, tie_break: str = "customer_id", by: Sequence[
 
     Most customers share a handful of frequencies, so frequency is scored by position, with ties in the
     order of the unique column ``tie_break``. With ``by``, each group is scored against itself.
+    ``metrics`` is read a few times; the metric functions of this module return stored tables.
     """
-    ranked = rank_first(metrics, ["frequency", tie_break], by, position="_position", size="_customers")
+    ranked, quintiles = concurrently(
+        metrics.sparkSession,
+        lambda: rank_first(metrics, ["frequency", tie_break], by, position="_position", size="_customers"),
+        lambda: QuantileBins(metrics, ["recency", "monetary"], 5, by),
+    )
     scores = {
         "recency_score": F.expr("6 - recency_bin"),
         "frequency_score": position_bin("_position", "_customers", 5),
         "monetary_score": F.col("monetary_bin"),
     }
-    binned = quantile_bins(ranked, ["recency", "monetary"], 5, by=by)
-    return binned.withColumns(scores).drop("_position", "_customers", "recency_bin", "monetary_bin")
+    return quintiles.apply(ranked).withColumns(scores).drop("_position", "_customers", "recency_bin", "monetary_bin")
 
 
 def rfm_codes(scores: DataFrame) -> DataFrame:

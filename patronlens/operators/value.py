@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from patronlens.execution import materialize_measuring
 from patronlens.functions.money import exact_total
 from patronlens.functions.sql import double
+from patronlens.operators.binning import quantile_bins
 from patronlens.operators.cleaning import paid_lines
-from patronlens.operators.quantiles import quantile_bins
 
 # Value tiers from the lowest quartile to the highest.
 TIERS = ("D", "C", "B", "A")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronlens.sources.exports import JobOutput
-from patronlens.sources.files import literal_pattern
+from patronlens.sources.files import Files, literal_pattern
 from patronlens.sources.schemas import TABLES, ddl
 from patronlens.sources.stores import KeyedTable
 
@@ -59,7 +59,9 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
 
     def read(self, data_dir: str, table: str) -> DataFrame:
-        """One of the known tables as a stream with its declared schema."""
+        """One of the known tables as a stream with its declared schema. Its folder may still be empty."""
+        if not Files(self.spark).exists(f"{data_dir}/{table}.parquet"):
+            raise FileNotFoundError(f"{data_dir} does not hold {table}.parquet.")
         # As a glob pattern the path may be a single file as well as a folder.
         pattern = f"{literal_pattern(str(data_dir))}/{{{table}.parquet}}"
         # By default Spark skips files whose modification time is a week behind the newest it has seen.

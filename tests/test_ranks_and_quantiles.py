@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from patronlens.execution import local_table
 from patronlens.operators import quantiles, ranking
-from patronlens.operators.quantiles import exact_quantiles, position_bin, quantile_bins, require_distinct_quantiles
+from patronlens.operators.binning import position_bin, quantile_bins, require_distinct_quantiles
+from patronlens.operators.quantiles import exact_quantiles
 from tests.support import physical_plan
 
 PROBABILITIES = [0, 0.01, 0.2, 0.5, 0.99, 1]

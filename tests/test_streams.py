@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is cut up, and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,10 +44,12 @@ class Arrivals:
         for name in ("invoice_feed", "snapshot_updates"):
             path = self.data / f"{name}.parquet" / f"{part}.parquet"
             path.parent.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, self.tables[name][part::PARTS]), path)
+            unfinished = path.with_name(f"_{path.name}")
+            pq.write_table(arrow_table(name, self.tables[name][part::PARTS]), unfinished)
             # Each file claims to be a month older than the one before, as a restored file would.
             stamp = 1_600_000_000 - part * 30 * 86400
-            os.utime(path, (stamp, stamp))
+            os.utime(unfinished, (stamp, stamp))
+            unfinished.rename(path)
 
     def run(self, job) -> list[dict]:
         return rows_of(job(self.spark, str(self.data), str(self.output), files_per_batch=1))
@@ -113,3 +117,28 @@ def test_copies_are_dropped_before_the_shuffle(spark, tmp_path):
     query.awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 20_001
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_missing_feed_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="invoice_feed"):
+        feeds.stream_feed_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    (tmp_path / "invoice_feed.parquet").mkdir()
+    for job in (feeds.stream_feed_ingest, feeds.stream_customer_totals):
+        assert rows_of(job(spark, str(tmp_path), str(tmp_path / "out"))) == []
+
+
+def test_with_an_interval_a_job_keeps_taking_new_files(arrivals):
+    arrivals.deliver(0)
+    with ThreadPoolExecutor() as pool:
+        folders = str(arrivals.data), str(arrivals.output)
+        running = pool.submit(feeds.stream_daily_revenue, arrivals.spark, *folders, interval="1 second")
+        while not (arrivals.spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = arrivals.spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrivals.deliver(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_rows(rows_of(running.result()), sql_rows(arrivals.data, feeds_sql.DAILY_REVENUE))
