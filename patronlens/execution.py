@@ -1,6 +1,8 @@
 """Intermediate tables, small local tables and side-by-side actions."""
 
+import queue
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +19,12 @@ from pyspark.sql.types import StructType
 from patronlens.sources.files import Files
 
 _MAX_LOCAL_ROWS = 20_000
+_OBSERVATION_SECONDS = 10
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="patronlens-"))
     return context.getCheckpointDir()
@@ -56,7 +64,14 @@ def materialize_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """Materialize ``df`` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()
     measures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
-    return materialize(df.observe(observation, *measures)), observation.get
+    stored = materialize(df.observe(observation, *measures))
+    # Observed values come by Spark's event bus, which drops events when a large job floods it.
+    observed = queue.SimpleQueue()
+    threading.Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+    try:
+        return stored, observed.get(timeout=_OBSERVATION_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*measures).collect()[0].asDict()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

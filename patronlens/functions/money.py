@@ -2,8 +2,10 @@
 
 A sum of doubles changes with the partitioning, which can move a customer across a quantile. Decimal
 sums are exact but cost about ten times as much per row. Amounts are therefore summed as two 64-bit
-integers, whole cents and hundredths of a cent, and become a decimal only once per group. This is
-exact for totals up to 9e16; beyond that Spark reports an arithmetic overflow.
+integers, whole cents and hundredths of a cent, and become a decimal only once per group.
+
+The integers hold totals up to 9e16; beyond that Spark reports an overflow. So that one garbled line
+cannot fail a job, single amounts of 9e14 and more are summed apart, as doubles.
 """
 
 from pyspark.sql import Column
@@ -18,25 +20,34 @@ def _rounds_plainly(amount: str) -> str:
 def _ten_thousandths(price: str) -> str:
     return (
         f"IF({_rounds_plainly(price)}, CAST(rint(({price}) * 1e4) AS BIGINT),"
-        f" CAST(CAST({price} AS DECIMAL(19, 4)) * 10000 AS BIGINT))"
+        f" try_cast(try_cast({price} AS DECIMAL(19, 4)) * 10000 AS BIGINT))"
     )
 
 
-def decimal_total(quantity: str = "quantity", price: str = "price") -> Column:
-    """Aggregate: the exact sum of quantity times price, the price rounded half up to four decimals.
+def _sums(quantity: str, price: str) -> tuple[str, str]:
+    """SQL aggregates: the ordinary amounts as an exact decimal, and the enormous ones as a double."""
+    ordinary = f"abs(({quantity}) * ({price})) < 9e14"
+    counted, units = f"IF({ordinary}, {quantity}, 0)", _ten_thousandths(price)
+    cents = f"CAST(sum({counted} * ({units} DIV 100)) AS DECIMAL(20, 0))"
+    rest = f"sum({counted} * ({units} % 100))"
+    enormous = f"sum(IF({ordinary} OR isnan({price}), 0D, ({quantity}) * round({price}, 4)))"
+    return f"coalesce(({cents} * 100 + {rest}) * 0.0001, 0)", f"coalesce({enormous}, 0)"
+
+
+def exact_total(quantity: str = "quantity", price: str = "price") -> Column:
+    """Aggregate: the sum of quantity times price, the price rounded half up to four decimals.
 
     Both arguments are SQL expressions. Rows where either is null or NaN add nothing, and a group
-    without any other row gives 0.
+    without any other row gives 0. The result is the double nearest to the exact sum.
     """
-    units = _ten_thousandths(price)
-    cents = f"CAST(sum(({quantity}) * ({units} DIV 100)) AS DECIMAL(20, 0))"
-    rest = f"sum(({quantity}) * ({units} % 100))"
-    return F.expr(f"CAST(coalesce(({cents} * 100 + {rest}) * 0.0001, 0) AS DECIMAL(38, 4))")
+    ordinary, enormous = _sums(quantity, price)
+    return F.expr(f"double({ordinary}) + {enormous}")
 
 
-def exact_total(quantity: str = "quantity", price: str = "price") -> Column:
-    """Aggregate: :func:`decimal_total` as the nearest double."""
-    return decimal_total(quantity, price).cast("double")
+def decimal_total(quantity: str = "quantity", price: str = "price") -> Column:
+    """Aggregate: :func:`exact_total` as a decimal, for subtotals that are added up later."""
+    ordinary, enormous = _sums(quantity, price)
+    return F.expr(f"CAST({ordinary} + CAST({enormous} AS DECIMAL(38, 4)) AS DECIMAL(38, 4))")
 
 
 def unrounded_total(quantity: str = "quantity", price: str = "price") -> Column:
@@ -47,10 +58,9 @@ def unrounded_total(quantity: str = "quantity", price: str = "price") -> Column:
 
 def exact_amount(quantity: str = "quantity", price: str = "price") -> Column:
     """One line's quantity times its rounded price. Equal amounts give the very same double."""
-    units = _ten_thousandths(price)
-    product = f"CAST({quantity} AS DOUBLE) * {units}"
-    in_decimal = f"CAST(({quantity}) * CAST({price} AS DECIMAL(19, 4)) AS DOUBLE)"
-    return F.expr(f"IF(abs({product}) < 9e15, {product} / 1e4 + 0D, {in_decimal})")
+    product = f"double({quantity}) * {_ten_thousandths(price)}"
+    in_decimal = f"double(({quantity}) * try_cast({price} AS DECIMAL(19, 4)))"
+    return F.expr(f"IF(abs({product}) < 9e15, {product} / 1e4 + 0D, coalesce({in_decimal}, ({quantity}) * ({price})))")
 
 
 def round_money(amount: str) -> Column:

@@ -83,7 +83,7 @@ def line_total(lines: DataFrame) -> DataFrame:
 
 def booked_lines(lines: DataFrame) -> DataFrame:
     """Complete lines that are not cancelled. Segmentation counts these, free goods and corrections too."""
-    return drop_missing(lines).where(~is_cancellation())
+    return exclude_cancellations(drop_missing(lines))
 
 
 def paid_lines(lines: DataFrame) -> DataFrame:

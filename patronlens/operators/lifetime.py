@@ -77,14 +77,15 @@ def clamp_snapshot(snapshot: DataFrame) -> DataFrame:
 def summarize_snapshot(snapshot: DataFrame, as_of: Moment | None = None) -> DataFrame:
     """The measures of the snapshot customers that the models can take. Capping is up to the caller."""
     prepared, today = store_snapshot(snapshot, ["first_order_date"], as_of)
-    return prepared.where(fits_models()).select(F.expr("master_id AS customer_id"), *snapshot_measures(today))
+    summary = prepared.where(fits_models()).select(F.expr("master_id AS customer_id"), *snapshot_measures(today))
+    return summary.withColumn("frequency", F.expr("bigint(frequency)"))
 
 
 def snapshot_measures(today: Column) -> list[Column]:
     """The four measures of a prepared snapshot row for which :func:`fits_models` holds."""
     return [
         *_weeks("first_order_date", "last_order_date", today),
-        F.expr("try_cast(order_num_total AS BIGINT) AS frequency"),
+        F.expr("order_num_total AS frequency"),
         F.expr("try_divide(customer_value_total, order_num_total) AS monetary_avg"),
     ]
 

@@ -17,6 +17,7 @@ from patronlens.operators.cleaning import drop_missing, nan_to_null
 from patronlens.operators.columns import column_names
 from patronlens.operators.outliers import Limits, tallied_limits
 from patronlens.operators.quantiles import stack_values, stacked_quantiles, tally_values
+from patronlens.operators.ranking import sort_by
 
 QUARTILES = (0.25, 0.5, 0.75)
 WIDE_PERCENTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
@@ -40,7 +41,7 @@ def overview(df: DataFrame) -> DataFrame:
 def null_counts(df: DataFrame) -> DataFrame:
     """Missing values per column, largest first."""
     counts = overview(df).selectExpr("column_name", "missing_count", "missing_count > 0 AS any_missing")
-    return counts.orderBy(F.desc("missing_count"), "column_name")
+    return sort_by(counts, "missing_count", ["column_name"])
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

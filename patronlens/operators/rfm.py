@@ -14,7 +14,7 @@ from patronlens.execution import concurrently, materialize_measuring
 from patronlens.functions.dates import Moment, epoch_day, midnight, moment, whole_days
 from patronlens.functions.money import exact_total, round_money
 from patronlens.operators.binning import QuantileBins, position_bin
-from patronlens.operators.cleaning import booked_lines, filter_values
+from patronlens.operators.cleaning import booked_lines, filter_positive, filter_values
 from patronlens.operators.ranking import rank_first
 from patronlens.operators.snapshot import PROBLEMS, find_problems, prepare_snapshot
 
@@ -166,7 +166,8 @@ def segment_customers(
     lines: DataFrame, as_of: Moment | None = None, positive_price: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """Clean raw invoice lines and segment their customers. ``positive_price`` also ignores free goods."""
-    return label_customers(rfm_metrics(lines.where("price > 0") if positive_price else lines, as_of, by), by)
+    counted = filter_positive(lines, ["price"]) if positive_price else lines
+    return label_customers(rfm_metrics(counted, as_of, by), by)
 
 
 def segment_snapshot(snapshot: DataFrame, as_of: Moment | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronlens.execution import materialize
 from patronlens.functions.dates import month_start
 from patronlens.operators.cleaning import filter_values, nan_to_null, paid_lines, with_outcome
+from patronlens.operators.joins import customers_in
 from patronlens.operators.lifetime import CAPPED_LINE_COLUMNS
 from patronlens.operators.outliers import Limits, outlier_thresholds
 from patronlens.operators.rfm import LAPSED_SEGMENTS, segment_customers
@@ -162,8 +163,8 @@ def stream_reactivated_customers(
 
     def revise(changed: DataFrame) -> None:
         batch = materialize(changed)
-        buyers = lapsed.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        touched = purchases.upsert(transforms.purchases_after_lapse(batch, buyers)).select("customer_id").distinct()
+        after_lapse = transforms.purchases_after_lapse(batch, customers_in(lapsed, batch))
+        touched = purchases.upsert(after_lapse).select("customer_id").distinct()
         returned.upsert(transforms.total_returns(purchases.read(matching=touched)))
 
     job.on_change("reactivated_customers", running, revise)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronlens.execution import is_local
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.files import Files, literal_pattern
 from patronlens.sources.schemas import TABLES, ddl
@@ -25,12 +26,16 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open. A query copies them when it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a store of its own, and Spark never merges them as it does for a batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -94,7 +99,7 @@ class StreamJob:
         """Run all sinks side by side until they end. If one fails, the others are stopped."""
         queries = []
         try:
-            with _state_on_disk(self.spark):
+            with _state_settings(self.spark):
                 for name, writer in self._writers.items():
                     checkpoint = self.output.path(f"checkpoints/{name}")
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())

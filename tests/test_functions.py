@@ -49,9 +49,16 @@ def test_unrounded_total_keeps_small_digits(spark):
     assert tuple(lines.agg(exact_total(), unrounded_total()).first()) == (0.3, pytest.approx(0.34))
 
 
+def test_enormous_amounts_are_summed_without_swallowing_the_others(spark):
+    lines = [(2**62, 100.0), (-(2**62), 100.0), (0, 1e300), (3, 0.1)]
+    assert local_table(spark, lines, "quantity bigint, price double").agg(exact_total()).first()[0] == 0.3
+    single = local_table(spark, [(2, 1e20)], "quantity bigint, price double")
+    assert tuple(single.agg(exact_total(), decimal_total(), F.max(exact_amount())).first()) == (2e20, 2e20, 2e20)
+
+
 def test_a_total_out_of_range_is_an_error_not_a_wrong_number(spark):
     with pytest.raises(ArithmeticException):
-        local_table(spark, [(2**62, 100.0)], "quantity bigint, price double").agg(exact_total()).collect()
+        local_table(spark, [(2**42, 100.0)] * 300, "quantity bigint, price double").agg(exact_total()).collect()
 
 
 @pytest.mark.parametrize(

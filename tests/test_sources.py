@@ -1,6 +1,7 @@
 """Reading inputs, and the folders and tables that results are published in."""
 
 import random
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,9 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 
+from patronlens import execution
 from patronlens.execution import local_table, materialize, shared_folder
 from patronlens.sources import csv_records
 from patronlens.sources.exports import export_ids, export_table
@@ -146,6 +149,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_measures_are_taken_again_if_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(execution, "_OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    assert execution.materialize_measuring(spark.range(3), total="sum(id)")[1] == {"total": 3}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

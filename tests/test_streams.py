@@ -102,11 +102,12 @@ def test_clean_feed_lines_are_divided_by_month(sample):
     assert {path.name for path in folder.glob("invoice_month=*")} == months
 
 
-def test_streams_leave_the_session_as_they_found_it(arrivals):
+def test_state_is_on_disk_and_the_session_is_left_as_it_was(arrivals):
     arrivals.deliver(0)
     before = arrivals.spark.conf.getAll
     arrivals.run(feeds.stream_daily_revenue)
     assert arrivals.spark.conf.getAll == before and not arrivals.spark.streams.active
+    assert "RocksDBStateStoreProvider" in (arrivals.output / "checkpoints/daily_revenue/offsets/0").read_text()
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, tmp_path):
