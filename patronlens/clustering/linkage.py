@@ -105,6 +105,7 @@ class Hierarchy:
             root[merge.right] = root[merge.left]
         numbers = np.unique(root, return_inverse=True)[1] + 1
         cell = self._grid.cell()
+        # One row per leaf, and the grid allows no more than MAX_CELLS.
         labels = local_table(
             self._points.sparkSession,
             [(*leaf.values(), number) for leaf, number in zip(self._leaves, numbers.tolist())],

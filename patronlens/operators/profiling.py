@@ -1,6 +1,7 @@
 """Table profiles and the figures behind histograms, box plots and scatter plots.
 
-Each operator covers all of its columns in the same scan. Null and NaN count as missing.
+Each operator treats all of its columns together, and null and NaN count as missing. What is collected or
+broadcast here has one row per column, or per column and bin.
 """
 
 import math

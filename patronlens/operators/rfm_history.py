@@ -1,4 +1,7 @@
-"""Segmentation over time: per trading year, as of every month's end, and the moves between segments."""
+"""Segmentation over time: per trading year, as of every month's end, and the moves between segments.
+
+Only the list of years or months is ever collected or broadcast, and the calendar bounds it.
+"""
 
 from collections.abc import Sequence
 from datetime import date

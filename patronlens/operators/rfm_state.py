@@ -40,10 +40,12 @@ class RfmState:
     def merge(self, feed: DataFrame) -> int:
         """Add the booked feed lines whose ``line_id`` is new, and return their number."""
         versions = self._versions()
-        lines = booked_lines(feed).select("line_id", "customer_id", "invoice", "invoice_date", "quantity", "price")
+        needed = ["line_id", "customer_id", "invoice", "invoice_date", "quantity", "price"]
+        # Copies collapse first, so that a line sent without end is no hot key in the join.
+        lines = booked_lines(feed).select(*needed).distinct()
         if len(versions) > 1:
             lines = lines.join(self._read("line_ids", versions[1:]), "line_id", "left_anti")
-        new, counted = materialize_measuring(lines.distinct(), lines="count(*)")
+        new, counted = materialize_measuring(lines, lines="count(*)")
         if counted["lines"]:
             known = self._read("invoices", versions).where("opened = 1").select("customer_id", "invoice", "opened")
             invoices = _per_invoice(new).join(known, ["customer_id", "invoice"], "left")

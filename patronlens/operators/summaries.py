@@ -134,6 +134,7 @@ def favourite_products(lines: DataFrame, segmented: DataFrame, k: int = 10) -> D
         .agg(F.count("*").alias("buyers"))
         .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("description")))
     )
+    # One row per segment, so there are at most 25 to window over and to broadcast.
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("size"))
     return (
         top_k_per_group(buyers, ["segment"], "buyers", k, ["description"])

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import concurrently
 from patronlens.models.valuation import LifetimeModels
+from patronlens.operators.accounts import account_segments, account_values, customer_accounts
 from patronlens.operators.joins import attach_scores
 from patronlens.operators.lifetime import summarize_lifetimes
-from patronlens.operators.rfm import METRICS, RFM_COLUMNS, segment_customers
-from patronlens.operators.value import historical_value
+from patronlens.operators.rfm import METRICS, RFM_COLUMNS
 from patronlens.plans.forecasting import INVOICE_HORIZONS
 from patronlens.plans.stored_models import save_models
 from patronlens.sources.exports import JobOutput
@@ -65,11 +65,18 @@ def customer_analytics_run(
         save_models(output, models)
         return models.predict(summary, months, INVOICE_HORIZONS)
 
-    everyone, segments, past, future = concurrently(
+    def look_back() -> list[DataFrame]:
+        accounts = step("accounts", lambda: customer_accounts(lines))()
+        return concurrently(
+            spark,
+            step("segments", lambda: account_segments(accounts, as_of).select(*RFM_COLUMNS), as_of=as_of),
+            step("historical_value", lambda: account_values(accounts, profit), profit=profit),
+        )
+
+    everyone, (segments, past), future = concurrently(
         spark,
         step("customer_ids", lambda: lines.select("customer_id").dropna().distinct()),
-        step("segments", lambda: segment_customers(lines, as_of).select(*RFM_COLUMNS), as_of=as_of),
-        step("historical_value", lambda: historical_value(lines, profit), profit=profit),
+        look_back,
         step("predicted_value", predict, as_of=as_of, months=months),
     )
 

@@ -22,7 +22,7 @@ def invoice_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each invoice column's missing values, the worst first. Unlike the profile this needs no shuffle."""
+    """Count each invoice column's missing values, the worst first; far cheaper than the full profile."""
     return profiling.null_counts(read_table(spark, data_dir, "invoice_lines"))
 
 

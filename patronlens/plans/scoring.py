@@ -85,7 +85,7 @@ def purchase_frequency_fit(
 def snapshot_frequency_fit(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None, max_frequency: int = 7
 ) -> DataFrame:
-    """Check the purchase model in the same way against the snapshot customers."""
+    """Check the purchase model by the snapshot customers it expects, and those observed, per purchase count."""
     model = load_purchase_model(spark, models_dir)
     return model.frequency_fit(snapshot_lifetime_summary(spark, data_dir), max_frequency)
 

@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        "spark.stage.maxConsecutiveAttempts": "200",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
