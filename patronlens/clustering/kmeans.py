@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 17
 
-_CELLS_PER_CLUSTER = 16
+_CELLS_PER_CLUSTER = 100
 _MIN_CELLS = 512
 _CUSTOMERS_PER_CELL = 200
 # A clustering has settled when one more iteration would move so few customers and save so little cost.

@@ -2,20 +2,20 @@
 
 import numpy as np
 
-from patronlens.clustering.grid import squared_distances
+from patronlens.clustering.grid import nearest, squared_distances
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Draw each centre a few times in proportion to the cost it could save, and keep the best draw."""
     chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    nearest = squared_distances(points[:, chosen], points)[0]
+    closest = squared_distances(points[:, chosen], points)[0]
     for _ in range(1, k):
-        cost = weights * nearest
+        cost = weights * closest
         draws = random.choice(len(weights), size=2 + int(np.log(k)), p=cost / cost.sum())
-        outcomes = np.minimum(nearest, squared_distances(points[:, draws], points))
+        outcomes = np.minimum(closest, squared_distances(points[:, draws], points))
         best = (outcomes @ weights).argmin()
         chosen.append(draws[best])
-        nearest = outcomes[best]
+        closest = outcomes[best]
     return points[:, chosen]
 
 
@@ -25,10 +25,10 @@ def run_start(
     """The cost and the centres that one start reaches. Points and centres have one row per axis."""
     centres, labels = _seed(points, weights, k, random), None
     for _ in range(max_iter):
-        previous, labels = labels, squared_distances(centres, points).argmin(axis=0)
+        previous, labels = labels, nearest(centres, points)[0]
         if np.array_equal(previous, labels):
             break
         sizes = np.bincount(labels, weights, k)
         sums = np.stack([np.bincount(labels, weights * axis, k) for axis in points])
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-    return float(squared_distances(centres, points).min(axis=0) @ weights), centres
+    return float(nearest(centres, points)[1] @ weights), centres

@@ -126,7 +126,9 @@ def _fit_pooled(rows: DataFrame, likelihood: Likelihood, penalizer: float, min_c
         *[F.expr(f"max({name}) AS max_{name}") for name in measures],
     )
     schema = "group string, customers bigint, penalties array<double>, candidates array<array<double>>"
-    return cells.groupBy("group").applyInArrow(descend, schema).where(F.col("customers") >= min_customers)
+    # The cells are so few bytes that Spark would otherwise give all groups to one task.
+    groups = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism, "group").groupBy("group")
+    return groups.applyInArrow(descend, schema).where(F.col("customers") >= min_customers)
 
 
 def _fit_exactly(rows: DataFrame, likelihood: Likelihood, pooled_fits: Sequence[Row], max_passes: int) -> list[tuple]:
