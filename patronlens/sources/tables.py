@@ -60,7 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = F
     Values with line breaks need ``multiline``, at the price that a file is no longer split between
     tasks. Files that may be damaged belong to :mod:`patronlens.sources.csv_records`.
     """
-    options = {**CSV_DIALECT, "header": "true", "mode": "FAILFAST", "multiLine": str(multiline)}
+    # Spark always reads NaN; nan is how Python writes it.
+    options = {**CSV_DIALECT, "header": "true", "mode": "FAILFAST", "multiLine": str(multiline), "nanValue": "nan"}
     header = dict(spark.read.options(**options).csv(path).dtypes)
     names = _stored_names(header, schema, path, typed=False)
     stored = spark.read.options(**options).schema(ddl(header | dict(zip(names, schema.values())))).csv(path)

@@ -216,6 +216,21 @@ def test_saved_clusters_are_not_fitted_again(awkward):
     assert_same_rows(rows_of(again), awkward.rows(job))
 
 
+def test_jobs_read_a_folder_of_csv_tables_like_one_of_parquet(spark, tables, tmp_path):
+    def fits_csv(row: dict) -> bool:
+        """A CSV table has neither empty text, which it reads as null, nor line breaks."""
+        return "" not in row.values() and "\n" not in made_up.csv_line(row)
+
+    names = ("invoice_lines", "customer_snapshot")
+    rows = {name: list(filter(fits_csv, tables[name])) for name in names}
+    for name in names:
+        header = ",".join(rows[name][0]).upper()
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *map(made_up.csv_line, rows[name])]))
+    parquet = write_tables(tmp_path / "parquet", rows)
+    profile = segmentation.segment_profile(spark, str(tmp_path))
+    assert_same_rows(rows_of(profile), sql_rows(parquet, segmentation_sql.SEGMENT_PROFILES))
+
+
 def test_command_line_runs_a_job_with_its_options(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", made_up.lone_customer_tables())
     cli.main(["rfm_segmentation", str(data), str(tmp_path / "out"), "--as-of", "2012-01-01"])

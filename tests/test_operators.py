@@ -89,6 +89,10 @@ def test_description_agrees_with_pandas(spark):
     )
 
 
+def test_a_table_without_numbers_has_nothing_to_describe(lines):
+    assert profiling.describe(lines.select("invoice", "country")).collect() == []
+
+
 def test_counts_of_missing_and_distinct_values(lines):
     assert tuple(profiling.null_counts(lines).first()) == ("customer_id", 1, True)
     counts = profiling.distinct_counts(lines, ["invoice", "customer_id"])

@@ -54,6 +54,7 @@ def test_a_period_is_loaded_from_csv_and_pushed_down_to_parquet(spark, tmp_path)
 
 def test_exports_read_back_unchanged(spark, tmp_path):
     lines = [line(description=name or None, price=0.1 + 0.2) for name in [*PRODUCTS, "two\nlines"]]
+    lines.append(line(price=float("nan")))
     exported = export_table(frame(spark, "invoice_lines", lines), str(tmp_path / "lines"))
     assert_same_rows(rows_of(read_csv(spark, exported, INVOICE_LINES, multiline=True)), lines)
     customers = [customer(interested_in_categories_12="[KADIN, ERKEK]"), customer("b", last="unknown")]
