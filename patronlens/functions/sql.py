@@ -1,6 +1,7 @@
 """Names and numbers as SQL text, for formulas that read better as one expression."""
 
 import math
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -8,6 +9,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs, in any case, from the ``taken`` ones."""
+    name, folded = f"_{stem}", {other.lower() for other in taken}
+    while name in folded:
+        name += "_"
+    return name
+
+
 def double(value: float | None) -> str:
     """A literal that parses back to exactly the same double."""
     if value is None:

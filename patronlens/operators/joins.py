@@ -1,11 +1,13 @@
 """Joins between customer tables, and a lookup join that stands up to hot keys."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize, materialize_measuring
+from patronlens.functions.sql import quoted, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.patronlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -32,12 +34,14 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     Every other key holds less than a thousandth of the facts and is joined as it is. The salt is a hash
     of the row, so a retried task sends each row to the same place.
     """
-    commonest = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(_HOT_KEYS)
+    rows, salt = (unused_name(stem, [*facts.columns, *lookup.columns]) for stem in ("rows", "salt"))
+    commonest = facts.groupBy(*keys).agg(F.count("*").alias(rows)).orderBy(F.desc(rows)).limit(_HOT_KEYS)
     hot = F.broadcast(materialize(commonest))
-    salts = f"least(ceil(sqrt(coalesce(_rows, 1))), {_MAX_SALTS})"
-    split = facts.join(hot, keys, "left").withColumn("_salt", F.expr(f"pmod(xxhash64(*), {salts})"))
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return split.drop("_rows").join(copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.least(F.ceil(F.sqrt(F.coalesce(rows, F.lit(1)))), F.lit(_MAX_SALTS))
+    hashable = [quoted(name) for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+    split = facts.join(hot, keys, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), salts))
+    copies = lookup.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.drop(rows).join(copies.drop(rows), [*keys, salt], how).drop(salt)
 
 
 def attach_scores(customers: DataFrame, scores: DataFrame, key: str = "customer_id") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folder listings and small text files on any file system that Spark can write to."""
+"""Folder listings and small files on any file system that Spark can write to."""
 
 import re
 
@@ -21,6 +21,11 @@ class Files:
         location = self._jvm.org.apache.hadoop.fs.Path(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and from the root."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.exists(location)
@@ -38,12 +43,12 @@ class Files:
         content = system.getContentSummary(location)
         return [content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()]
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file. An existing one is an error."""
         system, location = self._resolve(path)
         stream = system.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 

@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.stage.maxConsecutiveAttempts": "200",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -49,8 +50,14 @@ def scattered(spark):
 
 
 @pytest.fixture(scope="session")
-def datasets(spark, scattered, tmp_path_factory):
-    root = Path(os.environ["TEST_DATA_DIR"])
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root, spark, scattered, tmp_path_factory):
     pool = ThreadPoolExecutor(max_workers=5)
 
     def dataset(session, folder):
@@ -60,7 +67,7 @@ def datasets(spark, scattered, tmp_path_factory):
         return dataset(session, write_tables(tmp_path_factory.mktemp("data"), tables))
 
     yield {
-        "sample": dataset(spark, root / "sf0.01"),
+        "sample": dataset(spark, data_root / "sf0.01"),
         "awkward": built(scattered, made_up.awkward_tables()),
         "lone": built(spark, made_up.lone_customer_tables()),
         "empty": built(spark, {}),
