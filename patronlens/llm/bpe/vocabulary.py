@@ -118,7 +118,9 @@ class Vocabulary:
         known = np.flatnonzero((ids >= 0) & (ids < len(self.tokens)))
         tokens = Packed.of(self.tokens.take(ids[known]))
         edges = tokens.bounds[np.searchsorted(known, bounds_of(pc.list_value_length(id_lists).fill_null(0)))]
-        return pa.array([str(tokens.data[start:end], "utf-8", "replace") for start, end in pairwise(edges)], pa.string())
+        return pa.array(
+            [str(tokens.data[start:end], "utf-8", "replace") for start, end in pairwise(edges)], pa.string()
+        )
 
 
 def interleave(is_first: np.ndarray, firsts: pa.Array, others: pa.Array) -> pa.Array:

@@ -100,8 +100,8 @@ class _Page:
         holder = max(votes, key=lambda holder: (totals[self._party(holder)], votes[holder]))
         holders = self._run_of_siblings(holder)
         members = set(holders)
-        own = [number for number in range(holders[0].first, holders[-1].end) if self.lines[number].block.holder in members]
-        first, end = (holder.article.first, holder.article.end) if holder.article else (holders[0].first, holders[-1].end)
+        first, end = (holder.article or holders[0]).first, (holder.article or holders[-1]).end
+        own = [number for number in range(first, end) if self.lines[number].block.holder in members]
         start = own[0]
         if self._headline is not None and self._headline < start:
             if np.count_nonzero(self._chars[self._headline : start]) <= _HEADLINE_REACH:
@@ -112,7 +112,9 @@ class _Page:
             is_loose = (is_last or block.end <= start) and not holder.article and block.tag not in _PARTS_OF_A_TEXT
             if is_loose or self._is_teaser(block) or (is_last and self._is_thread(block)):
                 is_dropped[block.first : block.end] = True
-        return [number for number in range(min(first, start), end) if not (is_dropped[number] or self._is_link_list(number))]
+        return [
+            number for number in range(min(first, start), end) if not (is_dropped[number] or self._is_link_list(number))
+        ]
 
     def _find_furniture(self, marked: list[Element], plain: np.ndarray) -> np.ndarray:
         """A marked block is spared if it wraps the page: it has most of the text, and a headline or the main part."""
@@ -168,7 +170,7 @@ class _Page:
         return (holder.parent, holder.tag, holder.classes) if holder.end - holder.first == 1 else holder
 
     def _run_of_siblings(self, holder: Element) -> list[Element]:
-        """The winning block and the like siblings that continue it. Blocks are alike only by a name or by their form."""
+        """The winning block and the siblings that continue it, being alike in name or in form."""
 
         def is_like(block: Element) -> bool:
             if holder.classes or holder.tag == "section":

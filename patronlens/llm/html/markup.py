@@ -13,7 +13,9 @@ UNSEEN = frozenset(
 
 # Blocks that are part of a text, and blocks that lay a page out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_BLOCKS = HEADINGS | set("address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre summary ul".split())
+TEXT_BLOCKS = HEADINGS | set(
+    "address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre summary ul".split()
+)
 LAYOUT_BLOCKS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav section "
     "table tbody td tfoot th thead tr".split()

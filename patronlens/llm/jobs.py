@@ -73,7 +73,9 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     records = read_warc(spark, folder).withColumns({"page_id": page_id, **found})
     records = materialize(records.select("page_id", "record_type", "record_id", "refers_to", *found))
     refers_to = "if(record_type = 'revisit', response_id, NULL) AS refers_to"
-    return resolve_revisits(records, *found).selectExpr("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+    return resolve_revisits(records, *found).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to
+    )
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that the group keeps."""
     return near_duplicate_groups(_texts(spark, data_dir), MinHash(shingle_words, threshold))
 

@@ -34,7 +34,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), slice_s
     labels = lookup_join(families, firsts, ["family"]).select("set_key", "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return lookup_join(rows, labels, ["set_key"], "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(
+            F.col("doc_id")
+        ).alias("kept")
     )
 
 
@@ -47,8 +49,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), slice_si
     members = lookup_join(rows, families.select("set_key", "family"), ["set_key"])
     members = materialize(members.groupBy("family", "doc_id", "text_key").agg(F.count("*").alias("copies")))
     first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "text_key", "copies")).alias("first")
-    firsts, measured = materialize_measuring(members.groupBy("family").agg(first), repeated="count_if(first.copies > 1)")
-    verdicts = lookup_join(members.select("family", "text_key").distinct(), firsts, ["family"]).select("text_key", "first")
+    firsts, measured = materialize_measuring(
+        members.groupBy("family").agg(first), repeated="count_if(first.copies > 1)"
+    )
+    verdicts = lookup_join(
+        members.select("family", "text_key").distinct(), firsts, ["family"]
+    ).select("text_key", "first")
 
     def copies_kept(found: Column) -> Column:
         is_first = found.first.doc_id.eqNullSafe(F.col("doc_id")) & (found.first.text_key == _text_key())

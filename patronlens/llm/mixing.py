@@ -142,7 +142,9 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         parts = _histogram(sizes, searches.select("origin", "bucket").distinct(), hidden_bits)
         reached = parts.join(searches, ["origin", "bucket"]).where("before < wanted AND wanted <= before + size")
         boundaries, measured = materialize_measuring(
-            reached.selectExpr("origin", "budget", "part AS bucket", "wanted - before AS wanted", "size", "low", "high"),
+            reached.selectExpr(
+                "origin", "budget", "part AS bucket", "wanted - before AS wanted", "size", "low", "high"
+            ),
             divisible="count_if(low < high)",
         )
         threshold = "if(2 * wanted >= size, low + 1, low) AS threshold"

@@ -93,7 +93,9 @@ def disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     Pairs arise only within a mention's reach, so their number follows the mentions, not the square of anything.
     """
     near = mentions.select("entity", "context", F.explode(F.array_union("terms", "stems")).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("support"))
+    pairs = near.groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.count_distinct("context").alias("support")
+    )
     pairs, measured = materialize_measuring(pairs.where(F.col("support") >= policy.min_support), pairs="count(*)")
     entities = mentions.groupBy("entity").agg(F.count_distinct("context").alias("contexts"))
     counted = lookup_join(pairs, entities.where(F.col("contexts") >= policy.min_support), ["entity"])
@@ -101,7 +103,9 @@ def disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
 
     information = -F.log2(F.col("contexts") / max(texts.count(), 1))
     pmi = F.log2(F.expr("support / (support + greatest(documents - together, 0))")) + information
-    return counted.select("entity", "term", "support", pmi.alias("pmi"), F.try_divide(pmi, information).alias("disclosure"))
+    return counted.select(
+        "entity", "term", "support", pmi.alias("pmi"), F.try_divide(pmi, information).alias("disclosure")
+    )
 
 
 def _document_counts(texts: DataFrame, wanted: TermFilter) -> DataFrame:

@@ -44,7 +44,9 @@ def mark_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     order = F.array_position(F.array(*map(F.lit, _KIND_ORDER)), F.col("kind"))
     entry = F.struct(order, F.struct("kind", "start", "end", "replacement").alias("span"))
     lists = spans.groupBy("text_key").agg(F.sort_array(F.collect_list(entry)).span.alias("spans"))
-    return with_lookup(docs, _text_key(), lists, lambda found: {"spans": F.coalesce(found.spans, F.array().cast(_SPANS))})
+    return with_lookup(
+        docs, _text_key(), lists, lambda found: {"spans": F.coalesce(found.spans, F.array().cast(_SPANS))}
+    )
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -50,7 +50,7 @@ class Terms:
 
 @dataclass(frozen=True)
 class TermFilter:
-    """A blocked Bloom filter of at most 16 MB. It passes all of its terms, and others the more often the more it has."""
+    """A blocked Bloom filter of at most 16 MB. It passes all of its terms, and more others as it fills up."""
 
     blocks: np.ndarray
 

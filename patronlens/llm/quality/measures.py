@@ -97,7 +97,7 @@ class Measures:
 
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
-        """Words within a window of ``REPEAT_WINDOW`` words that the text has more than once, the first time included."""
+        """Words within a window of ``REPEAT_WINDOW`` words that the text repeats, its first occurrence included."""
         bounds = self._words.bounds
         windows, firsts = window_hashes(self._words.hashes(), bounds, REPEAT_WINDOW)
         windows += owners_of(bounds)[firsts].astype(np.uint64) * ODD

@@ -73,7 +73,9 @@ def _balances(terms: Column) -> Column:
     def lanes_of(chunk: Column) -> Column:
         def votes(shift: int) -> Column:
             return F.aggregate(
-                chunk, zero, lambda sum_, term: sum_ + F.shiftright(term.hash, shift).bitwiseAND(_LANE_ONES) * term.weight
+                chunk, zero, lambda sum_, term: sum_ + F.shiftright(
+                    term.hash, shift
+                ).bitwiseAND(_LANE_ONES) * term.weight
             )
 
         return F.array(*map(votes, range(_LANE_BITS)))

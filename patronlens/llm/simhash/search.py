@@ -97,5 +97,7 @@ def fingerprint_classes(docs: DataFrame, radius: int = 3, max_bucket: int = 256)
         docs,
         F.col("fingerprint"),
         labelled.select("node", "n_links", "class_id"),
-        lambda found: {"n_links": F.coalesce(found.n_links, F.lit(0)), "class_id": F.coalesce(found.class_id, "doc_id")},
+        lambda found: {
+            "n_links": F.coalesce(found.n_links, F.lit(0)), "class_id": F.coalesce(found.class_id, "doc_id")
+        },
     )

@@ -10,7 +10,9 @@ PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of ``documents.parquet``, by default all five. The file needs no others."""
-    return read_parquet(spark, f"{data_dir}/documents.parquet", {name: DOCUMENTS[name] for name in columns or DOCUMENTS})
+    return read_parquet(
+        spark, f"{data_dir}/documents.parquet", {name: DOCUMENTS[name] for name in columns or DOCUMENTS}
+    )
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

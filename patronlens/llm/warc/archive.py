@@ -1,4 +1,4 @@
-"""One WARC file as a task sees it: the places in a byte range that look like records, and the records at given places."""
+"""One WARC file as a task sees it: what looks like a record in a byte range, and the records at given places."""
 
 import gzip
 import re

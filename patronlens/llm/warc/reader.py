@@ -45,20 +45,26 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20, strict
     """The records of a file, folder or glob pattern of archives, plain or with one gzip member per record.
 
     Gives ``path``, ``offset`` and ``length`` in the file, all header ``fields`` by lower-case name, ``http_header``,
-    ``payload``, ``record_type``, ``record_id``, ``url`` and ``refers_to``. Payloads are never shuffled. Empty files have
-    no records. Where a chain breaks off, as in a truncated file, the job fails, or without ``strict`` the file ends.
+    ``payload``, ``record_type``, ``record_id``, ``url`` and ``refers_to``. Payloads are never shuffled. Empty files
+    have no records. If a chain breaks off, as in a truncated file, the job fails, or without ``strict`` the file ends.
 
     Tasks read byte ranges through PyArrow, which must be able to reach the file system: local, HDFS, S3 or GCS.
     """
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
-    files, measured = materialize_measuring(listing.selectExpr("_metadata.file_path AS path", "length"), size="sum(length)")
+    files, measured = materialize_measuring(
+        listing.selectExpr("_metadata.file_path AS path", "length"), size="sum(length)"
+    )
     tasks = max(spark.sparkContext.defaultParallelism, (measured["size"] or 0) // _TASK_BYTES)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             with Archive(split["path"]) as archive:
-                offsets, successors = archive.candidates(split["split"] * split_bytes, (split["split"] + 1) * split_bytes)
-            chains = {"offsets": offsets, "successors": successors, "exits": successors[_jumps(offsets, successors)[-1]]}
+                offsets, successors = archive.candidates(
+                    split["split"] * split_bytes, (split["split"] + 1) * split_bytes
+                )
+            chains = {
+                "offsets": offsets, "successors": successors, "exits": successors[_jumps(offsets, successors)[-1]]
+            }
             yield pa.RecordBatch.from_pylist([split | chains], _CANDIDATES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +79,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20, strict
                 yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
     splits = files.selectExpr("path", f"explode(sequence(0, (length - 1) div {int(split_bytes)})) AS split")
-    candidates = materialize(splits.repartition(tasks, "path", "split").mapInArrow(scan, from_arrow_schema(_CANDIDATES)))
+    candidates = materialize(
+        splits.repartition(tasks, "path", "split").mapInArrow(scan, from_arrow_schema(_CANDIDATES))
+    )
     entries = _entries(files, candidates).withColumn("split", F.expr(f"entry div {int(split_bytes)}"))
     chains = entries.join(candidates.drop("exits"), ["path", "split"]).repartition(tasks, "path", "entry").drop("split")
     records = chains.mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -87,7 +95,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     is_revisit = F.col("record_type") == "revisit"
     wanted = records.where(is_revisit).select(F.col("refers_to").alias("record_id")).distinct()
-    originals = records.join(wanted, "record_id", "left_semi").select("record_id", *columns).dropDuplicates(["record_id"])
+    originals = records.join(
+        wanted, "record_id", "left_semi"
+    ).select("record_id", *columns).dropDuplicates(["record_id"])
     return with_lookup(
         records,
         F.col("refers_to"),

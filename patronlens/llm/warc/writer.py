@@ -37,7 +37,9 @@ def _record(date: Column) -> Column:
     """A record without the blank lines that end it."""
     original, payload = F.col("original"), F.col("payload")
     is_revisit = original.isNotNull() & ~original.page_id.eqNullSafe(F.col("page_id"))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length(payload)})
+    http = _header(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length(payload)}
+    )
     body = F.when(is_revisit, "").otherwise(payload)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),

@@ -12,4 +12,6 @@ def test_paths_stars_and_random_links_match_union_find(spark):
     links += [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120)]
     odd = [(400, 400), (401, None), (None, None), *links[:5]]
     found = connected_components(local_table(spark, links + odd, "a long, b long")).collect()
-    assert sorted(map(tuple, found)) == [(node, root) for node, root in enumerate(components(400, links)) if node != root]
+    assert sorted(map(tuple, found)) == [
+        (node, root) for node, root in enumerate(components(400, links)) if node != root
+    ]

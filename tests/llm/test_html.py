@@ -65,7 +65,10 @@ def test_only_the_article_is_extracted(layout):
         ("<nav><a href=/>Home</a></nav><footer>All rights reserved</footer>", ""),
         ("just text", "just text"),
         ("<p> a\n\t b&amp;c &#x1F600; &lt;i&gt; un<b>bro</b>ken<br>end </p>", "a b&c 😀 <i> unbroken end"),
-        ("<article><h1>T</h1><ul><li>one<li>two</ul><p>See <a href=/>this</a>.</article>", "T\n\none\n\ntwo\n\nSee this."),
+        (
+            "<article><h1>T</h1><ul><li>one<li>two</ul><p>See <a href=/>this</a>.</article>",
+            "T\n\none\n\ntwo\n\nSee this.",
+        ),
         ("<p>kept</p><![odd[ x ]]><a href='cut", "kept"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -77,7 +80,16 @@ def test_text_is_decoded_and_broken_markup_is_survived(page, text):
 
 
 _TAGS = "p div article main h1 nav li td tr a br script table span svg title".split()
-_SOUP = [*(f"<{tag}>" for tag in _TAGS), *(f"</{tag}>" for tag in _TAGS), "<a href=/>", "<p hidden>", "<!", "<", "&#", "word "]
+_SOUP = [
+    *(f"<{tag}>" for tag in _TAGS),
+    *(f"</{tag}>" for tag in _TAGS),
+    "<a href=/>",
+    "<p hidden>",
+    "<!",
+    "<",
+    "&#",
+    "word ",
+]
 
 
 @given(st.lists(st.sampled_from(_SOUP + ["some more words"] * 9), max_size=40).map("".join))
@@ -94,7 +106,9 @@ def test_smoothing_lifts_a_short_line_into_the_high_cluster():
 
 def test_odd_rows(scattered):
     long_page = "<article>" + PARTS["body"] * 2000
-    pages = [{"page_id": None}, {"page_id": 1, "html": ""}, *[{"page_id": 2, "html": "<p>twice"}] * 2, {"html": long_page}]
+    pages = [
+        {"page_id": None}, {"page_id": 1, "html": ""}, *[{"page_id": 2, "html": "<p>twice"}] * 2, {"html": long_page}
+    ]
     found = rows_of(extract_main_text(pages_frame(scattered, pages)))
     assert [row["text"] for row in found] == ["", "", "twice", "twice", "\n\n".join(PARAGRAPHS * 2000)]
     assert_extra_columns_kept(found)
@@ -105,4 +119,6 @@ def test_the_job_returns_each_article_whole(spark, corpus):
     for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert found[page["page_id"]] == {
+            "page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)
+        }

@@ -76,7 +76,9 @@ def test_odd_rows(scattered, identifier):
 def test_code_switched_text_is_segmented_and_judged_as_a_whole(scattered, identifier):
     rng = random.Random(5)
     parts = {"south": prose(rng, 30, "south"), "east": prose(rng, 30, "east"), "north": prose(rng, 40)}
-    docs = documents_frame(scattered, [document(1, ". ".join(parts.values())), document(2, None), document(3, parts["east"])])
+    docs = documents_frame(
+        scattered, [document(1, ". ".join(parts.values())), document(2, None), document(3, parts["east"])]
+    )
     mixed, missing, _ = rows_of(identifier.segment(identifier.identify(docs)))
     assert {part["lang"]: mixed["text"][part["start"] : part["end"]] for part in mixed["segments"]} == parts
     assert mixed["lang_pred"] == "north" and 0.3 < mixed["score"] < 0.5

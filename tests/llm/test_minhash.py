@@ -32,9 +32,17 @@ def all_pairs_groups(rows, minhash):
         small, large = sorted((len(first), len(second)))
         return small > 0.5 * large and (shared := len(first & second)) and shared >= least * (small + large - shared)
 
-    roots = support.components(len(rows), [(a, b) for a, b in combinations(range(len(rows)), 2) if linked(sets[a], sets[b])])
+    roots = support.components(
+        len(rows), [(a, b) for a, b in combinations(range(len(rows)), 2) if linked(sets[a], sets[b])]
+    )
     return [
-        {"doc_id": row["doc_id"], "n_shingles": len(own), "component_id": first, "kept": first == row["doc_id"], "root": root}
+        {
+            "doc_id": row["doc_id"],
+            "n_shingles": len(own),
+            "component_id": first,
+            "kept": first == row["doc_id"],
+            "root": root,
+        }
         for row, own, first, root in zip(rows, sets, support.smallest_ids(rows, roots), roots)
     ]
 
@@ -80,7 +88,9 @@ def test_minima_agree_as_often_as_sets_overlap_and_no_pair_at_the_threshold_is_m
 @pytest.mark.parametrize(("session", "slice_size"), [("spark", 512), ("scattered", 8)])
 def test_groups_match_all_pairs_however_they_are_tiled(request, rows, session, slice_size):
     docs = documents_frame(request.getfixturevalue(session), rows)
-    assert bag(rows_of(near_duplicate_groups(docs, STRICT, slice_size)), *COLUMNS) == bag(all_pairs_groups(rows, STRICT), *COLUMNS)
+    assert bag(
+        rows_of(near_duplicate_groups(docs, STRICT, slice_size)), *COLUMNS
+    ) == bag(all_pairs_groups(rows, STRICT), *COLUMNS)
 
 
 def test_one_row_of_each_group_stays(spark, rows):

@@ -69,7 +69,9 @@ def test_each_budget_meets_its_targets_and_contains_the_smaller_ones(mix, rows):
 
 def test_drawing_repeats_rows_as_accounted_in_any_partitioning(scattered, mix, rows):
     drawn = rows_of(mix_sources(documents_frame(scattered, rows[::-1]).repartition(5), (5, 2, 1)))
-    assert Counter(row["doc_id"] for row in drawn) == Counter({row["doc_id"]: row["copies"] for row in rows_of(mix.accounts())})
+    assert Counter(row["doc_id"] for row in drawn) == Counter(
+        {row["doc_id"]: row["copies"] for row in rows_of(mix.accounts())}
+    )
     assert_extra_columns_kept(drawn)
 
 

@@ -32,7 +32,9 @@ def stages(spark):
     """The rows after each stage. Documents 200 and 201 are copies of 0, and 202 is in three languages."""
     rng = random.Random(15)
     langs, sources = list(SYLLABLES), ["a", "b", "c", "c"]
-    rows = [document(at, f"{prose(rng, 100, langs[at % 3])}\n{FOOTER}", langs[at % 3], sources[at % 4]) for at in range(120)]
+    rows = [
+        document(at, f"{prose(rng, 100, langs[at % 3])}\n{FOOTER}", langs[at % 3], sources[at % 4]) for at in range(120)
+    ]
     rows += [document(200, rows[0]["text"]), document(201, edited(rng, rows[0]["text"].split("\n")[0], 1))]
     rows += [document(202, " ".join(prose(rng, 40, lang) for lang in langs), None), *odd_documents()]
     docs, results = documents_frame(spark, [row for row in rows if row["doc_id"] != -4]), {}
@@ -71,7 +73,9 @@ def test_sources_follow_their_weights(stages):
 
 def test_every_drawn_row_is_encoded(stages):
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer_file())
-    assert Counter(row["text"] for row in stages["bpe_encoding"]) == Counter(row["text"] for row in stages["source_mixing"])
+    assert Counter(row["text"] for row in stages["bpe_encoding"]) == Counter(
+        row["text"] for row in stages["source_mixing"]
+    )
     assert all(row["ids"] == tokenizer.encode(row["text"]).ids for row in stages["bpe_encoding"])
 
 

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import random
 import re
 
 import pytest
@@ -41,7 +40,11 @@ def plain_spans(text):
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
-@given(st.lists(st.sampled_from([*"a_@.+- ()😀019", "255", "256", "1.2.", "a@b.c", "+1 (555) ", CARD]), max_size=25).map("".join))
+@given(
+    st.lists(
+        st.sampled_from([*"a_@.+- ()😀019", "255", "256", "1.2.", "a@b.c", "+1 (555) ", CARD]), max_size=25
+    ).map("".join)
+)
 @settings(deadline=None, max_examples=1000)
 def test_identifiers_match_the_plain_patterns(text):
     assert list(find_identifiers(text)) == plain_spans(text)
@@ -70,7 +73,9 @@ def docs(spark):
 
 def test_disclosure_is_the_share_of_information_that_a_term_gives_away(docs):
     texts = docs.select(F.unhex(F.md5(whole_text())).alias("text_key"), whole_text().alias("text"))
-    found = {(row["entity"], row["term"]): row for row in rows_of(disclosures(texts, find_mentions(texts, POLICY), POLICY))}
+    found = {
+        (row["entity"], row["term"]): row for row in rows_of(disclosures(texts, find_mentions(texts, POLICY), POLICY))
+    }
     name, total = found["email:z.k@example.com", "zorvath"], docs.count()
     assert name["support"] == 3 and name["pmi"] == pytest.approx(math.log2((3 / 4) / (3 / total)))
     assert name["disclosure"] == pytest.approx(name["pmi"] / math.log2(total / 3))

@@ -41,11 +41,15 @@ def counted(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(char in "#*$%&|<>" for char in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+        ),
     }
 
 
-@given(st.lists(tricky_texts | st.lists(st.sampled_from(["a ", "b\n"]), max_size=60).map("".join), min_size=1, max_size=5))
+@given(
+    st.lists(tricky_texts | st.lists(st.sampled_from(["a ", "b\n"]), max_size=60).map("".join), min_size=1, max_size=5)
+)
 @settings(deadline=None, max_examples=300)
 def test_measures_match_brute_force(texts):
     measures = Measures(pa.array(texts))
@@ -99,6 +103,8 @@ def test_the_job_agrees_with_the_labels(spark, corpus, corpus_documents):
         assert counts.items() <= row.items()
         assert row["base_failed"] == (counts["n_words"] < 20 or 100 * counts["n_repeat_words"] > 30 * counts["n_words"])
         assert not (row["base_failed"] and row["kept"])
-    labels = [row for row in pq.read_table(f"{corpus}/labels.parquet").to_pylist() if not found[row["doc_id"]]["base_failed"]]
+    labels = [
+        row for row in pq.read_table(f"{corpus}/labels.parquet").to_pylist() if not found[row["doc_id"]]["base_failed"]
+    ]
     for quality in (0, 1):
         assert np.mean([found[row["doc_id"]]["kept"] == quality for row in labels if row["quality"] == quality]) >= 0.97

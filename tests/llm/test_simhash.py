@@ -22,7 +22,9 @@ def voted(text):
     for word, count in Counter(support.words_of((text or "").lower())).items():
         length = min(len(word), 15)
         key = xxhash.xxh64_intdigest(word.encode(), SPARK_SEED) & ~15 | length
-        bits = np.uint64(xxhash.xxh64_intdigest(key.to_bytes(8, "little"), SPARK_SEED)) >> np.arange(64, dtype=np.uint64)
+        bits = np.uint64(
+            xxhash.xxh64_intdigest(key.to_bytes(8, "little"), SPARK_SEED)
+        ) >> np.arange(64, dtype=np.uint64)
         balances += np.where(bits & 1, 1, -1) * length * count.bit_length()
     return sum(1 << bit for bit in range(64) if balances[bit] > 0)
 

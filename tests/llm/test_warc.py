@@ -38,7 +38,9 @@ def payloads():
 def pages():
     edge, large = "é" * 500, "<p>" + record(b"quoted").decode() * 40
     htmls = [None, "", edge, edge, "y" * 999, "y" * 999, large, large, large, "\r\n\r\n😀\0", "long " * 200_000]
-    pages = [{"page_id": number, "url": f"http://example.com/{number}", "html": html} for number, html in enumerate(htmls)]
+    pages = [
+        {"page_id": number, "url": f"http://example.com/{number}", "html": html} for number, html in enumerate(htmls)
+    ]
     forged = {"page_id": 20, "url": "http://example.com/\r\nContent-Length: 1\r\n\r\n" + "u" * 200_000, "html": "z"}
     return [*pages, pages[6], pages[8], forged, {"page_id": None, "url": None, "html": large}]
 
@@ -63,7 +65,9 @@ def test_only_real_records_are_read_wherever_files_are_split(spark, tmp_path, pa
         (tmp_path / name).write_bytes(b"".join(records))
     found = sorted(rows_of(read_warc(spark, str(tmp_path), split_bytes)), key=lambda row: (row["path"], row["offset"]))
     assert [row["payload"] for row in found] == payloads * 2
-    assert [row["offset"] + row["length"] for row in found] == [end for own in stored.values() for end in accumulate(map(len, own))]
+    assert [row["offset"] + row["length"] for row in found] == [
+        end for own in stored.values() for end in accumulate(map(len, own))
+    ]
     assert {(row["record_type"], dict(row["fields"])["note"]) for row in found} == {("resource", "folded value")}
 
 
