@@ -1,11 +1,13 @@
 """Intermediate tables, small local tables and side-by-side actions."""
 
+import os
 import queue
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -18,9 +20,13 @@ from pyspark.sql.types import StructType
 
 from patronlens.sources.files import Files
 
+LOCAL_FOLDER_VARIABLE = "PATRONLENS_LOCAL_DIR"
+
 _MAX_LOCAL_ROWS = 20_000
 _OBSERVATION_SECONDS = 10
 
+_transient_paths: ContextVar[list[str] | None] = ContextVar("transient_paths", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -30,16 +36,13 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting. It then uses the folder in the environment variable
+    ``PATRONLENS_LOCAL_DIR``, or else its warehouse folder. The session is never changed.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="patronlens-"))
-    return context.getCheckpointDir()
+    return (folder or os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -51,15 +54,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return that table.
 
     Unlike a cache the table survives lost executors, and later passes read only the columns that
-    they need. It is removed when the application ends.
+    they need. It is removed when the application ends, or the enclosing :func:`transient_tables` block.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "intermediate")
     df.write.parquet(path)
-    Files(spark).remove_on_exit(path)
+    if (transient := _transient_paths.get()) is None:
+        Files(spark).remove_on_exit(path)
+    else:
+        transient.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within the block as soon as it ends, such as those of a micro-batch."""
+    paths: list[str] = []
+    token = _transient_paths.set(paths)
+    try:
+        yield
+    finally:
+        _transient_paths.reset(token)
+        for path in paths:
+            Files(spark).remove(path)
+
+
 def materialize_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()
@@ -120,5 +139,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The actions keep the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

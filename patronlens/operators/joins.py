@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,32 @@ _HOT_KEYS = 1024
 _MAX_SALTS = 4096
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``lookup`` to ``facts``, in which a single key may hold most rows.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table and its measured ``size`` in bytes, to be joined to facts in which one key may hold most rows."""
 
-    The lookup is stored and measured. It is broadcast if it fits ``spark.patronlens.broadcastBytes``, and
-    otherwise the hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    stored, measured = materialize_measuring(lookup, size="sum(octet_length(to_json(struct(*))))")
-    if (measured["size"] or 0) <= limit:
-        return facts.join(F.broadcast(stored), list(on), how)
-    return _salted_join(facts, stored, list(on), how)
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Lookup":
+        stored, measured = materialize_measuring(df, size="sum(octet_length(to_json(struct(*))))")
+        return cls(stored, measured["size"] or 0)
+
+    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """The table is broadcast if it fits ``spark.patronlens.broadcastBytes``; otherwise the hot keys are salted.
+
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with ``facts`` on the left.
+        """
+        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        if self.size <= limit:
+            return facts.join(F.broadcast(self.table), list(on), how)
+        return _salted_join(facts, self.table, list(on), how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Store and measure ``lookup``, and join it to ``facts``. See :class:`Lookup`."""
+    return Lookup.of(lookup).join(facts, on, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from patronlens.functions.money import exact_total
 from patronlens.operators.cleaning import booked_lines, drop_missing, is_cancellation
 from patronlens.operators.columns import column_names
-from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import top_k, top_k_per_group
 from patronlens.operators.rfm import METRICS
 from patronlens.operators.snapshot import omnichannel_totals
@@ -128,8 +127,9 @@ def favourite_products(lines: DataFrame, segmented: DataFrame, k: int = 10) -> D
     ``reach`` is the share of the segment that bought it, and ``lift`` compares that with all segments.
     """
     bought = booked_lines(lines).where("quantity > 0").select("customer_id", "description").distinct()
+    # No customer has more of these rows than there are products, so a plain join is even.
     buyers = (
-        lookup_join(bought, segmented.select("customer_id", "segment"), ["customer_id"])
+        bought.join(segmented.select("customer_id", "segment"), "customer_id")
         .groupBy("segment", "description")
         .agg(F.count("*").alias("buyers"))
         .withColumn("all_buyers", F.sum("buyers").over(Window.partitionBy("description")))

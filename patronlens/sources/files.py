@@ -37,6 +37,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def stamp(self, path: str) -> list[int]:
         """File count, size and time of last change, which together show that an input was replaced."""
         system, location = self._resolve(path)
@@ -60,6 +65,11 @@ class Files:
         finally:
             stream.close()
 
+    def remove(self, path: str) -> None:
+        """Remove an intermediate table that this application has written."""
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     def remove_on_exit(self, path: str) -> None:
         """Have an intermediate table, which this application has just written, removed when it ends."""
         system, location = self._resolve(path)

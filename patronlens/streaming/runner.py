@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from patronlens.execution import is_local
+from patronlens.execution import is_local, transient_tables
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.files import Files, literal_pattern
 from patronlens.sources.schemas import TABLES, ddl
@@ -86,8 +86,16 @@ class StreamJob:
         return self.spark.read.schema(like.schema).parquet(self.output.path(name))
 
     def on_change(self, name: str, aggregate: DataFrame, apply: Callable[[DataFrame], object]) -> None:
-        """Hand the rows of an aggregate that each batch changes to ``apply``, which must bear repeating."""
-        self._writers[name] = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
+        """Hand the rows of an aggregate that each batch changes to ``apply``, which must bear repeating.
+
+        The intermediate tables of a batch are removed when it ends.
+        """
+
+        def apply_batch(rows: DataFrame, _: int) -> None:
+            with transient_tables(self.spark):
+                apply(rows)
+
+        self._writers[name] = aggregate.writeStream.outputMode("update").foreachBatch(apply_batch)
 
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> KeyedTable:
         """Keep a table equal to an aggregate. A replayed batch writes the same rows again, which is harmless."""

@@ -4,13 +4,16 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronlens.execution import concurrently, materialize
 from patronlens.plans import feeds, feeds_sql
 from patronlens.sources.stores import KeyedTable
+from patronlens.streaming.runner import StreamJob
 from patronlens.streaming.transforms import first_deliveries
 from tests import made_up
 from tests.support import arrow_table, assert_same_rows, rows_of, sql_rows, write_tables
@@ -120,6 +123,24 @@ def test_copies_are_dropped_before_the_shuffle(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_intermediate_tables_do_not_pile_up_over_ten_batches(spark, tmp_path):
+    (tmp_path / "invoice_feed.parquet").mkdir()
+    for number in range(10):
+        pq.write_table(
+            arrow_table("invoice_feed", [made_up.posted(number)]), tmp_path / f"invoice_feed.parquet/{number}"
+        )
+    job, folders, alive = StreamJob(spark, str(tmp_path / "out"), files_per_batch=1), [], []
+
+    def store_twice(rows) -> None:
+        for stored in concurrently(spark, lambda: materialize(rows), lambda: materialize(rows)):
+            folders.append(Path(urlparse(stored.inputFiles()[0]).path).parent)
+        alive.append(sum(folder.exists() for folder in folders))
+
+    job.on_change("copies", job.read(str(tmp_path), "invoice_feed"), store_twice)
+    job.run()
+    assert alive == [2] * 10 and not any(folder.exists() for folder in folders)
+
+
 def test_a_missing_feed_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="invoice_feed"):
         feeds.stream_feed_ingest(spark, str(tmp_path), str(tmp_path / "out"))
