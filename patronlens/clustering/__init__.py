@@ -1,4 +1,4 @@
 """Clustering customers by a few scaled metrics: k-means, average linkage and silhouettes.
 
-All three start from the same bounded summary of all customers, a grid of weighted cells.
+All three work with a bounded summary in which every customer counts: cells with weights and means.
 """

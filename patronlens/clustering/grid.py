@@ -5,7 +5,7 @@ two points of a cell are more than 0.05 apart, and each further level halves the
 used only if it cannot have more occupied cells than the coarsest one could, however many rows there are.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,6 @@ _SIDE = 35
 _MAX_DIMENSIONS = 3
 _MAX_LEVEL = 56
 MAX_CELLS = _SIDE**_MAX_DIMENSIONS
-MAX_GROUPS = 64
 
 
 def settle(values: np.ndarray) -> np.ndarray:
@@ -57,10 +56,9 @@ def nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class Grid:
-    """A grid over ``cols``. Each ``by`` group is pooled apart; ``key`` asks for each cell's least key."""
+    """A grid over ``cols``. ``key`` asks for each cell's least key."""
 
     cols: Sequence[str]
-    by: Sequence[str] = ()
     key: str | None = None
     level: int = 0
 
@@ -74,33 +72,29 @@ class Grid:
     def cell(self) -> dict[str, Column]:
         """A point's cell, as one integer column per axis."""
         side = _SIDE << self.level
-        indices = [F.expr(f"least(floor({quoted(name)} * {side}), {side - 1})") for name in self.cols]
+        indices = [F.expr(f"least(floor(greatest({quoted(name)}, 0) * {side}), {side - 1})") for name in self.cols]
         return dict(zip(self.names("cell"), indices))
 
     def pool(self, points: DataFrame) -> "Cells":
         axes = [quoted(name) for name in self.cols]
         aggregates = [
             "count(*) AS _weight",
-            " + ".join(f"var_pop({axis})" for axis in axes) + " AS _variance",
             " AND ".join(f"min({axis}) = max({axis})" for axis in axes) + " AS _single_point",
             f"bool_and(({' AND '.join(f'{axis} BETWEEN 0 AND 1' for axis in axes)}) IS TRUE) AS _inside",
             *[f"avg({axis}) AS {name}" for axis, name in zip(axes, self.names("mean"))],
             *[f"double(min({axis})) AS {name}" for axis, name in zip(axes, self.names("least"))],
             *([f"min({quoted(self.key)}) AS _key"] if self.key else []),
         ]
-        keys = [*self.by, *self.names("cell")]
+        keys = self.names("cell")
         cells = points.withColumns(self.cell()).groupBy(*keys).agg(*map(F.expr, aggregates))
-        bound = MAX_CELLS * (MAX_GROUPS if self.by else 1)
-        table = cells.limit(bound + 1).toArrow().sort_by([(name, "ascending") for name in keys])
+        table = cells.toArrow().sort_by([(name, "ascending") for name in keys])
         if not table["_inside"].to_numpy().all():
             raise ValueError(f"Columns {list(self.cols)} must be scaled to between 0 and 1, with no value missing.")
-        if len(table) > bound:
-            raise ValueError(f"The groups occupy more than {bound} cells; up to {MAX_GROUPS} groups always fit.")
         return Cells(self, table)
 
 
 class Cells:
-    """The occupied cells of a grid, in a fixed order, with their weights, mean points and variances."""
+    """The occupied cells of a grid, in a fixed order, with their weights and mean points."""
 
     def __init__(self, grid: Grid, table: pa.Table):
         self.grid = grid
@@ -108,7 +102,6 @@ class Cells:
         single_point = table["_single_point"].to_numpy()
         self.exact = bool(single_point.all())
         self.weights = table["_weight"].to_numpy()
-        self.variances = np.where(single_point, 0, settle(table["_variance"].to_numpy()))
         means = settle(matrix(table, grid.names("mean")))
         self.means = np.where(single_point, matrix(table, grid.names("least")), means)
 
@@ -117,20 +110,15 @@ class Cells:
 
     def finer_grid(self, levels: int) -> Grid | None:
         """A grid up to ``levels`` finer that is sure to stay within bounds, if any would tell more."""
-        bound = MAX_CELLS * (MAX_GROUPS if self.grid.by else 1)
         for step in range(0 if self.exact else min(levels, _MAX_LEVEL - self.grid.level), 0, -1):
-            if len(self) << (step * len(self.grid.cols)) <= bound:
+            if len(self) << (step * len(self.grid.cols)) <= MAX_CELLS:
                 return replace(self.grid, level=self.grid.level + step)
         return None
 
 
-def pool_at_least(points: DataFrame, grid: Grid, wanted: Callable[[int], int]) -> Cells:
-    """Pool on ever finer grids until each distinct point has a cell, or there are enough for the rows.
-
-    ``wanted`` turns the number of rows into a number of cells.
-    """
+def pool_at_least(points: DataFrame, grid: Grid, wanted: int) -> Cells:
+    """Pool on ever finer grids until each distinct point has a cell, or there are ``wanted`` cells."""
     cells = grid.pool(points)
-    enough = wanted(int(cells.weights.sum()))
-    while 0 < len(cells) < enough and (finer := cells.finer_grid((enough // len(cells)).bit_length())):
+    while 0 < len(cells) < wanted and (finer := cells.finer_grid((wanted // len(cells)).bit_length())):
         cells = finer.pool(points)
     return cells

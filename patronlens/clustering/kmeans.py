@@ -1,24 +1,25 @@
 """K-means for many values of k and many starts in a handful of passes over the customers.
 
-Fitting every start of every k on its own would scan the customers thousands of times. Instead the starts
-run as parallel tasks on the pooled cells. The best start of each k is then finished by Lloyd's
-iterations on the customers themselves, all k in the same pass. The result does not depend on how the
-input is partitioned.
+Fitting every start of every k on its own would scan the customers thousands of times. Instead each start is
+seeded on pooled cells, and all starts of all k then share the same passes of Lloyd's iterations over the
+customers. The start with the lowest cost on all customers wins. The cells follow one rule at every size, so the
+result depends neither on the other values of k that are asked for nor on how the input is partitioned.
 """
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.clustering.grid import Cells, Grid, matrix, nearest, pool_at_least, settle
-from patronlens.clustering.seeding import run_start
+from patronlens.clustering.seeding import seed_centres
+from patronlens.execution import spread
 from patronlens.functions.sql import quoted
 from patronlens.functions.vectorized import vectorized
 from patronlens.sources.schemas import ddl
@@ -27,12 +28,13 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 17
 
-_CELLS_PER_CLUSTER = 100
-_MIN_CELLS = 512
-_CUSTOMERS_PER_CELL = 200
-# A clustering has settled when one more iteration would move so few customers and save so little cost.
-_MOVED_SHARE = 0.005
+_SEEDING_CELLS = 2048
+# A start has settled when one more iteration would save so little cost. The winner must also keep its members.
 _SAVED_SHARE = 0.002
+_MOVED_SHARE = 0.005
+
+# A value of k and the number of one of its starts.
+_Trial = tuple[int, int]
 
 
 def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -80,11 +82,16 @@ class _Assignment:
     cost: float
     moved: int
     farthest: np.ndarray
+    iterations: int
 
     def next_centres(self) -> np.ndarray:
         """The members' means. An empty cluster starts again at the customer who is worst served."""
         return np.where(self.sizes > 0, self.means, self.farthest[:, None])
 
+    def is_near_means(self) -> bool:
+        saved = np.square(self.means - self.centres).sum(axis=0) @ self.sizes
+        return bool(self.sizes.all() and (saved <= _SAVED_SHARE * self.cost or not self.cost))
+
     def has_settled(self, following: "_Assignment") -> bool:
         few_moved = following.moved <= _MOVED_SHARE * self.sizes.sum()
         little_saved = following.cost >= (1 - _SAVED_SHARE) * self.cost
@@ -112,27 +119,40 @@ def fit_kmeans(
     if min(*ks, starts, max_iter) < 1:
         raise ValueError("The numbers of clusters, starts and iterations must be at least 1.")
     points = points.select(*map(quoted, cols))
-    # Finer cells make the starts dearer but save passes, which pays off as the customers grow.
-    least = max(_MIN_CELLS, _CELLS_PER_CLUSTER * max(ks))
-    cells = pool_at_least(points, Grid(cols), lambda rows: max(least, rows // _CUSTOMERS_PER_CELL))
+    cells = pool_at_least(points, Grid(cols), _SEEDING_CELLS)
     if not len(cells):
         return {}
-    seeded = _best_starts(points.sparkSession, cells, sorted({min(k, len(cells)) for k in ks}), starts, max_iter, seed)
-    unsettled, fitted = _assign(points, cols, {k: (centres, None) for k, centres in seeded.items()}), {}
-    for _ in range(max_iter):
-        following = _assign(points, cols, {k: (now.next_centres(), now.centres) for k, now in unsettled.items()})
-        fitted |= {k: now.finished(cols, True) for k, now in unsettled.items() if now.has_settled(following[k])}
-        unsettled = {k: assignment for k, assignment in following.items() if k not in fitted}
-        if not unsettled:
-            break
-    else:
-        log.warning("K-means had not settled after %d iterations for k in %s.", max_iter, list(unsettled))
-    return dict(sorted((fitted | {k: now.finished(cols, False) for k, now in unsettled.items()}).items()))
-
-
-def _best_starts(
+    if max(ks) > len(cells) and not cells.exact:
+        raise ValueError(f"At most {len(cells)} clusters can be seeded, got {max(ks)}.")
+    seeds = _seed_starts(points.sparkSession, cells, sorted({min(k, len(cells)) for k in ks}), starts, max_iter, seed)
+    ended = _assign(spread(points), cols, seeds)
+    while going := {key: now for key, now in ended.items() if now.iterations < max_iter and not now.is_near_means()}:
+        ended |= _iterate(points, cols, going)
+    worst_first = sorted(ended, key=lambda trial: (ended[trial].cost, trial), reverse=True)
+    winners = {k: (k, start) for k, start in worst_first}
+    return dict(sorted(_finish(points, cols, {trial: ended[trial] for trial in winners.values()}, max_iter)))
+
+
+def _finish(
+    points: DataFrame, cols: Sequence[str], winners: Mapping[_Trial, _Assignment], max_iter: int
+) -> Iterator[tuple[int, Clustering]]:
+    """Iterate each k's best start until hardly a customer would change clusters."""
+    while winners:
+        following = _iterate(points, cols, winners)
+        for (k, start), now in winners.items():
+            settled = now.has_settled(following[k, start])
+            if settled or now.iterations >= max_iter:
+                if not settled:
+                    log.warning("K-means had not settled after %d iterations for k = %d.", max_iter, k)
+                yield k, now.finished(cols, settled)
+                del following[k, start]
+        winners = following
+
+
+def _seed_starts(
     spark: SparkSession, cells: Cells, ks: Sequence[int], starts: int, max_iter: int, seed: int
-) -> dict[int, np.ndarray]:
+) -> dict[_Trial, np.ndarray]:
+    """The first centres of each start, found in parallel tasks. Of starts with the same centres one is enough."""
     means, weights = cells.means, cells.weights.astype(float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,60 +160,69 @@ def _best_starts(
             outcomes = []
             for attempt in batch["id"].to_pylist():
                 start, k = attempt // len(ks), ks[attempt % len(ks)]
-                cost, centres = run_start(means, weights, k, max_iter, np.random.default_rng([seed, k, start]))
-                outcomes.append({"k": k, "start": start, "cost": cost, "centres": centres.tolist()})
+                centres = seed_centres(means, weights, k, max_iter, np.random.default_rng([seed, k, start]))
+                outcomes.append({"k": k, "start": start, "centres": centres[:, np.lexsort(centres)].tolist()})
             yield pa.RecordBatch.from_pylist(outcomes)
 
     attempts = starts * len(ks)
     tasks = spark.range(attempts, numPartitions=min(attempts, spark.sparkContext.defaultParallelism))
-    outcomes = tasks.mapInArrow(run, "k bigint, start bigint, cost double, centres array<array<double>>").collect()
-    worst_first = sorted(outcomes, key=lambda outcome: (outcome.cost, outcome.start), reverse=True)
-    return {outcome.k: np.array(outcome.centres) for outcome in worst_first}
+    outcomes = tasks.mapInArrow(run, "k bigint, start bigint, centres array<array<double>>").collect()
+    firsts = {repr(outcome.centres): outcome for outcome in sorted(outcomes, reverse=True)}
+    return {(k, start): np.array(centres) for k, start, centres in firsts.values()}
+
+
+def _iterate(points: DataFrame, cols: Sequence[str], trials: Mapping[_Trial, _Assignment]) -> dict[_Trial, _Assignment]:
+    return _assign(points, cols, {trial: now.next_centres() for trial, now in trials.items()}, trials)
 
 
 def _assign(
-    points: DataFrame, cols: Sequence[str], trials: Mapping[int, tuple[np.ndarray, np.ndarray | None]]
-) -> dict[int, _Assignment]:
-    """One pass that assigns all customers for each k, given its centres and those of the pass before."""
+    points: DataFrame,
+    cols: Sequence[str],
+    trials: Mapping[_Trial, np.ndarray],
+    earlier: Mapping[_Trial, _Assignment] | None = None,
+) -> dict[_Trial, _Assignment]:
+    """One pass that assigns all customers to the centres of each trial, and counts who moved since ``earlier``."""
     sums = [f"sum_{axis}" for axis in range(len(cols))]
+    # The clusters of all trials are numbered through.
+    firsts = dict(zip(trials, accumulate((k for k, _ in trials), initial=0)))
 
     def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             customers, parts = matrix(batch, cols), []
-            for k, (centres, earlier) in trials.items():
+            for (k, start), centres in trials.items():
                 labels, costs = nearest(centres, customers)
-                before = labels if earlier is None else nearest(earlier, customers)[0]
+                before = nearest(earlier[k, start].centres, customers)[0] if earlier else labels
                 part = {
-                    "k": np.full(k, k),
-                    "cluster": np.arange(k),
+                    "cluster": firsts[k, start] + np.arange(k),
                     "size": np.bincount(labels, minlength=k),
                     "moved": np.bincount(labels[labels != before], minlength=k),
                     "cost": np.bincount(labels, costs, k),
                     **{name: np.bincount(labels, axis, k) for name, axis in zip(sums, customers)},
-                    "farthest": [[costs.max(), *customers[:, costs.argmax()]]] * k,
+                    "farthest": [[costs.max(), *customers[:, costs.argmax()]]] + [None] * (k - 1),
                 }
                 parts.append(pa.record_batch(part))
             yield pa.concat_batches(parts)
 
     totals = {"size": "bigint", "moved": "bigint", "cost": "double", **dict.fromkeys(sums, "double")}
     clusters = (
-        points.mapInArrow(assign_batches, f"k bigint, cluster bigint, {ddl(totals)}, farthest array<double>")
-        .groupBy("k", "cluster")
+        points.mapInArrow(assign_batches, f"cluster bigint, {ddl(totals)}, farthest array<double>")
+        .groupBy("cluster")
         .agg(*[F.sum(name).alias(name) for name in totals], F.max("farthest").alias("farthest"))
         .toArrow()
         .sort_by("cluster")
     )
     assignments = {}
-    for k, (centres, _) in trials.items():
-        rows = clusters.filter(pc.equal(clusters["k"], k))
+    for (k, start), centres in trials.items():
+        rows = clusters.slice(firsts[k, start], k)
         sizes = rows["size"].to_numpy()
-        assignments[k] = _Assignment(
+        assignments[k, start] = _Assignment(
             centres=centres,
             sizes=sizes,
             means=settle(matrix(rows, sums) / np.maximum(sizes, 1)),
             cost=float(settle(rows["cost"].to_numpy().sum())),
             moved=int(rows["moved"].to_numpy().sum()),
             farthest=np.array(rows["farthest"][0].as_py()[1:]),
+            iterations=earlier[k, start].iterations + 1 if earlier else 1,
         )
     return assignments
 

@@ -78,13 +78,18 @@ class Hierarchy:
     def __init__(self, points: DataFrame, cols: Sequence[str], key: str = "customer_id", exact_points: int = 256):
         self._points = points
         self._key_type = dict(points.dtypes)[key]
-        cells = pool_at_least(points, Grid(cols, key=key), lambda rows: exact_points + 1)
+        cells = pool_at_least(points, Grid(cols, key=key), exact_points + 1)
         keys = cells.table["_key"].to_pylist()
         order = np.array(sorted(range(len(keys)), key=keys.__getitem__), dtype=int)
         self._grid = cells.grid
+        self._exact = cells.exact
         self._leaves = cells.table.select([*cells.grid.names("cell"), "_key"]).take(order).to_pylist()
         self._merges = link_leaves(cells.means[:, order], cells.weights[order])
 
+    def report(self) -> dict[str, int | bool]:
+        """The number of leaves, and whether the tree is exact because no leaf pools different points."""
+        return {"leaves": len(self._leaves), "exact": self._exact}
+
     def merge_table(self, branches: int = 10) -> DataFrame:
         """The merges behind a dendrogram; ``top`` marks those that join its highest ``branches``."""
         names = [leaf["_key"] for leaf in self._leaves]

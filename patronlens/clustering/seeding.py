@@ -1,4 +1,4 @@
-"""One k-means start on weighted cells: greedy k-means++ seeding, then Lloyd's iterations."""
+"""The first centres of a k-means start, from weighted cells: greedy k-means++, then Lloyd's iterations."""
 
 import numpy as np
 
@@ -19,10 +19,10 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     return points[:, chosen]
 
 
-def run_start(
+def seed_centres(
     points: np.ndarray, weights: np.ndarray, k: int, max_iter: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres that one start reaches. Points and centres have one row per axis."""
+) -> np.ndarray:
+    """The centres that one start reaches on the cells. Points and centres have one row per axis."""
     centres, labels = _seed(points, weights, k, random), None
     for _ in range(max_iter):
         previous, labels = labels, nearest(centres, points)[0]
@@ -31,4 +31,4 @@ def run_start(
         sizes = np.bincount(labels, weights, k)
         sums = np.stack([np.bincount(labels, weights * axis, k) for axis in points])
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-    return float(nearest(centres, points)[1] @ weights), centres
+    return centres

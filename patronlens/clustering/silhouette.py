@@ -1,15 +1,13 @@
 """Mean silhouettes (Rousseeuw, 1987) by plain Euclidean distance, with a proven margin of error.
 
-Every customer is scored, but against the pooled cells of each group instead of against all other
-customers. The mean distance to a cell's members is at least the distance d to their mean, and at most
-the root of d squared plus their variance. That brackets each score, and the grid is refined until the
-bracket around the mean is narrow enough. Spark's own evaluator offers only squared distances.
+Every customer is scored, but against a few cells of each group instead of against all other customers. The
+mean distance to a cell's members is at least the distance d to their mean, and at most the root of d squared
+plus their variance. That brackets each score. A group starts as one cell, and while a labelling's bracket is too
+wide, those of its cells that carry most of the spread are split at their means. The number of cells thus follows
+the tolerance and not the customers. Spark's own evaluator offers only squared distances.
 """
 
-import logging
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,48 +15,111 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.clustering.grid import Cells, Grid, matrix, pool_at_least, squared_distances
-from patronlens.execution import local_table, spread
+from patronlens.clustering.grid import matrix, settle, squared_distances
+from patronlens.execution import local_table, materialize, spread
 from patronlens.functions.sql import quoted
 
-log = logging.getLogger(__name__)
-
-_MIN_CELLS = 128
+# The part of a group's spread whose cells are split in one pass.
+_SPLIT_SHARE = 0.9
 # Distances worked on at a time; this many stay in the processor's cache.
 _BLOCK = 1 << 15
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """The cells of one labelling, sorted by label; the cells of label i start at ``starts[i]``."""
+def silhouette(
+    points: DataFrame,
+    cols: Sequence[str],
+    labellings: Sequence[Column | str],
+    tolerance: float = 0.015,
+    label_tolerance: float = 0.04,
+    splits_per_pass: int = 256,
+) -> DataFrame:
+    """The mean ``silhouette`` per ``label`` of each ``labelling``, and over all of them where label is null.
+
+    ``labelling`` is the index in ``labellings``; rows without a label or with a missing value are left out. The
+    true mean is within ``margin`` of the estimate, and the margin is never above the tolerances. A pass splits at
+    most ``splits_per_pass`` cells of a group, so a smaller number only makes for more passes.
+    """
+    axes = [f"axis_{i}" for i in range(len(cols))]
+    labels = [(F.col(label) if isinstance(label, str) else label).cast("string") for label in labellings]
+    stacked = F.posexplode(F.array(*labels).cast("array<string>")).alias("labelling", "label")
+    coordinates = [F.col(quoted(name)).cast("double").alias(axis) for name, axis in zip(cols, axes)]
+    labelled = materialize(spread(points).select(*coordinates, stacked).dropna())
+    trees = {labelling: _CellTree(roots, axes) for labelling, roots in _pool(labelled, axes, ["label"]).items()}
+    rows = []
+    while trees:
+        scored = _score(labelled, axes, trees)
+        for labelling, parts in _pool(scored, axes, ["label", "cell", "corner"], "low", "high").items():
+            means = list(_brackets(parts))
+            if any(margin > (tolerance if label is None else label_tolerance) for label, *_, margin in means):
+                trees[labelling].refine(parts, splits_per_pass)
+            else:
+                rows += [(labelling, *mean) for mean in means]
+                del trees[labelling]
+    schema = "labelling int, label string, customers bigint, silhouette double, margin double"
+    return local_table(points.sparkSession, rows, schema)
 
-    labels: list[str]
-    starts: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-    weights: np.ndarray
 
-    @classmethod
-    def of(cls, cells: Cells, labelling: int) -> "_Groups":
-        own = cells.table["labelling"].to_numpy() == labelling
-        encoded = cells.table["label"].filter(own).combine_chunks().dictionary_encode()
-        starts = np.unique(encoded.indices.to_numpy(), return_index=True)[1]
-        weights = cells.weights[own].astype(float)
-        return cls(encoded.dictionary.to_pylist(), starts, cells.means[:, own], cells.variances[own], weights)
+class _CellTree:
+    """The cells of one labelling. Cell i is all of group i, and a split cell has a child in each occupied corner."""
+
+    def __init__(self, roots: pa.Table, axes: Sequence[str]):
+        self.labels = roots["label"].combine_chunks()
+        self._axes = axes
+        self._cells = roots
+        self._children = np.full((len(roots), 1 << len(axes)), -1)
+        self._index()
+
+    def _index(self) -> None:
+        """Work out each cell's pivot, and list the leaves group by group with their figures."""
+        least, most, means = (
+            matrix(self._cells, [f"{of}_{axis}" for axis in self._axes]) for of in ("min", "max", "avg")
+        )
+        means = settle(means).clip(least, most)
+        self._pivots = np.minimum(means, np.nextafter(most, least))
+        groups = pc.index_in(self._cells["label"], self.labels).to_numpy()
+        leaves = np.flatnonzero((self._children < 0).all(axis=1))
+        self._leaves = leaves[np.argsort(groups[leaves], kind="stable")]
+        self._starts = np.searchsorted(groups[self._leaves], np.arange(len(self.labels)))
+        self._means = means[:, self._leaves]
+        self._weights = self._cells["weight"].to_numpy()[self._leaves].astype(float)
+        self._variances = (settle(self._cells["variance"].to_numpy()) * (least < most).any(axis=0))[self._leaves]
+
+    def refine(self, parts: pa.Table, limit: int) -> None:
+        """Split the leaves that carry most of each group's spread. ``parts`` has the corners of all leaves."""
+        chosen, burdens = [], self._weights * np.sqrt(self._variances)
+        for own in np.split(np.arange(len(burdens)), self._starts[1:]):
+            order = own[np.argsort(-burdens[own], kind="stable")]
+            needed = np.cumsum(burdens[order]) - burdens[order] < _SPLIT_SHARE * burdens[own].sum()
+            chosen += self._leaves[order[needed][: max(limit, 1)]].tolist()
+        born = parts.filter(np.isin(parts["cell"].to_numpy(), chosen))
+        self._children[born["cell"].to_numpy(), born["corner"].to_numpy()] = len(self._cells) + np.arange(len(born))
+        self._children = np.pad(self._children, ((0, len(born)), (0, 0)), constant_values=-1)
+        self._cells = pa.concat_tables([self._cells, born.select(self._cells.column_names).cast(self._cells.schema)])
+        self._index()
+
+    def locate(self, points: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's leaf in its ``own`` group, and its corner there: one bit for each axis."""
+        cells = own.astype(np.int64)
+        while True:
+            corners = (1 << np.arange(len(points))) @ (points > self._pivots[:, cells])
+            children = self._children[cells, corners]
+            if (children < 0).all():
+                return cells, corners
+            cells = np.where(children < 0, cells, children)
 
     def score_bounds(self, points: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest silhouette that each point can have in its ``own`` group."""
         near, far = np.empty((2, len(own), len(self.labels)))
-        step = max(1, _BLOCK // len(self.weights))
+        step = max(1, _BLOCK // len(self._weights))
         for first in range(0, len(own), step):
             rows = slice(first, first + step)
-            squared = squared_distances(points[:, rows], self.means)
-            near[rows] = np.add.reduceat(np.sqrt(squared) * self.weights, self.starts, axis=1)
-            far[rows] = np.add.reduceat(np.sqrt(squared + self.variances) * self.weights, self.starts, axis=1)
+            squared = squared_distances(points[:, rows], self._means)
+            near[rows] = np.add.reduceat(np.sqrt(squared) * self._weights, self._starts, axis=1)
+            far[rows] = np.add.reduceat(np.sqrt(squared + self._variances) * self._weights, self._starts, axis=1)
         return self._scores(far, near, own), self._scores(near, far, own)
 
     def _scores(self, to_own: np.ndarray, to_others: np.ndarray, own: np.ndarray) -> np.ndarray:
-        sizes = np.add.reduceat(self.weights, self.starts)
+        sizes = np.add.reduceat(self._weights, self._starts)
         if len(sizes) == 1:
             return np.zeros(len(own))
         is_own = own[:, None] == np.arange(len(sizes))
@@ -68,60 +129,36 @@ class _Groups:
         return np.divide(between - within, larger, out=np.zeros(len(own)), where=(larger > 0) & (sizes[own] > 1))
 
 
-def silhouette(
-    points: DataFrame,
-    cols: Sequence[str],
-    labellings: Sequence[Column | str],
-    tolerance: float = 0.015,
-    label_tolerance: float = 0.04,
-) -> DataFrame:
-    """The mean ``silhouette`` per ``label`` of each ``labelling``, and over all of them where label is null.
-
-    ``labelling`` is the index in ``labellings``; rows without a label are left out. The true mean is
-    within ``margin`` of the estimate, and the margin is brought below the tolerances.
-    """
-    labels = [(F.col(label) if isinstance(label, str) else label).cast("string") for label in labellings]
-    stacked = F.posexplode(F.array(*labels).cast("array<string>")).alias("labelling", "label")
-    labelled = spread(points).select(*map(quoted, cols), stacked).where("label IS NOT NULL")
-    cells = pool_at_least(labelled, Grid(cols, by=("labelling", "label")), lambda rows: _MIN_CELLS * len(labels))
-    while True:
-        rows = _bracket(labelled, cols, cells)
-        excess = max((row[-1] / (tolerance if row[1] is None else label_tolerance) for row in rows), default=0)
-        # Halving the cells roughly quarters the margin.
-        if excess <= 1 or not (finer := cells.finer_grid(math.ceil(math.log(excess, 4)))):
-            break
-        cells = finer.pool(labelled)
-    if excess > 1:
-        log.warning("The finest grid leaves a silhouette margin of %.1f times the tolerance.", excess)
-    schema = "labelling int, label string, customers bigint, silhouette double, margin double"
-    return local_table(points.sparkSession, rows, schema)
-
-
-def _bracket(labelled: DataFrame, cols: Sequence[str], cells: Cells) -> list[tuple]:
-    """One pass that scores every customer against the cells."""
-    groups = {int(i): _Groups.of(cells, i) for i in np.unique(cells.table["labelling"].to_numpy())}
+def _score(labelled: DataFrame, axes: Sequence[str], trees: Mapping[int, _CellTree]) -> DataFrame:
+    """Add each customer's ``cell`` and ``corner`` and the ``low`` and ``high`` end of their score."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for labelling, group in groups.items():
+            for labelling, tree in trees.items():
                 rows = batch.filter(pc.equal(batch["labelling"], labelling))
-                own = pc.index_in(rows["label"], pa.array(group.labels)).to_numpy()
-                low, high = group.score_bounds(matrix(rows, cols), own)
-                count = len(group.labels)
-                yield pa.record_batch(
-                    {
-                        "labelling": np.full(count, labelling),
-                        "label": group.labels,
-                        "customers": np.bincount(own, minlength=count),
-                        "low": np.bincount(own, low, count).astype(float),
-                        "high": np.bincount(own, high, count).astype(float),
-                    }
-                )
-
-    sums = labelled.mapInArrow(score, "labelling bigint, label string, customers bigint, low double, high double")
-    means = sums.groupingSets([["labelling", "label"], ["labelling"]], "labelling", "label").agg(
-        F.expr("sum(customers)"),
-        F.expr("round(sum(high + low) / (2 * sum(customers)), 9)"),
-        F.expr("round(sum(high - low) / (2 * sum(customers)), 9)"),
-    )
-    return [tuple(row) for row in means.collect()]
+                points, own = matrix(rows, axes), pc.index_in(rows["label"], tree.labels).to_numpy()
+                added = [*tree.locate(points, own), *tree.score_bounds(points, own)]
+                yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "cell", "corner", "low", "high"])
+
+    schema = labelled.selectExpr("*", "0L AS cell", "0L AS corner", "0D AS low", "0D AS high").schema.toNullable()
+    return labelled.where(F.col("labelling").isin(list(trees))).mapInArrow(score, schema)
+
+
+def _pool(rows: DataFrame, axes: Sequence[str], keys: Sequence[str], *summed: str) -> dict[int, pa.Table]:
+    """For each labelling, the weight, variance, range and mean of the rows with equal ``keys``, in their order."""
+    aggregates = ["count(*) AS weight", " + ".join(f"var_pop({axis})" for axis in axes) + " AS variance"]
+    aggregates += [f"{of}({axis}) AS {of}_{axis}" for of in ("min", "max", "avg") for axis in axes]
+    aggregates += [f"sum({name}) AS {name}" for name in summed]
+    pooled = rows.groupBy("labelling", *keys).agg(*map(F.expr, aggregates)).toArrow()
+    pooled = pooled.sort_by([(name, "ascending") for name in keys])
+    return {
+        i: pooled.filter(pc.equal(pooled["labelling"], i)) for i in sorted(pooled["labelling"].unique().to_pylist())
+    }
+
+
+def _brackets(parts: pa.Table) -> Iterator[tuple[str | None, int, float, float]]:
+    """Label, customers, estimate and margin of each group, and of all together."""
+    for label in [*parts["label"].unique().to_pylist(), None]:
+        own = parts if label is None else parts.filter(pc.equal(parts["label"], label))
+        customers, low, high = (pc.sum(own[name]).as_py() for name in ("weight", "low", "high"))
+        yield label, customers, round((high + low) / (2 * customers), 9), round((high - low) / (2 * customers), 9)

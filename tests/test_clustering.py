@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronlens.clustering import linkage
+from patronlens.clustering import kmeans, linkage
 from patronlens.clustering.grid import MAX_CELLS, Grid, pool_at_least
 from patronlens.clustering.kmeans import choose_k, fit_kmeans, kmeans_segments, knee_gaps, nearest_centre
 from patronlens.clustering.linkage import Hierarchy, link_leaves
@@ -41,14 +41,14 @@ def test_scaling_neither_clips_nor_divides_by_zero(spark):
 
 def test_pooling_keeps_every_point_within_bounds(spark):
     points = np.random.default_rng(1).random((120_000, 3))
-    cells = pool_at_least(points_frame(spark, points), Grid(AXES), lambda rows: rows)
+    cells = pool_at_least(points_frame(spark, points), Grid(AXES), len(points))
     assert len(cells) <= MAX_CELLS and cells.weights.sum() == len(points)
     assert cells.means @ cells.weights == pytest.approx(points.sum(axis=0))
 
 
 def test_pooling_separates_points_that_an_outlier_squeezes_together(spark):
     points = np.array([[1.0], *[[i * 1e-13] for i in range(9)]])
-    cells = pool_at_least(points_frame(spark, points), Grid(["x"]), lambda rows: 257)
+    cells = pool_at_least(points_frame(spark, points), Grid(["x"]), 257)
     assert cells.exact and sorted(cells.means[0]) == sorted(points[:, 0])
 
 
@@ -72,6 +72,20 @@ def test_kmeans_is_near_the_best_and_ignores_partitioning(spark):
     assert clustering.converged and clustering.cost <= 1.02 * brute_force.lowest_kmeans_cost(points, 7)
 
 
+def test_one_k_is_the_same_alone_and_within_a_sweep(spark):
+    points = points_frame(spark, blobs(9000, seed=2))
+    assert fit_kmeans(points, AXES, [6])[6] == fit_kmeans(points, AXES, [2, 6, 29])[6]
+
+
+def test_every_start_runs_on_all_customers_and_the_cheapest_wins(spark, monkeypatch):
+    passes, assign = [], kmeans._assign
+    monkeypatch.setattr(kmeans, "_assign", lambda *arguments: passes.append(assign(*arguments)) or dict(passes[-1]))
+    points = np.random.default_rng(4).random((5000, 3))
+    best = fit_kmeans(points_frame(spark, points), AXES, [11])[11]
+    assert sorted(passes[0]) == [(11, start) for start in range(10)]
+    assert all(start.sizes.sum() == len(points) and best.cost <= start.cost for start in passes[0].values())
+
+
 def test_nearest_centre_takes_the_first_on_a_tie(spark):
     midway = points_frame(spark, np.array([[0.5]]))
     assert midway.select(nearest_centre(["x"], [[0.0], [0.75], [0.25]])).first()[0] == 2
@@ -109,6 +123,7 @@ def test_hierarchy_of_four_points(spark):
     hierarchy = Hierarchy(points_frame(spark, LINE), ["x"])
     merges = hierarchy.merge_table(2).selectExpr("left_id", "right_id", "round(distance * 6, 9)", "customers", "top")
     assert merges.collect() == [(0, 1, 1, 2, False), (2, 3, 2, 2, False), (0, 2, 4.5, 4, True)]
+    assert hierarchy.report() == {"leaves": 4, "exact": True}
     for k, labels in {1: [1, 1, 1, 1], 2: [1, 1, 2, 2], 3: [1, 1, 2, 3], 9: [1, 2, 3, 4]}.items():
         assert [row.hc_cluster for row in hierarchy.cut(k).orderBy("customer_id").collect()] == labels
 
@@ -128,3 +143,11 @@ def test_true_silhouette_lies_within_the_margin(scattered):
         scores = exact if label is None else exact[labels == label]
         assert row["customers"] == len(scores)
         assert abs(row["silhouette"] - scores.mean()) <= row["margin"] + 1e-9 <= 0.002
+
+
+def test_a_tiny_budget_of_splits_still_meets_the_tolerance_in_four_dimensions(spark):
+    points = np.c_[blobs(300, seed=5), np.linspace(0, 0.2, 300)]
+    labels = points[:, 0] > 0.5
+    table = points_frame(spark, points[:, :3], w=points[:, 3], side=labels)
+    overall = silhouette(table, [*AXES, "w"], ["side"], splits_per_pass=1).where("label IS NULL").first()
+    assert abs(overall.silhouette - brute_force.silhouettes(points, labels).mean()) <= overall.margin <= 0.015
