@@ -4,8 +4,9 @@ A sum of doubles changes with the partitioning, which can move a customer across
 sums are exact but cost about ten times as much per row. Amounts are therefore summed as two 64-bit
 integers, whole cents and hundredths of a cent, and become a decimal only once per group.
 
-The integers hold totals up to 9e16; beyond that Spark reports an overflow. So that one garbled line
-cannot fail a job, single amounts of 9e14 and more are summed apart, as doubles.
+The integers hold totals up to 9e16; beyond that Spark reports an overflow. Single amounts of 9e14 and more
+are summed apart as decimals, and just as exactly. Only an amount of 1e32 or more, or an infinite one, fits no
+exact type. It is added as a double, so that one garbled line shows in its total instead of failing the job.
 """
 
 from pyspark.sql import Column
@@ -24,14 +25,19 @@ def _ten_thousandths(price: str) -> str:
     )
 
 
+def _as_decimal(quantity: str, price: str) -> str:
+    return f"try_multiply({quantity}, try_cast({price} AS DECIMAL(38, 4)))"
+
+
 def _sums(quantity: str, price: str) -> tuple[str, str]:
-    """SQL aggregates: the ordinary amounts as an exact decimal, and the enormous ones as a double."""
-    ordinary = f"abs(({quantity}) * ({price})) < 9e14"
-    counted, units = f"IF({ordinary}, {quantity}, 0)", _ten_thousandths(price)
+    """SQL aggregates: the exact sum as a decimal, and the amounts that no decimal can hold as a double."""
+    size = f"abs(({quantity}) * ({price}))"
+    counted, units = f"IF({size} < 9e14, {quantity}, 0)", _ten_thousandths(price)
     cents = f"CAST(sum({counted} * ({units} DIV 100)) AS DECIMAL(20, 0))"
     rest = f"sum({counted} * ({units} % 100))"
-    enormous = f"sum(IF({ordinary} OR isnan({price}), 0D, ({quantity}) * round({price}, 4)))"
-    return f"coalesce(({cents} * 100 + {rest}) * 0.0001, 0)", f"coalesce({enormous}, 0)"
+    large = f"sum({_as_decimal(quantity, price)}) FILTER (WHERE {size} >= 9e14 AND {size} < 1e32)"
+    garbled = f"sum(IF({size} >= 1e32 AND NOT isnan({size}), ({quantity}) * ({price}), 0D))"
+    return f"(coalesce(({cents} * 100 + {rest}) * 0.0001, 0) + coalesce({large}, 0))", f"coalesce({garbled}, 0)"
 
 
 def exact_total(quantity: str = "quantity", price: str = "price") -> Column:
@@ -40,14 +46,14 @@ def exact_total(quantity: str = "quantity", price: str = "price") -> Column:
     Both arguments are SQL expressions. Rows where either is null or NaN add nothing, and a group
     without any other row gives 0. The result is the double nearest to the exact sum.
     """
-    ordinary, enormous = _sums(quantity, price)
-    return F.expr(f"double({ordinary}) + {enormous}")
+    exact, garbled = _sums(quantity, price)
+    return F.expr(f"double({exact}) + {garbled}")
 
 
 def decimal_total(quantity: str = "quantity", price: str = "price") -> Column:
     """Aggregate: :func:`exact_total` as a decimal, for subtotals that are added up later."""
-    ordinary, enormous = _sums(quantity, price)
-    return F.expr(f"CAST({ordinary} + CAST({enormous} AS DECIMAL(38, 4)) AS DECIMAL(38, 4))")
+    exact, garbled = _sums(quantity, price)
+    return F.expr(f"CAST({exact} + CAST({garbled} AS DECIMAL(38, 4)) AS DECIMAL(38, 4))")
 
 
 def unrounded_total(quantity: str = "quantity", price: str = "price") -> Column:
@@ -59,7 +65,7 @@ def unrounded_total(quantity: str = "quantity", price: str = "price") -> Column:
 def exact_amount(quantity: str = "quantity", price: str = "price") -> Column:
     """One line's quantity times its rounded price. Equal amounts give the very same double."""
     product = f"double({quantity}) * {_ten_thousandths(price)}"
-    in_decimal = f"double(({quantity}) * try_cast({price} AS DECIMAL(19, 4)))"
+    in_decimal = f"double({_as_decimal(quantity, price)})"
     return F.expr(f"IF(abs({product}) < 9e15, {product} / 1e4 + 0D, coalesce({in_decimal}, ({quantity}) * ({price})))")
 
 

@@ -56,6 +56,19 @@ def test_enormous_amounts_are_summed_without_swallowing_the_others(spark):
     assert tuple(single.agg(exact_total(), decimal_total(), F.max(exact_amount())).first()) == (2e20, 2e20, 2e20)
 
 
+@pytest.mark.parametrize("units", [10**15, 10**17, 2**63 - 2])
+def test_enormous_amounts_are_exact_too(spark, units):
+    lines = local_table(spark, [(units + 1, 1.01), (-units, 1.01)], "quantity bigint, price double")
+    assert tuple(lines.agg(exact_total(), decimal_total()).first()) == (1.01, Decimal("1.01"))
+    assert lines.select(exact_amount()).first()[0] == float((units + 1) * Decimal("1.01"))
+
+
+def test_an_amount_beyond_all_decimals_shows_in_its_total(spark):
+    assert local_table(
+        spark, [(2, 1e300), (1, 5.0)], "quantity bigint, price double"
+    ).agg(exact_total()).first()[0] == 2e300
+
+
 def test_a_total_out_of_range_is_an_error_not_a_wrong_number(spark):
     with pytest.raises(ArithmeticException):
         local_table(spark, [(2**42, 100.0)] * 300, "quantity bigint, price double").agg(exact_total()).collect()
