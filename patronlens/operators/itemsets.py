@@ -1,40 +1,22 @@
-"""Frequent itemsets by counting one set size after the other (Agrawal and Shafer, 1996).
+"""Frequent itemsets by counting one set size after the other, in DataFrame functions alone.
 
-Frequent sets that differ only in their last item form a family, and any frequent set of the next size
-is a family's stem plus two of its items. So a pass over the baskets counts, for each family, how often
-two items meet in the baskets that hold the stem. That is one matrix product per batch of baskets, and
-only counts are shuffled.
+Frequent sets that differ only in their last item form a family, and any frequent set of the next size is a
+family's stem plus two of its items. Each level is a stored table of families. Beside it lie the *holdings*: for each
+stem, which of its family's items the baskets with that stem hold. Equal holdings are merged, and items that no
+longer matter are gone, so the table shrinks as the sets grow. No set ever leaves the cluster.
 
-Spark's ``FPGrowth`` is not used because it builds the tree of all baskets that hold a product in one
-task's memory. Here memory follows the number of frequent sets, which does not grow with the baskets.
+Spark's ``FPGrowth`` is not used because it builds the tree of all baskets that hold a product in one task's memory.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, pages, table_of_pages
-from patronlens.functions.numbers import as_fraction, ratio_at_least
+from patronlens.execution import materialize, union_all
+from patronlens.functions.numbers import ratio_at_least
 from patronlens.functions.sql import quoted
-
-
-@dataclass(frozen=True)
-class _Family:
-    """The frequent sets ``stem`` plus one of ``items`` in a market, which ``counts`` baskets hold."""
-
-    market: str
-    all_baskets: int
-    least_baskets: int
-    stem: Sequence[str]
-    items: Sequence[str]
-    counts: Sequence[int]
+from patronlens.operators.joins import Lookup
 
 
 def mine_itemsets(
@@ -43,104 +25,61 @@ def mine_itemsets(
     min_baskets: int = 1,
     max_size: float = math.inf,
     by: str | None = None,
-    families_at_once: int = 4096,
 ) -> DataFrame:
     """Every sorted ``itemset`` that at least ``min_support`` of the baskets, and ``min_baskets``, hold.
 
     ``baskets`` has distinct texts in the array ``products``. With ``by``, a text column, each market is
-    mined against its own baskets, all in the same passes. A pass takes ``families_at_once`` families to
-    the tasks; if there are more, further passes take the rest.
+    mined against its own baskets. There is one counting pass for each set size, shared by all markets.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"The least support must be above 0 and at most 1, got {min_support}.")
-    stored = materialize(baskets.selectExpr(f"{quoted(by) if by else repr('')} AS market", "products").dropna())
-
-    def descend(families: list[_Family]) -> Iterator[list[tuple]]:
-        yield [
-            (family.market, [*family.stem, item], len(family.stem) + 1, count, family.all_baskets)
-            for family in families
-            for item, count in zip(family.items, family.counts)
-        ]
-        growing = [family for family in families if len(family.items) > 1 and len(family.stem) + 2 <= max_size]
-        if growing:
-            for children in _larger_sets(stored, growing, families_at_once):
-                yield from descend(children)
-
-    singles = _single_items(stored, min_support, min_baskets, families_at_once)
-    found = table_of_pages(
-        baskets.sparkSession,
-        (rows for families in singles for rows in descend(families)),
-        "market string, itemset array<string>, item_count int, baskets bigint, all_baskets bigint",
+    is_frequent = (F.col("baskets") >= min_baskets) & ratio_at_least(
+        F.col("baskets"), F.col("all_baskets"), min_support
     )
-    market = [f"market AS {quoted(by)}"] if by else []
-    return found.selectExpr(*market, "* EXCEPT (market)", "baskets / all_baskets AS support")
-
-
-def _single_items(baskets: DataFrame, min_support: float, min_baskets: int, page_size: int) -> Iterator[list[_Family]]:
-    """One family per market. It has at most the mean basket size over ``min_support`` items."""
-    counts = baskets.selectExpr("market", "explode(products) AS item").groupBy("market", "item").count()
-    totals = baskets.groupBy("market").agg(F.count("*").alias("all_baskets"))
-    frequent = (F.col("count") >= min_baskets) & ratio_at_least(F.col("count"), F.col("all_baskets"), min_support)
-    markets = (
-        counts.join(totals, "market")
-        .where(frequent)
-        .groupBy("market", "all_baskets")
-        .agg(F.expr("sort_array(collect_list(struct(item, count))) AS members"))
-    )
-    for page in pages(markets, "market", page_size):
-        yield [
-            _Family(market, total, max(min_baskets, math.ceil(as_fraction(min_support) * total)), (), *zip(*members))
-            for market, total, members in page
-        ]
-
-
-def _larger_sets(baskets: DataFrame, families: Sequence[_Family], page_size: int) -> Iterator[list[_Family]]:
-    """One pass: the families of frequent sets that are one item larger than those of ``families``."""
-    # Tasks refer to a family's item by its place in this list.
-    members = [(family, item) for family in families for item in family.items]
-    offsets = np.cumsum([0, *[len(family.items) for family in families]])
-    by_market = defaultdict(list)
-    for family, offset in zip(families, offsets):
-        by_market[family.market].append((family, offset))
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for market in by_market.keys() & set(batch["market"].unique().to_pylist()):
-                yield _count_meetings(batch["products"].filter(pc.equal(batch["market"], market)), by_market[market])
-
-    children = (
-        baskets.where(F.size("products") >= len(families[0].stem) + 2)
-        .mapInArrow(count_batches, "first bigint, second bigint, least bigint, count bigint")
-        .groupBy("first", "second", "least")
-        .agg(F.sum("count").alias("count"))
-        .where("count >= least")
-        .groupBy("first")
-        .agg(F.expr("sort_array(collect_list(struct(second, count))) AS partners"))
+
+    def families_of(counts: DataFrame) -> Lookup:
+        """A family has no more items than the mean basket size over ``min_support``."""
+        members = F.expr("collect_list(struct(item, baskets)) AS members")
+        return Lookup.of(counts.where(is_frequent).groupBy("market", "stem", "all_baskets").agg(members))
+
+    market = f"{quoted(by) if by else repr('')} AS market"
+    stored = materialize(baskets.selectExpr(market, "sort_array(products) AS items").dropna())
+    candidates = stored.selectExpr("*", "array()::array<string> AS stem", "1L AS baskets")
+    totals = stored.groupBy("market").agg(F.count("*").alias("all_baskets"))
+    levels = [families_of(_count_items(candidates).join(totals, "market"))]
+    while levels[-1].size and len(levels) < max_size:
+        candidates = _longer_stems(_holdings(candidates, levels[-1]))
+        levels.append(families_of(_count_items(candidates, "all_baskets")))
+
+    found = union_all(level.table for level in levels).selectExpr("*", "inline(members)")
+    return found.selectExpr(
+        *([f"market AS {quoted(by)}"] if by else []),
+        "array_append(stem, item) AS itemset",
+        "size(stem) + 1 AS item_count",
+        "baskets",
+        "all_baskets",
+        "baskets / all_baskets AS support",
     )
 
-    def child(first: int, partners: Sequence[tuple[int, int]]) -> _Family:
-        (parent, item), (seconds, counts) = members[first], zip(*partners)
-        return replace(parent, stem=(*parent.stem, item), items=[members[i][1] for i in seconds], counts=counts)
-
-    for page in pages(children, "first", page_size):
-        yield [child(*row) for row in page]
-
-
-def _count_meetings(products: pa.ListArray, families: Sequence[tuple[_Family, int]]) -> pa.RecordBatch:
-    """For each family, how many of these baskets hold its stem and two of its items."""
-    vocabulary = sorted({item for family, _ in families for item in (*family.stem, *family.items)})
-    row_of = {item: row for row, item in enumerate(vocabulary)}
-    # All other products share one more row, which is never read.
-    rows = pc.index_in(products.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary))
-    holds = np.zeros((len(vocabulary) + 1, len(products)), dtype=bool)
-    holds[rows.to_numpy(), pc.list_parent_indices(products).to_numpy()] = True
-
-    parts = []
-    for family, offset in families:
-        with_stem = np.flatnonzero(holds[[row_of[item] for item in family.stem]].all(axis=0))
-        items = holds[[row_of[item] for item in family.items]][:, with_stem].astype(float)
-        meetings = np.triu(items @ items.T, 1).astype(np.int64)
-        first, second = np.nonzero(meetings)
-        least = np.full(len(first), family.least_baskets)
-        parts.append(np.stack([first + offset, second + offset, least, meetings[first, second]]))
-    return pa.record_batch(list(np.hstack(parts)), ["first", "second", "least", "count"])
+
+def _count_items(candidates: DataFrame, *carried: str) -> DataFrame:
+    items = candidates.withColumn("item", F.explode("items"))
+    return items.groupBy("market", "stem", "item", *carried).agg(F.sum("baskets").alias("baskets"))
+
+
+def _holdings(candidates: DataFrame, families: Lookup) -> DataFrame:
+    """Cut each row's items down to those of its stem's family, and merge the rows that can still give a pair."""
+    known = families.join(candidates.drop("all_baskets"), ["market", "stem"])
+    held = known.withColumn("items", F.array_intersect("items", "members.item")).where("size(items) > 1")
+    return materialize(held.groupBy("market", "stem", "items", "all_baskets").agg(F.sum("baskets").alias("baskets")))
+
+
+def _longer_stems(holdings: DataFrame) -> DataFrame:
+    """Move each item in turn into the stem, leaving the items after it."""
+    moved = holdings.selectExpr("*", "explode(sequence(1, size(items) - 1)) AS place")
+    return moved.withColumns(
+        {
+            "stem": F.expr("array_append(stem, items[place - 1])"),
+            "items": F.expr("slice(items, place + 1, size(items))"),
+        }
+    ).drop("place")

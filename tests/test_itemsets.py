@@ -1,5 +1,6 @@
 """Itemsets and recommendations against brute force and against Spark's FP-growth."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -7,8 +8,8 @@ from itertools import combinations
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
-from patronlens import execution
 from patronlens.execution import local_table
+from patronlens.operators import itemsets
 from patronlens.operators.itemsets import mine_itemsets
 from patronlens.operators.recommendations import recommend
 from tests.made_up import PRODUCTS, line
@@ -25,13 +26,12 @@ def subsets(products: list[str]) -> list[tuple]:
     return [subset for size in range(1, len(products) + 1) for subset in combinations(sorted(products), size)]
 
 
-def test_markets_are_mined_apart_however_the_families_are_paged(scattered, market_baskets, monkeypatch):
-    monkeypatch.setattr(execution, "_MAX_LOCAL_ROWS", 100)
+def test_markets_are_mined_apart(scattered, market_baskets):
     totals = Counter(market for market, _ in market_baskets)
     counts = Counter((market, subset) for market, products in market_baskets for subset in subsets(products))
     expected = {key: count for key, count in counts.items() if count >= 4 and 25 * count >= totals[key[0]]}
     baskets = local_table(scattered, market_baskets, "shop string, products array<string>")
-    found = mine_itemsets(baskets, 0.04, min_baskets=4, by="shop", families_at_once=25).collect()
+    found = mine_itemsets(baskets, 0.04, min_baskets=4, by="shop").collect()
     assert {(row.shop, tuple(row.itemset)): row.baskets for row in found} == expected
     assert len(found) == len(expected) and max(row.item_count for row in found) >= 4
 
@@ -43,6 +43,15 @@ def test_itemsets_are_those_of_fp_growth(spark, market_baskets):
     assert sorted(found) == sorted((sorted(items), count) for items, count in expected)
 
 
+def test_a_basket_of_seventeen_takes_one_pass_per_set_size(spark, monkeypatch):
+    passes, count_items = [], itemsets._count_items
+    monkeypatch.setattr(itemsets, "_count_items", lambda *arguments: passes.append(1) or count_items(*arguments))
+    baskets = local_table(spark, [([f"item {i}" for i in range(17)],), *[([],)] * 49], "products array<string>")
+    sizes = dict(mine_itemsets(baskets).groupBy("item_count").count().collect())
+    assert sizes == {size: math.comb(17, size) for size in range(1, 18)}
+    assert len(passes) == 18
+
+
 def test_recommendations_from_rules_over_several_words_of_products(scattered):
     rng = random.Random(4)
     products = [f"product {i}" for i in range(200)]
