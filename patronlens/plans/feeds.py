@@ -90,8 +90,7 @@ def stream_invoice_baskets(
     baskets = job.keyed_table("baskets", transforms.assemble_baskets(running), ["invoice"])
 
     def revise(changed: DataFrame) -> None:
-        touched = items.upsert(changed).select("invoice").distinct()
-        baskets.upsert(transforms.assemble_baskets(items.read(matching=touched)))
+        baskets.upsert(transforms.assemble_baskets(items.read(matching=items.upsert(changed))))
 
     job.on_change("baskets", running, revise)
     job.run()
@@ -164,8 +163,7 @@ def stream_reactivated_customers(
     def revise(changed: DataFrame) -> None:
         batch = materialize(changed)
         after_lapse = transforms.purchases_after_lapse(batch, customers_in(lapsed, batch))
-        touched = purchases.upsert(after_lapse).select("customer_id").distinct()
-        returned.upsert(transforms.total_returns(purchases.read(matching=touched)))
+        returned.upsert(transforms.total_returns(purchases.read(matching=purchases.upsert(after_lapse))))
 
     job.on_change("reactivated_customers", running, revise)
     job.run()

@@ -1,19 +1,25 @@
 """Parquet tables that are updated in parts: a month at a time, or by key."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import local_table, union_all
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.joins import Lookup
 from patronlens.operators.ranking import latest_per_key
 from patronlens.sources.schemas import Schema, ddl
 from patronlens.sources.versions import VersionedFolder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = "_WHOLE_TABLE"
+_STAMP = "_STAMP"
+_MANIFEST = "_manifest.json"
+
+# The versions that hold a part of each bucket, oldest first.
+_Parts = dict[int, list[str]]
 
 
 class MonthlyTable:
@@ -28,12 +34,20 @@ class MonthlyTable:
         self.schema = schema
         self.month = month
 
-    def write(self, rows: DataFrame, months: Sequence[date] = ()) -> None:
-        """Replace the months that occur in ``rows``, and ``months`` even if they have no row."""
+    def write(self, rows: DataFrame, stamps: Mapping[date, str] | None = None) -> None:
+        """Replace the months that occur in ``rows``, and those in ``stamps`` even if they have no row.
+
+        A stamp is a text that is stored with its month, to tell later what the month was made from.
+        """
         with self.folder.publish() as version:
             rows.select(*self.schema).write.partitionBy(self.month).parquet(version)
-            for name in {f"{self.month}={month}" for month in months} - set(self.folder.files.children(version)):
-                self.folder.files.create(f"{version}/{name}/_EMPTY")
+            for month, stamp in (stamps or {}).items():
+                self.folder.files.create(f"{version}/{self.month}={month}/{_STAMP}", stamp)
+
+    def stamps(self) -> dict[date | None, str]:
+        """The stamp of each stored month that has one."""
+        paths = {month: f"{folder}/{_STAMP}" for month, folder in self.months().items()}
+        return {month: self.folder.files.read(path) for month, path in paths.items() if self.folder.files.exists(path)}
 
     def months(self) -> dict[date | None, str]:
         """The current folder of each stored month; ``None`` stands for the rows without one."""
@@ -63,53 +77,100 @@ class MonthlyTable:
 class KeyedTable:
     """A table with one row per key, where a later write replaces the rows that have its keys.
 
-    An upsert stores only the rows it is given, so its cost follows the batch and not the table, and
-    repeating it is harmless. Once ``max_changes`` upserts have piled up, the table is written whole.
+    Rows are divided into buckets by the first key column and sorted by key. An upsert stores only the rows it is
+    given, and repeating it is harmless. When a bucket has more than ``max_parts`` parts, its newest ones are merged;
+    an older part joins in only once they have grown as large as it is. So the cost follows the batches, not the table.
+    The number of ``buckets`` is fixed by the first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], max_parts: int = 8, buckets: int = 16
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.schema = schema
         self.key = list(key)
-        self.max_changes = max_changes
+        self.max_parts = max_parts
+        self.buckets = self._manifest().get("buckets", buckets)
 
     def versions_in_use(self) -> list[str]:
-        """The last whole version and the changes since, oldest first. Earlier versions can be expired."""
-        versions = []
-        for version in self.folder.newest_first():
-            versions.append(version)
-            if self.folder.files.exists(f"{version}/{_WHOLE_TABLE}"):
-                break
-        return versions[::-1]
+        """The current version and those that hold current rows, oldest first. The others can be expired."""
+        holders = {f"{self.folder.path}/{version}" for versions in self._parts().values() for version in versions}
+        return sorted(filter(None, holders | {self.folder.current()}))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with self.folder.publish() as version:
-            rows.select(*self.schema).write.parquet(version)
-            self.folder.files.create(f"{version}/{_WHOLE_TABLE}")
+        self._publish(rows, {})
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, whose keys are distinct and not null, and return them as stored."""
-        if len(self.versions_in_use()) > self.max_changes:
-            self.replace(self.read())
-        with self.folder.publish() as version:
-            rows.select(*self.schema).write.parquet(version)
-        return self._read(version)
+        self._compact()
+        return self._scan(self._publish(rows, self._parts()))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that equal a row of ``matching`` in its columns, a part of the key."""
-        parts = [self._read(version) for version in self.versions_in_use()]
-        if not parts:
-            return local_table(self.spark, [], ddl(self.schema))
-        current = parts[0]
-        if len(parts) > 1:
-            changes = union_all(part.withColumn("_version", F.lit(i)) for i, part in enumerate(parts[1:]))
-            latest = latest_per_key(changes, self.key, ["_version"]) if len(parts) > 2 else changes
+        """The current rows, or those whose first key column has one of the values that ``matching`` has in it.
+
+        In that case only the buckets of those values are read, and of those only the row groups in their range.
+        """
+        if matching is None:
+            return self._current(self._parts())
+        lead = self.key[0]
+        wanted = Lookup.of(matching.select(lead).distinct())
+        buckets, least, greatest = wanted.table.agg(F.collect_set(self._bucket()), F.min(lead), F.max(lead)).first()
+        parts = {bucket: versions for bucket, versions in self._parts().items() if bucket in buckets}
+        in_range = F.col(lead).between(least, greatest)
+        return self._current(parts, lambda rows: wanted.join(rows.where(in_range), [lead], "left_semi"))
+
+    def _current(self, parts: _Parts, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The newest row of each key within some parts."""
+        current = narrow(self._scan([(versions[0], bucket) for bucket, versions in parts.items()]))
+        later = defaultdict(list)
+        for bucket, versions in parts.items():
+            for version in versions[1:]:
+                later[version].append((version, bucket))
+        if later:
+            changes = narrow(
+                union_all(self._scan(own).withColumn("_version", F.lit(name)) for name, own in later.items())
+            )
+            latest = latest_per_key(changes, self.key, ["_version"]) if len(later) > 1 else changes
             current = current.join(changes, self.key, "left_anti").unionByName(latest.drop("_version"))
-        if matching is not None:
-            current = lookup_join(current, matching, matching.columns, "left_semi")
         return current.select(*self.schema)
 
-    def _read(self, version: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(version)
+    def _compact(self) -> None:
+        parts = self._parts()
+        merged = {bucket: self._newest_run(bucket, own) for bucket, own in parts.items() if len(own) > self.max_parts}
+        if merged:
+            kept = {bucket: own[: len(own) - len(merged.get(bucket, ()))] for bucket, own in parts.items()}
+            self._publish(self._current(merged), kept)
+
+    def _newest_run(self, bucket: int, versions: list[str]) -> list[str]:
+        """A bucket's parts from the oldest one on that is no larger than all newer ones together; at least two."""
+        sizes = [self.folder.files.size(self._path(version, bucket)) for version in versions]
+        return versions[next((i for i in range(len(sizes) - 2) if sizes[i] <= sum(sizes[i + 1 :])), -2) :]
+
+    def _publish(self, rows: DataFrame, kept: _Parts) -> list[tuple[str, int]]:
+        """Publish ``rows`` as new parts after the ``kept`` ones, and return those new parts."""
+        divided = rows.select(*self.schema, self._bucket().alias("_bucket")).hint("rebalance", "_bucket")
+        with self.folder.publish() as version:
+            divided.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket").parquet(version)
+            name = version.rpartition("/")[2]
+            buckets = [int(child.partition("=")[2]) for child in self.folder.files.children(version) if "=" in child]
+            parts = kept | {bucket: [*kept.get(bucket, ()), name] for bucket in buckets}
+            self.folder.files.create(f"{version}/{_MANIFEST}", json.dumps({"buckets": self.buckets, "parts": parts}))
+        return [(name, bucket) for bucket in buckets]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(self.buckets))
+
+    def _manifest(self) -> dict:
+        version = self.folder.current()
+        return json.loads(self.folder.files.read(f"{version}/{_MANIFEST}")) if version else {}
+
+    def _parts(self) -> _Parts:
+        return {int(bucket): versions for bucket, versions in self._manifest().get("parts", {}).items()}
+
+    def _path(self, version: str, bucket: int) -> str:
+        return f"{self.folder.path}/{version}/_bucket={bucket}"
+
+    def _scan(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(*[self._path(*part) for part in parts])

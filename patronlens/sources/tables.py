@@ -2,13 +2,17 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.dates import Moment, moment
+from patronlens.functions.numbers import strict_id
+from patronlens.functions.sql import quoted
 from patronlens.sources.files import Files
 from patronlens.sources.schemas import CUSTOMER_SNAPSHOT, INVOICE_LINES, TABLES, Schema, ddl
 
+MULTILINE_SETTING = "spark.patronlens.csv.multiline"
+
 # Inner quotes are doubled, and blanks around a value belong to it.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -54,18 +58,42 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return _renamed(stored, names, schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool | None = None) -> DataFrame:
     """Read well-formed CSV files that share one header. A damaged value fails the job.
 
-    Values with line breaks need ``multiline``, at the price that a file is no longer split between
-    tasks. Files that may be damaged belong to :mod:`patronlens.sources.csv_records`.
+    Whole numbers may end in the ``.0`` that spreadsheets and pandas append. Values with line breaks need
+    ``multiline``, at the price that a file is no longer split between tasks. Unless the argument or the setting
+    ``spark.patronlens.csv.multiline`` says, a quick look through the text decides. Files that may be damaged belong
+    to :mod:`patronlens.sources.csv_records`.
     """
     # Spark always reads NaN; nan is how Python writes it.
-    options = {**CSV_DIALECT, "header": "true", "mode": "FAILFAST", "multiLine": str(multiline), "nanValue": "nan"}
+    options = {**CSV_DIALECT, "header": "true", "mode": "FAILFAST", "nanValue": "nan"}
+    options |= _line_options(spark, path, multiline)
     header = dict(spark.read.options(**options).csv(path).dtypes)
     names = _stored_names(header, schema, path, typed=False)
-    stored = spark.read.options(**options).schema(ddl(header | dict(zip(names, schema.values())))).csv(path)
-    return _renamed(stored, names, schema)
+    parsed = {name: kind for name, kind in zip(names, schema.values()) if kind != "bigint"}
+    stored = _renamed(spark.read.options(**options).schema(ddl(header | parsed)).csv(path), names, schema)
+    return stored.withColumns({name: _whole_number(name) for name, kind in schema.items() if kind == "bigint"})
+
+
+def _line_options(spark: SparkSession, path: str, multiline: bool | None) -> dict[str, str]:
+    """A record spans text lines if one of them has an odd number of quotes."""
+    if multiline is None and (setting := spark.conf.get(MULTILINE_SETTING, None)):
+        multiline = setting.lower() == "true"
+    if multiline is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    if not multiline:
+        return {}
+    # Left to detect the end of a record, the parser would also rewrite carriage returns within values.
+    first = spark.read.text(path, lineSep="\n").first()
+    return {"multiLine": "true"} | ({} if first and "\r" in first.value else {"lineSep": "\n"})
+
+
+def _whole_number(name: str) -> Column:
+    text = F.col(quoted(name))
+    failure = F.raise_error(F.concat(F.lit(f"Column {name} holds text that is not a whole number: "), text))
+    return F.when(text.isNotNull(), F.coalesce(strict_id(name), failure))
 
 
 def _renamed(stored: DataFrame, names: list[str], schema: Schema) -> DataFrame:
@@ -111,6 +139,12 @@ def load_transactions(
     return within_period(_READERS[file_format](spark, path, INVOICE_LINES), start, end)
 
 
+def read_lines(spark: SparkSession, data_dir: str, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+    """The invoice lines of a data folder, optionally only those from ``start`` until before ``end``."""
+    path = locate_table(spark, data_dir, "invoice_lines")
+    return load_transactions(spark, path, path.rpartition(".")[2], start, end)
+
+
 def load_snapshot(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """A customer snapshot from CSV or Parquet. Its dates are still text."""
     return _READERS[file_format](spark, path, CUSTOMER_SNAPSHOT)

@@ -6,9 +6,11 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 
 from patronlens import execution
@@ -88,12 +90,12 @@ def test_rewriting_a_month_leaves_the_others(spark, tmp_path):
     store.write(local_table(spark, [(february, 4)], "month date, v int"))
     assert dict(store.read().collect()) == {january: 1, february: 4, None: 3}
     assert all("month=2011-01-01" in path for path in store.read([january]).inputFiles())
-    store.write(local_table(spark, [], "month date, v int"), months=[january])
+    store.write(local_table(spark, [], "month date, v int"), stamps={january: "empty"})
     assert dict(store.read().collect()) == {february: 4, None: 3} and january in store.months()
 
 
 def test_upserts_replace_by_key_and_are_folded_in_time(spark, tmp_path):
-    store = KeyedTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], max_changes=2)
+    store = KeyedTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], max_parts=2, buckets=1)
     expected = {}
     for step in range(6):
         changes = {0: step, step % 4 + 1: step}
@@ -104,6 +106,30 @@ def test_upserts_replace_by_key_and_are_folded_in_time(spark, tmp_path):
     assert dict(store.read(matching=local_table(spark, [(2,), (9,)], "k int")).collect()) == {2: 5}
 
 
+def test_small_batches_neither_read_nor_rewrite_the_rest_of_a_keyed_table(spark, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), {"k": "bigint", "v": "bigint"}, ["k"], max_parts=2, buckets=4)
+    store.replace(spark.range(20_000).selectExpr("id AS k", "id AS v"))
+    for step in range(4):
+        store.upsert(local_table(spark, [(7, -step)], "k bigint, v bigint"))
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/*/part-*") if "v000001" not in path.parts]
+    assert written == [1] * 6 and len(store.versions_in_use()) == 3
+    found = store.read(matching=local_table(spark, [(7,)], "k bigint"))
+    assert found.collect() == [(7, -3)] and store.read().count() == 20_000
+    assert len({Path(path).parent.name for path in found.inputFiles() if str(tmp_path) in path}) == 1
+    assert "GreaterThanOrEqual(k,7)" in physical_plan(found)
+
+
+def test_csv_ids_may_end_in_point_zero_and_line_breaks_are_noticed(spark, tmp_path):
+    lines = [line(description="two\nlines", customer_id=13085), line(customer_id=None)]
+    for ending in ("\n", "\r\n"):
+        path = tmp_path / f"{len(ending)}.csv"
+        pd.DataFrame(lines).to_csv(path, index=False, lineterminator=ending)
+        assert "13085.0" in path.read_text() and rows_of(load_transactions(spark, str(path), "csv")) == lines
+    path.write_text(path.read_text().replace("13085.0", "13085.5"))
+    with pytest.raises(PySparkException, match="customer_id holds text that is not a whole number: 13085.5"):
+        load_transactions(spark, str(path), "csv").collect()
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"a.csv": [f"line {i}" if i % 7 else "" for i in range(1, 400)], "b.csv": ["only"]}
     for name, lines in files.items():
@@ -160,3 +186,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_falls_back_on_a_named_folder_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    monkeypatch.setenv(execution.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert shared_folder(session) == "/scratch"
+    monkeypatch.delenv(execution.LOCAL_FOLDER_VARIABLE)
+    assert shared_folder(session) == "file:/warehouse"
