@@ -10,7 +10,7 @@ The objective is the mean negative log-likelihood plus the penalizer times the s
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,8 @@ class Likelihood:
     starts: Callable[..., Sequence[Sequence[float]]]
     # From the measures' maxima to what each parameter is divided by in the penalty.
     penalty_scales: Callable[..., Sequence[float]]
+    # SQL conditions whose customers are counted for the report on a fit, by the name of that count.
+    tallies: Mapping[str, str] = field(default_factory=dict)
 
 
 def fit_table(
@@ -54,7 +56,7 @@ def fit_table(
     max_passes: int = 100,
     groups_at_once: int = 2048,
 ) -> DataFrame:
-    """One row per fitted model: ``customers``, the parameters, ``objective`` and ``converged``.
+    """One row per fitted model: ``customers``, the parameters, ``objective``, ``converged`` and the tallies.
 
     With ``by``, a text column, every group of at least ``min_customers`` gets a model of its own. Only
     the parameters of ``groups_at_once`` groups are held outside Spark at any time.
@@ -63,6 +65,7 @@ def fit_table(
     pooled_fits = _fit_pooled(rows, likelihood, penalizer, min_customers)
     parameters = ", ".join(f"{name} double" for name in likelihood.parameters)
     schema = f"group string, customers bigint, {parameters}, objective double, converged boolean"
+    schema += "".join(f", {name} bigint" for name in likelihood.tallies)
     fitted = (_fit_exactly(rows, likelihood, page, max_passes) for page in pages(pooled_fits, "group", groups_at_once))
     fits = table_of_pages(summary.sparkSession, fitted, schema)
     return fits.withColumnRenamed("group", by) if by else fits.drop("group")
@@ -117,15 +120,18 @@ def _fit_pooled(rows: DataFrame, likelihood: Likelihood, penalizer: float, min_c
             distinct = np.diff(values[order], prepend=-np.inf) > 1e-7
             candidates = points[order[distinct & (values[order] < values.min() + _RIVAL_MARGIN)]]
         fit = {"customers": [customers], "penalties": [penalties.tolist()], "candidates": [candidates.tolist()]}
-        return pa.table({"group": cells["group"][:1], **fit})
+        tallies = pa.array([[pc.sum(cells[name]).as_py() for name in likelihood.tallies]], pa.list_(pa.int64()))
+        return pa.table({"group": cells["group"][:1], **fit, "tallies": tallies})
 
     cell = [F.expr(expression).alias(f"cell_{i}") for i, expression in enumerate(likelihood.cell)]
     cells = rows.groupBy("group", *cell).agg(
         F.sum("weight").alias("weight"),
         *[F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in measures],
         *[F.expr(f"max({name}) AS max_{name}") for name in measures],
+        *[F.expr(f"sum(IF({test}, weight, 0)) AS {name}") for name, test in likelihood.tallies.items()],
     )
     schema = "group string, customers bigint, penalties array<double>, candidates array<array<double>>"
+    schema += ", tallies array<bigint>"
     # The cells are so few bytes that Spark would otherwise give all groups to one task.
     groups = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism, "group").groupBy("group")
     return groups.applyInArrow(descend, schema).where(F.col("customers") >= min_customers)
@@ -146,7 +152,7 @@ def _fit_exactly(rows: DataFrame, likelihood: Likelihood, pooled_fits: Sequence[
     # The last digits vary with the order in which tasks finish, and would make every forecast vary too.
     parameters = [[float(f"{parameter:.9g}") for parameter in fit] for fit in np.exp(points)]
     return [
-        (group, int(customers[i]), *parameters[i], float(values[i]), bool(converged[i]))
+        (group, int(customers[i]), *parameters[i], float(values[i]), bool(converged[i]), *owners[i].tallies)
         for group, i in best.items()
     ]
 

@@ -3,8 +3,8 @@
 import numpy as np
 
 _PRECISION = 1e-16
-# Only a new customer under a vanishing alpha gets this far, and the terms then fall as a power anyway.
-_MAX_TERMS = 100_000
+# A series that is still going after so many terms has z close to 1, and is evaluated as an integral instead.
+_SERIES_TERMS = 1000
 
 
 def purchases_if_alive(parameters: list[float], weeks: float, x: np.ndarray, tenure: np.ndarray) -> np.ndarray:
@@ -22,7 +22,7 @@ def purchases_if_alive(parameters: list[float], weeks: float, x: np.ndarray, ten
     upper, z = a + b - 1 - r, weeks / (alpha + weeks + tenure)
     series = np.ones(len(x))
     active, term = np.arange(len(x)), np.ones(len(x))
-    for j in range(1, _MAX_TERMS):
+    for j in range(1, _SERIES_TERMS):
         term *= z[active] * ((upper + j) * (a + (j - 1)) / (j + 1)) / (a + b + (x[active] + (j - 1)))
         series[active] += term
         matters = np.abs(term) > _PRECISION
@@ -31,4 +31,22 @@ def purchases_if_alive(parameters: list[float], weeks: float, x: np.ndarray, ten
             break
     growth = np.log1p(weeks / (alpha + tenure))
     leading = growth if a == 1 else np.expm1((1 - a) * growth) / (1 - a)
-    return (a + b + (x - 1)) * leading - np.exp((1 - a) * growth) * upper * z * series
+    purchases = (a + b + (x - 1)) * leading - np.exp((1 - a) * growth) * upper * z * series
+    purchases[active] = [_integral(a, b + x[i], r + x[i], weeks / (alpha + tenure[i])) for i in active]
+    return purchases
+
+
+def _integral(a: float, b: float, shape: float, time: float) -> float:
+    """The mean of ``(1 - (1 + p * time) ** -shape) / p`` over dropout chances p from a beta distribution.
+
+    Over the log-odds of p the integrand is smooth, so the trapezoid rule is accurate to rounding. Beyond both ends of
+    the grid the terms fall geometrically, and their sums are added in closed form.
+    """
+    step = 0.25 / np.sqrt(1 + a)
+    log_odds = np.arange(-40 - np.log1p(time * (1 + shape) + a + b), 40 + np.log1p(a + b), step)
+    log_p = -np.logaddexp(0, -log_odds)
+    log_weights = a * log_p - b * np.logaddexp(0, log_odds)
+    weights = np.exp(log_weights - log_weights.max())
+    weights[[0, -1]] /= -np.expm1([-a * step, -b * step])
+    p = np.exp(log_p)
+    return weights @ (-np.expm1(-shape * np.log1p(p * time)) / p) / weights.sum()

@@ -6,11 +6,14 @@ The input has ``frequency``, ``recency_weeks`` and ``tenure_weeks``.
 
 A customer whose purchases all fall on one day has a recency of 0, and lets the likelihood grow without
 bound as ``alpha`` and ``r`` vanish. That limit forecasts nothing useful, so the fit is the best proper
-minimum of the objective.
+minimum of the objective. A fit reports how many such customers it had, and calls its ``minimum`` ``local`` if
+there were any, ``lowest_found`` if there were none, and ``none`` if it did not converge.
 """
 
 import math
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +48,7 @@ PURCHASE_LIKELIHOOD = Likelihood(
     starts=_starts,
     # The penalty sees alpha in units of the longest tenure, so the fit does not depend on the time unit.
     penalty_scales=lambda frequency, recency, tenure: (1, tenure or 1, 1, 1),
+    tallies={"zero_recency_customers": "recency_weeks = 0 AND frequency > 0"},
 )
 
 
@@ -56,6 +60,10 @@ class PurchaseModel(LikelihoodModel):
     a = number_param("a", "first shape of the beta distribution of dropout probabilities")
     b = number_param("b", "second shape of the beta distribution of dropout probabilities")
     horizons = Param(Params._dummy(), "horizons", "weeks ahead to forecast", TypeConverters.toListInt)
+    zero_recency_customers = Param(
+        Params._dummy(), "zero_recency_customers", "fitted customers who bought on one day only", TypeConverters.toInt
+    )
+    minimum = Param(Params._dummy(), "minimum", "what kind of minimum the fit is", TypeConverters.toString)
 
     def __init__(self, **params):
         super().__init__(**params)
@@ -73,18 +81,22 @@ class PurchaseModel(LikelihoodModel):
 
     def expected_purchases(self, weeks: float) -> Column:
         """The purchases expected of a customer in the next ``weeks``."""
-        return self.probability_alive() * self.purchases_if_alive(weeks)
+        return self.weighted_purchases({weeks: 1.0})
 
-    def purchases_if_alive(self, weeks: float) -> Column:
-        """The purchases expected in the next ``weeks`` of a customer who has not dropped out.
+    def weighted_purchases(self, weights: Mapping[float, float]) -> Column:
+        """The sum of a customer's expected purchases over several horizons in weeks, each times its weight.
 
-        Summing the series with Spark's ``aggregate`` works too, but is interpreted and far slower.
+        All horizons share one call. Summing the series with Spark's ``aggregate`` works too, but is far slower.
         """
-        if weeks < 0:
-            raise ValueError(f"The horizon must not be negative, got {weeks}.")
+        if min(weights) < 0:
+            raise ValueError(f"The horizon must not be negative, got {min(weights)}.")
         parameters = self._values()
+
+        def if_alive(customers: np.ndarray) -> np.ndarray:
+            return sum(weight * purchases_if_alive(parameters, weeks, *customers) for weeks, weight in weights.items())
+
         history = [F.expr(f"IF({name} >= 0, {name}, NULL)") for name in ("frequency", "tenure_weeks")]
-        return vectorized(lambda customers: purchases_if_alive(parameters, weeks, *customers), history)
+        return self.probability_alive() * vectorized(if_alive, history)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         forecasts = {f"expected_purchases_{t}w": self.expected_purchases(t) for t in self.getOrDefault("horizons")}
@@ -134,3 +146,7 @@ class PurchaseEstimator(LikelihoodEstimator):
 
     def __init__(self, penalizer: float = 0.001):
         super().__init__(penalizer)
+
+    def fit_groups(self, summary: DataFrame, by: str | None, min_customers: int = 1) -> DataFrame:
+        kind = "IF(converged, IF(zero_recency_customers > 0, 'local', 'lowest_found'), 'none')"
+        return super().fit_groups(summary, by, min_customers).withColumn("minimum", F.expr(kind))

@@ -1,14 +1,16 @@
 """Predicted lifetime value: expected purchases times expected order value, discounted by month."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, materialize
-from patronlens.models.purchases import PurchaseEstimator, PurchaseModel
-from patronlens.models.spend import SpendEstimator, SpendModel
+from patronlens.execution import concurrently, local_table, materialize
+from patronlens.models.purchases import PURCHASE_LIKELIHOOD, PurchaseEstimator, PurchaseModel
+from patronlens.models.spend import SPEND_LIKELIHOOD, SpendEstimator, SpendModel
+from patronlens.operators.profiling import relationship
 from patronlens.operators.value import value_tiers
 
 # The length of a month in each unit that recency and tenure may be measured in.
@@ -54,11 +56,8 @@ class LifetimeModels:
         if not self.purchases:
             return _unknown()
         factors = [(1 + discount) ** -month for month in range(1, months + 1)] + [0.0]
-        purchases = sum(
-            self.purchases.purchases_if_alive(UNITS_PER_MONTH[unit] * (i + 1)) * (factors[i] - factors[i + 1])
-            for i in range(months)
-        )
-        return self.expected_order_value() * self.purchases.probability_alive() * purchases
+        weights = {UNITS_PER_MONTH[unit] * (i + 1): factors[i] - factors[i + 1] for i in range(months)}
+        return self.expected_order_value() * self.purchases.weighted_purchases(weights)
 
     def predict(self, summary: DataFrame, months: int, horizons: Sequence[int], discount: float = 0.01) -> DataFrame:
         """Add forecasts for ``horizons`` in weeks, order value, ``cltv`` over ``months`` and its tier."""
@@ -67,6 +66,29 @@ class LifetimeModels:
         predictions["cltv"] = self.discounted_value(months, discount)
         return value_tiers(materialize(summary.withColumns(predictions)))
 
+    def check(self, summary: DataFrame, max_frequency: int = 7) -> DataFrame:
+        """Observed and expected customers and order values for each number of ``purchases``.
+
+        The row after ``max_frequency`` stands for all greater numbers. Every row also has the ``correlation`` of
+        the two order values over all customers, and the models' parameters. Without a purchase model there is no row.
+        """
+        scored = summary.withColumn("expected_order_value", self.expected_order_value())
+        related = relationship(scored, "monetary_avg", "expected_order_value").first()
+        rows = self.purchases.frequency_fit(summary, max_frequency).collect() if self.purchases else []
+        if rows:
+            customers, (_, observed, expected) = summary.count(), map(sum, zip(*rows))
+            rows.append((max_frequency + 1, customers - observed, customers - expected))
+        schema = "purchases int, observed_customers bigint, expected_customers double"
+        values = scored.groupBy(F.expr(f"int(least(frequency, {max_frequency + 1:d})) AS purchases")).agg(
+            F.avg("monetary_avg").alias(
+                "observed_order_value"
+            ), F.avg("expected_order_value").alias("expected_order_value")
+        )
+        figures = ChainMap(related.asDict(), *[model.report() for model in (self.purchases, self.spend) if model])
+        names = ["correlation", *PURCHASE_LIKELIHOOD.parameters, *SPEND_LIKELIHOOD.parameters]
+        checked = local_table(summary.sparkSession, rows, schema).join(values, "purchases", "left")
+        return checked.withColumns({name: F.lit(figures.get(name)).cast("double") for name in names})
+
 
 def _unknown() -> Column:
     return F.lit(None).cast("double")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from patronlens.models import hypergeometric
 from patronlens.models.base import NoCustomersError
 from patronlens.models.fitting import fit_table
 from patronlens.models.likelihoods import log_gamma, purchase_sums, spend_sums
@@ -111,6 +112,22 @@ def test_forecasts_stay_finite_for_a_million_purchases(spark):
     assert gone == 0
 
 
+@pytest.mark.parametrize(
+    "parameters", [[0.243, 4.414, 0.793, 2.426], [3, 80, 1e-9, 1e-5], [2, 5, 1, 1], [1, 9, 40, 300]]
+)
+def test_the_integral_agrees_with_the_series(parameters, monkeypatch):
+    customers = np.array([0.0, 1, 2, 30, 5000]), np.array([0.0, 3, 40, 100, 104])
+    by_series = hypergeometric.purchases_if_alive(parameters, 24, *customers)
+    monkeypatch.setattr(hypergeometric, "_SERIES_TERMS", 1)
+    assert hypergeometric.purchases_if_alive(parameters, 24, *customers) == pytest.approx(by_series, rel=1e-9)
+
+
+def test_a_series_that_converges_too_slowly_is_not_cut_short():
+    """With r = 1, a = 2 and b = 1, the forecast for a new customer has a closed form in weeks / alpha."""
+    (purchases,) = hypergeometric.purchases_if_alive([1, 1e-6, 2, 1], 24, np.zeros(1), np.zeros(1))
+    assert purchases == pytest.approx(2 - 2 * math.log1p(24e6) / 24e6, rel=1e-12)
+
+
 def test_order_value_is_null_without_a_finite_mean(spark):
     customers = summary(spark, [(2, 1, 2, 10), (20, 1, 2, 10)])
     assert values(customers, SpendModel(p=0.2, q=0.1, v=1).expected_order_value()) == [None, pytest.approx(40.2 / 3.1)]
@@ -140,6 +157,19 @@ def test_fit_converges_when_nobody_ever_drops_out(spark):
     assert fit["objective"] <= lowest + 1e-8
 
 
+def test_a_fit_with_same_day_buyers_counts_them_and_calls_its_minimum_local(spark):
+    regular = simulate(200, seed=5)
+    mixed = np.vstack([regular, [(2, 0, 30, 1)] * 6])
+    shops = summary(spark, np.vstack([regular, mixed]), shop=["regular"] * 200 + ["mixed"] * 206)
+    fits = by_key(rows_of(PurchaseEstimator().fit_groups(shops, "shop")), "shop")
+    assert [(fits[shop]["zero_recency_customers"], fits[shop]["minimum"]) for shop in ("regular", "mixed")] == [
+        (0, "lowest_found"),
+        (6, "local"),
+    ]
+    report = PurchaseEstimator().fit(shops.where("shop = 'mixed'")).report()
+    assert (report["converged"], report["zero_recency_customers"], report["minimum"]) == (True, 6, "local")
+
+
 def test_groups_are_fitted_as_if_alone_however_they_are_paged(scattered):
     customers = np.vstack([simulate(150, seed, alpha=3.0 * seed) for seed in (1, 2, 3)] + [simulate(4, 4)])
     shops = summary(scattered, customers, shop=["x"] * 150 + ["y"] * 150 + [""] * 150 + ["tiny", "tiny", None, None])
