@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import os
+import tempfile
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from patronlens.execution import LOCAL_FOLDER_VARIABLE
 from patronlens.plans import (
     campaigns,
     clusters,
@@ -19,6 +22,7 @@ from patronlens.plans import (
     quality,
     scoring,
     segmentation,
+    trading_years,
     value,
 )
 from patronlens.session import build_session
@@ -35,6 +39,7 @@ _JOB_MODULES = (
     forecasting,
     scoring,
     customer_table,
+    trading_years,
     clusters,
     market_baskets,
     feeds,
@@ -49,11 +54,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="patronlens", description="Run a customer analytics job on Spark.")
+    parser = argparse.ArgumentParser(prog="patronlens", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -67,17 +72,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     name, no_result, output_dir = options.pop("job"), options.pop("no_result"), options["output_dir"]
-    if "output_dir" not in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" not in inspect.signature(jobs[name]).parameters:
         del options["output_dir"]
     logging.basicConfig(format="%(message)s")
     logging.getLogger("patronlens").setLevel(logging.INFO)
+    os.environ.setdefault(LOCAL_FOLDER_VARIABLE, tempfile.gettempdir())
     spark = build_session(f"patronlens {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except (SchemaError, FileNotFoundError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     if not no_result:

@@ -12,10 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.execution import materialize
+from patronlens.functions.money import decimal_total
 from patronlens.operators.cleaning import nan_to_null
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.rfm import SEGMENTS
-from patronlens.operators.snapshot import INTERESTS
+from patronlens.operators.snapshot import INTERESTS, omnichannel_totals
+from patronlens.operators.snapshot_merge import latest_exports
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,8 @@ def membership_changes(
     )
 
 
-def match_briefs(segmented: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per campaign brief and customer who fits it, with the customer's ``average_spend``.
+def match_briefs(segmented: DataFrame, campaigns: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per campaign brief and customer who fits it, with the customer's ``average_spend`` and ``keep``.
 
     A null list or limit in a brief waives that test, and an empty list matches nobody. Briefs are
     unfolded by segment, so a customer meets only those that want their segment.
@@ -72,13 +75,13 @@ def match_briefs(segmented: DataFrame, campaigns: DataFrame) -> DataFrame:
         "campaign_id", F.explode(wanted).alias("segment"), "interests", "min_average_spend"
     )
     customers = segmented.selectExpr(
-        "customer_id", "segment", INTERESTS, "IF(frequency > 0, monetary / frequency, NULL) AS average_spend"
+        "customer_id", "segment", INTERESTS, "IF(frequency > 0, monetary / frequency, NULL) AS average_spend", *keep
     )
     return (
         lookup_join(customers, briefs, ["segment"])
         .where("min_average_spend IS NULL OR average_spend > min_average_spend")
         .where(f"interests IS NULL OR exists(interests, interest -> contains({INTERESTS}, interest))")
-        .select("campaign_id", "customer_id", "segment", "average_spend")
+        .select("campaign_id", "customer_id", "segment", "average_spend", *keep)
     )
 
 
@@ -86,3 +89,42 @@ def campaign_sizes(members: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The number of customers of every campaign, 0 for one that matches nobody."""
     counts = members.groupBy("campaign_id").agg(F.count("*").alias("customers"))
     return campaigns.select("campaign_id", "title").join(counts, "campaign_id", "left").fillna(0, ["customers"])
+
+
+def measure_response(segmented: DataFrame, updates: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Two rows per campaign, for its audience and for everybody else: who ordered after the snapshot, and for how much.
+
+    A buyer's latest update has all totals and more orders than the snapshot. Only members are paired with a campaign;
+    the figures of the others are those of all customers less the audience's.
+    """
+    latest = omnichannel_totals(latest_exports(updates)).selectExpr(
+        "master_id AS customer_id", "order_num_total AS orders", "customer_value_total AS spend"
+    )
+    customers = materialize(
+        segmented.join(latest, "customer_id", "left")
+        .withColumn("bought", F.expr("int((orders > frequency AND spend IS NOT NULL) IS TRUE)"))
+        .select("customer_id", "segment", INTERESTS, "frequency", "monetary", "spend", "bought")
+    )
+    figures = {
+        "customers": F.count("*"),
+        "buyers": F.expr("count_if(bought = 1)"),
+        "added_spend": decimal_total("bought", "spend") - decimal_total("bought", "monetary"),
+    }
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    everybody = customers.agg(*aggregates).first()
+    members = match_briefs(
+        customers, campaigns, ["monetary", "spend", "bought"]
+    ).groupBy("campaign_id").agg(*aggregates)
+    sides = campaigns.select("campaign_id").join(members, "campaign_id", "left")
+    sides = sides.withColumn("in_audience", F.explode(F.lit([True, False])))
+
+    def of_side(name: str) -> Column:
+        inside = F.coalesce(name, F.lit(0))
+        return F.when(F.col("in_audience"), inside).otherwise(F.lit(everybody[name]) - inside).alias(name)
+
+    return sides.select("campaign_id", "in_audience", *map(of_side, figures)).selectExpr(
+        "* EXCEPT (added_spend)",
+        "double(added_spend) AS added_spend",
+        "try_divide(buyers, customers) AS response_rate",
+        "try_divide(double(added_spend), customers) AS spend_per_customer",
+    )

@@ -14,7 +14,7 @@ from patronlens.operators.cleaning import nan_to_null, paid_lines
 from patronlens.operators.columns import column_names
 from patronlens.operators.outliers import cap_outliers
 from patronlens.operators.rfm import store_activity, store_snapshot
-from patronlens.operators.snapshot import PROBLEMS, find_problems, prepare_snapshot
+from patronlens.operators.snapshot import PROBLEMS, find_problems
 
 CAPPED_LINE_COLUMNS = ("quantity", "price")
 
@@ -76,9 +76,14 @@ def clamp_snapshot(snapshot: DataFrame) -> DataFrame:
 
 def summarize_snapshot(snapshot: DataFrame, as_of: Moment | None = None) -> DataFrame:
     """The measures of the snapshot customers that the models can take. Capping is up to the caller."""
+    return sort_out_snapshot(snapshot, as_of)[0]
+
+
+def sort_out_snapshot(snapshot: DataFrame, as_of: Moment | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`summarize_snapshot`, and from the same scan the customers it leaves out, with a row per ``problem``."""
     prepared, today = store_snapshot(snapshot, ["first_order_date"], as_of)
     summary = prepared.where(fits_models()).select(F.expr("master_id AS customer_id"), *snapshot_measures(today))
-    return summary.withColumn("frequency", F.expr("bigint(frequency)"))
+    return summary.withColumn("frequency", F.expr("bigint(frequency)")), find_problems(prepared, _UNFIT)
 
 
 def snapshot_measures(today: Column) -> list[Column]:
@@ -93,8 +98,3 @@ def snapshot_measures(today: Column) -> list[Column]:
 def fits_models() -> Column:
     """True for a prepared snapshot row with sound dates, positive spend and several whole orders."""
     return F.expr(f"NOT ({' OR '.join(_UNFIT.values())})")
-
-
-def unfit_customers(snapshot: DataFrame) -> DataFrame:
-    """The customers that :func:`summarize_snapshot` leaves out, with one row per ``problem``."""
-    return find_problems(prepare_snapshot(snapshot), _UNFIT)

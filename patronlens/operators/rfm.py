@@ -83,10 +83,15 @@ def customer_activity(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def activity_metrics(activity: DataFrame, as_of: Moment | None = None) -> DataFrame:
-    """Add ``recency``, the whole days since the last purchase, and keep customers with positive spend."""
+def with_recency(activity: DataFrame, as_of: Moment | None = None) -> DataFrame:
+    """Store a per-customer table and add ``recency``, the whole days since the last purchase."""
     stored, today = store_activity(activity, as_of)
-    return stored.where("monetary > 0").withColumn("recency", whole_days(F.col("last_purchase"), today))
+    return stored.withColumn("recency", whole_days(F.col("last_purchase"), today))
+
+
+def activity_metrics(activity: DataFrame, as_of: Moment | None = None) -> DataFrame:
+    """The customers with positive spend, :func:`with_recency`."""
+    return with_recency(activity, as_of).where("monetary > 0")
 
 
 def rfm_metrics(lines: DataFrame, as_of: Moment | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -114,23 +119,23 @@ def unsegmented_customers(snapshot: DataFrame) -> DataFrame:
     return find_problems(prepare_snapshot(snapshot), _UNSEGMENTABLE)
 
 
-def rfm_scores(metrics: DataFrame, tie_break: str = "customer_id", by: Sequence[str] = ()) -> DataFrame:
+def rfm_scores(
+    metrics: DataFrame, tie_break: str = "customer_id", by: Sequence[str] = (), monetary: bool = True
+) -> DataFrame:
     """Add a score from 1 to 5 for each metric, by exact quintiles; 5 is best.
 
     Most customers share a handful of frequencies, so frequency is scored by position, with ties in the
-    order of the unique column ``tie_break``. With ``by``, each group is scored against itself.
+    order of the unique column ``tie_break``. With ``by``, each group is scored against itself. Segments
+    do not depend on the ``monetary`` score, which is the dearest, so it can be left out.
     ``metrics`` is read a few times; the metric functions of this module return stored tables.
     """
     ranked, quintiles = concurrently(
         metrics.sparkSession,
         lambda: rank_first(metrics, ["frequency", tie_break], by, position="_position", size="_customers"),
-        lambda: QuantileBins(metrics, ["recency", "monetary"], 5, by),
+        lambda: QuantileBins(metrics, ["recency", "monetary"] if monetary else ["recency"], 5, by),
     )
-    scores = {
-        "recency_score": F.expr("6 - recency_bin"),
-        "frequency_score": position_bin("_position", "_customers", 5),
-        "monetary_score": F.col("monetary_bin"),
-    }
+    scores = {"recency_score": F.expr("6 - recency_bin"), "frequency_score": position_bin("_position", "_customers", 5)}
+    scores |= {"monetary_score": F.col("monetary_bin")} if monetary else {}
     return quintiles.apply(ranked).withColumns(scores).drop("_position", "_customers", "recency_bin", "monetary_bin")
 
 
@@ -162,6 +167,11 @@ def label_customers(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rfm_segments(rfm_codes(rfm_scores(metrics, by=by)))
 
 
+def name_segments(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add only the segment to a table of metrics."""
+    return rfm_segments(rfm_scores(metrics, by=by, monetary=False)).select(*metrics.columns, "segment")
+
+
 def segment_customers(
     lines: DataFrame, as_of: Moment | None = None, positive_price: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ Only the list of years or months is ever collected or broadcast, and the calenda
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from patronlens.execution import local_table, materialize
 from patronlens.functions.dates import month_start, whole_days
 from patronlens.functions.money import decimal_total
 from patronlens.operators.cleaning import booked_lines
-from patronlens.operators.rfm import ANALYSIS_DAY, METRICS, customer_activity, label_customers
+from patronlens.operators.rfm import ANALYSIS_DAY, METRICS, customer_activity, label_customers, name_segments
 
 
 def _recency() -> Column:
@@ -63,21 +64,33 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_runs(activity: DataFrame) -> tuple[list[tuple[date, int]], int]:
-    """The months with activity in order, each with its analysis date in days since 1970, and the customer count."""
-    last_seen = F.expr("count_if(next_month IS NULL)")
-    months = sorted(activity.groupBy("month").agg(F.expr(ANALYSIS_DAY), last_seen).collect())
-    return [(month, day) for month, day, _ in months], sum(customers for _, _, customers in months)
+class MonthlyRun(NamedTuple):
+    """A month's analysis date in days since 1970, and a stamp of all activity up to the month's end."""
 
+    month: date
+    analysis_day: int
+    stamp: str
 
-def segment_runs(activity: DataFrame, runs: Sequence[tuple[date, int]]) -> DataFrame:
+
+def monthly_runs(activity: DataFrame) -> list[MonthlyRun]:
+    """The months with activity in order. A change to a month's lines changes its stamp and all later ones."""
+    row_hash = "xxhash64(customer_id, month, last_purchase, frequency, monetary)"
+    months = activity.groupBy("month").agg(F.expr(ANALYSIS_DAY), F.count("*"), F.expr(f"bit_xor({row_hash})"))
+    runs, all_rows, all_hashes = [], 0, 0
+    for month, analysis_day, rows, hashes in sorted(months.collect()):
+        all_rows, all_hashes = all_rows + rows, all_hashes ^ hashes
+        runs.append(MonthlyRun(month, analysis_day, f"{all_rows} {all_hashes}"))
+    return runs
+
+
+def segment_runs(activity: DataFrame, runs: Sequence[MonthlyRun]) -> DataFrame:
     """Segment the customers of several of the :func:`monthly_runs` at once, each run against itself."""
-    listed = ", ".join(f"struct(DATE '{month}' AS run_month, {day} AS analysis_day)" for month, day in runs)
+    listed = ", ".join(f"struct(DATE '{month}' AS run_month, {day} AS analysis_day)" for month, day, _ in runs)
     standing = activity.selectExpr("*", f"inline(array({listed}))").where(
         "monetary > 0 AND month <= run_month AND (next_month IS NULL OR run_month < next_month)"
     )
     metrics = standing.withColumn("recency", _recency()).select("run_month", "customer_id", *METRICS)
-    return label_customers(metrics, by=["run_month"])
+    return name_segments(metrics, by=["run_month"])
 
 
 def segment_moves(history: DataFrame, run_months: Sequence[date]) -> DataFrame:

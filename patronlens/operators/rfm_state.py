@@ -1,26 +1,32 @@
 """Stored customer metrics that absorb new invoice lines without reading the history again."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently, materialize_measuring
 from patronlens.functions.money import decimal_total
 from patronlens.operators.cleaning import booked_lines
+from patronlens.operators.joins import lookup_join
 from patronlens.sources.versions import VersionedFolder
 
-_PARTS = {
-    "customers": "customer_id bigint, last_purchase timestamp_ntz, frequency bigint, spend decimal(38, 4)",
-    "invoices": "customer_id bigint, invoice string, last_purchase timestamp_ntz, spend decimal(38, 4), opened int",
-    "line_ids": "line_id bigint",
-}
+_CUSTOMERS = "customer_id bigint, last_purchase timestamp_ntz, frequency bigint, spend decimal(38, 4)"
+
+# The columns of each ledger. It is sorted by the first.
+_LEDGERS = {"invoices": "invoice string, customer_id bigint", "line_ids": "line_id bigint"}
 
 
 class RfmState:
     """Per-customer metrics in a versioned folder, with the ledgers that keep merges exact.
 
-    Every version holds all ``customers``, and the ``invoices`` and ``line_ids`` that its batch brought.
-    The ledgers keep an invoice that spans batches, or a line that is delivered again, from counting
-    twice. The three parts are published together, so a merge that stops leaves the earlier state as it was.
+    Every version holds all ``customers`` and a part of the ledgers ``invoices`` and ``line_ids``, which keep an
+    invoice that spans batches, or a line that is delivered again, from counting twice. All three are published
+    together, so a merge that stops leaves the earlier state as it was.
+
+    A merge reads only the row groups of a ledger that lie in its batch's range of keys, and shuffles only the
+    entries that the batch has too. The parts are compacted like the digits of a binary counter: merge 8 takes over
+    those of merges 4, 6 and 7. So there are only logarithmically many, and the history's part is never rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,33 +41,40 @@ class RfmState:
         if self.exists():
             raise FileExistsError(f"{self.folder.path} already holds a state.")
         with self.folder.publish() as version:
-            self._write(version, _per_invoice(booked_lines(history)).withColumn("opened", F.lit(1)), [])
+            invoices = _per_invoice(booked_lines(history)).withColumn("frequency", F.lit(1).cast("long"))
+            invoices.sortWithinPartitions("invoice").write.parquet(f"{version}/invoices")
+            self._write_customers(version, self.spark.read.schema(_CUSTOMERS).parquet(f"{version}/invoices"))
 
     def merge(self, feed: DataFrame) -> int:
         """Add the booked feed lines whose ``line_id`` is new, and return their number."""
         versions = self._versions()
+        history, earlier = versions[:1], [versions[number] for number in _binary_prefixes(len(versions) - 1)]
         needed = ["line_id", "customer_id", "invoice", "invoice_date", "quantity", "price"]
         # Copies collapse first, so that a line sent without end is no hot key in the join.
-        lines = booked_lines(feed).select(*needed).distinct()
-        if len(versions) > 1:
-            lines = lines.join(self._read("line_ids", versions[1:]), "line_id", "left_anti")
-        new, counted = materialize_measuring(lines, lines="count(*)")
-        if counted["lines"]:
-            known = self._read("invoices", versions).where("opened = 1").select("customer_id", "invoice", "opened")
-            invoices = _per_invoice(new).join(known, ["customer_id", "invoice"], "left")
-            invoices = invoices.withColumn("opened", F.expr("int(opened IS NULL)"))
-            with self.folder.publish() as version:
-                concurrently(
-                    self.spark,
-                    lambda: new.select("line_id").write.parquet(f"{version}/line_ids"),
-                    lambda: self._write(version, invoices, versions[-1:]),
-                )
-        return counted["lines"]
+        new, measured = _store_batch(booked_lines(feed).select(*needed).distinct())
+        if earlier and measured["lines"]:
+            new, measured = _store_batch(
+                new.join(self._known("line_ids", earlier, new, measured), "line_id", "left_anti")
+            )
+        if not measured["lines"]:
+            return 0
+        known = self._known("invoices", history + earlier, new, measured).withColumn("frequency", F.lit(0).cast("long"))
+        invoices = _per_invoice(new).join(known, ["customer_id", "invoice"], "left").fillna({"frequency": 1})
+        taken_over = earlier[len(_binary_prefixes(len(versions))) - 1 :]
+        with self.folder.publish() as version:
+            concurrently(
+                self.spark,
+                lambda: self._write_ledger(version, "line_ids", new, taken_over),
+                lambda: self._write_ledger(version, "invoices", invoices.where("frequency = 1"), taken_over),
+                lambda: self._write_customers(
+                    version, invoices.drop("invoice").unionByName(self._customers(versions[-1]))
+                ),
+            )
+        return measured["lines"]
 
     def activity(self, initial: bool = False) -> DataFrame:
         """``last_purchase``, ``frequency`` and ``monetary`` per customer: now, or as first built."""
-        versions = self._versions()
-        customers = self._read("customers", versions[:1] if initial else versions[-1:])
+        customers = self._customers(self._versions()[0 if initial else -1])
         return customers.selectExpr("customer_id", "last_purchase", "frequency", "double(spend) AS monetary")
 
     def _versions(self) -> list[str]:
@@ -70,22 +83,44 @@ class RfmState:
             raise FileNotFoundError(f"No state has been built in {self.folder.path}.")
         return versions
 
-    def _read(self, part: str, versions: list[str]) -> DataFrame:
-        return self.spark.read.schema(_PARTS[part]).parquet(*[f"{version}/{part}" for version in versions])
+    def _customers(self, version: str) -> DataFrame:
+        return self.spark.read.schema(_CUSTOMERS).parquet(f"{version}/customers")
+
+    def _ledger(self, name: str, versions: list[str]) -> DataFrame:
+        return self.spark.read.schema(_LEDGERS[name]).parquet(*[f"{version}/{name}" for version in versions])
 
-    def _write(self, version: str, invoices: DataFrame, previous: list[str]) -> None:
-        invoices.write.parquet(f"{version}/invoices")
-        changes = self._read("invoices", [version]).select("customer_id", "last_purchase", "opened", "spend")
-        if previous:
-            changes = changes.union(self._read("customers", previous))
+    def _known(self, name: str, versions: list[str], batch: DataFrame, ranges: dict[str, Any]) -> DataFrame:
+        """The entries of a ledger that a batch has too."""
+        ledger = self._ledger(name, versions)
+        in_range = ledger.where(ledger[0].between(*ranges[ledger.columns[0]]))
+        return lookup_join(in_range, batch.select(*ledger.columns).distinct(), ledger.columns, "left_semi")
+
+    def _write_ledger(self, version: str, name: str, entries: DataFrame, taken_over: list[str]) -> None:
+        older = self._ledger(name, taken_over)
+        merged = entries.select(*older.columns).union(older)
+        merged.sortWithinPartitions(older.columns[0]).write.parquet(f"{version}/{name}")
+
+    def _write_customers(self, version: str, changes: DataFrame) -> None:
         customers = changes.groupBy("customer_id").agg(
             F.max("last_purchase").alias("last_purchase"),
-            F.sum("opened").alias("frequency"),
+            F.sum("frequency").alias("frequency"),
             F.sum("spend").alias("spend"),
         )
         customers.write.parquet(f"{version}/customers")
 
 
+def _binary_prefixes(merges: int) -> list[int]:
+    """The merges whose ledger parts together cover so many: 4, 6 and 7 for seven."""
+    return sorted({merges >> bit << bit for bit in range(merges.bit_length())})
+
+
+def _store_batch(lines: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a batch, and measure its lines and the range of each ledger's first column."""
+    bounds = {f"{bound}_{name}": f"{bound}({name})" for name in ("line_id", "invoice") for bound in ("min", "max")}
+    stored, seen = materialize_measuring(lines, lines="count(*)", **bounds)
+    return stored, seen | {name: (seen[f"min_{name}"], seen[f"max_{name}"]) for name in ("line_id", "invoice")}
+
+
 def _per_invoice(lines: DataFrame) -> DataFrame:
     totals = [F.max("invoice_date").alias("last_purchase"), decimal_total().alias("spend")]
     return lines.groupBy("customer_id", "invoice").agg(*totals)

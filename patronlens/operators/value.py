@@ -40,6 +40,11 @@ def value_tiers(df: DataFrame, col: str = "cltv", labels: Sequence[str] = TIERS)
     return quantile_bins(df, [col], len(labels), labels).withColumnRenamed(f"{col}_bin", "segment")
 
 
+def value_columns(valued: DataFrame, kind: str) -> DataFrame:
+    """Each customer's value and tier as ``<kind>_cltv`` and ``<kind>_tier``, to stand beside those of another kind."""
+    return valued.selectExpr("customer_id", f"cltv AS {kind}_cltv", f"segment AS {kind}_tier")
+
+
 def historical_value(lines: DataFrame, profit: float = 0.10) -> DataFrame:
     """Clean raw invoice lines, and value and tier their customers."""
     return value_customers(customer_totals(lines), profit)

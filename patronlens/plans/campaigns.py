@@ -61,6 +61,14 @@ def campaign_audiences(spark: SparkSession, data_dir: str, output_dir: str | Non
     return members
 
 
+def campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow up every campaign: how many of its audience ordered after the snapshot, beside all other customers."""
+    snapshot, updates, campaigns = (
+        read_table(spark, data_dir, name) for name in ("customer_snapshot", "snapshot_updates", "campaigns")
+    )
+    return audiences.measure_response(_segmented(snapshot), updates, campaigns)
+
+
 def audience_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export whom to add to and remove from each standing audience once the snapshot is updated."""
     output = JobOutput(spark, output_dir)

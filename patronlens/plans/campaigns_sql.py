@@ -1,5 +1,6 @@
 """The results of the audience jobs in DuckDB's SQL."""
 
+from patronlens.plans.common_sql import ORDERS, SPEND
 from patronlens.plans.ingest_sql import ACCEPTED_CUSTOMERS, UPDATED_SNAPSHOT
 from patronlens.plans.segmentation_sql import segmented_snapshot
 
@@ -44,3 +45,21 @@ FROM (
 )
 WHERE was_member <> is_member
 """
+
+CAMPAIGN_RESPONSES = f"""
+WITH customers AS (
+    SELECT customer_id, (orders > frequency AND spend IS NOT NULL) IS TRUE AS bought,
+           round(spend, 4)::DECIMAL(30, 4) - monetary::DECIMAL(30, 4) AS added
+    FROM ({segmented_snapshot()})
+    JOIN (SELECT master_id AS customer_id, {ORDERS} AS orders, {SPEND} AS spend FROM ({UPDATED_SNAPSHOT}))
+    USING (customer_id)
+), sorted AS (
+    SELECT campaign_id, members.segment IS NOT NULL AS in_audience, bought, added
+    FROM (FROM customers, campaigns) LEFT JOIN ({CAMPAIGN_MEMBERS}) members USING (campaign_id, customer_id)
+)
+SELECT campaign_id, in_audience, count(bought) AS customers, count(*) FILTER (bought) AS buyers,
+       coalesce(sum(added) FILTER (bought), 0)::DOUBLE AS added_spend,
+       buyers / nullif(count(bought), 0) AS response_rate, added_spend / nullif(count(bought), 0) AS spend_per_customer
+FROM (SELECT campaign_id, unnest([true, false]) AS in_audience FROM campaigns)
+LEFT JOIN sorted USING (campaign_id, in_audience) GROUP BY campaign_id, in_audience
+"""

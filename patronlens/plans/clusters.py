@@ -15,13 +15,13 @@ from patronlens.operators.rfm import METRICS
 from patronlens.operators.snapshot_merge import updated_snapshot
 from patronlens.operators.summaries import group_profile
 from patronlens.sources.exports import JobOutput
-from patronlens.sources.tables import read_table
+from patronlens.sources.tables import read_lines, read_table
 
 FEATURES = scaled_names(METRICS)
 
 
-def _invoice_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minmax_scale(rfm.rfm_metrics(read_table(spark, data_dir, "invoice_lines")), METRICS)
+def _invoice_points(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> DataFrame:
+    return minmax_scale(rfm.rfm_metrics(read_lines(spark, data_dir, start, end)), METRICS)
 
 
 def _snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,11 @@ def _cluster_at_knee(points: DataFrame, max_k: int, seed: int) -> tuple[Clusteri
     return fits.get(kmeans.choose_k(costs), Clustering.empty(FEATURES)), costs
 
 
-def scaled_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_rfm_features(
+    spark: SparkSession, data_dir: str, *, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Scale the metrics of invoice customers to between 0 and 1, so that they weigh the same in a distance."""
-    return _invoice_points(spark, data_dir).select("customer_id", *FEATURES)
+    return _invoice_points(spark, data_dir, start, end).select("customer_id", *FEATURES)
 
 
 def kmeans_segmentation(
@@ -56,21 +58,31 @@ def kmeans_segmentation(
     k: int = 6,
     starts: int = 10,
     seed: int = DEFAULT_SEED,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Cluster invoice customers by k-means, and report the centres and the cost.
 
     Clusters are numbered from the lowest mean spend to the highest.
     """
-    clustered, clustering = kmeans.kmeans_segments(_invoice_points(spark, data_dir), FEATURES, k, starts, seed=seed)
+    points = _invoice_points(spark, data_dir, start, end)
+    clustered, clustering = kmeans.kmeans_segments(points, FEATURES, k, starts, seed=seed)
     JobOutput(spark, output_dir).report("kmeans", clustering.report())
     return clustered.select("customer_id", *METRICS, "cluster")
 
 
 def cluster_profile(
-    spark: SparkSession, data_dir: str, *, k: int = 6, starts: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 6,
+    starts: int = 10,
+    seed: int = DEFAULT_SEED,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Describe each k-means cluster of invoice customers by its size and mean unscaled metrics."""
-    clustered, _ = kmeans.kmeans_segments(_invoice_points(spark, data_dir), FEATURES, k, starts, seed=seed)
+    clustered, _ = kmeans.kmeans_segments(_invoice_points(spark, data_dir, start, end), FEATURES, k, starts, seed=seed)
     return group_profile(clustered, "cluster")
 
 
@@ -79,9 +91,17 @@ def _cost_curve(points: DataFrame, max_k: int, seed: int) -> DataFrame:
     return local_table(points.sparkSession, rows, "k int, cost double, centres array<array<double>>")
 
 
-def elbow_curve(spark: SparkSession, data_dir: str, *, max_k: int = 29, seed: int = DEFAULT_SEED) -> DataFrame:
+def elbow_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_k: int = 29,
+    seed: int = DEFAULT_SEED,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
     """Trace the k-means cost of invoice customers from 1 to ``max_k`` clusters."""
-    return _cost_curve(_invoice_points(spark, data_dir), max_k, seed)
+    return _cost_curve(_invoice_points(spark, data_dir, start, end), max_k, seed)
 
 
 def snapshot_elbow_curve(spark: SparkSession, data_dir: str, *, max_k: int = 29, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -97,9 +117,17 @@ def _silhouette_curve(points: DataFrame, max_k: int, seed: int) -> DataFrame:
     return local_table(points.sparkSession, rows, "k int, silhouette double, centres array<array<double>>")
 
 
-def silhouette_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
+def silhouette_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_k: int = 9,
+    seed: int = DEFAULT_SEED,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
     """Rate k-means clusterings of invoice customers, from 2 to ``max_k`` clusters, by mean silhouette."""
-    return _silhouette_curve(_invoice_points(spark, data_dir), max_k, seed)
+    return _silhouette_curve(_invoice_points(spark, data_dir, start, end), max_k, seed)
 
 
 def snapshot_silhouette_sweep(
@@ -172,23 +200,34 @@ def cluster_assignment_refresh(
 
 
 def hierarchical_segmentation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 5,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
-    """Cluster invoice customers by average linkage, and report each cluster's size and mean metrics."""
-    clustered = Hierarchy(_invoice_points(spark, data_dir), FEATURES).cut(k)
-    JobOutput(spark, output_dir).csv("hierarchical_clusters", group_profile(clustered, "hc_cluster"))
+    """Cluster invoice customers by average linkage, and report the tree's leaves and each cluster's profile."""
+    output = JobOutput(spark, output_dir)
+    hierarchy = Hierarchy(_invoice_points(spark, data_dir, start, end), FEATURES)
+    clustered = hierarchy.cut(k)
+    output.report("hierarchy", hierarchy.report())
+    output.csv("hierarchical_clusters", group_profile(clustered, "hc_cluster"))
     return clustered.select("customer_id", *METRICS, "leaf", "hc_cluster")
 
 
-def linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_tree(spark: SparkSession, data_dir: str, *, start: str | None = None, end: str | None = None) -> DataFrame:
     """Give the merges behind the dendrogram of invoice customers, marking those of its top ten branches."""
-    merges = Hierarchy(_invoice_points(spark, data_dir), FEATURES).merge_table(branches=10)
+    merges = Hierarchy(_invoice_points(spark, data_dir, start, end), FEATURES).merge_table(branches=10)
     return merges.withColumnRenamed("top", "top_ten")
 
 
-def clustering_comparison(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def clustering_comparison(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Put each invoice customer's segment, k-means cluster and hierarchical cluster side by side."""
-    points = _invoice_points(spark, data_dir)
+    points = _invoice_points(spark, data_dir, start, end)
     segmented, (_, clustering), hierarchy = concurrently(
         spark,
         lambda: rfm.label_customers(points),

@@ -8,4 +8,9 @@ _SCALED = ", ".join(
     for name in ("recency", "frequency", "monetary")
 )
 
-SCALED_METRICS = f"SELECT customer_id, {_SCALED} FROM ({INVOICE_SEGMENTS})"
+
+def scaled_metrics(customers: str) -> str:
+    return f"SELECT customer_id, {_SCALED} FROM ({customers})"
+
+
+SCALED_METRICS = scaled_metrics(INVOICE_SEGMENTS)

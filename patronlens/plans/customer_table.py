@@ -13,11 +13,12 @@ from patronlens.operators.accounts import account_segments, account_values, cust
 from patronlens.operators.joins import attach_scores
 from patronlens.operators.lifetime import summarize_lifetimes
 from patronlens.operators.rfm import METRICS, RFM_COLUMNS
+from patronlens.operators.value import value_columns
 from patronlens.plans.forecasting import INVOICE_HORIZONS
 from patronlens.plans.stored_models import save_models
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.files import Files
-from patronlens.sources.tables import locate_table, read_table
+from patronlens.sources.tables import locate_table, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,9 @@ def customer_analytics_run(
     as_of: str | None = None,
     profit: float = 0.10,
     months: int = 3,
+    discount: float = 0.01,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Publish one row per customer with their segment, historical value and predicted value.
 
@@ -52,9 +56,9 @@ def customer_analytics_run(
     reused. The customer table appears only when it is complete.
     """
     output = JobOutput(spark, output_dir)
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = read_lines(spark, data_dir, start, end)
     path = locate_table(spark, data_dir, "invoice_lines")
-    source = {"input": path, "stamp": Files(spark).stamp(path)}
+    source = {"input": path, "stamp": Files(spark).stamp(path), "period": [start, end]}
 
     def step(name: str, build: Callable[[], DataFrame], **parameters: Any) -> Callable[[], DataFrame]:
         return lambda: _resumable(output, name, source | parameters, build)
@@ -63,7 +67,7 @@ def customer_analytics_run(
         summary = summarize_lifetimes(lines, as_of)
         models = LifetimeModels.fit(summary)
         save_models(output, models)
-        return models.predict(summary, months, INVOICE_HORIZONS)
+        return models.predict(summary, months, INVOICE_HORIZONS, discount)
 
     def look_back() -> list[DataFrame]:
         accounts = step("accounts", lambda: customer_accounts(lines))()
@@ -77,18 +81,14 @@ def customer_analytics_run(
         spark,
         step("customer_ids", lambda: lines.select("customer_id").dropna().distinct()),
         look_back,
-        step("predicted_value", predict, as_of=as_of, months=months),
+        step("predicted_value", predict, as_of=as_of, months=months, discount=discount),
     )
 
     def combine() -> DataFrame:
         return (
             everyone.transform(attach_scores, segments.selectExpr("customer_id", *METRICS, "segment AS rfm_segment"))
-            .transform(attach_scores, _value_columns(past, "historical"))
-            .transform(attach_scores, _value_columns(future, "predicted"))
+            .transform(attach_scores, value_columns(past, "historical"))
+            .transform(attach_scores, value_columns(future, "predicted"))
         )
 
-    return step("customer_table", combine, as_of=as_of, profit=profit, months=months)()
-
-
-def _value_columns(valued: DataFrame, prefix: str) -> DataFrame:
-    return valued.selectExpr("customer_id", f"cltv AS {prefix}_cltv", f"segment AS {prefix}_tier")
+    return step("customer_table", combine, as_of=as_of, profit=profit, months=months, discount=discount)()

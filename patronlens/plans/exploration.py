@@ -1,14 +1,17 @@
 """Jobs for getting to know the raw tables: profiles, totals, top lists and quick estimates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import union_all
+from patronlens.clustering.scaling import Scaling, scaled_names
+from patronlens.execution import concurrently, union_all
 from patronlens.functions.money import exact_amount, round_money
-from patronlens.operators import profiling, sketches, summaries
-from patronlens.operators.cleaning import drop_missing, line_total, nan_to_null, paid_lines, with_outcome
+from patronlens.operators import profiling, rfm, sketches, summaries
+from patronlens.operators.cleaning import booked_lines, drop_missing, line_total, nan_to_null, paid_lines, with_outcome
 from patronlens.operators.ranking import head_tail, largest_first, rank_first, top_k
+from patronlens.operators.returns import match_returns
 from patronlens.operators.snapshot import omnichannel_totals
+from patronlens.operators.value import historical_value
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.schemas import INVOICE_LINES
 from patronlens.sources.tables import read_table
@@ -41,6 +44,34 @@ def invoice_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_stages(lines, {"raw": raw, "clean": clean})
 
 
+def customer_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the per-customer tables: the metrics of both customer bases, raw and scaled, and historical value."""
+    lines = read_table(spark, data_dir, "invoice_lines")
+
+    def describe(customers: DataFrame, stages: dict[str, dict[str, Column]]) -> DataFrame:
+        described = profiling.describe_stages(customers, stages, profiling.QUARTILES)
+        return described.withColumnsRenamed({"stage": "source", "column_name": "measure"})
+
+    def metrics(base: str, customers: DataFrame, is_segmented: Column) -> DataFrame:
+        scaled = {name: F.when(is_segmented, F.col(name)) for name in scaled_names(rfm.METRICS)}
+        stages = {f"{base}_rfm": {name: F.col(name) for name in rfm.METRICS}, f"{base}_scaled": scaled}
+        return describe(Scaling.fit(customers.where(is_segmented), rfm.METRICS).apply(customers), stages)
+
+    def values() -> DataFrame:
+        valued = historical_value(lines).drop("customer_id", "segment")
+        return describe(valued, {"historical_cltv": {name: F.col(name) for name in valued.columns}})
+
+    parts = concurrently(
+        spark,
+        lambda: metrics("invoice", rfm.with_recency(rfm.customer_activity(booked_lines(lines))), F.col("monetary") > 0),
+        lambda: metrics(
+            "snapshot", rfm.snapshot_rfm_metrics(read_table(spark, data_dir, "customer_snapshot")), F.lit(True)
+        ),
+        values,
+    )
+    return union_all(parts)
+
+
 def invoice_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines of every country, stock code and description, the most common first."""
     lines = read_table(spark, data_dir, "invoice_lines")
@@ -69,6 +100,11 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.return_rates(read_table(spark, data_dir, "invoice_lines"))
 
 
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every returned product to its sale, and find the returns without a sale or beyond what was sold."""
+    return match_returns(read_table(spark, data_dir, "invoice_lines"))
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every invoice and rank them all, the largest first."""
     totals = summaries.total_invoices(read_table(spark, data_dir, "invoice_lines"))

@@ -1,6 +1,20 @@
 """The results of the profiling and summary jobs in DuckDB's SQL."""
 
-from patronlens.plans.common_sql import AMOUNT, KNOWN_PRICE, LINE_COLUMNS, ORDERS, PAID, SPEND, known, statistics
+from patronlens.plans.clusters_sql import scaled_metrics
+from patronlens.plans.common_sql import (
+    AMOUNT,
+    BOOKED,
+    KNOWN_PRICE,
+    LINE_COLUMNS,
+    ORDERS,
+    PAID,
+    SPEND,
+    known,
+    statistics,
+    whole_days,
+)
+from patronlens.plans.segmentation_sql import INVOICE_SEGMENTS, SNAPSHOT_SEGMENTS
+from patronlens.plans.value_sql import HISTORICAL_VALUES
 from patronlens.sources.schemas import CUSTOMER_SNAPSHOT, INVOICE_LINES
 
 
@@ -105,3 +119,46 @@ FROM (SELECT *, unnest(['spend', 'orders']) AS measure, round(unnest([{SPEND}, {
       FROM customer_snapshot)
 WHERE total IS NOT NULL QUALIFY place <= 10
 """
+
+MATCHED_RETURNS = """
+WITH events AS (
+    SELECT customer_id, stock_code, invoice, contains(invoice, 'C') AS is_return, min(invoice_date) AS moment,
+           sum(abs(quantity))::BIGINT AS units
+    FROM invoice_lines
+    WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice IS NOT NULL AND invoice_date IS NOT NULL
+      AND if(contains(invoice, 'C'), quantity < 0, quantity > 0)
+    GROUP BY customer_id, stock_code, invoice
+), matched AS (
+    SELECT back.customer_id, back.stock_code, back.invoice, back.moment AS returned_at, back.units AS returned_units,
+           sale.invoice AS sale_invoice, sale.moment AS sold_at, sale.units AS sold_units
+    FROM (FROM events WHERE is_return) back LEFT JOIN (FROM events WHERE NOT is_return) sale
+      ON sale.customer_id = back.customer_id AND sale.stock_code = back.stock_code AND sale.moment <= back.moment
+    QUALIFY row_number() OVER (PARTITION BY back.customer_id, back.stock_code, back.invoice
+                               ORDER BY sale.moment DESC, sale.invoice) = 1
+)
+SELECT *, sum(returned_units) OVER (PARTITION BY customer_id, stock_code, sale_invoice) > sold_units AS over_returned
+FROM matched
+"""
+
+_METRICS = ("recency", "frequency", "monetary")
+_VALUES = (
+    "total_transaction total_unit total_price average_order_value purchase_frequency profit_margin customer_value cltv"
+)
+_ALL_INVOICE_METRICS = f"""
+SELECT {whole_days("max(invoice_date)", "(max(max(invoice_date)) OVER ())::DATE + 2")} AS recency,
+       count(DISTINCT invoice) AS frequency, sum({AMOUNT})::DOUBLE AS monetary
+FROM invoice_lines WHERE {BOOKED} GROUP BY customer_id
+"""
+
+CUSTOMER_MEASURES = " UNION ALL ".join(
+    f"""SELECT '{source}' AS source, '{measure}' AS measure, count({measure}) AS value_count,
+               {statistics(f"{measure}::DOUBLE", (25, 50, 75))} FROM ({table})"""
+    for source, table, measures in [
+        ("invoice_rfm", _ALL_INVOICE_METRICS, _METRICS),
+        ("snapshot_rfm", SNAPSHOT_SEGMENTS, _METRICS),
+        ("invoice_scaled", scaled_metrics(INVOICE_SEGMENTS), [f"{name}_scaled" for name in _METRICS]),
+        ("snapshot_scaled", scaled_metrics(SNAPSHOT_SEGMENTS), [f"{name}_scaled" for name in _METRICS]),
+        ("historical_cltv", HISTORICAL_VALUES, _VALUES.split()),
+    ]
+    for measure in measures
+)

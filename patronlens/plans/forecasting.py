@@ -1,15 +1,18 @@
 """Jobs that fit the purchase and spend models and predict lifetime value with them.
 
-They all save the models they fit, with a report on each fit, for the jobs in ``scoring`` to use.
+They all save the models they fit, with a report on each fit, for the jobs in ``scoring`` to use. Those
+that predict also export ``frequency_check``, the customers observed and expected per number of purchases.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.clustering.scaling import minmax_scale
-from patronlens.execution import concurrently, local_table, materialize, materialize_measuring
+from patronlens.execution import concurrently, local_table, materialize, materialize_measuring, union_all
 from patronlens.models.base import LikelihoodModel
 from patronlens.models.purchases import PurchaseEstimator
 from patronlens.models.spend import SpendEstimator
@@ -22,15 +25,17 @@ from patronlens.operators.summaries import tier_summary
 from patronlens.operators.value import customer_totals
 from patronlens.plans.stored_models import save_model, save_models
 from patronlens.sources.exports import JobOutput
-from patronlens.sources.tables import read_table, within_period
+from patronlens.sources.tables import read_lines, read_table, within_period
 
 INVOICE_HORIZONS = (1, 4, 12)
 SNAPSHOT_HORIZONS = (12, 24)
 
 
-def lifetime_summary(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
+def lifetime_summary(
+    spark: SparkSession, data_dir: str, *, as_of: str | None = None, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Reduce invoice lines to the recency, tenure, frequency and mean spend of every repeat customer."""
-    return lifetime.summarize_lifetimes(read_table(spark, data_dir, "invoice_lines"), as_of)
+    return lifetime.summarize_lifetimes(read_lines(spark, data_dir, start, end), as_of)
 
 
 def snapshot_lifetime_summary(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
@@ -45,20 +50,33 @@ def _fit_row(spark: SparkSession, model: LikelihoodModel | None, *parameters: st
 
 
 def purchase_model_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalizer: float = 0.001
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalizer: float = 0.001,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Fit the BG/NBD purchase model to all repeat customers and save it."""
-    summary = lifetime.summarize_purchases(read_table(spark, data_dir, "invoice_lines"))
+    summary = lifetime.summarize_purchases(read_lines(spark, data_dir, start, end))
     model = PurchaseEstimator(penalizer).fit_if_any(summary)
     save_model(JobOutput(spark, output_dir), model)
     return _fit_row(spark, model, "r", "alpha", "a", "b")
 
 
 def spend_model_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalizer: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalizer: float = 0.01,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Fit the Gamma-Gamma spend model to all repeat customers who spent anything and save it."""
-    model = SpendEstimator(penalizer).fit_if_any(lifetime_summary(spark, data_dir).where("monetary_avg > 0"))
+    summary = lifetime_summary(spark, data_dir, start=start, end=end)
+    model = SpendEstimator(penalizer).fit_if_any(summary.where("monetary_avg > 0"))
     save_model(JobOutput(spark, output_dir), model)
     return _fit_row(spark, model, "p", "q", "v")
 
@@ -68,11 +86,11 @@ def country_purchase_models(
 ) -> DataFrame:
     """Fit one purchase model per country, going by where each customer last bought.
 
-    The stored table of models says whether each fit converged. Countries with fewer than
-    ``min_customers`` repeat customers are listed as skipped.
+    The stored table of models says whether each fit converged, and to what kind of minimum. Countries with
+    fewer than ``min_customers`` repeat customers are listed as skipped.
     """
     output = JobOutput(spark, output_dir)
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = read_lines(spark, data_dir)
     summary, countries = concurrently(
         spark, lambda: lifetime.summarize_purchases(lines), lambda: materialize(lifetime.latest_country(lines))
     )
@@ -83,55 +101,93 @@ def country_purchase_models(
         lambda: output.table("country_models", PurchaseEstimator().fit_groups(customers, "country", min_customers)),
         lambda: output.csv("skipped_countries", sizes.where(F.col("customers") < min_customers)),
     )
-    return fits.drop("converged")
+    return fits.drop("converged", "zero_recency_customers", "minimum")
 
 
-def _fit_and_predict(output: JobOutput, summary: DataFrame, months: int, horizons: tuple[int, ...]) -> DataFrame:
+def _fit_and_predict(
+    output: JobOutput, summary: DataFrame, months: int, horizons: tuple[int, ...], discount: float
+) -> DataFrame:
     models = LifetimeModels.fit(summary)
-    predicted, _ = concurrently(
-        output.spark, lambda: models.predict(summary, months, horizons), lambda: save_models(output, models)
+    predicted, *_ = concurrently(
+        output.spark,
+        lambda: models.predict(summary, months, horizons, discount),
+        lambda: save_models(output, models),
+        lambda: models.purchases and output.csv("frequency_check", models.purchases.frequency_fit(summary)),
     )
     return predicted
 
 
 def cltv_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 3, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    months: int = 3,
+    as_of: str | None = None,
+    discount: float = 0.01,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Forecast every repeat customer's purchases and value over ``months``, tier them and export the table."""
     output = JobOutput(spark, output_dir)
-    predicted = _fit_and_predict(output, lifetime_summary(spark, data_dir, as_of=as_of), months, INVOICE_HORIZONS)
+    summary = lifetime_summary(spark, data_dir, as_of=as_of, start=start, end=end)
+    predicted = _fit_and_predict(output, summary, months, INVOICE_HORIZONS, discount)
     output.csv("cltv_prediction", predicted)
     return predicted
 
 
 def predicted_cltv_tier_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 3, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    months: int = 3,
+    as_of: str | None = None,
+    discount: float = 0.01,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Summarize the measures and forecasts of invoice customers per tier of predicted value."""
-    return tier_summary(cltv_prediction(spark, data_dir, output_dir, months=months, as_of=as_of))
+    options = {"months": months, "as_of": as_of, "discount": discount, "start": start, "end": end}
+    return tier_summary(cltv_prediction(spark, data_dir, output_dir, **options))
 
 
-def _predict_snapshot(output: JobOutput, capped: DataFrame, months: int, as_of: str | None) -> DataFrame:
-    summary, _ = concurrently(
+def _predict_snapshot(
+    output: JobOutput, capped: DataFrame, months: int, as_of: str | None, discount: float
+) -> DataFrame:
+    summary, unfit = lifetime.sort_out_snapshot(capped, as_of)
+    predicted, _ = concurrently(
         output.spark,
-        lambda: lifetime.summarize_snapshot(capped, as_of),
-        lambda: output.csv("unfit_customers", lifetime.unfit_customers(capped)),
+        lambda: _fit_and_predict(output, summary, months, SNAPSHOT_HORIZONS, discount),
+        lambda: output.csv("unfit_customers", unfit),
     )
-    return _fit_and_predict(output, summary, months, SNAPSHOT_HORIZONS)
+    return predicted
 
 
 def snapshot_cltv_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 6, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    months: int = 6,
+    as_of: str | None = None,
+    discount: float = 0.01,
 ) -> DataFrame:
     """Forecast and tier the value of snapshot customers over ``months``, and report those left out."""
     capped = lifetime.cap_snapshot(read_table(spark, data_dir, "customer_snapshot"))
-    predicted = _predict_snapshot(JobOutput(spark, output_dir), capped, months, as_of)
+    predicted = _predict_snapshot(JobOutput(spark, output_dir), capped, months, as_of, discount)
     scaled = minmax_scale(predicted, ["cltv"])
     return scaled.selectExpr("* EXCEPT (cltv_scaled, segment)", "cltv_scaled AS scaled_cltv", "segment")
 
 
 def snapshot_cltv_tier_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 6, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    months: int = 6,
+    as_of: str | None = None,
+    discount: float = 0.01,
 ) -> DataFrame:
     """Summarize predicted value per tier for management, from tightly clamped snapshot totals.
 
@@ -139,7 +195,7 @@ def snapshot_cltv_tier_report(
     """
     output = JobOutput(spark, output_dir)
     clamped = lifetime.clamp_snapshot(read_table(spark, data_dir, "customer_snapshot"))
-    predicted = _predict_snapshot(output, clamped, months, as_of)
+    predicted = _predict_snapshot(output, clamped, months, as_of, discount)
     concurrently(
         spark,
         lambda: output.csv("snapshot_predictions", predicted),
@@ -148,6 +204,23 @@ def snapshot_cltv_tier_report(
     return tier_summary(predicted)
 
 
+def fitted_model_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit both models to the invoice and to the snapshot customers, and set each fit against what was observed.
+
+    The models of each ``source``, with the reports on their fits, are saved in a folder of that name.
+    """
+    folder = JobOutput(spark, output_dir).folder
+
+    def check(source: str, summarize: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        summary = summarize(spark, data_dir)
+        models = LifetimeModels.fit(summary)
+        save_models(JobOutput(spark, f"{folder}/{source}"), models)
+        return models.check(summary).select(F.lit(source).alias("source"), "*")
+
+    sources = {"invoices": lifetime_summary, "snapshot": snapshot_lifetime_summary}
+    return union_all(concurrently(spark, *[partial(check, *source) for source in sources.items()]))
+
+
 def purchase_forecast_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, weeks: int = 12
 ) -> DataFrame:
@@ -156,7 +229,7 @@ def purchase_forecast_backtest(
     Measures and parameters come from the lines before the cut alone.
     """
     output = JobOutput(spark, output_dir)
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = read_lines(spark, data_dir)
     last_day = paid_lines(lines).selectExpr("date(max(invoice_date))").collect()[0][0]
     cut = last_day and last_day - timedelta(days=7 * weeks - 1)
     summary = lifetime.summarize_purchases(within_period(lines, end=cut), as_of=cut)

@@ -3,19 +3,24 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently, materialize, materialize_measuring
 from patronlens.functions.dates import month_start
-from patronlens.operators.cleaning import line_total
+from patronlens.operators.cleaning import line_total, nan_to_null
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.ranking import latest_per_key
+from patronlens.operators.rfm import name_segments, rfm_metrics
 from patronlens.operators.snapshot import bad_dates, count_bad_dates, prepare_snapshot
 from patronlens.operators.snapshot_merge import SnapshotStore
 from patronlens.sources import csv_records
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.schemas import CUSTOMER_SNAPSHOT, INVOICE_LINES, ddl
 from patronlens.sources.stores import MonthlyTable
-from patronlens.sources.tables import read_table, within_period
+from patronlens.sources.tables import read_csv, read_table, within_period
+
+# The invoice columns as the wholesaler's workbooks spell them.
+WORKBOOK_HEADER = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
 
 
 def invoice_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,6 +68,20 @@ def snapshot_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored
 
 
+def invoice_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the invoice lines as a workbook would, load those files alone and give each line its customer's segment.
+
+    Ids are written with ``.0``, and texts keep their line breaks. NaN and empty text come back as null.
+    """
+    lines = nan_to_null(read_table(spark, data_dir, "invoice_lines"))
+    cells = lines.select(*[F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in INVOICE_LINES])
+    sheet = cells.withColumn("customer_id", F.concat("customer_id", F.lit(".0"))).toDF(*WORKBOOK_HEADER)
+    folder = JobOutput(spark, output_dir).csv("invoice_export", sheet)
+    loaded = materialize(read_csv(spark, folder, INVOICE_LINES, multiline=True))
+    segments = name_segments(rfm_metrics(loaded)).select("customer_id", "segment")
+    return lookup_join(loaded, segments, ["customer_id"], "left").select(*INVOICE_LINES, "segment")
+
+
 def invoice_year_load(
     spark: SparkSession,
     data_dir: str,

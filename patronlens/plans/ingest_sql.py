@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from patronlens.plans.common_sql import KNOWN_PRICE, ORDERS, SNAPSHOT_DATES, SNAPSHOT_TOTALS, SPEND, known, valid_date
+from patronlens.plans.segmentation_sql import segmented_lines
 from patronlens.sources.schemas import CUSTOMER_SNAPSHOT, INVOICE_LINES
 
 
@@ -81,3 +82,12 @@ FROM ({LATEST_EXPORTS})
 UNION ALL
 SELECT *, NULL, 'kept' FROM customer_snapshot WHERE master_id NOT IN (SELECT master_id FROM snapshot_updates)
 """
+
+RELOADED_LINES = f"""
+WITH loaded AS (
+    SELECT nullif(invoice, '') AS invoice, nullif(stock_code, '') AS stock_code, nullif(description, '') AS description,
+           quantity, invoice_date, {KNOWN_PRICE} AS price, customer_id, nullif(country, '') AS country
+    FROM invoice_lines
+)
+SELECT loaded.*, segment FROM loaded LEFT JOIN ({segmented_lines("loaded")}) USING (customer_id)
+"""

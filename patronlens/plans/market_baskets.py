@@ -6,37 +6,60 @@ from pyspark.sql import functions as F
 from patronlens.operators.baskets import association_rules, baskets
 from patronlens.operators.itemsets import mine_itemsets
 from patronlens.operators.recommendations import recommend
-from patronlens.sources.tables import read_table
+from patronlens.sources.tables import read_lines
 
 HOME_MARKET = "United Kingdom"
 
 
-def invoice_baskets(spark: SparkSession, data_dir: str, *, country: str = HOME_MARKET) -> DataFrame:
+def invoice_baskets(
+    spark: SparkSession, data_dir: str, *, country: str = HOME_MARKET, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Turn a country's invoice lines into one basket of products per invoice."""
-    found = baskets(read_table(spark, data_dir, "invoice_lines"), country=country)
+    found = baskets(read_lines(spark, data_dir, start, end), country=country)
     return found.withColumn("product_count", F.size("products"))
 
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_MARKET, min_support: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_MARKET,
+    min_support: float = 0.02,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Find every set of products that at least ``min_support`` of a country's baskets hold."""
-    return mine_itemsets(invoice_baskets(spark, data_dir, country=country), min_support).drop("all_baskets")
+    found = baskets(read_lines(spark, data_dir, start, end), country=country)
+    return mine_itemsets(found, min_support).drop("all_baskets")
 
 
 def basket_rules(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_MARKET, min_support: float = 0.02, min_lift: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_MARKET,
+    min_support: float = 0.02,
+    min_lift: float = 1.0,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Mine the association rules of a country's baskets."""
-    itemsets = mine_itemsets(invoice_baskets(spark, data_dir, country=country), min_support)
+    itemsets = mine_itemsets(baskets(read_lines(spark, data_dir, start, end), country=country), min_support)
     return association_rules(itemsets, "lift", min_lift).drop("baskets")
 
 
 def country_pair_rules(
-    spark: SparkSession, data_dir: str, *, min_support: float = 0.02, min_baskets: int = 5, min_lift: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_support: float = 0.02,
+    min_baskets: int = 5,
+    min_lift: float = 1.0,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Mine product-to-product rules for all countries at once, each against its own baskets."""
-    found = baskets(read_table(spark, data_dir, "invoice_lines"), by=["country"])
+    found = baskets(read_lines(spark, data_dir, start, end), by=["country"])
     pairs = mine_itemsets(found, min_support, min_baskets, max_size=2, by="country")
     rules = association_rules(pairs, "lift", min_lift, by=["country"])
     sides = ["antecedent[0] AS antecedent", "consequent[0] AS consequent"]
@@ -44,8 +67,15 @@ def country_pair_rules(
 
 
 def rule_recommendations(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_MARKET, min_support: float = 0.02, k: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_MARKET,
+    min_support: float = 0.02,
+    k: int = 3,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Recommend to customers everywhere up to ``k`` products they lack, from one country's rules."""
-    rules = basket_rules(spark, data_dir, country=country, min_support=min_support)
-    return recommend(read_table(spark, data_dir, "invoice_lines"), rules, k)
+    rules = basket_rules(spark, data_dir, country=country, min_support=min_support, start=start, end=end)
+    return recommend(read_lines(spark, data_dir, start, end), rules, k)

@@ -1,6 +1,7 @@
 """Jobs that score customers with stored models, and check those models against the data.
 
-``models_dir`` is the output folder of a job that fitted them. Without it the published estimates are used.
+``models_dir`` is the output folder of a job that fitted them. Without it the published estimates are used,
+except that the two ``snapshot_`` jobs then fit their own models.
 """
 
 from collections.abc import Mapping
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import union_all
+from patronlens.models.purchases import PurchaseEstimator
+from patronlens.models.valuation import LifetimeModels
 from patronlens.operators.lifetime import summarize_purchases
 from patronlens.operators.profiling import relationship
 from patronlens.operators.ranking import top_k
@@ -66,13 +69,14 @@ def top_predicted_customers(spark: SparkSession, data_dir: str, *, models_dir: s
 
 def snapshot_top_predicted_customers(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:
     """List the snapshot customers expected to buy most often in 12 and 24 weeks, and to be worth most."""
-    models = load_models(spark, models_dir)
+    summary = snapshot_lifetime_summary(spark, data_dir)
+    models = load_models(spark, models_dir) if models_dir else LifetimeModels.fit(summary)
     lists = {
         "expected_purchases_12w": (models.expected_purchases(12), 10),
         "expected_purchases_24w": (models.expected_purchases(24), 10),
         "cltv_6m": (models.discounted_value(6), 20),
     }
-    return _top_lists(snapshot_lifetime_summary(spark, data_dir), lists)
+    return _top_lists(summary, lists)
 
 
 def purchase_frequency_fit(
@@ -86,8 +90,9 @@ def snapshot_frequency_fit(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None, max_frequency: int = 7
 ) -> DataFrame:
     """Check the purchase model by the snapshot customers it expects, and those observed, per purchase count."""
-    model = load_purchase_model(spark, models_dir)
-    return model.frequency_fit(snapshot_lifetime_summary(spark, data_dir), max_frequency)
+    summary = snapshot_lifetime_summary(spark, data_dir)
+    fitted = None if models_dir else PurchaseEstimator().fit_if_any(summary)
+    return (fitted or load_purchase_model(spark, models_dir)).frequency_fit(summary, max_frequency)
 
 
 def order_value_relationship(spark: SparkSession, data_dir: str, *, models_dir: str | None = None) -> DataFrame:

@@ -90,14 +90,8 @@ TOP_INVOICE_CUSTOMERS = _top_lists(
     {"expected_purchases_1w": 10, "expected_purchases_4w": 10, "expected_order_value": 5, "cltv_3m": 50},
 )
 
-TOP_SNAPSHOT_CUSTOMERS = _top_lists(
-    SNAPSHOT_LIFETIMES, {"expected_purchases_12w": 10, "expected_purchases_24w": 10, "cltv_6m": 20}
-)
-
 INVOICE_FREQUENCY_FIT = _frequency_fit(INVOICE_LIFETIMES)
 
-SNAPSHOT_FREQUENCY_FIT = _frequency_fit(SNAPSHOT_LIFETIMES)
-
 ORDER_VALUE_RELATIONSHIP = f"""
 SELECT count(*) AS customers, if(min(m) < max(m) AND min(e) < max(e), corr(e, m), NULL) AS correlation,
        if(min(m) < max(m), regr_slope(e, m), NULL) AS slope,

@@ -16,7 +16,7 @@ from patronlens.operators.rfm_state import RfmState
 from patronlens.operators.sketches import approximate_rfm_scores
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.stores import MonthlyTable
-from patronlens.sources.tables import read_table
+from patronlens.sources.tables import read_lines, read_table
 
 # The segments that get an id list, with the header of each list.
 ID_LIST_HEADERS = {
@@ -25,7 +25,7 @@ ID_LIST_HEADERS = {
     "need_attention": "need_attention_id",
 }
 
-_ROWS_PER_STEP = 5_000_000
+_MONTHS_PER_STEP = 36
 
 _HISTORY = {
     "run_month": "date",
@@ -38,26 +38,38 @@ _HISTORY = {
 
 
 def rfm_segmentation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Score and segment every invoice customer, and export the table as CSV.
 
     Recency is counted up to ``as_of``, by default midnight two days after the latest booked line.
     """
-    segmented = rfm.segment_customers(read_table(spark, data_dir, "invoice_lines"), as_of).select(*RFM_COLUMNS)
+    segmented = rfm.segment_customers(read_lines(spark, data_dir, start, end), as_of).select(*RFM_COLUMNS)
     JobOutput(spark, output_dir).csv("rfm_segments", segmented)
     return segmented
 
 
 def rfm_segment_id_lists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Export id lists of new customers, those not to be lost and those needing attention.
 
     Free goods are ignored, so that a sample or a replacement does not make anybody look active.
     """
     output = JobOutput(spark, output_dir)
-    segmented = rfm.segment_customers(read_table(spark, data_dir, "invoice_lines"), as_of, positive_price=True)
+    segmented = rfm.segment_customers(read_lines(spark, data_dir, start, end), as_of, positive_price=True)
     exports = [
         partial(output.ids, segment, rfm.segment_members(segmented, [segment]), header)
         for segment, header in ID_LIST_HEADERS.items()
@@ -79,27 +91,29 @@ def snapshot_rfm_segmentation(
     return segmented.select(*RFM_COLUMNS)
 
 
-def country_rfm_segmentation(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
+def country_rfm_segmentation(
+    spark: SparkSession, data_dir: str, *, as_of: str | None = None, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Segment customers within each country, so that a small market is not scored against a large one."""
-    segmented = rfm.segment_customers(read_table(spark, data_dir, "invoice_lines"), as_of, by=["country"])
+    segmented = rfm.segment_customers(read_lines(spark, data_dir, start, end), as_of, by=["country"])
     return segmented.select("country", "customer_id", *METRICS, "rfm_score", "segment")
 
 
 def trading_year_segmentation(spark: SparkSession, data_dir: str, *, first_month: int = 12) -> DataFrame:
     """Segment each trading year's customers on that year alone, so that old purchases do not count."""
-    segmented = rfm_history.segment_trading_years(read_table(spark, data_dir, "invoice_lines"), first_month)
+    segmented = rfm_history.segment_trading_years(read_lines(spark, data_dir), first_month)
     return segmented.select("year_start", "customer_id", *METRICS, "rfm_score", "segment")
 
 
 def rf_code_customers(spark: SparkSession, data_dir: str, *, codes: str = "55,11") -> DataFrame:
     """List the invoice customers with some recency and frequency codes, by default the best and the worst."""
-    segmented = rfm.segment_customers(read_table(spark, data_dir, "invoice_lines"))
+    segmented = rfm.segment_customers(read_lines(spark, data_dir))
     return filter_values(segmented, "rf_score", codes.split(",")).select(*RFM_COLUMNS)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
     """Segment invoice customers with exact metrics but approximate quintiles, which saves sorting them."""
-    scores = approximate_rfm_scores(rfm.rfm_metrics(read_table(spark, data_dir, "invoice_lines"), as_of))
+    scores = approximate_rfm_scores(rfm.rfm_metrics(read_lines(spark, data_dir), as_of))
     return rfm.rfm_segments(scores).select("customer_id", *METRICS, *SCORES, "segment")
 
 
@@ -111,32 +125,34 @@ def incremental_rfm_refresh(spark: SparkSession, data_dir: str, output_dir: str
     output = JobOutput(spark, output_dir)
     state = RfmState(spark, output.path("rfm_state"))
     if not state.exists():
-        state.build(read_table(spark, data_dir, "invoice_lines"))
+        state.build(read_lines(spark, data_dir))
 
     def segments(initial: bool) -> DataFrame:
-        return rfm.label_customers(rfm.activity_metrics(state.activity(initial)))
+        return rfm.name_segments(rfm.activity_metrics(state.activity(initial)).select("customer_id", *METRICS))
 
     def refresh() -> DataFrame:
         state.merge(read_table(spark, data_dir, "invoice_feed"))
-        return segments(initial=False).select("customer_id", *METRICS, "segment")
+        return segments(initial=False)
+
+    def first_segments() -> DataFrame:
+        if output.versions("first_segments").current():
+            return output.read_table("first_segments")
+        return output.table("first_segments", segments(True).selectExpr("customer_id", "segment AS previous_segment"))
 
-    now, before = concurrently(spark, refresh, lambda: segments(initial=True))
-    previous = before.selectExpr("customer_id", "segment AS previous_segment")
+    now, previous = concurrently(spark, refresh, first_segments)
     return output.table("refreshed_segments", attach_scores(now, previous))
 
 
 def _update_history(
-    spark: SparkSession, data_dir: str, output: JobOutput, redo_month: str | None, rows_per_step: int
+    spark: SparkSession, data_dir: str, output: JobOutput, redo_month: str | None, months_per_step: int
 ) -> tuple[DataFrame, list[date]]:
     table = MonthlyTable(spark, output.path("segment_history"), _HISTORY, "run_month")
-    activity = rfm_history.monthly_activity(read_table(spark, data_dir, "invoice_lines"))
-    runs, customers = rfm_history.monthly_runs(activity)
-    months_per_step = max(1, rows_per_step // max(customers, 1))
-    finished = set(table.months()) - {date.fromisoformat(f"{redo_month}-01") if redo_month else None}
-    missing = [(month, analysis_day) for month, analysis_day in runs if month not in finished]
-    for step in batched(missing, months_per_step):
-        table.write(rfm_history.segment_runs(activity, step), [month for month, _ in step])
-    months = [month for month, _ in runs]
+    activity = rfm_history.monthly_activity(read_lines(spark, data_dir))
+    runs, stored = rfm_history.monthly_runs(activity), table.stamps()
+    due = [run for run in runs if stored.get(run.month) != run.stamp or f"{run.month:%Y-%m}" == redo_month]
+    for step in batched(due, months_per_step):
+        table.write(rfm_history.segment_runs(activity, step), {run.month: run.stamp for run in step})
+    months = [run.month for run in runs]
     return table.read(months), months
 
 
@@ -146,22 +162,23 @@ def monthly_segment_history(
     output_dir: str | None = None,
     *,
     redo_month: str | None = None,
-    rows_per_step: int = _ROWS_PER_STEP,
+    months_per_step: int = _MONTHS_PER_STEP,
 ) -> DataFrame:
     """Segment customers as of the end of every month, and keep the results in a table divided by month.
 
-    Months that are already stored are skipped, except ``redo_month`` (``yyyy-MM``). The others are done and
-    published in steps of as many months as fit ``rows_per_step``, so a stopped run goes on where it was.
+    A stored month is done again only if the lines up to its end have changed, or if it is ``redo_month``
+    (``yyyy-MM``). Up to ``months_per_step`` months share one pass and are published together, so a stopped run
+    goes on with the months that are still due.
     """
-    return _update_history(spark, data_dir, JobOutput(spark, output_dir), redo_month, rows_per_step)[0]
+    return _update_history(spark, data_dir, JobOutput(spark, output_dir), redo_month, months_per_step)[0]
 
 
 def segment_migration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_step: int = _ROWS_PER_STEP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months_per_step: int = _MONTHS_PER_STEP
 ) -> DataFrame:
     """Export how many customers moved between segments from each month to the next."""
     output = JobOutput(spark, output_dir)
-    moves = materialize(rfm_history.segment_moves(*_update_history(spark, data_dir, output, None, rows_per_step)))
+    moves = materialize(rfm_history.segment_moves(*_update_history(spark, data_dir, output, None, months_per_step)))
     output.csv("segment_migration", moves)
     return moves
 
@@ -170,7 +187,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each segment's size and mean metrics, for the invoice and for the snapshot customers."""
     invoices, snapshot = concurrently(
         spark,
-        lambda: summaries.group_profile(rfm.segment_customers(read_table(spark, data_dir, "invoice_lines"))),
+        lambda: summaries.group_profile(rfm.segment_customers(read_lines(spark, data_dir))),
         lambda: summaries.group_profile(rfm.segment_snapshot(read_table(spark, data_dir, "customer_snapshot"))),
     )
     return invoices.selectExpr("'invoices' AS source", "*").union(snapshot.selectExpr("'snapshot' AS source", "*"))
@@ -178,7 +195,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_products(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """List the products that reach most customers of each segment, and how typical they are of it."""
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = read_lines(spark, data_dir)
     return summaries.favourite_products(lines, rfm.segment_customers(lines), k)
 
 
@@ -194,7 +211,7 @@ def rfm_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> Dat
 
 def invoice_rfm_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
     """Show how recency, frequency and spend are distributed among invoice customers."""
-    return _metric_histograms(rfm.rfm_metrics(read_table(spark, data_dir, "invoice_lines")), bins)
+    return _metric_histograms(rfm.rfm_metrics(read_lines(spark, data_dir)), bins)
 
 
 def _metric_histograms(metrics: DataFrame, bins: int) -> DataFrame:

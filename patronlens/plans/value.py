@@ -6,39 +6,55 @@ from patronlens.execution import concurrently, materialize
 from patronlens.operators import summaries
 from patronlens.operators.accounts import account_purchases, account_segments, account_values, customer_accounts
 from patronlens.operators.cleaning import filter_values
+from patronlens.operators.cohorts import follow_cohorts
 from patronlens.operators.joins import attach_scores
 from patronlens.operators.ranking import largest_first, rank_first
 from patronlens.operators.value import customer_totals, historical_value, repeat_rates
 from patronlens.plans.stored_models import load_purchase_model
 from patronlens.sources.exports import JobOutput
-from patronlens.sources.tables import read_table
+from patronlens.sources.tables import read_lines
 
 WIN_BACK_SEGMENTS = ("at_risk", "cant_loose_them", "need_attention")
 WIN_BACK_TIERS = ("A", "B")
 
 
 def historical_cltv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, profit: float = 0.10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    profit: float = 0.10,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Value every customer by past invoices at a ``profit`` rate, tier them and export the table as CSV."""
-    valued = historical_value(read_table(spark, data_dir, "invoice_lines"), profit)
+    valued = historical_value(read_lines(spark, data_dir, start, end), profit)
     JobOutput(spark, output_dir).csv("historical_cltv", valued)
     return valued
 
 
-def cltv_tier_summary(spark: SparkSession, data_dir: str, *, profit: float = 0.10) -> DataFrame:
+def cltv_tier_summary(
+    spark: SparkSession, data_dir: str, *, profit: float = 0.10, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Summarize every measure of historical lifetime value per tier."""
-    return summaries.tier_summary(historical_value(read_table(spark, data_dir, "invoice_lines"), profit))
+    return summaries.tier_summary(historical_value(read_lines(spark, data_dir, start, end), profit))
 
 
-def repeat_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_churn_rate(
+    spark: SparkSession, data_dir: str, *, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Measure the shares of customers who did and did not buy a second time."""
-    return repeat_rates(customer_totals(read_table(spark, data_dir, "invoice_lines")))
+    return repeat_rates(customer_totals(read_lines(spark, data_dir, start, end)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new customers: how many buy in every later month, and what they have brought so far."""
+    return follow_cohorts(read_lines(spark, data_dir))
 
 
 def segment_tier_matrix(spark: SparkSession, data_dir: str, *, profit: float = 0.10) -> DataFrame:
     """Cross behaviour segments with value tiers, to show which segments hold the value."""
-    totals = materialize(customer_accounts(read_table(spark, data_dir, "invoice_lines")))
+    totals = materialize(customer_accounts(read_lines(spark, data_dir)))
     segmented, valued = concurrently(spark, lambda: account_segments(totals), lambda: account_values(totals, profit))
     return summaries.cross_segments_and_tiers(segmented, valued)
 
@@ -50,7 +66,7 @@ def win_back_list(
 
     ``probability_alive`` is the chance that the customer is still active; it is null for one-time buyers.
     """
-    totals = materialize(customer_accounts(read_table(spark, data_dir, "invoice_lines")))
+    totals = materialize(customer_accounts(read_lines(spark, data_dir)))
     alive = load_purchase_model(spark, models_dir).probability_alive().alias("probability_alive")
     segmented, valued, lifetimes = concurrently(
         spark, lambda: account_segments(totals), lambda: account_values(totals), lambda: account_purchases(totals)

@@ -46,3 +46,21 @@ FROM ({INVOICE_SEGMENTS}) segments JOIN ({HISTORICAL_VALUES}) tiers USING (custo
 LEFT JOIN ({EXPECTED_PURCHASES}) USING (customer_id)
 WHERE segments.segment IN ('at_risk', 'cant_loose_them', 'need_attention') AND tiers.segment IN ('A', 'B')
 """
+
+COHORTS_BY_MONTH = f"""
+WITH lines AS (
+    SELECT customer_id, {AMOUNT} AS amount, date_trunc('month', invoice_date)::DATE AS month,
+           min(month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM invoice_lines WHERE {PAID}
+), calendar AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
+           unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM lines)) + 1))::INT AS months_since
+    FROM lines GROUP BY cohort_month
+)
+SELECT cohort_month, months_since::INT AS months_since, cohort_size, count(DISTINCT customer_id) AS active_customers,
+       active_customers / cohort_size AS retention, coalesce(sum(amount), 0)::DOUBLE AS revenue,
+       (sum(sum(amount)) OVER (PARTITION BY cohort_month ORDER BY months_since))::DOUBLE / cohort_size
+           AS value_per_customer
+FROM calendar LEFT JOIN (SELECT *, date_diff('month', cohort_month, month) AS months_since FROM lines)
+USING (cohort_month, months_since) GROUP BY cohort_month, months_since, cohort_size
+"""

@@ -3,10 +3,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronlens.session import build_session
 from tests import made_up
-from tests.support import Dataset, write_tables
+from tests.support import Dataset, assert_scalable, write_tables
 
 # Settings that make a few thousand rows behave like many: several tasks per stage, several Arrow
 # batches per task and no broadcasts. The zone has daylight saving gaps at midnight.
@@ -46,13 +47,24 @@ def scattered(spark):
     session = spark.newSession()
     for name, value in SCATTERED.items():
         session.conf.set(name, value)
-    return session
+
+    def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        """Most of a job's work is in the tables that it stores on the way, so their plans are checked too."""
+        if writer._spark is session:
+            assert_scalable(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield session
 
 
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit(
+            "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR
+        )
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -131,5 +131,11 @@ class Dataset:
         return rows_of(result), physical_plan(result)
 
 
+def assert_scalable(plan: str) -> None:
+    """A plan must pair no row with all others, and call Python for no single row."""
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+
+
 def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

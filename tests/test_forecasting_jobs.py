@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from patronlens.plans import customer_table, forecasting, scoring
@@ -25,6 +26,8 @@ FITTING_JOBS = (
     forecasting.predicted_cltv_tier_summary,
     forecasting.snapshot_cltv_tier_report,
     forecasting.purchase_forecast_backtest,
+    forecasting.fitted_model_checks,
+    scoring.snapshot_top_predicted_customers,
     customer_table.customer_analytics_run,
 )
 
@@ -197,3 +200,48 @@ def test_saved_models_score_without_fitting_again(sample):
     scored = scoring.discounted_cltv(sample.spark, sample.folder, models_dir=models_dir)
     expected = only(sample.rows(forecasting.cltv_prediction), "customer_id", "cltv")
     assert_same_rows(rows_of(scored.selectExpr("customer_id", "cltv_3m AS cltv")), expected)
+
+
+def test_snapshot_top_lists_are_the_top_of_the_snapshot_prediction(populated):
+    predicted = populated.rows(forecasting.snapshot_cltv_prediction)
+    lists = {"expected_purchases_12w": 10, "expected_purchases_24w": 10, "cltv_6m": 20}
+    expected = [
+        {"measure": measure, "place": place, "customer_id": row["customer_id"], "score": row[column]}
+        for measure, k in lists.items()
+        for column in [measure.removesuffix("_6m")]
+        for place, row in enumerate(sorted(predicted, key=lambda row: (-row[column], row["customer_id"]))[:k], 1)
+    ]
+    assert_same_rows(populated.rows(scoring.snapshot_top_predicted_customers), expected)
+
+
+@pytest.mark.parametrize(
+    "source, job", [("invoices", forecasting.cltv_prediction), ("snapshot", forecasting.snapshot_cltv_prediction)]
+)
+def test_model_checks_are_those_of_the_models_behind_the_predictions(populated, source, job):
+    checks = by_key(
+        [row for row in populated.rows(forecasting.fitted_model_checks) if row["source"] == source], "purchases"
+    )
+    output, customers = populated.output(job), pd.DataFrame(populated.rows(job))
+    fitted = output.read_report("purchase_model_report") | output.read_report("spend_model_report")
+    assert sorted(checks) == list(range(9))
+    assert sum(row["expected_customers"] for row in checks.values()) == pytest.approx(len(customers))
+    for purchases, row in checks.items():
+        own = customers[customers.frequency.clip(upper=8) == purchases]
+        means = own[["monetary_avg", "expected_order_value"]].mean().tolist() if len(own) else [None, None]
+        assert row["observed_customers"] == len(own)
+        assert [row["observed_order_value"], row["expected_order_value"]] == pytest.approx(means)
+        assert row["correlation"] == pytest.approx(customers.monetary_avg.corr(customers.expected_order_value))
+        assert all(row[name] == pytest.approx(fitted[name]) for name in ("r", "alpha", "a", "b", "p", "q", "v"))
+    published = rows_of(output.read_csv("frequency_check"))
+    for row in published + (populated.rows(scoring.snapshot_frequency_fit) if source == "snapshot" else []):
+        assert float(row["expected_customers"]) == pytest.approx(checks[int(row["purchases"])]["expected_customers"])
+
+
+def test_without_a_discount_value_is_purchases_times_order_value(sample):
+    rows = rows_of(forecasting.cltv_prediction(sample.spark, sample.folder, discount=0.0))
+    fit = sample.output(forecasting.cltv_prediction).read_report("purchase_model_report")
+    parameters = [fit[name] for name in ("r", "alpha", "a", "b")]
+    order_value, cltv = columns_of(rows, "expected_order_value", "cltv").T
+    assert cltv == pytest.approx(
+        order_value * brute_force.expected_purchases(parameters, columns_of(rows, *HISTORY), 13.035)
+    )

@@ -1,7 +1,9 @@
 """What the jobs publish, and how they behave when they are run again or after a stop."""
 
+import random
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,7 +25,7 @@ from patronlens.plans import (
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.files import Files
 from tests import made_up
-from tests.support import arrow_table, assert_same_rows, csv_text, rows_of, sql_rows, write_tables
+from tests.support import arrow_table, assert_same_rows, csv_text, frame, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -177,18 +179,74 @@ def test_monthly_history_resumes_and_redoes_single_months(spark, tmp_path, monke
     steps, segment_runs = [], rfm_history.segment_runs
 
     def stopping_once(activity, runs):
-        steps.append([month.month for month, _ in runs])
+        steps.append([run.month.month for run in runs])
         return stop() if len(steps) == 2 else segment_runs(activity, runs)
 
     monkeypatch.setattr(rfm_history, "segment_runs", stopping_once)
     with pytest.raises(InterruptedError):
-        segmentation.monthly_segment_history(spark, data, output, rows_per_step=6)
+        segmentation.monthly_segment_history(spark, data, output, months_per_step=2)
     segmentation.monthly_segment_history(spark, data, output)
     history = segmentation.monthly_segment_history(spark, data, output, redo_month="2011-02")
     assert steps == [[1, 2], [4], [4], [2]]
     assert_same_rows(rows_of(history), sql_rows(data, segmentation_sql.MONTHLY_SEGMENTS))
 
 
+def test_monthly_history_redoes_every_month_from_the_first_that_changed(spark, tmp_path):
+    lines = [made_up.line(f"{m}-{i}", i, f"2011-0{m}-1{i} 10:00", 2.5, i) for m in (1, 2, 3, 4) for i in range(1, 4)]
+    in_open_month, booked_late = made_up.line("open", when="2011-04-20"), made_up.line("late", when="2011-02-01")
+    for number, (added, redone) in enumerate([([], "1234"), ([in_open_month], "4"), ([booked_late], "234")], 1):
+        lines += added
+        data = write_tables(tmp_path / f"data{number}", {"invoice_lines": lines})
+        history = segmentation.monthly_segment_history(spark, str(data), str(tmp_path / "out"))
+        assert_same_rows(rows_of(history), sql_rows(data, segmentation_sql.MONTHLY_SEGMENTS))
+        written = (tmp_path / f"out/segment_history/v{number:06d}").glob("run_month=*")
+        assert {path.name for path in written} == {f"run_month=2011-0{month}-01" for month in redone}
+    segmentation.monthly_segment_history(spark, str(data), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out/segment_history").iterdir())) == 3
+
+
+def test_ledgers_stay_exact_through_their_compactions(spark, tmp_path):
+    state = RfmState(spark, str(tmp_path))
+    state.build(frame(spark, "invoice_lines", [made_up.line("0")]))
+    feed = [made_up.posted(number, invoice=str(number % 3)) for number in range(1, 6)]
+    for delivered in range(1, 6):
+        assert state.merge(frame(spark, "invoice_feed", feed[:delivered])) == 1
+    assert state.activity().select("frequency", "monetary").collect() == [(3, 30.0)]
+    assert [spark.read.parquet(f"{tmp_path}/v{number:06d}/line_ids").count() for number in (4, 5, 6)] == [1, 4, 1]
+
+
+def test_any_text_and_time_survive_the_workbook_round_trip(spark, tmp_path):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices('a ,"\'\\#\t\r\n\ufeffé\U0001f381', k=rng.randint(1, 5))) for _ in range(2000)]
+    lines = [made_up.line(text, description=text, country=text) for text in texts]
+    lines += [
+        made_up.line(quantity=-(2**63), when="0999-03-04 05:06:07.000089", price=0.1 + 0.2, customer_id=2**62 + 1)
+    ]
+    lines += [made_up.line(price=1e-7), dict.fromkeys(lines[0])]
+    loaded = ingest.invoice_csv_round_trip(
+        spark, str(write_tables(tmp_path, {"invoice_lines": lines})), f"{tmp_path}/out"
+    )
+    assert_same_rows(rows_of(loaded.drop("segment")), lines)
+    exported = csv_text(JobOutput(spark, f"{tmp_path}/out").current("invoice_export"))
+    assert exported[0] == ",".join(ingest.WORKBOOK_HEADER) and any(f",{2**62 + 1}.0," in text for text in exported)
+
+
+def test_the_sample_gives_the_same_segments_from_its_csv_export(sample, tmp_path):
+    exported = sample.output(ingest.invoice_csv_round_trip).current("invoice_export")
+    (tmp_path / "invoice_lines.csv").symlink_to(exported)
+    segments = segmentation.rfm_segmentation(sample.spark, str(tmp_path)).select("customer_id", "segment")
+    expected = f"SELECT DISTINCT customer_id, segment FROM ({ingest_sql.RELOADED_LINES}) WHERE segment IS NOT NULL"
+    assert_same_rows(rows_of(segments), sample.sql(expected))
+
+
+def test_customer_measures_are_described_as_pandas_describes_them(sample):
+    described = pd.DataFrame(sample.rows(value.historical_cltv)).describe()
+    rows = [row for row in sample.rows(exploration.customer_measure_summary) if row["source"] == "historical_cltv"]
+    assert len(rows) == 8
+    for row in rows:
+        assert list(row.values())[2:] == pytest.approx(described[row["measure"]].tolist())
+
+
 def test_customer_table_resumes_without_redoing_finished_results(sample, tmp_path, monkeypatch):
     output = JobOutput(sample.spark, str(tmp_path))
 

@@ -26,11 +26,12 @@ from patronlens.plans import (
     value,
     value_sql,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_scalable
 
 STATEMENTS = {
     ingest.invoice_csv_ingest: ingest_sql.ACCEPTED_INVOICE_LINES,
     ingest.snapshot_csv_ingest: ingest_sql.ACCEPTED_CUSTOMERS,
+    ingest.invoice_csv_round_trip: ingest_sql.RELOADED_LINES,
     ingest.invoice_year_load: ingest_sql.TRADING_YEAR_LINES,
     ingest.snapshot_preparation: ingest_sql.PREPARED_SNAPSHOT,
     ingest.snapshot_upsert: ingest_sql.UPDATED_SNAPSHOT,
@@ -47,11 +48,13 @@ STATEMENTS = {
     exploration.invoice_missing_values: exploration_sql.MISSING_VALUES,
     exploration.snapshot_data_profile: exploration_sql.SNAPSHOT_PROFILE,
     exploration.invoice_numeric_summary: exploration_sql.NUMERIC_SUMMARY,
+    exploration.customer_measure_summary: exploration_sql.CUSTOMER_MEASURES,
     exploration.invoice_value_counts: exploration_sql.VALUE_COUNTS,
     exploration.first_and_last_lines: exploration_sql.FIRST_AND_LAST_LINES,
     exploration.product_summary: exploration_sql.PRODUCT_TOTALS,
     exploration.top_products: exploration_sql.BEST_SELLERS,
     exploration.product_return_rates: exploration_sql.RETURN_RATES,
+    exploration.cancellation_matching: exploration_sql.MATCHED_RETURNS,
     exploration.invoice_totals: exploration_sql.RANKED_INVOICES,
     exploration.top_invoice_lines: exploration_sql.LARGEST_LINES,
     exploration.channel_summary: exploration_sql.CHANNEL_TOTALS,
@@ -74,11 +77,13 @@ STATEMENTS = {
     campaigns.discount_audience: campaigns_sql.DISCOUNT_MEMBERS,
     campaigns.segmented_customer_interests: campaigns_sql.SEGMENTS_WITH_INTERESTS,
     campaigns.campaign_audiences: campaigns_sql.CAMPAIGN_MEMBERS,
+    campaigns.campaign_response: campaigns_sql.CAMPAIGN_RESPONSES,
     campaigns.audience_changes: campaigns_sql.MEMBERSHIP_CHANGES,
     campaigns.campaign_files_run: campaigns_sql.FLAGGED_FILE_CUSTOMERS,
     value.historical_cltv: value_sql.HISTORICAL_VALUES,
     value.cltv_tier_summary: value_sql.TIER_TOTALS,
     value.repeat_churn_rate: value_sql.REPEAT_RATES,
+    value.cohort_retention: value_sql.COHORTS_BY_MONTH,
     value.segment_tier_matrix: value_sql.SEGMENTS_BY_TIER,
     value.win_back_list: value_sql.WIN_BACK_CALLS,
     forecasting.lifetime_summary: forecasting_sql.INVOICE_LIFETIMES,
@@ -87,9 +92,7 @@ STATEMENTS = {
     scoring.company_purchase_forecast: scoring_sql.TOTAL_PURCHASES,
     scoring.discounted_cltv: scoring_sql.DISCOUNTED_VALUES,
     scoring.top_predicted_customers: scoring_sql.TOP_INVOICE_CUSTOMERS,
-    scoring.snapshot_top_predicted_customers: scoring_sql.TOP_SNAPSHOT_CUSTOMERS,
     scoring.purchase_frequency_fit: scoring_sql.INVOICE_FREQUENCY_FIT,
-    scoring.snapshot_frequency_fit: scoring_sql.SNAPSHOT_FREQUENCY_FIT,
     scoring.order_value_relationship: scoring_sql.ORDER_VALUE_RELATIONSHIP,
     clusters.scaled_rfm_features: clusters_sql.SCALED_METRICS,
     market_baskets.invoice_baskets: market_baskets_sql.HOME_BASKETS,
@@ -119,5 +122,4 @@ def started(request, datasets):
 def test_job_matches_sql(job, dataset):
     expected = dataset.sql(STATEMENTS[job])
     assert_same_rows(dataset.rows(job), expected)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in dataset.plan(job)
+    assert_scalable(dataset.plan(job))
