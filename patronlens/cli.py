@@ -6,6 +6,7 @@ import logging
 import os
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,18 @@ from patronlens.session import build_session
 from patronlens.sources.exports import JobOutput
 from patronlens.sources.tables import SchemaError
 
-_JOB_MODULES = (
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a job module is a job."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(
     ingest,
     quality,
     exploration,
@@ -45,14 +57,6 @@ _JOB_MODULES = (
     feeds,
 )
 
-# Every public function of a job module is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
