@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
 from patronlens.llm.bpe.codec import BpeCodec
-from patronlens.llm.jobs import SOURCE_WEIGHTS, default_tokenizer_file
+from patronlens.llm.jobs import SOURCE_WEIGHTS
 from patronlens.llm.language.identifier import LanguageIdentifier
 from patronlens.llm.lines.dedup import drop_common_lines
 from patronlens.llm.minhash.dedup import drop_near_duplicates
@@ -42,7 +42,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's token ``ids`` and ``n_tokens``. ``text`` is what those ids decode to, so null becomes empty."""
-    coded = BpeCodec.compile(docs, default_tokenizer_file()).round_trip(docs.select(*DOCUMENTS))
+    coded = BpeCodec.compile(docs).round_trip(docs.select(*DOCUMENTS))
     return coded.withColumns({"text": F.col("decoded"), "n_tokens": F.size("ids").cast("long")}).drop("decoded")
 
 

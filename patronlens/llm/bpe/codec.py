@@ -1,5 +1,6 @@
 """Encoding documents to token ids and back."""
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -22,6 +23,13 @@ from patronlens.sources.files import Files
 _SLICE_BYTES = 4 << 20
 
 
+def default_tokenizer_file() -> str:
+    """The 50,000-token byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError("Name a tokenizer file, or set TOKENIZER_DIR to the folder of byte_bpe_50k.json.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @dataclass(frozen=True)
 class BpeCodec:
     """Gives the ids that the ``tokenizers`` library gives without added special tokens, truncation or padding.
@@ -36,13 +44,13 @@ class BpeCodec:
     lexicon_file: str
 
     @classmethod
-    def compile(cls, docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100_000) -> Self:
+    def compile(cls, docs: DataFrame, tokenizer_file: str | None = None, lexicon_words: int = 100_000) -> Self:
         """Count the words of all ``docs`` and compile the ``lexicon_words`` most frequent ones that repeat.
 
         ``tokenizer_file`` is read where the application runs. The codec lasts as long as that application.
         """
         spark = docs.sparkSession
-        vocabulary = Vocabulary.load(tokenizer_file)
+        vocabulary = Vocabulary.load(tokenizer_file or default_tokenizer_file())
         splitter = WordSplitter(vocabulary.added)
         counts = word_counts(docs, splitter).where(f"occurrences > 1 AND octet_length(word) <= {SHORT_WORD_BYTES}")
         frequent = counts.orderBy(F.desc("occurrences"), "word").limit(lexicon_words)

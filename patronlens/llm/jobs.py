@@ -1,7 +1,5 @@
 """Jobs that apply one corpus operator to a data folder and report on every document or page."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +26,6 @@ from patronlens.sources.exports import JobOutput
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def default_tokenizer_file() -> str:
-    """The 50,000-token byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise FileNotFoundError("Name a tokenizer file, or set TOKENIZER_DIR to the folder of byte_bpe_50k.json.")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "doc_id", "text")
 
@@ -119,7 +110,7 @@ def near_duplicates(
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of the text that they decode to."""
     docs = _texts(spark, data_dir)
-    coded = BpeCodec.compile(docs, tokenizer_file or default_tokenizer_file()).round_trip(docs)
+    coded = BpeCodec.compile(docs, tokenizer_file).round_trip(docs)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from patronlens.llm import jobs
 from patronlens.llm.batches import lists_of
-from patronlens.llm.bpe.codec import BpeCodec
+from patronlens.llm.bpe.codec import BpeCodec, default_tokenizer_file
 from patronlens.llm.bpe.splitting import WordSplitter
 from patronlens.llm.bpe.transducer import Transducer, compile_transducer
 from patronlens.llm.bpe.vocabulary import Vocabulary
@@ -20,12 +20,12 @@ from tests.support import by_key, rows_of
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_file(jobs.default_tokenizer_file())
+    return Tokenizer.from_file(default_tokenizer_file())
 
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return Vocabulary.load(jobs.default_tokenizer_file())
+    return Vocabulary.load(default_tokenizer_file())
 
 
 def expected_ids(tokenizer, text):
@@ -93,7 +93,7 @@ def test_words_share_their_suffixes(tmp_path):
 def test_odd_rows_are_encoded_and_decoded(scattered, tokenizer):
     rows = [*odd_documents(), document(1, "one<|endoftext|> two<|endoftext|>")]
     docs = documents_frame(scattered, rows)
-    codec = BpeCodec.compile(docs, jobs.default_tokenizer_file(), lexicon_words=200)
+    codec = BpeCodec.compile(docs, lexicon_words=200)
     coded = rows_of(codec.decode(codec.encode(docs)))
     assert len(coded) == len(rows)
     assert all(row["ids"] == expected_ids(tokenizer, row["text"]) for row in coded)

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from patronlens.execution import materialize
 from patronlens.llm import jobs
+from patronlens.llm.bpe.codec import default_tokenizer_file
 from patronlens.llm.tables import DOCUMENTS
 from tests.llm.support import SYLLABLES, document, documents_frame, edited, odd_documents, prose, words_of, write_corpus
 from tests.support import rows_of
@@ -72,7 +73,7 @@ def test_sources_follow_their_weights(stages):
 
 
 def test_every_drawn_row_is_encoded(stages):
-    tokenizer = Tokenizer.from_file(jobs.default_tokenizer_file())
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
     assert Counter(row["text"] for row in stages["bpe_encoding"]) == Counter(
         row["text"] for row in stages["source_mixing"]
     )
