@@ -20,8 +20,8 @@ from patronlens.llm.tables import DOCUMENTS, read_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not at least half in one of the labelled languages."""
-    return LanguageIdentifier.fit(docs).keep(docs.select(*DOCUMENTS), min_score=0.5)
+    """Drop the texts that are null, have no letter, or are not at least 65% in one of the labelled languages."""
+    return LanguageIdentifier.fit(docs).keep(docs.select(*DOCUMENTS), min_score=0.65)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

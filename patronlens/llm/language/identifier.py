@@ -50,7 +50,7 @@ class LanguageIdentifier:
         identified = docs.withColumn(found, self._column(self._main_languages, "lang_pred string, score double"))
         return identified.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
 
-    def keep(self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None) -> DataFrame:
+    def keep(self, docs: DataFrame, min_score: float = 0.65, languages: Collection[str] | None = None) -> DataFrame:
         """The rows in which one of the wanted ``languages``, by default any that was learned, reaches ``min_score``."""
         wanted = pa.array(list(self.languages if languages is None else languages), pa.string())
 
