@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
+from patronlens.llm.batches import limit_arrow_batches
 from patronlens.llm.bpe.codec import BpeCodec
 from patronlens.llm.jobs import SOURCE_WEIGHTS
 from patronlens.llm.language.identifier import LanguageIdentifier
@@ -21,6 +22,7 @@ from patronlens.llm.tables import DOCUMENTS, read_documents
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not at least 65% in one of the labelled languages."""
+    limit_arrow_batches(spark)
     return LanguageIdentifier.fit(docs).keep(docs.select(*DOCUMENTS), min_score=0.65)
 
 
@@ -32,6 +34,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by 80% of its five-word shingles, and all without words."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENTS), MinHash(shingle_words=5, threshold=0.8))
 
 
@@ -42,6 +45,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's token ``ids`` and ``n_tokens``. ``text`` is what those ids decode to, so null becomes empty."""
+    limit_arrow_batches(spark)
     coded = BpeCodec.compile(docs).round_trip(docs.select(*DOCUMENTS))
     return coded.withColumns({"text": F.col("decoded"), "n_tokens": F.size("ids").cast("long")}).drop("decoded")
 

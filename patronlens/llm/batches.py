@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm.columns import whole_text
@@ -20,10 +20,20 @@ from patronlens.llm.columns import whole_text
 SLICE_BYTES = 2 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONG_SPAN_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have a job's session hand texts to Python about 8 MB at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. Both sides hold several copies of a batch, outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8000000")
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array between texts into slices that exceed ``limit`` bytes by less than their first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

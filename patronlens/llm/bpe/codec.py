@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import fresh_path
+from patronlens.execution import fresh_path, materialize
 from patronlens.functions.sql import unused_name
 from patronlens.llm.batches import lists_of, per_text, sliced, struct_of
 from patronlens.llm.bpe.splitting import WordSplitter
@@ -45,7 +46,7 @@ class BpeCodec:
 
     @classmethod
     def compile(cls, docs: DataFrame, tokenizer_file: str | None = None, lexicon_words: int = 100_000) -> Self:
-        """Count the words of all ``docs`` and compile the ``lexicon_words`` most frequent ones that repeat.
+        """Count the words of all ``docs`` and compile the most frequent ones that repeat, ``lexicon_words`` at most.
 
         ``tokenizer_file`` is read where the application runs. The codec lasts as long as that application.
         """
@@ -53,10 +54,10 @@ class BpeCodec:
         vocabulary = Vocabulary.load(tokenizer_file or default_tokenizer_file())
         splitter = WordSplitter(vocabulary.added)
         counts = word_counts(docs, splitter).where(f"occurrences > 1 AND octet_length(word) <= {SHORT_WORD_BYTES}")
-        frequent = counts.orderBy(F.desc("occurrences"), "word").limit(lexicon_words)
-        words = frequent.toArrow()["word"].combine_chunks().cast(pa.binary())
+        words = _most_frequent(materialize(counts), lexicon_words).toArrow()["word"].combine_chunks().cast(pa.binary())
         path = fresh_path(spark, "lexicon")
         Files(spark).create(path, compile_transducer(dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))))
+        Files(spark).remove_on_exit(path)
         spark.sparkContext.addFile(Files(spark).qualified(path))
         return cls(vocabulary, splitter, path.rpartition("/")[2])
 
@@ -102,3 +103,14 @@ def word_counts(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, occurrences long")
     return partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The words above the lowest count that leaves at most ``limit``.
+
+    Sorting would send ``limit`` words from every task to a single one. The different counts are far fewer.
+    """
+    tally = counts.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(limit + 1).collect()
+    so_far = accumulate(words for _, words in tally)
+    too_rare = next((occurrences for (occurrences, _), words in zip(tally, so_far) if words > limit), 0)
+    return counts.where(F.col("occurrences") > too_rare)

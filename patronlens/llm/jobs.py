@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
+from patronlens.llm.batches import limit_arrow_batches
 from patronlens.llm.bpe.codec import BpeCodec
 from patronlens.llm.html.content import extract_main_text
 from patronlens.llm.language.identifier import LanguageIdentifier
@@ -109,6 +110,7 @@ def near_duplicates(
 
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of the text that they decode to."""
+    limit_arrow_batches(spark)
     docs = _texts(spark, data_dir)
     coded = BpeCodec.compile(docs, tokenizer_file).round_trip(docs)
     return coded.select(
