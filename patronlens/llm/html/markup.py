@@ -49,16 +49,17 @@ _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _DESCRIPTIVE_WORDS = frozenset("category has is no tag with without".split())
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+[0-9]*|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_GENERATED_PART = re.compile("(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 
 Attributes = Mapping[str, str | None]
 
 
 def name_words(attributes: Attributes) -> set[str]:
-    """The lower-cased words of an element's id and class names."""
+    """The lower-cased words of an element's id and class names. Generated parts, such as ``c4ad9``, have none."""
     found = set()
     for name in f"{attributes.get('id') or ''} {attributes.get('class') or ''}".split():
-        words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)]
+        words = [word.lower() for word in _NAME_WORD.findall(_GENERATED_PART.sub("", name))]
         if words and words[0] not in _DESCRIPTIVE_WORDS:
             found.update(words)
     return found

@@ -14,6 +14,7 @@ from patronlens.execution import fresh_path, materialize
 from patronlens.functions.sql import unused_name
 from patronlens.llm.columns import ascii_lower, bind, digest, whole_text
 from patronlens.llm.lines.index import LineIndex
+from patronlens.sources.files import Files
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
@@ -23,10 +24,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
     is indexed in ``batches`` parts, which bounds the size of each shuffle and makes no difference to the result.
     """
     spark = docs.sparkSession
-    index = LineIndex(spark, fresh_path(spark, "line-index"), min_documents)
+    folder = fresh_path(spark, "line-index")
+    index = LineIndex(spark, folder, min_documents)
     hashed = _hash_lines(docs)
     for batch in range(batches):
         index.add(_sightings(hashed.where(F.pmod(F.xxhash64("row_key"), F.lit(batches)) == batch)), batch)
+    Files(spark).remove_on_exit(folder)
     return _strip(docs, hashed, index)
 
 
