@@ -35,7 +35,7 @@ def _spelling(name: str) -> str:
 def _stored_names(stored: Schema, declared: Schema, path: str, typed: bool) -> list[str]:
     """The stored name of each declared column; ``Customer ID`` will do for ``customer_id``."""
     by_spelling = {_spelling(name): name for name in stored}
-    names = [by_spelling.get(_spelling(name)) for name in declared]
+    names = [name if name in stored else by_spelling.get(_spelling(name)) for name in declared]
     problems = []
     for found, (name, kind) in zip(names, declared.items()):
         if found is None:

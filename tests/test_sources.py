@@ -35,6 +35,12 @@ def test_parquet_columns_are_matched_by_spelling_and_widened(spark, tmp_path):
     assert dict(lines.dtypes) == INVOICE_LINES and rows_of(lines) == [line()]
 
 
+def test_a_column_with_the_exact_name_wins_over_one_spelled_alike(spark, tmp_path):
+    stored = arrow_table("invoice_lines", [line()]).append_column("_price", pa.array(["other"]))
+    pq.write_table(stored, tmp_path / "invoice_lines.parquet")
+    assert rows_of(read_table(spark, str(tmp_path), "invoice_lines")) == [line()]
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     stored = arrow_table("invoice_lines", [line()]).set_column(5, "price", pa.array(["5"])).drop_columns("country")
     pq.write_table(stored, tmp_path / "invoice_lines.parquet")
