@@ -40,7 +40,7 @@ LAYOUTS = {
     "<div>{posts}</div><div>{note}</div>",
     "nameless_comments_within": "<div>{links}</div><div>{title}{body}<div><h3>9 answers</h3>{posts}</div></div>",
     "flat": "<div>{links}</div><div>{note}</div>{title}{body}<div>{links}</div><div>{note}</div>",
-    "title_apart": "<div>{links}</div><div class=a>{title}</div><div class=css-4ad9e>{body}</div><div class=c>{note}</div>",
+    "title_apart": "<div>{links}</div><div class=a>{title}</div><div class=css-4ad9e>{body}</div><div>{note}</div>",
     "split": "{links}{title}<div class=x>{first}</div><div class=promo>{note}</div><div class=x>{second}</div>{links}",
     "split_by_teaser": "{title}<div class=x>{first}</div><div class=y>{links}</div><div class=x>{second}</div>{links}",
     "divs": "<div>{links}</div><div>{title}{divs}</div><div class=z>{note}</div>",
