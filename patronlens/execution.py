@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -25,7 +24,8 @@ LOCAL_FOLDER_VARIABLE = "PATRONLENS_LOCAL_DIR"
 _MAX_LOCAL_ROWS = 20_000
 _OBSERVATION_SECONDS = 10
 
-_transient_paths: ContextVar[list[str] | None] = ContextVar("transient_paths", default=None)
+# A thread's local property, which the threads of its side-by-side actions inherit.
+_TRANSIENT_FOLDER = "patronlens.transientFolder"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -57,26 +57,25 @@ def materialize(df: DataFrame) -> DataFrame:
     they need. It is removed when the application ends, or the enclosing :func:`transient_tables` block.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, "intermediate")
+    transient = spark.sparkContext.getLocalProperty(_TRANSIENT_FOLDER)
+    path = f"{transient}/{uuid.uuid4().hex}" if transient else fresh_path(spark, "intermediate")
     df.write.parquet(path)
-    if (transient := _transient_paths.get()) is None:
+    if not transient:
         Files(spark).remove_on_exit(path)
-    else:
-        transient.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def transient_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that are materialized within the block as soon as it ends, such as those of a micro-batch."""
-    paths: list[str] = []
-    token = _transient_paths.set(paths)
+    context, folder = spark.sparkContext, fresh_path(spark, "transient")
+    outer = context.getLocalProperty(_TRANSIENT_FOLDER)
+    context.setLocalProperty(_TRANSIENT_FOLDER, folder)
     try:
         yield
     finally:
-        _transient_paths.reset(token)
-        for path in paths:
-            Files(spark).remove(path)
+        context.setLocalProperty(_TRANSIENT_FOLDER, outer)
+        Files(spark).remove(folder)
 
 
 def materialize_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -139,5 +138,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The actions keep the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -66,7 +66,7 @@ class Files:
             stream.close()
 
     def remove(self, path: str) -> None:
-        """Remove an intermediate table that this application has written."""
+        """Remove intermediate tables that this application has written."""
         system, location = self._resolve(path)
         system.delete(location, True)
 
