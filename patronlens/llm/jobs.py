@@ -16,7 +16,7 @@ from patronlens.llm.privacy.identifiers import KINDS
 from patronlens.llm.privacy.sanitising import mark_personal_data
 from patronlens.llm.quality.cascade import Cascade
 from patronlens.llm.quality.rules import BASE_RULES
-from patronlens.llm.simhash.fingerprints import as_hex, simhash
+from patronlens.llm.simhash.fingerprints import as_hex, fingerprint_texts
 from patronlens.llm.simhash.search import fingerprint_classes
 from patronlens.llm.tables import read_documents, read_pages
 from patronlens.llm.warc.reader import read_warc, resolve_revisits
@@ -33,7 +33,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str, *, radius: int = 3) -> DataFrame:
     """Each document's SimHash fingerprint, the number of others within the radius, and its class."""
-    fingerprints = materialize(_texts(spark, data_dir).select("doc_id", simhash().alias("fingerprint")))
+    fingerprints = materialize(fingerprint_texts(_texts(spark, data_dir)))
     return fingerprint_classes(fingerprints, radius).withColumn("fingerprint", as_hex(F.col("fingerprint")))
 
 

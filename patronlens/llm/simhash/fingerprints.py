@@ -1,32 +1,45 @@
-"""64-bit SimHash fingerprints (Charikar, 2002) as a column expression, so that making them shuffles nothing."""
+"""64-bit SimHash fingerprints (Charikar, 2002)."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.columns import bind, whole_text, words
+from patronlens.functions.sql import quoted
+from patronlens.llm.columns import bind, whole_text
 
 BITS = 64
 
 _MAX_LENGTH = 0xF
-_MAX_WEIGHT = 0xFF
-
-# Votes on four bits are added at once, in the 16-bit lanes of a long. A lane holds the votes of one chunk of terms.
-_LANE_BITS = 16
-_LANE_ONES = 0x0001_0001_0001_0001
-_CHUNK_TERMS = 128
 
 
-def simhash(text: Column | str = "text") -> Column:
-    """The fingerprint of a whole text as a long. Texts that share most of their words differ in few bits.
+def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """For every row, its ``keys`` and the ``fingerprint`` of its whole ``text`` as a long.
 
     The terms are the distinct lower-cased words. Each votes with its weight for the bits that are set in its hash
     and against the others, and a bit is set if its balance is above zero. A term weighs its length, up to 15, times
     ``1 + floor(log2(occurrences))``. That keeps short, frequent words from making all long texts alike, and it
     needs no corpus statistics, so fingerprints of different batches can be compared.
 
-    A text that is null or has no words gets 0.
+    The votes are added up in the task that reads the text, so one row per document is shuffled. A text that is null or
+    has no words gets 0. Keys may be null or repeated, and repeated rows come back as often as they went in.
     """
-    return bind(_weighted_terms(whole_text(text)), lambda terms: _signs(_balances(terms)))
+    text = whole_text()
+    row = F.struct(F.struct(*map(quoted, keys)).alias("keys"), F.xxhash64(text).alias("text_hash"))
+    terms = docs.select(row.alias("row"), _term_runs(text).alias("runs"))
+    votes = terms.select("row", F.posexplode_outer("runs").alias("place", "run")).selectExpr(
+        "row",
+        "place",
+        "xxhash64(run.key) AS hash",
+        f"coalesce((run.key & {_MAX_LENGTH}) * ceil(log2(run.end - run.start + 0.5D)), 0) AS weight",
+    )
+    ayes = [f"sum(weight & shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}))" for bit in range(BITS)]
+    bits = [f"IF(2 * {own} > sum(weight), shiftleft(1L, {bit}), 0L)" for bit, own in enumerate(ayes)]
+    tallied = votes.groupBy("row").agg(
+        F.expr(f"aggregate(array({', '.join(bits)}), 0L, (bits, bit) -> bits | bit) AS fingerprint"),
+        F.expr("count_if(coalesce(place, 0) = 0) AS copies"),
+    )
+    return tallied.withColumn("copy", F.expr("explode(sequence(1, copies))")).select("row.keys.*", "fingerprint")
 
 
 def hamming_distance(first: Column, second: Column) -> Column:
@@ -44,58 +57,24 @@ def as_hex(fingerprint: Column) -> Column:
     return F.format_string("%016x", fingerprint)
 
 
-def _weighted_terms(text: Column) -> Column:
-    """An array of ``(hash, weight)``. A word's key holds its length, and sorting puts equal keys into runs."""
+def _term_runs(text: Column) -> Column:
+    """Sort the words by a ``key`` that holds their hash and length, and give each run's ``start`` and ``end``.
+
+    Splitting at single spaces is much faster than matching words. The empty words that it leaves weigh nothing.
+    """
 
     def key_of(word: Column) -> Column:
         return F.xxhash64(word).bitwiseAND(~_MAX_LENGTH).bitwiseOR(F.least(F.length(word), F.lit(_MAX_LENGTH)))
 
-    def terms_of(keys: Column) -> Column:
-        def term(start: Column, end: Column) -> Column:
-            weight = keys[start].bitwiseAND(_MAX_LENGTH) * F.length(F.bin(end - start))
-            return F.struct(F.xxhash64(keys[start]).alias("hash"), F.least(weight, F.lit(_MAX_WEIGHT)).alias("weight"))
-
-        def terms_between(edges: Column) -> Column:
-            return F.zip_with(F.slice(edges, 1, F.size(edges) - 1), F.slice(edges, 2, F.size(edges) - 1), term)
-
-        def is_edge(at: Column) -> Column:
-            return F.coalesce(F.get(keys, at) != F.get(keys, at - 1), F.lit(True))
-
-        return bind(F.filter(F.sequence(F.lit(0), F.size(keys)), is_edge), terms_between)
-
-    return bind(F.sort_array(F.transform(words(F.lower(text)), key_of)), terms_of)
-
-
-def _balances(terms: Column) -> Column:
-    """For each bit, the weight that votes for it less the weight that votes against it."""
-    zero = F.lit(0).cast("long")
-
-    def lanes_of(chunk: Column) -> Column:
-        def votes(shift: int) -> Column:
-            return F.aggregate(
-                chunk, zero, lambda sum_, term: sum_ + F.shiftright(
-                    term.hash, shift
-                ).bitwiseAND(_LANE_ONES) * term.weight
-            )
-
-        return F.array(*map(votes, range(_LANE_BITS)))
-
-    def add_chunk(balances: Column, first: Column) -> Column:
-        def add(lanes: Column) -> Column:
-            def ayes(bit: Column) -> Column:
-                lane = F.call_function("shiftright", lanes[bit % _LANE_BITS], bit - bit % _LANE_BITS)
-                return lane.bitwiseAND((1 << _LANE_BITS) - 1)
-
-            return F.transform(balances, lambda balance, bit: balance + 2 * ayes(bit))
-
-        return bind(bind(F.slice(terms, first + 1, _CHUNK_TERMS), lanes_of), add)
-
-    all_against = F.array_repeat(F.aggregate(terms, zero, lambda sum_, term: sum_ - term.weight), BITS)
-    return F.aggregate(F.sequence(F.lit(0), F.size(terms), F.lit(_CHUNK_TERMS)), all_against, add_chunk)
-
+    def runs_of(keys: Column) -> Column:
+        def between(edges: Column) -> Column:
+            starts, ends = (F.slice(edges, first, F.size(edges) - 1) for first in (1, 2))
+            return F.arrays_zip(F.array_distinct(keys), starts, ends)
 
-def _signs(balances: Column) -> Column:
-    def append(bits: Column, balance: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR((balance > 0).cast("long"))
+        places = F.sequence(F.lit(0), F.size(keys))
+        return bind(F.filter(places, lambda at: ~F.get(keys, at).eqNullSafe(F.get(keys, at - 1))), between)
 
-    return F.aggregate(F.reverse(balances), F.lit(0).cast("long"), append)
+    words = F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
+    return bind(
+        F.sort_array(F.transform(words, key_of)), runs_of
+    ).cast("array<struct<key: long, start: int, end: int>>")

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from patronlens.execution import local_table
-from patronlens.llm.simhash.fingerprints import as_hex, simhash
+from patronlens.llm.simhash.fingerprints import as_hex, fingerprint_texts
 from patronlens.llm.simhash.search import fingerprint_classes, near_fingerprints
 from tests.llm import support
 from tests.llm.support import bag, document, documents_frame, edited, prose
@@ -46,16 +46,12 @@ def fingerprints():
 
 def test_fingerprints_are_the_weighted_votes_of_whole_texts(spark):
     rng = random.Random(10)
-    long_words = [" ".join(f"{number:020}" for number in range(size) for _ in range(40)) for size in (127, 128, 129)]
-    texts = [prose(rng, 300, "south").title(), *long_words]
+    texts = [prose(rng, 300, "south").title(), " ".join(f"{number % 128:020}" for number in range(5000))]
     docs = documents_frame(spark, [*support.odd_documents(), *map(document, range(9), texts)])
-    found = docs.select("text", as_hex(simhash()).alias("fingerprint"))
-    assert all(row["fingerprint"] == f"{voted(row['text']):016x}" for row in rows_of(found))
-
-
-def test_fingerprinting_needs_no_shuffle_and_no_python(spark):
-    plan = physical_plan(spark.range(1).select(simhash(F.col("id").cast("string"))))
-    assert "Exchange" not in plan and "Python" not in plan
+    found = fingerprint_texts(docs, ["doc_id", "odd.name"]).withColumn("fingerprint", as_hex(F.col("fingerprint")))
+    expected = [row | {"fingerprint": f"{voted(row['text']):016x}"} for row in rows_of(docs)]
+    assert bag(rows_of(found), *found.columns) == bag(expected, *found.columns)
+    assert "Python" not in physical_plan(found)
 
 
 def test_edits_move_a_fingerprint_little_and_other_texts_far():
