@@ -7,24 +7,14 @@ headings and short paragraphs at both ends and leaves out other wordy regions, s
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronlens.llm.batches import per_text
-from patronlens.llm.html.lines import Element, LineParser
-from patronlens.llm.html.markup import HEADINGS
-
-_UNDECLARED_WEIGHT = 0.25
-_HEADLINE_BONUS = 4
-_HEADLINE_REACH = 4
-_MAX_LINK_SHARE = 0.6
-_NAME_CHARS = 60
-_PARTS_OF_A_TEXT = ("section", "table", "details")
-_LISTS_AND_ROWS = ("ul", "ol", "dl", "tr")
+from patronlens.llm.html.lines import LineParser
+from patronlens.llm.html.regions import Page
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -45,8 +35,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser = LineParser()
     parser.feed(_shorten_references(html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
-    page = _Page(parser)
-    ratios = page.ratios()
+    page = Page(parser)
+    # On a logarithmic scale, one huge paragraph does not dwarf the others.
+    ratios = np.log1p(page.chars / np.maximum([line.tags for line in page.lines], 1))
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, sigma)
@@ -74,163 +65,3 @@ def two_means(values: np.ndarray) -> tuple[float, float]:
 def _shorten_references(html: str) -> str:
     """Python refuses to read a number of thousands of digits. Eight are already beyond Unicode."""
     return re.sub("&#([0-9]{9,})", lambda match: "&#" + (match[1].lstrip("0")[:8] or "0"), html)
-
-
-class _Page:
-    """The lines of a page, with the characters of each that could be running text."""
-
-    def __init__(self, parsed: LineParser):
-        self.lines = parsed.lines
-        plain = np.array([len(line.text) - line.link_chars for line in self.lines], float)
-        self._is_furniture = self._find_furniture(parsed.furniture, plain)
-        self._headline = self._find_headline(parsed.title)
-        plain[self._is_furniture] = 0
-        self._chars = plain * self._declared_weights(plain)
-
-    def ratios(self) -> np.ndarray:
-        """Characters per tag, on a logarithmic scale so that one huge paragraph does not dwarf the others."""
-        return np.log1p(self._chars / np.maximum([line.tags for line in self.lines], 1))
-
-    def region(self, is_content: np.ndarray) -> list[int]:
-        """The numbers of the lines of the one region in which most of the content lies."""
-        votes = self._votes(is_content)
-        totals = Counter()
-        for holder, chars in votes.items():
-            totals[self._party(holder)] += chars
-        holder = max(votes, key=lambda holder: (totals[self._party(holder)], votes[holder]))
-        holders = self._run_of_siblings(holder)
-        members = set(holders)
-        first, end = (holder.article or holders[0]).first, (holder.article or holders[-1]).end
-        own = [number for number in range(first, end) if self.lines[number].block.holder in members]
-        start = own[0]
-        if self._headline is not None and self._headline < start:
-            if np.count_nonzero(self._chars[self._headline : start]) <= _HEADLINE_REACH:
-                start = self._headline
-        is_dropped = self._is_furniture.copy()
-        for block in self._other_blocks(holders, min(first, start), end):
-            is_last = block.first > own[-1]
-            is_loose = (is_last or block.end <= start) and not holder.article and block.tag not in _PARTS_OF_A_TEXT
-            if is_loose or self._is_teaser(block) or (is_last and self._is_thread(block)):
-                is_dropped[block.first : block.end] = True
-        return [
-            number for number in range(min(first, start), end) if not (is_dropped[number] or self._is_link_list(number))
-        ]
-
-    def _find_furniture(self, marked: list[Element], plain: np.ndarray) -> np.ndarray:
-        """A marked block is spared if it wraps the page: it has most of the text, and a headline or the main part."""
-        leads = [
-            line.block.tag == "h1" or bool(line.block.main and line.block.main.first == number)
-            for number, line in enumerate(self.lines)
-        ]
-        leads_before, chars_before = np.cumsum([0, *leads]), np.cumsum([0, *plain])
-        depth = np.zeros(len(self.lines) + 1, int)
-        for block in marked:
-            has_most = 2 * (chars_before[block.end] - chars_before[block.first]) > chars_before[-1]
-            is_top = block.tag == "header" or block.end - block.first < 2
-            if is_top or not (has_most and leads_before[block.end] > leads_before[block.first]):
-                depth[block.first] += 1
-                depth[block.end] -= 1
-        return np.cumsum(depth[:-1]) > 0
-
-    def _find_headline(self, title: str) -> int | None:
-        """Of several top-level headings: one in an article, then one that the title repeats, then the longest."""
-
-        def merit(number: int) -> tuple:
-            line = self.lines[number]
-            return bool(line.block.article or line.block.main), line.text in title, len(line.text)
-
-        headings = (number for number, line in enumerate(self.lines) if line.block.tag == "h1")
-        return max((number for number in headings if not self._is_furniture[number]), key=merit, default=None)
-
-    def _declared_weights(self, plain: np.ndarray) -> np.ndarray:
-        """Text outside the declared content counts less, and not at all if that has the headline and a body."""
-        if self._headline is not None:
-            heading = self.lines[self._headline].block
-            declared = heading.article or heading.main
-            if declared and np.count_nonzero(plain[declared.first : declared.end]) > 1:
-                numbers = np.arange(len(plain))
-                return (declared.first <= numbers) & (numbers < declared.end)
-        is_declared = np.array([bool(line.block.article or line.block.main) for line in self.lines], bool)
-        return np.where(is_declared | ~plain[is_declared].any(), 1, _UNDECLARED_WEIGHT)
-
-    def _votes(self, is_content: np.ndarray) -> Counter:
-        """The content characters that each layout block holds directly. Those right below the headline count more."""
-        votes = Counter()
-        for number in np.flatnonzero(is_content):
-            votes[self.lines[number].block.holder] += self._chars[number]
-        if self._headline is not None:
-            below = self._headline + 1 + np.flatnonzero(self._chars[self._headline + 1 :])[:1]
-            for holder in {self.lines[number].block.holder for number in below} & votes.keys():
-                votes[holder] *= _HEADLINE_BONUS
-        return votes
-
-    @staticmethod
-    def _party(holder: Element) -> object:
-        """Like siblings that each wrap a single paragraph vote together."""
-        return (holder.parent, holder.tag, holder.classes) if holder.end - holder.first == 1 else holder
-
-    def _run_of_siblings(self, holder: Element) -> list[Element]:
-        """The winning block and the siblings that continue it, being alike in name or in form."""
-
-        def is_like(block: Element) -> bool:
-            if holder.classes or holder.tag == "section":
-                return (block.parent, block.tag, block.classes) == (holder.parent, holder.tag, holder.classes)
-            return self._party(block) == self._party(holder)
-
-        def adjoin(earlier: Element, later: Element) -> bool:
-            between = range(earlier.end, later.first)
-            return all(not self._chars[at] or self.lines[at].block.holder is later.parent.holder for at in between)
-
-        siblings = list(filter(is_like, dict.fromkeys(line.block.holder for line in self.lines)))
-        low = high = siblings.index(holder)
-        while low > 0 and adjoin(siblings[low - 1], siblings[low]):
-            low -= 1
-        while high + 1 < len(siblings) and adjoin(siblings[high], siblings[high + 1]):
-            high += 1
-        return siblings[low : high + 1]
-
-    def _other_blocks(self, holders: list[Element], number: int, end: int) -> Iterator[Element]:
-        """The outermost layout blocks within a range of lines that neither are nor enclose one of ``holders``."""
-        around = {None}
-        for element in holders:
-            while element not in around:
-                around.add(element)
-                element = element.parent
-        while number < end:
-            block = self.lines[number].block.holder
-            number += 1
-            if block not in around:
-                while block.parent.holder not in around:
-                    block = block.parent.holder
-                yield block
-                number = max(number, block.end)
-
-    def _is_teaser(self, block: Element) -> bool:
-        """Whether a block is mostly links. A linked headline is not."""
-        lines = [line for line in self.lines[block.first : block.end] if line.block.tag != "h1"]
-        return sum(line.link_chars for line in lines) > _MAX_LINK_SHARE * sum(len(line.text) for line in lines)
-
-    def _is_thread(self, block: Element) -> bool:
-        """Whether a block is mostly a row of like posts, each of which opens with a short line such as a name."""
-        posts = defaultdict(list)
-        for number in range(block.first, block.end - 1):
-            post = self.lines[number].block
-            if len(self.lines[number].text) <= _NAME_CHARS and post.tag not in HEADINGS:
-                while post.end - post.first < 2:
-                    post = post.parent
-                if post.first == number and post.tag not in _LISTS_AND_ROWS:
-                    posts[post.parent, post.tag].append(post.end - post.first)
-        return any(len(sizes) > 1 and 2 * sum(sizes) > block.end - block.first for sizes in posts.values())
-
-    def _is_link_list(self, number: int) -> bool:
-        """Whether a line is mostly links, and stands among such lines or outside of any paragraph."""
-
-        def is_links(at: int) -> bool:
-            line = self.lines[at]
-            return not self._is_furniture[at] and line.link_chars > _MAX_LINK_SHARE * len(line.text)
-
-        block = self.lines[number].block
-        if not is_links(number) or block.tag in HEADINGS:
-            return False
-        neighbours = [at for at in (number - 1, number + 1) if block.holder.first <= at < block.holder.end]
-        return block is block.holder or any(map(is_links, neighbours))

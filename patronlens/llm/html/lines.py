@@ -15,8 +15,8 @@ from patronlens.llm.html import markup
 class Element:
     """An element that covers the lines from ``first`` to before ``end``.
 
-    ``holder`` is the nearest layout block, and ``article`` and ``main`` the nearest elements that declare themselves
-    so, each counting the element itself.
+    ``block`` is the nearest block, ``holder`` the nearest layout block, and ``article`` and ``main`` the nearest
+    elements that declare themselves so, each counting the element itself.
     """
 
     tag: str
@@ -25,6 +25,7 @@ class Element:
     holder: "Element | None" = None
     article: "Element | None" = None
     main: "Element | None" = None
+    block: "Element | None" = None
     is_unseen: bool = False
     first: int = 0
     end: int = 0
@@ -44,7 +45,7 @@ class LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         root = Element("")
-        root.holder = root
+        root.holder = root.block = root
         self.lines: list[Line] = []
         self.furniture: list[Element] = []
         self.title = ""
@@ -98,6 +99,7 @@ class LineParser(HTMLParser):
         parent = self._stack[-1]
         element = Element(tag, attributes.get("class") or "", parent, parent.holder, parent.article, parent.main)
         element.first = len(self.lines)
+        element.block = element if tag in markup.BLOCKS else parent.block
         element.is_unseen = parent.is_unseen or tag in markup.UNSEEN
         if tag not in ("html", "body") and (attributes or tag in markup.LAYOUT_BLOCKS):
             self._note_role(element, attributes)
@@ -139,6 +141,6 @@ class LineParser(HTMLParser):
         if self._stack[-1].is_unseen:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._tags, min(self._link_chars, len(text)), self._stack[-1]))
+            self.lines.append(Line(text, self._tags, min(self._link_chars, len(text)), self._stack[-1].block))
             self._tags = 0
         self._pieces, self._link_chars, self._after_break = [], 0, False

@@ -32,12 +32,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), slice_s
     rows, families = _families(docs, minhash, slice_size)
     firsts = families.groupBy("family").agg(F.min("first_id").alias("component_id"))
     labels = lookup_join(families, firsts, ["family"]).select("set_key", "component_id")
-    component_id = F.coalesce("component_id", "doc_id")
-    return lookup_join(rows, labels, ["set_key"], "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(
-            F.col("doc_id")
-        ).alias("kept")
-    )
+    labelled = lookup_join(rows, labels, ["set_key"], "left")
+    grouped = labelled.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
+    return grouped.withColumn("kept", F.expr("component_id <=> doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), slice_size: int = 512) -> DataFrame:
@@ -52,9 +49,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), slice_si
     firsts, measured = materialize_measuring(
         members.groupBy("family").agg(first), repeated="count_if(first.copies > 1)"
     )
-    verdicts = lookup_join(
-        members.select("family", "text_key").distinct(), firsts, ["family"]
-    ).select("text_key", "first")
+    verdicts = lookup_join(members.select("family", "text_key").distinct(), firsts, ["family"]).drop("family")
 
     def copies_kept(found: Column) -> Column:
         is_first = found.first.doc_id.eqNullSafe(F.col("doc_id")) & (found.first.text_key == _text_key())

@@ -89,9 +89,8 @@ def _open_seats(crowd: DataFrame, settled: DataFrame, minhash: MinHash) -> DataF
 def _tiles_of_slice_pairs(seats: DataFrame, slice_size: int) -> DataFrame:
     """Slice a group's loose texts, then its settled ones, and make a tile of each loose slice with each other one."""
     counts = seats.groupBy("hub").agg(
-        _slices(
-            slice_size, ~F.col("settled")
-        ).alias("n_loose"), _slices(slice_size, F.col("settled")).alias("n_settled")
+        _slices(slice_size, ~F.col("settled")).alias("n_loose"),
+        _slices(slice_size, F.col("settled")).alias("n_settled"),
     )
     sliced = lookup_join(seats, counts.where("n_loose > 0"), ["hub"]).selectExpr(
         "*",

@@ -75,6 +75,5 @@ def _term_runs(text: Column) -> Column:
         return bind(F.filter(places, lambda at: ~F.get(keys, at).eqNullSafe(F.get(keys, at - 1))), between)
 
     words = F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
-    return bind(
-        F.sort_array(F.transform(words, key_of)), runs_of
-    ).cast("array<struct<key: long, start: int, end: int>>")
+    runs = bind(F.sort_array(F.transform(words, key_of)), runs_of)
+    return runs.cast("array<struct<key: long, start: int, end: int>>")

@@ -95,9 +95,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     is_revisit = F.col("record_type") == "revisit"
     wanted = records.where(is_revisit).select(F.col("refers_to").alias("record_id")).distinct()
-    originals = records.join(
-        wanted, "record_id", "left_semi"
-    ).select("record_id", *columns).dropDuplicates(["record_id"])
+    originals = records.select("record_id", *columns).join(wanted, "record_id").dropDuplicates(["record_id"])
     return with_lookup(
         records,
         F.col("refers_to"),

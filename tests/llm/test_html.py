@@ -43,6 +43,9 @@ LAYOUTS = {
     "title_apart": "<div>{links}</div><div class=a>{title}</div><div class=css-4ad9e>{body}</div><div>{note}</div>",
     "split": "{links}{title}<div class=x>{first}</div><div class=promo>{note}</div><div class=x>{second}</div>{links}",
     "split_by_teaser": "{title}<div class=x>{first}</div><div class=y>{links}</div><div class=x>{second}</div>{links}",
+    "chunks": "{links}<div>{title}<div class=p>{first}</div><div class=q>{note} <a href=/>Buy</a></div>"
+    "<div class=r>{second}</div></div><div><p>{note}</div>",
+    "wordy_comments": "{links}<div>{title}{body}</div><div><ul>" + "<li>{note} {note}" * 40 + "</ul></div>",
     "divs": "<div>{links}</div><div>{title}{divs}</div><div class=z>{note}</div>",
     "bare_divs": "<div>{links}</div><div>{title}{bare_divs}</div><div>{links}</div><div>{note}</div>",
     "table": "<table><tr><td>{links}<td>{title}{breaks}<td>{links}<tr><td>{note}</table>",
