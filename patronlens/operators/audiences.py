@@ -112,10 +112,8 @@ def measure_response(segmented: DataFrame, updates: DataFrame, campaigns: DataFr
     }
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     everybody = customers.agg(*aggregates).first()
-    members = match_briefs(
-        customers, campaigns, ["monetary", "spend", "bought"]
-    ).groupBy("campaign_id").agg(*aggregates)
-    sides = campaigns.select("campaign_id").join(members, "campaign_id", "left")
+    members = match_briefs(customers, campaigns, ["monetary", "spend", "bought"]).groupBy("campaign_id")
+    sides = campaigns.select("campaign_id").join(members.agg(*aggregates), "campaign_id", "left")
     sides = sides.withColumn("in_audience", F.explode(F.lit([True, False])))
 
     def of_side(name: str) -> Column:
