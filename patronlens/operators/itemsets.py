@@ -33,21 +33,21 @@ def mine_itemsets(
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"The least support must be above 0 and at most 1, got {min_support}.")
-    is_frequent = (F.col("baskets") >= min_baskets) & ratio_at_least(
-        F.col("baskets"), F.col("all_baskets"), min_support
-    )
+    has_support = ratio_at_least(F.col("baskets"), F.col("all_baskets"), min_support)
+    is_frequent = has_support & (F.col("baskets") >= min_baskets)
 
     def families_of(counts: DataFrame) -> Lookup:
         """A family has no more items than the mean basket size over ``min_support``."""
         members = F.expr("collect_list(struct(item, baskets)) AS members")
-        return Lookup.of(counts.where(is_frequent).groupBy("market", "stem", "all_baskets").agg(members))
+        families = counts.where(is_frequent).groupBy("market", "stem", "all_baskets").agg(members)
+        return Lookup.of(families, growing="count_if(size(members) > 1)")
 
     market = f"{quoted(by) if by else repr('')} AS market"
     stored = materialize(baskets.selectExpr(market, "sort_array(products) AS items").dropna())
     candidates = stored.selectExpr("*", "array()::array<string> AS stem", "1L AS baskets")
     totals = stored.groupBy("market").agg(F.count("*").alias("all_baskets"))
     levels = [families_of(_count_items(candidates).join(totals, "market"))]
-    while levels[-1].size and len(levels) < max_size:
+    while levels[-1].measured["growing"] and len(levels) < max_size:
         candidates = _longer_stems(_holdings(candidates, levels[-1]))
         levels.append(families_of(_count_items(candidates, "all_baskets")))
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,16 @@ _MAX_SALTS = 4096
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table and its measured ``size`` in bytes, to be joined to facts in which one key may hold most rows."""
+    """A stored table of measured size, to be joined to facts in which one key may hold most rows."""
 
     table: DataFrame
-    size: int
+    measured: dict[str, Any]
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Lookup":
-        stored, measured = materialize_measuring(df, size="sum(octet_length(to_json(struct(*))))")
-        return cls(stored, measured["size"] or 0)
+    def of(cls, df: DataFrame, **aggregates: str) -> "Lookup":
+        """Store ``df``, and measure its ``bytes`` and any other named SQL aggregates on the way."""
+        size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+        return cls(*materialize_measuring(df, bytes=size, **aggregates))
 
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """The table is broadcast if it fits ``spark.patronlens.broadcastBytes``; otherwise the hot keys are salted.
@@ -34,7 +36,7 @@ class Lookup:
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with ``facts`` on the left.
         """
         limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        if self.size <= limit:
+        if self.measured["bytes"] <= limit:
             return facts.join(F.broadcast(self.table), list(on), how)
         return _salted_join(facts, self.table, list(on), how)
 

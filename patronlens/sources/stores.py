@@ -1,6 +1,7 @@
 """Parquet tables that are updated in parts: a month at a time, or by key."""
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -80,18 +81,25 @@ class KeyedTable:
     Rows are divided into buckets by the first key column and sorted by key. An upsert stores only the rows it is
     given, and repeating it is harmless. When a bucket has more than ``max_parts`` parts, its newest ones are merged;
     an older part joins in only once they have grown as large as it is. So the cost follows the batches, not the table.
-    The number of ``buckets`` is fixed by the first write.
+    The number of ``buckets``, by default the root of the session's shuffle partitions, is fixed by the first write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], max_parts: int = 8, buckets: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        max_parts: int = 8,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.schema = schema
         self.key = list(key)
         self.max_parts = max_parts
-        self.buckets = self._manifest().get("buckets", buckets)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._manifest().get("buckets") or buckets or math.isqrt(partitions)
 
     def versions_in_use(self) -> list[str]:
         """The current version and those that hold current rows, oldest first. The others can be expired."""

@@ -49,7 +49,7 @@ def test_a_basket_of_seventeen_takes_one_pass_per_set_size(spark, monkeypatch):
     baskets = local_table(spark, [([f"item {i}" for i in range(17)],), *[([],)] * 49], "products array<string>")
     sizes = dict(mine_itemsets(baskets).groupBy("item_count").count().collect())
     assert sizes == {size: math.comb(17, size) for size in range(1, 18)}
-    assert len(passes) == 18
+    assert len(passes) == 17
 
 
 def test_recommendations_from_rules_over_several_words_of_products(scattered):
