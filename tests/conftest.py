@@ -1,5 +1,7 @@
 import os
+import random
 import sys
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -67,6 +69,23 @@ def scattered(spark):
         yield session
 
 
+@pytest.fixture
+def forgetful(scattered):
+    """A session whose shuffle output keeps disappearing, as it does with a lost executor."""
+    environment = scattered._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def forget():
+        while not finished.wait(random.uniform(0.2, 2.5)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield scattered
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,8 +1,5 @@
 """Results stay the same when shuffle output keeps disappearing, as it does with a lost executor."""
 
-import random
-import threading
-
 import pytest
 
 from patronlens.plans import exploration, exploration_sql, segmentation, segmentation_sql, value, value_sql
@@ -16,22 +13,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture
-def forgetful(scattered):
-    environment = scattered._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def forget():
-        while not finished.wait(random.uniform(0.2, 2.5)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield scattered
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_ranks_and_counts_survive_recomputed_stages(forgetful, sample, job):
     assert_same_rows(rows_of(job(forgetful, sample.folder)), sample.sql(STATEMENTS[job]))
