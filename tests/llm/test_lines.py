@@ -58,9 +58,9 @@ def test_an_index_counts_across_batches_restarts_and_compactions(spark, tmp_path
         LineIndex(spark, str(tmp_path), min_documents=4)
 
 
-def test_the_job_matches_its_sql(spark, corpus):
+def test_the_job_matches_its_sql_though_shuffle_output_is_lost(forgetful, corpus):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
         expected = connection.sql(jobs_sql.TEXTS_WITHOUT_COMMON_LINES).to_arrow_table().to_pylist()
     assert any(row["n_dropped"] for row in expected)
-    assert_same_rows(rows_of(jobs.common_line_removal(spark, corpus)), expected)
+    assert_same_rows(rows_of(jobs.common_line_removal(forgetful, corpus)), expected)

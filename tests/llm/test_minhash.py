@@ -100,6 +100,6 @@ def test_one_row_of_each_group_stays(spark, rows):
     support.assert_extra_columns_kept(kept)
 
 
-def test_the_job_matches_all_pairs(spark, corpus, corpus_documents):
+def test_the_job_matches_all_pairs_though_shuffle_output_is_lost(forgetful, corpus, corpus_documents):
     expected = all_pairs_groups(corpus_documents, STRICT)
-    assert bag(rows_of(jobs.near_duplicates(spark, corpus)), *COLUMNS) == bag(expected, *COLUMNS)
+    assert bag(rows_of(jobs.near_duplicates(forgetful, corpus)), *COLUMNS) == bag(expected, *COLUMNS)
