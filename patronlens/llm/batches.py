@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.columns import whole_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -55,6 +55,7 @@ def per_text(
         for texts in batches:
             for rows in slices(texts, limit):
                 yield kernel(texts[rows])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 

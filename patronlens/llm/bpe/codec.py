@@ -20,8 +20,8 @@ from patronlens.llm.bpe.vocabulary import SHORT_WORD_BYTES, Vocabulary, interlea
 from patronlens.llm.columns import whole_text
 from patronlens.sources.files import Files
 
-# Each distinct word of a slice is handled once, so larger slices repeat less work.
-_SLICE_BYTES = 4 << 20
+# Each distinct word of a slice is passed on once, so larger slices make fewer rows.
+_COUNTING_BYTES = 2 << 20
 
 
 def default_tokenizer_file() -> str:
@@ -63,7 +63,7 @@ class BpeCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``ids``, the token ids of the whole ``text``."""
-        return docs.withColumn("ids", per_text(self._encode, "array<int>", limit=_SLICE_BYTES))
+        return docs.withColumn("ids", per_text(self._encode, "array<int>"))
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``ids``, special tokens included. See :meth:`Vocabulary.decode`."""
@@ -81,7 +81,7 @@ class BpeCodec:
             return struct_of(ids=ids, decoded=self.vocabulary.decode(ids))
 
         both = unused_name("round_trip", docs.columns)
-        coded = docs.withColumn(both, per_text(there_and_back, "ids array<int>, decoded string", limit=_SLICE_BYTES))
+        coded = docs.withColumn(both, per_text(there_and_back, "ids array<int>, decoded string"))
         return coded.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
@@ -97,7 +97,7 @@ def word_counts(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
     """Each ``word`` of the texts with its ``occurrences``. Tasks pass on counts, never single words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, 2 * _SLICE_BYTES):
+        for batch in sliced(batches, _COUNTING_BYTES):
             words, counts = splitter.split(batch["text"])[0].value_counts().flatten()
             yield pa.record_batch({"word": words.cast(pa.string()), "occurrences": counts})
 

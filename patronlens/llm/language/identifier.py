@@ -19,7 +19,7 @@ from patronlens.llm.language.training import Training
 UNDETERMINED = "und"
 
 # A task's working arrays grow with the bytes of a slice times the number of languages.
-_SLICE_BYTES_BY_LANGUAGES = 8 << 20
+_SLICE_BYTES_BY_LANGUAGES = 4 << 20
 
 
 @dataclass(frozen=True)
