@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, materialize_measuring
-from patronlens.llm.batches import Packed, bounds_of, lists_of, sliced
+from patronlens.execution import materialize
+from patronlens.llm.batches import Packed, bounds_of, lists_of, owners_of, sliced
 from patronlens.llm.privacy.identifiers import TELLTALES, Span, entity_of, find_identifiers
-from patronlens.llm.privacy.terms import TermFilter, Terms, stems_of, terms_near
+from patronlens.llm.privacy.terms import Terms, stems_of, terms_near
 from patronlens.operators.joins import lookup_join
 
 PROTECTED_KIND = "protected"
@@ -96,10 +96,10 @@ def disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     pairs = near.groupBy("entity", "term").agg(
         F.count("*").alias("together"), F.count_distinct("context").alias("support")
     )
-    pairs, measured = materialize_measuring(pairs.where(F.col("support") >= policy.min_support), pairs="count(*)")
+    pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
     entities = mentions.groupBy("entity").agg(F.count_distinct("context").alias("contexts"))
     counted = lookup_join(pairs, entities.where(F.col("contexts") >= policy.min_support), ["entity"])
-    counted = lookup_join(counted, _document_counts(texts, TermFilter.of(pairs, measured["pairs"])), ["term"])
+    counted = lookup_join(counted, _document_counts(texts).join(pairs.select("term").distinct(), "term"), ["term"])
 
     information = -F.log2(F.col("contexts") / max(texts.count(), 1))
     pmi = F.log2(F.expr("support / (support + greatest(documents - together, 0))")) + information
@@ -108,17 +108,14 @@ def disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     )
 
 
-def _document_counts(texts: DataFrame, wanted: TermFilter) -> DataFrame:
-    """For each wanted ``term`` or stem, the number of ``documents`` in the whole corpus that have it."""
+def _document_counts(texts: DataFrame) -> DataFrame:
+    """For every ``term`` and stem of the corpus, the number of ``documents`` that have it."""
 
     def tally(terms: Terms, names: pa.Array) -> pa.RecordBatch:
         numbered = names.dictionary_encode()
-        numbers, size = numbered.indices.to_numpy(), max(len(numbered.dictionary), 1)
-        places, owners = terms.occurrences(wanted.passes(numbered.dictionary)[numbers])
-        once_per_text = pc.unique(owners * size + numbers[terms.ids[places]]).to_numpy()
-        counts = np.bincount(once_per_text % size)
-        found = np.flatnonzero(counts)
-        return pa.record_batch({"term": numbered.dictionary.take(found), "documents": counts[found]})
+        size = max(len(numbered.dictionary), 1)
+        once_per_text = pc.unique(owners_of(terms.spans.bounds) * size + numbered.indices.to_numpy()[terms.ids])
+        return pa.record_batch({"term": numbered.dictionary, "documents": np.bincount(once_per_text.to_numpy() % size)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
