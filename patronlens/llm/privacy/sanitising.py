@@ -75,7 +75,10 @@ def _replacements(revealing: DataFrame) -> DataFrame:
 
 
 def _term_spans(texts: DataFrame, replacements: DataFrame, policy: Policy) -> DataFrame:
-    """Where the revealing terms occur. Tasks report what passes a filter, and a join keeps the true hits."""
+    """Where the revealing terms occur. Tasks report what passes a filter, and a join keeps the true hits.
+
+    The copies of a text report equal hits, which no salt could tell apart, so they are merged before the join.
+    """
     replacements, measured = materialize_measuring(replacements, terms="count(*)")
     wanted = TermFilter.of(replacements, measured["terms"])
 
@@ -96,7 +99,7 @@ def _term_spans(texts: DataFrame, replacements: DataFrame, policy: Policy) -> Da
             hits = {"text_key": batch["text_key"].take(owners), "term": terms.distinct.take(terms.ids[places])}
             yield pa.record_batch({**hits, "start": starts, "end": ends}).filter(is_free)
 
-    hits = materialize(texts.mapInArrow(find, "text_key binary, term string, start long, end long"))
+    hits = materialize(texts.mapInArrow(find, "text_key binary, term string, start long, end long").distinct())
     return lookup_join(hits, replacements, ["term"]).withColumn("kind", F.lit(TERM_KIND)).drop("term")
 
 
