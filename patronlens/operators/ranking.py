@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
 
 Order = Sequence[Column | str]
 
+_WORKING_COLUMNS = ("_slice", "_row", "_run", "_shift", "_size")
+
 
 def rank_first(
     df: DataFrame,
@@ -26,8 +28,20 @@ def rank_first(
     rows of every slice then tells how far its numbers have to be shifted.
     """
     sliced = _sorted_slices(df, [*by, *order])
-    runs = sliced.groupBy("_slice", *by).agg(F.count("*").alias("amount"), F.max("_row").alias("last"))
-    return _shifted(sliced, runs, by, F.col("_row"), position, size)
+    return _shifted(sliced, _row_runs(sliced, by), by, F.col("_row"), position, size)
+
+
+def in_rank_order(df: DataFrame, order: Order, position: str = "position") -> DataFrame:
+    """Number all rows like :func:`rank_first`, and deliver them in that order.
+
+    The stored slices have no read order. Sending each back to the partition of its own number restores it,
+    without the pass in which a second range sort would sample its bounds.
+    """
+    sliced = _sorted_slices(df, order)
+    runs = _row_runs(sliced).collect()
+    slices = max((run["_slice"] for run in runs), default=0) + 1
+    ranked = _shift_slices(sliced, runs).withColumn(position, F.col("_row") + F.col("_shift"))
+    return ranked.repartitionById(slices, "_slice").sortWithinPartitions(position).drop(*_WORKING_COLUMNS)
 
 
 def running_total(
@@ -46,19 +60,23 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     return materialize(df.orderBy(*order).withColumns(numbering))
 
 
+def _row_runs(sliced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return sliced.groupBy("_slice", *by).agg(F.count("*").alias("amount"), F.max("_row").alias("last"))
+
+
 def _shifted(
     sliced: DataFrame, runs: DataFrame, by: Sequence[str], within_slice: Column, name: str, size: str | None
 ) -> DataFrame:
     """Shift numbers so that the ``last`` of each run equals the ``amount`` of its group's runs up to there."""
-    shifted = _shift_groups(sliced, runs, by) if by else _shift_slices(sliced, runs)
+    shifted = _shift_groups(sliced, runs, by) if by else _shift_slices(sliced, runs.collect())
     added = {name: within_slice + F.col("_shift")} | ({size: F.col("_size")} if size else {})
-    return shifted.withColumns(added).drop("_slice", "_row", "_run", "_shift", "_size")
+    return shifted.withColumns(added).drop(*_WORKING_COLUMNS)
 
 
-def _shift_slices(sliced: DataFrame, runs: DataFrame) -> DataFrame:
+def _shift_slices(sliced: DataFrame, runs: Sequence[Row]) -> DataFrame:
     """Without groups there is one run per shuffle partition, so the shifts fit into an array literal."""
     shifts, total = {}, 0
-    for index, amount, last in sorted(runs.collect()):
+    for index, amount, last in sorted(runs):
         total += amount
         shifts[index] = total - last
     listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))

@@ -8,7 +8,7 @@ from patronlens.execution import concurrently, union_all
 from patronlens.functions.money import exact_amount, round_money
 from patronlens.operators import profiling, rfm, sketches, summaries
 from patronlens.operators.cleaning import booked_lines, drop_missing, line_total, nan_to_null, paid_lines, with_outcome
-from patronlens.operators.ranking import head_tail, largest_first, rank_first, top_k
+from patronlens.operators.ranking import head_tail, in_rank_order, largest_first, top_k
 from patronlens.operators.returns import match_returns
 from patronlens.operators.snapshot import omnichannel_totals
 from patronlens.operators.value import historical_value
@@ -108,7 +108,7 @@ def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every invoice and rank them all, the largest first."""
     totals = summaries.total_invoices(read_table(spark, data_dir, "invoice_lines"))
-    return rank_first(totals, largest_first("total_price", ["invoice"]), position="place").orderBy("place")
+    return in_rank_order(totals, largest_first("total_price", ["invoice"]), position="place")
 
 
 def top_invoice_lines(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from patronlens.operators.accounts import account_purchases, account_segments, a
 from patronlens.operators.cleaning import filter_values
 from patronlens.operators.cohorts import follow_cohorts
 from patronlens.operators.joins import attach_scores
-from patronlens.operators.ranking import largest_first, rank_first
+from patronlens.operators.ranking import in_rank_order, largest_first
 from patronlens.operators.value import customer_totals, historical_value, repeat_rates
 from patronlens.plans.stored_models import load_purchase_model
 from patronlens.sources.exports import JobOutput
@@ -76,10 +76,7 @@ def win_back_list(
         "customer_id", "segment AS tier", "cltv", "total_price"
     )
     customers = attach_scores(slipping.join(valuable, "customer_id"), lifetimes.select("customer_id", alive))
-    calls = (
-        rank_first(customers, largest_first("total_price", ["customer_id"]), position="place")
-        .select("customer_id", "segment", "tier", "recency", "cltv", "probability_alive", "place")
-        .orderBy("place")
-    )
+    ranked = in_rank_order(customers, largest_first("total_price", ["customer_id"]), position="place")
+    calls = ranked.select("customer_id", "segment", "tier", "recency", "cltv", "probability_alive", "place")
     JobOutput(spark, output_dir).csv("win_back_list", calls)
     return calls

@@ -127,3 +127,12 @@ def test_running_totals_agree_with_pandas_overall_and_per_group(scattered, skewe
     assert column(ranking.running_total(df, "ties", ["id"]), "total") == skewed.ties.cumsum().tolist()
     per_group = skewed.groupby("g", dropna=False).ties.cumsum()
     assert column(ranking.running_total(df, "ties", ["id"], ["g"]), "total") == per_group.tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_rows_come_in_rank_order_without_a_second_range_sort(scattered, size):
+    rows = scattered.range(size).selectExpr("id", "if(id % 3 = 0, 50, id % 101) AS v")
+    ranked = ranking.in_rank_order(rows, ranking.largest_first("v", ["id"]))
+    expected = sorted(rows.collect(), key=lambda row: (-row.v, row.id))
+    assert ranked.collect() == [(*row, place) for place, row in enumerate(expected, 1)]
+    assert "rangepartitioning" not in physical_plan(ranked)
