@@ -2,10 +2,10 @@
 
 Knowing that a document is about an entity is worth ``IC = -log P(entity)``. A term gives away
 ``PMI = log(P(entity | term) / P(entity))`` of that, and its *disclosure* is the share ``PMI / IC``: 1 for a term that
-occurs only near the entity, and 0 or less for one that says nothing about it.
+occurs only in documents with the entity, and 0 or less for one that says nothing about it.
 """
 
-import hashlib
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,21 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize
-from patronlens.llm.batches import Packed, bounds_of, lists_of, owners_of, sliced
+from patronlens.execution import materialize, materialize_measuring
+from patronlens.llm.batches import Packed, Spans, lists_of, sliced, sums_within
 from patronlens.llm.privacy.identifiers import TELLTALES, Span, entity_of, find_identifiers
-from patronlens.llm.privacy.terms import Terms, stems_of, terms_near
-from patronlens.operators.joins import lookup_join
+from patronlens.llm.privacy.terms import Terms, stems_of
+from patronlens.operators.joins import Lookup, lookup_join
 
 PROTECTED_KIND = "protected"
 
+_COMMON_SHARE = 2.0**-20
 _MENTIONS = (
     "text_key binary, entity string, spans array<struct<kind: string, start: long, end: long>>, "
-    "context binary, terms array<string>, stems array<string>"
+    "context long, terms array<string>, stems array<string>"
 )
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -37,15 +37,15 @@ class Policy:
     """What is protected, and how much a term may reveal about it.
 
     Every identifier found is a protected entity, and so is each of the ``protected`` words or phrases, in any case.
-    A term co-occurs with an entity if it is within ``reach`` characters of it. It is revealing if its disclosure is at
-    least ``max_disclosure`` and it co-occurs in at least ``min_support`` different contexts. Copies of a context
-    count once, or every rare word of a much-copied page would seem to be proof of the address on that page.
+    A term co-occurs with an entity if a document has both, however far apart. It is revealing if its disclosure is at
+    least ``max_disclosure`` and it co-occurs in at least ``min_support`` different contexts. A context is the set of
+    all terms of a document. Copies of a context count once, or every rare word of a much-copied page would seem to be
+    proof of the address on that page.
     """
 
     protected: tuple[str, ...] = ()
     max_disclosure: float = 0.95
     min_support: int = 2
-    reach: int = 200
 
     def spans_in(self, text: str) -> list[Span]:
         spans = list(find_identifiers(text))
@@ -58,7 +58,8 @@ class Policy:
 def find_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     """A stored table with a row for each row of ``text_key, text`` and each ``entity`` that it mentions.
 
-    It has the entity's ``spans``, the ``terms`` around them with their ``stems``, and a hash of that ``context``.
+    It has the entity's ``spans`` and a hash of the ``context``. The row of a text's first entity also has all
+    ``terms`` and ``stems`` of the text.
     """
 
     def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -66,56 +67,93 @@ def find_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         telltales = np.flatnonzero(packed.classes(TELLTALES.__contains__).view(bool))
         return batch if policy.protected else batch.filter(np.diff(np.searchsorted(telltales, packed.bounds)) > 0)
 
-    def mentions_in(key: bytes, text: str) -> Iterator[tuple]:
+    def mentions_in(row: int, text: str) -> Iterator[tuple]:
         by_entity = defaultdict(list)
         for span in policy.spans_in(text):
             by_entity[entity_of(text, span)].append(span)
-        for entity, spans in by_entity.items():
-            terms = sorted({term for _, start, end in spans for term in terms_near(text, start, end, policy.reach)})
-            yield key, entity, spans, hashlib.blake2b(" ".join(terms).encode(), digest_size=8).digest(), terms
+        return ((row, entity, spans) for entity, spans in by_entity.items())
+
+    def contexts_of(texts: pa.Array, owners: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+        terms = Terms(texts)
+        names, ids, bounds = terms.once_per_text(terms.distinct)
+        stems, stem_ids, stem_bounds = terms.once_per_text(stems_of(terms.distinct))
+        firsts = pa.array(owners, mask=np.diff(owners, prepend=-1) == 0)
+        return {
+            "context": sums_within(Spans.whole(names).hashes().view(np.int64)[ids], bounds)[owners],
+            "terms": lists_of(names.take(ids), bounds).take(firsts),
+            "stems": lists_of(stems.take(stem_ids), stem_bounds).take(firsts),
+        }
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(suspects, sliced(batches)):
-            if found := [mention for row in batch.to_pylist() for mention in mentions_in(row["text_key"], row["text"])]:
-                keys, entities, spans, contexts, written = zip(*found)
-                terms = pc.utf8_lower(pa.array([term for terms in written for term in terms], pa.string()))
-                bounds = bounds_of([len(terms) for terms in written])
-                columns = {"text_key": keys, "entity": entities, "spans": pa.array(spans, _SPANS), "context": contexts}
-                columns |= {"terms": lists_of(terms, bounds), "stems": lists_of(stems_of(terms), bounds)}
-                yield pa.record_batch(columns)
+            if found := [mention for row in enumerate(batch["text"].to_pylist()) for mention in mentions_in(*row)]:
+                rows, entities, spans = map(list, zip(*found))
+                mentioning, owners = np.unique(rows, return_inverse=True)
+                keys = batch["text_key"].take(rows)
+                columns = {"text_key": keys, "entity": entities, "spans": pa.array(spans, _SPANS)}
+                yield pa.record_batch(columns | contexts_of(batch["text"].take(mentioning), owners))
 
     return materialize(texts.select("text_key", "text").mapInArrow(find, _MENTIONS))
 
 
-def disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """``entity, term, support, pmi, disclosure`` for each term or stem with enough support near an entity.
+def co_occurrences(texts: DataFrame, mentions: DataFrame, least: float = -math.inf) -> DataFrame:
+    """A row for each ``entity``, different text that mentions it, and ``term`` or stem anywhere in that text.
 
-    Pairs arise only within a mention's reach, so their number follows the mentions, not the square of anything.
+    Only terms that are in too many documents to reach a disclosure of ``least``, even if all of the entity's documents
+    had them, are left out. Entities that are in the very same texts score alike, so the first stands for them all,
+    and a long list of addresses is not paired with each of its words.
     """
-    near = mentions.select("entity", "context", F.explode(F.array_union("terms", "stems")).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("context").alias("support")
+    places = materialize(mentions.groupBy("entity", "text_key", "context").agg(F.count("*").alias("copies")))
+    entities = places.groupBy("entity").agg(
+        F.sum("copies").alias("rows"),
+        F.count_distinct("context").alias("contexts"),
+        F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2)]).alias("texts_hash"),
     )
-    pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("context").alias("contexts"))
-    counted = lookup_join(pairs, entities.where(F.col("contexts") >= policy.min_support), ["entity"])
-    counted = lookup_join(counted, _document_counts(texts).join(pairs.select("term").distinct(), "term"), ["term"])
+    entities = entities.groupBy("texts_hash", "rows", "contexts").agg(F.min("entity").alias("entity"))
 
+    # A disclosure of ``least`` takes P(entity | term) >= 2 ** ((least - 1) * IC). The half is room for rounding.
     information = -F.log2(F.col("contexts") / max(texts.count(), 1))
-    pmi = F.log2(F.expr("support / (support + greatest(documents - together, 0))")) + information
+    most = F.col("rows") + F.col("contexts") * (F.pow(2.0, (1 - least) * information) - 1) + 0.5
+    entities = entities.select("entity", information.alias("information"), most.alias("most_documents"))
+    bounded = Lookup.of(entities, most="coalesce(max(most_documents), 0)")
+
+    terms = mentions.where(F.col("terms").isNotNull()).select("text_key", F.concat("terms", "stems").alias("terms"))
+    terms = terms.dropDuplicates(["text_key"]).select("text_key", F.explode("terms").alias("term"))
+    rare = _with_counts(terms, _document_counts(texts), bounded.measured["most"])
+    pairs = rare.join(bounded.join(places, ["entity"]), "text_key").where("documents <= most_documents")
+    return pairs.drop("most_documents")
+
+
+def disclosures(pairs: DataFrame) -> DataFrame:
+    """``entity, term, support, pmi, disclosure`` for each entity and term of some :func:`co_occurrences`."""
+    counted = pairs.groupBy("entity", "term", "information", "documents").agg(
+        F.sum("copies").alias("together"), F.count_distinct("context").alias("support")
+    )
+    pmi = F.log2(F.expr("support / (support + documents - together)")) + F.col("information")
     return counted.select(
-        "entity", "term", "support", pmi.alias("pmi"), F.try_divide(pmi, information).alias("disclosure")
+        "entity", "term", "support", pmi.alias("pmi"), F.try_divide(pmi, "information").alias("disclosure")
     )
 
 
+def _with_counts(terms: DataFrame, counts: DataFrame, most: float) -> DataFrame:
+    """The rows whose ``term`` is in at most ``most`` documents, with that number of ``documents``.
+
+    The few common terms hold most rows and are looked up first, so that only the others meet the whole vocabulary.
+    """
+    counts, measured = materialize_measuring(counts, total="coalesce(sum(documents), 0)")
+    is_common, is_within = F.col("documents") > measured["total"] * _COMMON_SHARE, F.col("documents") <= most
+    terms = lookup_join(terms, counts.where(is_common), ["term"], "left")
+    terms = materialize(terms.where(is_within | F.isnull("documents")))
+    others = terms.where(F.isnull("documents")).drop("documents")
+    return terms.where(is_within).unionByName(others.join(counts.where(is_within & ~is_common).hint("merge"), "term"))
+
+
 def _document_counts(texts: DataFrame) -> DataFrame:
     """For every ``term`` and stem of the corpus, the number of ``documents`` that have it."""
 
     def tally(terms: Terms, names: pa.Array) -> pa.RecordBatch:
-        numbered = names.dictionary_encode()
-        size = max(len(numbered.dictionary), 1)
-        once_per_text = pc.unique(owners_of(terms.spans.bounds) * size + numbered.indices.to_numpy()[terms.ids])
-        return pa.record_batch({"term": numbered.dictionary, "documents": np.bincount(once_per_text.to_numpy() % size)})
+        different, ids, _ = terms.once_per_text(names)
+        return pa.record_batch({"term": different, "documents": np.bincount(ids)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):

@@ -15,7 +15,7 @@ from patronlens.execution import materialize, materialize_measuring
 from patronlens.llm.batches import sliced
 from patronlens.llm.columns import digest, whole_text
 from patronlens.llm.frames import with_lookup
-from patronlens.llm.privacy.disclosure import PROTECTED_KIND, Policy, disclosures, find_mentions
+from patronlens.llm.privacy.disclosure import PROTECTED_KIND, Policy, co_occurrences, disclosures, find_mentions
 from patronlens.llm.privacy.identifiers import KINDS
 from patronlens.llm.privacy.terms import STEM_CHARS, STEM_MARK, TermFilter, Terms
 from patronlens.operators.joins import lookup_join
@@ -38,7 +38,9 @@ def mark_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = find_mentions(texts, policy)
     direct = mentions.select("text_key", F.inline("spans"))
     direct = direct.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    revealing = disclosures(texts, mentions, policy).where(F.col("disclosure") >= policy.max_disclosure)
+    pairs = co_occurrences(texts, mentions, policy.max_disclosure)
+    revealing = disclosures(pairs).where(F.col("disclosure") >= policy.max_disclosure)
+    revealing = revealing.where(F.col("support") >= policy.min_support)
     spans = direct.unionByName(_term_spans(texts, _replacements(revealing), policy)).distinct()
 
     order = F.array_position(F.array(*map(F.lit, _KIND_ORDER)), F.col("kind"))

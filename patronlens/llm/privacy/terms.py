@@ -1,6 +1,5 @@
 """The terms of texts, and a filter of fixed size with which tasks skip the terms that nobody asks about."""
 
-import re
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,22 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.batches import Packed, Spans
+from patronlens.llm.batches import Packed, Spans, owners_of
 
 STEM_CHARS = 3
 STEM_MARK = "*"
 
-_TERM = re.compile(r"[^\W_]+")
 _MAX_FILTER_BLOCKS = 1 << 21
 
 
-def terms_near(text: str, start: int, end: int, reach: int) -> list[str]:
-    """The terms, as written, that lie wholly within ``reach`` characters of a stretch of the text, or in it."""
-    low, high = start - reach, end + reach
-    found = _TERM.finditer(text, max(low - 1, 0), high + 1)
-    return [match[0] for match in found if low <= match.start() and match.end() <= high]
-
-
 def stems_of(terms: pa.Array) -> pa.Array:
     """The generalisation of each term: its first characters and a mark, which no term has."""
     return pc.utf8_replace_slice(terms, STEM_CHARS, 1 << 31, STEM_MARK)
@@ -47,6 +38,14 @@ class Terms:
         places = np.flatnonzero(chosen[self.ids])
         return places, np.searchsorted(self.spans.bounds, places, "right") - 1
 
+    def once_per_text(self, names: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Given a name for each distinct term: the different names, and each text's set of them as ids and bounds."""
+        numbered = names.dictionary_encode()
+        size = max(len(numbered.dictionary), 1)
+        pairs = pc.unique(owners_of(self.spans.bounds) * size + numbered.indices.to_numpy()[self.ids])
+        owners, ids = np.divmod(pairs.to_numpy(), size)
+        return numbered.dictionary, ids, np.searchsorted(owners, np.arange(len(self.spans.bounds)))
+
 
 @dataclass(frozen=True)
 class TermFilter:

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 import pytest
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from patronlens.llm import jobs
 from patronlens.llm.columns import whole_text
-from patronlens.llm.privacy.disclosure import Policy, disclosures, find_mentions
+from patronlens.llm.privacy.disclosure import Policy, co_occurrences, disclosures, find_mentions
 from patronlens.llm.privacy.identifiers import find_identifiers
 from patronlens.llm.privacy.sanitising import sanitise
-from tests.llm.support import assert_extra_columns_kept, document, documents_frame, odd_documents
+from tests.llm.support import assert_extra_columns_kept, document, documents_frame, odd_documents, prose
 from tests.support import by_key, rows_of
 
 CARD = "4111 1111-1111 1111"
@@ -71,17 +72,60 @@ def docs(spark):
     return documents_frame(spark, [*map(document, range(len(texts)), texts), *odd_documents()])
 
 
-def test_disclosure_is_the_share_of_information_that_a_term_gives_away(docs):
+def scores_of(docs, **bound):
     texts = docs.select(F.unhex(F.md5(whole_text())).alias("text_key"), whole_text().alias("text"))
-    found = {
-        (row["entity"], row["term"]): row for row in rows_of(disclosures(texts, find_mentions(texts, POLICY), POLICY))
-    }
+    scored = disclosures(co_occurrences(texts, find_mentions(texts, POLICY), **bound))
+    return {(row["entity"], row["term"]): row for row in rows_of(scored)}
+
+
+def frame_of(spark, texts):
+    return documents_frame(spark, list(map(document, range(len(texts)), texts)))
+
+
+def sanitised(spark, texts):
+    found = by_key(rows_of(sanitise(frame_of(spark, texts))), "doc_id")
+    return [found[number]["text"] for number in range(len(texts))]
+
+
+def test_a_name_is_found_however_far_it_is_from_the_address(spark):
+    filler = "and so on " * 500
+    letters = [f"Zorvath {verb} {filler}zq@example.com" for verb in ("asks", "writes", "agrees")]
+    clean = [f"Nobody asks writes agrees {filler}"] * 20
+    expected = [text.replace("Zorvath", "[REMOVED]").replace("zq@example.com", "[EMAIL]") for text in letters]
+    assert sanitised(spark, letters + clean) == expected + clean
+
+
+def test_the_bound_on_document_counts_loses_no_revealing_term(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 80) + (f" u{rng.randrange(8)}@example.com" if number < 30 else "") for number in range(150)]
+    texts += texts[:3] * 4
+    words = [set(re.findall("[a-z0-9]+", text)) for text in texts]
+    terms = [frozenset(own | {word[:3] + "*" for word in own}) for own in words]
+    expected = {}
+    for address in set(re.findall(r"u.@example\.com", " ".join(texts))):
+        contexts = {own for text, own in zip(texts, terms) if address in text}
+        for term in frozenset.union(*contexts):
+            support = sum(term in own for own in contexts)
+            others = sum(term in own for text, own in zip(texts, terms) if address not in text)
+            expected[f"email:{address}", term] = 1 - math.log(support / (support + others), len(contexts) / len(texts))
+    found = {pair: row["disclosure"] for pair, row in scores_of(frame_of(spark, texts), least=0.7).items()}
+    assert set() < {pair for pair, score in expected.items() if score >= 0.7} <= set(found) < set(expected)
+    assert found == pytest.approx({pair: expected[pair] for pair in found})
+
+
+def test_a_list_of_addresses_is_not_paired_with_each_of_its_words(spark):
+    listing = " ".join(f"u{number}@example.com" for number in range(300))
+    assert 300 < len(scores_of(frame_of(spark, [listing, "other"]))) < 1000
+
+
+def test_disclosure_is_the_share_of_information_that_a_term_gives_away(docs):
+    found = scores_of(docs)
     name, total = found["email:z.k@example.com", "zorvath"], docs.count()
     assert name["support"] == 3 and name["pmi"] == pytest.approx(math.log2((3 / 4) / (3 / total)))
     assert name["disclosure"] == pytest.approx(name["pmi"] / math.log2(total / 3))
     assert found["protected:moon fever", "lunarin"]["disclosure"] == pytest.approx(1)
     assert found["email:z.k@example.com", "of"]["disclosure"] < 0.1
-    assert ("email:copy@example.org", "rarity") not in found
+    assert found["email:copy@example.org", "rarity"]["support"] == 1
 
 
 def test_identifiers_and_revealing_terms_go_and_all_else_stays(docs):
