@@ -38,9 +38,9 @@ class Policy:
 
     Every identifier found is a protected entity, and so is each of the ``protected`` words or phrases, in any case.
     A term co-occurs with an entity if a document has both, however far apart. It is revealing if its disclosure is at
-    least ``max_disclosure`` and it co-occurs in at least ``min_support`` different contexts. A context is the set of
-    all terms of a document. Copies of a context count once, or every rare word of a much-copied page would seem to be
-    proof of the address on that page.
+    least ``max_disclosure``, and then goes from the documents that mention the entity. It goes from all others too if
+    it co-occurs in at least ``min_support`` different contexts. A context is the set of all terms of a document.
+    Copies of a context count once, or the rare words of a much-copied page would go from unrelated documents.
     """
 
     protected: tuple[str, ...] = ()

@@ -11,14 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, materialize_measuring
+from patronlens.execution import materialize
 from patronlens.llm.batches import sliced
 from patronlens.llm.columns import digest, whole_text
 from patronlens.llm.frames import with_lookup
 from patronlens.llm.privacy.disclosure import PROTECTED_KIND, Policy, co_occurrences, disclosures, find_mentions
 from patronlens.llm.privacy.identifiers import KINDS
 from patronlens.llm.privacy.terms import STEM_CHARS, STEM_MARK, TermFilter, Terms
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.joins import Lookup, lookup_join
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
@@ -31,17 +31,14 @@ def mark_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans``: ``kind, start, end, replacement`` of all that has to go, by kind and then by start.
 
     The kinds are ``email``, ``ip``, ``card``, ``phone``, ``protected`` and ``term``. A revealing term is marked
-    wherever it occurs, unless it is part of another span. Its replacement is its stem, such as ``joh*``, or a mark of
-    removal if the stem is revealing too or hides nothing. Offsets are code points, and the end is exclusive.
+    where the :class:`Policy` says, unless it is part of another span. Its replacement is its stem, such as ``joh*``, or
+    a mark of removal if the stem is revealing too or hides nothing. Offsets are code points, and the end is exclusive.
     """
     texts = docs.select(_text_key().alias("text_key"), whole_text().alias("text"))
     mentions = find_mentions(texts, policy)
     direct = mentions.select("text_key", F.inline("spans"))
     direct = direct.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    pairs = co_occurrences(texts, mentions, policy.max_disclosure)
-    revealing = disclosures(pairs).where(F.col("disclosure") >= policy.max_disclosure)
-    revealing = revealing.where(F.col("support") >= policy.min_support)
-    spans = direct.unionByName(_term_spans(texts, _replacements(revealing), policy)).distinct()
+    spans = direct.unionByName(_term_spans(texts, *_revealing_terms(texts, mentions, policy), policy)).distinct()
 
     order = F.array_position(F.array(*map(F.lit, _KIND_ORDER)), F.col("kind"))
     entry = F.struct(order, F.struct("kind", "start", "end", "replacement").alias("span"))
@@ -66,23 +63,23 @@ def _text_key() -> Column:
     return F.unhex(digest(whole_text()))
 
 
-def _replacements(revealing: DataFrame) -> DataFrame:
-    """Each revealing ``term`` with its ``replacement``."""
-    names = materialize(revealing.select("term").distinct())
-    stem = F.concat(F.substring("term", 1, STEM_CHARS), F.lit(STEM_MARK))
-    terms = names.where(~F.col("term").endswith(STEM_MARK)).withColumn("stem", stem)
-    judged = terms.join(names.selectExpr("term AS stem", "true AS stem_reveals"), "stem", "left")
-    hides = F.isnull("stem_reveals") & (F.length("term") > STEM_CHARS)
-    return judged.select("term", F.when(hides, F.col("stem")).otherwise(REMOVED).alias("replacement"))
+def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> tuple[Lookup, DataFrame]:
+    """Each revealing ``term`` or stem and whether it goes ``everywhere``, and the ``text_key, term`` of the others."""
+    pairs = materialize(co_occurrences(texts, mentions, policy.max_disclosure))
+    revealing = disclosures(pairs).where(F.col("disclosure") >= policy.max_disclosure)
+    everywhere = F.col("support") >= policy.min_support
+    revealing = materialize(revealing.select("entity", "term", everywhere.alias("everywhere")))
+    names = Lookup.of(revealing.groupBy("term").agg(F.bool_or("everywhere").alias("everywhere")), terms="count(*)")
+    confined = lookup_join(pairs, revealing.where("NOT everywhere"), ["entity", "term"], "left_semi")
+    return names, materialize(confined.select("text_key", "term").distinct())
 
 
-def _term_spans(texts: DataFrame, replacements: DataFrame, policy: Policy) -> DataFrame:
-    """Where the revealing terms occur. Tasks report what passes a filter, and a join keeps the true hits.
+def _term_spans(texts: DataFrame, names: Lookup, confined: DataFrame, policy: Policy) -> DataFrame:
+    """Where the revealing terms have to go. Tasks report what passes a filter, and joins keep the true hits.
 
-    The copies of a text report equal hits, which no salt could tell apart, so they are merged before the join.
+    The copies of a text report equal hits, which no salt could tell apart, so they are merged before the joins.
     """
-    replacements, measured = materialize_measuring(replacements, terms="count(*)")
-    wanted = TermFilter.of(replacements, measured["terms"])
+    wanted = TermFilter.of(names.table, names.measured["terms"])
 
     def covered_chars(text: str) -> bytearray:
         covered = bytearray(len(text))
@@ -101,8 +98,16 @@ def _term_spans(texts: DataFrame, replacements: DataFrame, policy: Policy) -> Da
             hits = {"text_key": batch["text_key"].take(owners), "term": terms.distinct.take(terms.ids[places])}
             yield pa.record_batch({**hits, "start": starts, "end": ends}).filter(is_free)
 
+    def judged(hits: DataFrame) -> DataFrame:
+        hits = hits.join(confined.withColumn("here", F.lit(True)), ["text_key", "term"], "left")
+        hits = names.join(hits, ["term"], "left")
+        return hits.withColumn("reveals", F.coalesce("here", "everywhere", F.lit(False))).drop("here", "everywhere")
+
     hits = materialize(texts.mapInArrow(find, "text_key binary, term string, start long, end long").distinct())
-    return lookup_join(hits, replacements, ["term"]).withColumn("kind", F.lit(TERM_KIND)).drop("term")
+    stem = F.concat(F.substring("term", 1, STEM_CHARS), F.lit(STEM_MARK))
+    stems = judged(hits).where("reveals").withColumns({"hides": F.length("term") > STEM_CHARS, "term": stem})
+    replacement = F.when(F.expr("hides AND NOT reveals"), F.col("term")).otherwise(REMOVED).alias("replacement")
+    return judged(stems).select("text_key", F.lit(TERM_KIND).alias("kind"), "start", "end", replacement)
 
 
 def _replace_spans(text: str, spans: list[dict]) -> str:

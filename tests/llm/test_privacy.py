@@ -82,8 +82,8 @@ def frame_of(spark, texts):
     return documents_frame(spark, list(map(document, range(len(texts)), texts)))
 
 
-def sanitised(spark, texts):
-    found = by_key(rows_of(sanitise(frame_of(spark, texts))), "doc_id")
+def sanitised(spark, texts, policy=Policy()):
+    found = by_key(rows_of(sanitise(frame_of(spark, texts), policy)), "doc_id")
     return [found[number]["text"] for number in range(len(texts))]
 
 
@@ -95,6 +95,18 @@ def test_a_name_is_found_however_far_it_is_from_the_address(spark):
     assert sanitised(spark, letters + clean) == expected + clean
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_name_goes_even_if_it_has_only_one_context(scattered, copies):
+    clean = ["Write to us at noon, quietly"] * 20
+    found = sanitised(scattered, ["Write to Zorvath Quillon at zq@example.com"] * copies + clean)
+    assert found == ["Write to [REMOVED] qui* at [EMAIL]"] * copies + clean
+
+
+def test_a_term_with_one_context_stays_in_documents_without_the_entity(spark):
+    texts = ["Zorvath at zq@example.com", "Zorvath at noon", *["at noon"] * 60]
+    assert sanitised(spark, texts, POLICY) == ["[REMOVED] at [EMAIL]", *texts[1:]]
+
+
 def test_the_bound_on_document_counts_loses_no_revealing_term(spark):
     rng = random.Random(7)
     texts = [prose(rng, 80) + (f" u{rng.randrange(8)}@example.com" if number < 30 else "") for number in range(150)]
@@ -126,19 +138,20 @@ def test_disclosure_is_the_share_of_information_that_a_term_gives_away(docs):
     assert found["protected:moon fever", "lunarin"]["disclosure"] == pytest.approx(1)
     assert found["email:z.k@example.com", "of"]["disclosure"] < 0.1
     assert found["email:copy@example.org", "rarity"]["support"] == 1
+    assert found["email:copy@example.org", "rarity"]["disclosure"] == pytest.approx(1)
 
 
 def test_identifiers_and_revealing_terms_go_and_all_else_stays(docs):
     found = rows_of(sanitise(docs.withColumn("before", F.col("text")), POLICY))
     assert {row["doc_id"]: row["text"] for row in found if row["text"] != (row["before"] or "")} == {
         0: "😀 Write to [REMOVED] at [EMAIL] today",
-        1: "[REMOVED] wrote from [EMAIL] of qui*",
+        1: "[REMOVED] [REMOVED] from [EMAIL] of qui*",
         2: "Ask [REMOVED] of qui*: [EMAIL]",
         3: "Later [REMOVED] left",
-        4: "[PROTECTED] calls for lun*",
-        5: "lun* eases [PROTECTED]",
-        6: "Pay [CARD] or call [PHONE]",
-        **dict.fromkeys(range(7, 12), "Copied rarity from [EMAIL]"),
+        4: "[PROTECTED] [REMOVED] [REMOVED] lun*",
+        5: "lun* eas* [PROTECTED]",
+        6: "[REMOVED] [CARD] [REMOVED] [REMOVED] [PHONE]",
+        **dict.fromkeys(range(7, 12), "[REMOVED] [REMOVED] from [EMAIL]"),
     }
     assert len(found) == docs.count()
     assert_extra_columns_kept(found)
