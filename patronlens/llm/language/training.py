@@ -39,13 +39,14 @@ class Training:
     def sample(self, docs: DataFrame) -> tuple[list[str], pa.Array, np.ndarray]:
         """The sorted languages, the sampled words in that order, and the number of each word's language."""
         labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-        counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        drawn = ticket(self.seed, "text")
+        counts = dict(labelled.groupBy("lang").agg(F.count_distinct(drawn)).limit(MAX_LANGUAGES + 1).collect())
         if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
         quota = self.documents / max(len(counts), 1)
         shares = [F.lit(part) for lang, count in counts.items() for part in (lang, quota / count)]
         share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
-        chosen = bounded_sample(labelled, ticket(self.seed, "text"), share, self.documents)
+        chosen = bounded_sample(labelled, drawn, share, self.documents)
         passages = chosen.select("lang", per_text(self._passages, "array<string>").alias("words")).toArrow()
         passages = passages.filter(pc.greater(pc.list_value_length(passages["words"]), 0)).sort_by("lang")
         langs, words = passages["lang"].combine_chunks().dictionary_encode(), passages["words"].combine_chunks()

@@ -62,6 +62,14 @@ def test_the_sample_is_bounded_and_has_the_rare_language(labelled):
     assert len(words) == len(labels) <= 300
 
 
+def test_copies_do_not_change_the_sample(spark):
+    rng = random.Random(8)
+    rows = [document(number, prose(rng, 10, lang), lang) for number, lang in enumerate(["north", "east"] * 30)]
+    training = Training(documents=40)
+    plain, copied = (training.sample(documents_frame(spark, own)) for own in (rows, rows + rows[-1:] * 10_000))
+    assert copied[0] == ["east", "north"] and copied[1] == plain[1]
+
+
 def test_odd_rows(scattered, identifier):
     found = rows_of(identifier.identify(documents_frame(scattered, odd_documents())))
     assert len(found) == len(odd_documents())
