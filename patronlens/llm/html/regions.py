@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 
@@ -31,13 +32,17 @@ class Page:
         self.chars = plain * self._declared_weights(plain)
 
     def region(self, is_content: np.ndarray) -> list[int]:
-        """The numbers of the lines of the one region in which most of the content lies."""
+        """The numbers of the lines of the region in which most of the content lies, and of those that adjoin it."""
         holders = self._run_of_siblings(self._winner(is_content))
         article, members = holders[0].article, set(holders)
         first, end = (article or holders[0]).first, (holders[-1].article or holders[-1]).end
         own = [number for number in range(first, end) if self.lines[number].block.holder in members]
+        if not article:
+            before, after = self._adjoining(own, -1, is_content), self._adjoining(own, 1, is_content)
+            holders += [self.lines[number].block.holder for number in before + after]
+            own = sorted(before + own + after)
         start = self._headline if self._is_below_headline(own[0]) else own[0]
-        numbers = range(min(first, start), end)
+        numbers = range(min(first, start), max(end, own[-1] + 1))
         is_dropped = self._is_furniture.copy()
         for block in self._other_blocks(holders, numbers):
             is_last = block.first > own[-1]
@@ -136,6 +141,54 @@ class Page:
             high += 1
         return siblings[low : high + 1]
 
+    def _adjoining(self, own: list[int], step: int, is_content: np.ndarray) -> list[int]:
+        """The first and last lines of the regions of content that go on before or after a text, whatever their names.
+
+        Furniture and teasers are passed over, and the headline or a thread ends the text. A lone line is a notice and
+        a bare list a list of posts, unless it is a text block within the element that has the headline and the text.
+        """
+        headline = self._headline if self._headline is not None and self._headline <= own[-1] else None
+        frame = self.lines[own[0]].block.holder
+        while frame.parent and (headline is None or frame.first > headline or frame.end <= own[-1]):
+            frame = frame.parent
+        number, edges, is_apart = (own[-1] if step > 0 else own[0]) + step, [], False
+        while (headline or 0) <= number < len(self.lines):
+            block = self._region_from(number, step, is_content)
+            number = block.end if step > 0 else block.first - 1
+            numbers = range(max(block.first, headline or 0), block.end)
+            tags = [self.lines[at].block.tag for at in numbers if is_content[at]]
+            tags = [tag for tag in tags if tag not in HEADINGS]
+            is_framed = frame.first <= block.first < frame.end
+            if self._is_teaser(block):
+                is_apart = True
+            elif tags and self._is_thread(block):
+                break
+            elif (len(tags) > 1 and set(tags) != {"li"}) or (is_framed and not is_apart and TEXT_BLOCKS & set(tags)):
+                edges += [numbers[0], numbers[-1]]
+                is_apart = False
+            elif tags and not is_framed:
+                break
+        return edges
+
+    def _region_from(self, number: int, step: int, is_content: np.ndarray) -> Element:
+        """What lies next from a line on: the outermost layout block, or the loose lines of one that began before.
+
+        A block that opens with a text of its own is cut after that text, so that what it appends is judged apart.
+        """
+        block, last = self.lines[number].block.holder, number
+        if block.first <= number - step < block.end:
+            while 0 <= last + step < len(self.lines) and self.lines[last + step].block.holder is block:
+                last += step
+            return replace(block, first=min(number, last), end=max(number, last) + 1)
+        while not block.parent.holder.first <= number - step < block.parent.holder.end:
+            block = block.parent.holder
+        content = block.first + np.flatnonzero(is_content[block.first : block.end])
+        if step > 0 and len(content) and (inner := self.lines[content[0]].block.holder).end > content[-1]:
+            own = [at for at in range(inner.first, inner.end) if self.lines[at].block.holder is inner]
+            if sum(is_content[at] and self.lines[at].block.tag == "p" for at in own) > 1:
+                return replace(block, end=own[-1] + 1)
+        return block
+
     def _other_blocks(self, holders: list[Element], numbers: range) -> Iterator[Element]:
         """The outermost layout blocks within a range of lines that neither are nor enclose one of ``holders``."""
         around = {None}

@@ -61,6 +61,30 @@ def test_only_the_article_is_extracted(layout):
     assert main_text(page + LAYOUTS[layout].format(**PARTS)) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{title}<div class=intro>{a}</div><div class=body>{b}{c}</div>",
+        "{title}<div class=intro>{a}{b}</div><div class=body>{c}</div>",
+        "{title}<section>{a}</section><div class=promo>{note}</div><div class=x>{b}</div>"
+        "<div>{links}</div><div>{c}</div>",
+        "<div>{title}{a}</div><div class=x><div>{b}</div></div><div class=y><div>{c}</div></div>",
+        "{title}{a}<div class=body>{b}{c}</div>",
+        "{title}<div class=intro>{a}</div>{b}<div class=body>{c}</div>",
+        "{title}<div class=intro>{a}</div><div class=body>{b}{c}</div><div>{posts}</div>",
+        "{title}<div class=intro>{a}</div><div class=body>{b}{c}<div>{posts}</div></div>",
+    ],
+)
+@pytest.mark.parametrize("opening", [1, 3])
+def test_adjoining_regions_are_kept_whatever_their_names(layout, opening):
+    rng = random.Random(7)
+    texts = [prose(rng, 50) for _ in range(10)]
+    chunks = {"a": texts[:opening], "b": texts[opening:7], "c": texts[7:]}
+    parts = {name: "".join(f"<p>{text}</p>" for text in chunk) for name, chunk in chunks.items()}
+    page = "<body><div>{links}</div>" + layout + "<div>{links}</div><div><p>{note}</div>"
+    assert main_text(page.format(**PARTS, **parts)) == "\n\n".join([TITLE, *texts])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
