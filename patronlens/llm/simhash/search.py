@@ -4,12 +4,18 @@ Cut into ``radius + 1`` blocks, two fingerprints within the radius agree on at l
 which the fingerprints are permuted so that this block leads, and only those with equal leading bits are compared.
 A bucket that is too full is not compared but dealt again, by the blocks of its remaining bits. The keys thus grow
 with the corpus and around families of similar texts, and no pair is lost.
+
+A family of near copies has far more pairs than members. Classes and link counts are therefore summed up inside each
+bucket, and only a few figures per member leave it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize, materialize_measuring, union_all
+from patronlens.llm.columns import bind
 from patronlens.llm.components import connected_components
 from patronlens.llm.frames import with_lookup
 from patronlens.llm.simhash.fingerprints import BITS, hamming_distance
@@ -21,11 +27,18 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, max_bucket: int
 
     Repeated fingerprints count once and nulls not at all. ``max_bucket`` affects only the work, not the result.
     """
+    near = _join_near(_bucket_entries(fingerprints, radius, max_bucket), radius, "inner")
+    distance = hamming_distance(F.col("fingerprint"), F.col("second")).alias("distance")
+    return near.where("fingerprint < second").select(F.col("fingerprint").alias("first"), "second", distance)
+
+
+def _bucket_entries(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
+    """The entries of all shared buckets. None holds more than ``max_bucket`` or, if that is more, ``2 ** radius``."""
     if not 0 <= radius < BITS // 4:
         raise ValueError(f"The radius must be from 0 to {BITS // 4 - 1}.")
     distinct = fingerprints.select("fingerprint").dropna().distinct()
     crowded = distinct.selectExpr("*", "fingerprint AS permuted", "0L AS table_id", "array_repeat(0L, 0) AS passed")
-    free_bits, pairs = BITS, []
+    free_bits, levels = BITS, []
     while True:
         width = min(free_bits // (radius + 1), BITS // 2)
         entries = _deal(crowded, free_bits, width, radius + 1)
@@ -33,8 +46,8 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, max_bucket: int
         shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
         entries, measured = materialize_measuring(entries.join(shared, "bucket"), largest="coalesce(max(size), 0)")
         if measured["largest"] <= max_bucket or free_bits <= radius:
-            return union_all([*pairs, _compare(entries, radius)])
-        pairs.append(_compare(entries.where(F.col("size") <= max_bucket), radius))
+            return union_all([*levels, entries]).select("bucket", "passed", "fingerprint", "permuted")
+        levels.append(entries.where(F.col("size") <= max_bucket))
         crowded = entries.where(F.col("size") > max_bucket)
 
 
@@ -66,29 +79,70 @@ def _signed(bits: int) -> int:
     return bits - (bits >> (BITS - 1) << BITS)
 
 
-def _compare(entries: DataFrame, radius: int) -> DataFrame:
-    """The near pairs of each bucket. A pair that meets in several tables is reported by the first of them."""
-    others = entries.selectExpr("bucket", "fingerprint AS second", "permuted AS other")
-    distance = hamming_distance(F.col("fingerprint"), F.col("second"))
-    first_meeting = F.forall("passed", lambda mask: F.col("permuted").bitwiseXOR(F.col("other")).bitwiseAND(mask) != 0)
-    near = entries.join(others, "bucket").where(F.expr("fingerprint < second") & (distance <= radius) & first_meeting)
-    return near.select(F.col("fingerprint").alias("first"), "second", distance.alias("distance"))
+def _are_linked(own: Column, other: Column, radius: int) -> Column:
+    """Whether two permuted fingerprints differ within the radius, and meet in no table before this one."""
+    first_meeting = F.forall("passed", lambda mask: own.bitwiseXOR(other).bitwiseAND(mask) != 0)
+    return (hamming_distance(own, other) <= radius) & (own != other) & first_meeting
+
+
+def _join_near(entries: DataFrame, radius: int, how: str) -> DataFrame:
+    others = entries.selectExpr("bucket AS other_bucket", "fingerprint AS second", "permuted AS other")
+    linked = _are_linked(F.col("permuted"), F.col("other"), radius)
+    return entries.join(others, F.expr("bucket = other_bucket") & linked, how)
+
+
+def _sum_up_neighbours(seats: DataFrame, radius: int, fields: list[str], summary: Callable[..., Column]) -> DataFrame:
+    """One row per seat: the struct that ``summary`` makes of its ``fields`` and the array of its neighbours' ones."""
+
+    def summed_up(own: Column) -> Column:
+        near = F.filter("members", lambda other: _are_linked(own.permuted, other.permuted, radius))
+        return bind(near, lambda neighbours: summary(own, neighbours))
+
+    buckets = seats.groupBy("bucket", "passed").agg(F.collect_list(F.struct(*fields, "permuted")).alias("members"))
+    return buckets.select(F.inline(F.transform("members", summed_up)))
+
+
+def _neighbourhoods(seats: DataFrame, radius: int) -> DataFrame:
+    """Per linked fingerprint: the ``near_rows`` of all its neighbours, and the one of least hash as its ``hub``."""
+
+    def summary(own: Column, near: Column) -> Column:
+        rows = F.aggregate(near, F.lit(0).cast("long"), lambda total, other: total + other.rows)
+        return F.struct(own.fingerprint.alias("fingerprint"), rows.alias("rows"), F.array_min(near).alias("least"))
+
+    drawn = seats.withColumn("draw", F.xxhash64("fingerprint"))
+    found = _sum_up_neighbours(drawn, radius, ["draw", "fingerprint", "rows"], summary)
+    return found.groupBy("fingerprint").agg(F.sum("rows").alias("near_rows"), F.min("least").fingerprint.alias("hub"))
+
+
+def _spanning_links(seats: DataFrame, hubs: DataFrame, radius: int) -> DataFrame:
+    """Links that connect exactly what the near pairs do: each fingerprint to its hub, and the hubs of each pair.
+
+    The members of a family share a few hubs, so its pairs come down to a few links per member.
+    """
+
+    def summary(own: Column, near: Column) -> Column:
+        lower = F.filter(F.array_distinct(near.hub), lambda hub: hub < own.hub)
+        return F.struct(own.hub.alias("hub"), lower.alias("lower"))
+
+    found = _sum_up_neighbours(seats.join(hubs, "fingerprint"), radius, ["hub"], summary)
+    return hubs.unionByName(found.select(F.explode("lower").alias("fingerprint"), "hub"))
 
 
 def fingerprint_classes(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -> DataFrame:
     """Add ``n_links`` and ``class_id`` to a stored table with ``doc_id`` and ``fingerprint``.
 
     ``n_links`` is the number of other rows within the radius, and ``class_id`` the smallest ``doc_id`` that links
-    lead to. Rows with equal fingerprints are counted, never paired. Repeated rows link to each other, a null
-    fingerprint links to nothing, and ``class_id`` is null only if all ids of the class are.
+    lead to. Rows with equal or near fingerprints are counted, never listed as pairs. Repeated rows link to each other,
+    a null fingerprint links to nothing, and ``class_id`` is null only if all ids of the class are.
     """
     known = docs.where(F.col("fingerprint").isNotNull())
     nodes = materialize(known.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id")))
-    pairs = materialize(near_fingerprints(nodes, radius, max_bucket).select("first", "second"))
-    neighbours = pairs.selectExpr("stack(2, first, second, second, first) AS (node, fingerprint)")
-    near = neighbours.join(nodes, "fingerprint").groupBy("node").agg(F.sum("rows").alias("near_rows"))
-    members = nodes.withColumnRenamed("fingerprint", "node").join(near, "node", "left")
-    members = members.join(connected_components(pairs), "node", "left").selectExpr(
+    with_neighbour = _join_near(_bucket_entries(nodes, radius, max_bucket), radius, "left_semi")
+    seats = materialize(with_neighbour.join(nodes.select("fingerprint", "rows"), "fingerprint"))
+    near = materialize(_neighbourhoods(seats, radius))
+    roots = connected_components(_spanning_links(seats, near.select("fingerprint", "hub"), radius))
+    members = nodes.join(near, "fingerprint", "left").withColumnRenamed("fingerprint", "node")
+    members = members.join(roots, "node", "left").selectExpr(
         "node", "first_id", "coalesce(root, node) AS root", "rows - 1 + coalesce(near_rows, 0) AS n_links"
     )
     linked = materialize(members.where("n_links > 0"))

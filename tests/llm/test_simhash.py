@@ -3,8 +3,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patronlens.execution import local_table
@@ -79,3 +81,34 @@ def test_classes_and_link_counts_match_all_pairs(spark, fingerprints):
     found = rows_of(fingerprint_classes(docs))
     assert bag(found, *rows[0]) == bag(rows, *rows[0])
     support.assert_extra_columns_kept(found)
+
+
+def assert_classes_match_all_pairs(spark, values, radius, max_bucket):
+    rows = [{"doc_id": doc_id, "fingerprint": value} for doc_id, value in enumerate(values)]
+    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if distance(values[a], values[b]) <= radius]
+    degrees = Counter(end for link in links for end in link)
+    for number, first in enumerate(support.smallest_ids(rows, support.components(len(rows), links))):
+        rows[number] |= {"n_links": degrees[number], "class_id": first}
+    docs = local_table(spark, enumerate(values), "doc_id long, fingerprint long")
+    assert bag(rows_of(fingerprint_classes(docs, radius, max_bucket)), *rows[0]) == bag(rows, *rows[0])
+
+
+def test_a_family_of_near_copies_is_classed_without_storing_its_pairs(spark, monkeypatch):
+    stored = []
+
+    def counted_write(writer, path, write=DataFrameWriter.parquet):
+        write(writer, path)
+        if writer._spark is session:
+            stored.append(ds.dataset(path).count_rows())
+
+    session, rng = spark.newSession(), random.Random(12)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    family = [sum(1 << bit for bit in rng.sample(range(63), rng.randint(1, 5))) for _ in range(600)]
+    assert_classes_match_all_pairs(session, family, 7, 4096)
+    assert max(stored) <= 8 * len(family)
+
+
+def test_sparse_links_keep_their_classes_in_buckets_that_are_dealt_again(spark):
+    rng = random.Random(13)
+    bits = rng.sample(range(63), 10)
+    assert_classes_match_all_pairs(spark, [sum(rng.getrandbits(1) << bit for bit in bits) for _ in range(250)], 1, 8)
