@@ -1,5 +1,6 @@
 """Intermediate tables, small local tables and side-by-side actions."""
 
+import math
 import os
 import queue
 import threading
@@ -23,6 +24,7 @@ LOCAL_FOLDER_VARIABLE = "PATRONLENS_LOCAL_DIR"
 
 _MAX_LOCAL_ROWS = 20_000
 _OBSERVATION_SECONDS = 10
+_ROWS_PER_TASK = 500_000
 
 # A thread's local property, which the threads of its side-by-side actions inherit.
 _TRANSIENT_FOLDER = "patronlens.transientFolder"
@@ -132,6 +134,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A partition for every core, and enough that a task sorts or groups about half a million ``rows`` at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

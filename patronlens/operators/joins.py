@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, materialize_measuring
+from patronlens.execution import materialize_measuring, partitions_for
 from patronlens.functions.sql import quoted, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.patronlens.broadcastBytes"
@@ -49,17 +49,24 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Split the facts of the most common keys over many salts, and copy their lookup rows to each.
 
-    Every other key holds less than a thousandth of the facts and is joined as it is. The salt is a hash
-    of the row, so a retried task sends each row to the same place.
+    Null counts as a key here: it matches nothing, but its facts would all meet in one task. Every other key holds
+    less than a thousandth of the facts and is joined as it is. The salt is a hash of the row, so a retried task
+    sends each row to the same place. The number of tasks grows with the facts, because each sorts its share.
     """
-    rows, salt = (unused_name(stem, [*facts.columns, *lookup.columns]) for stem in ("rows", "salt"))
-    commonest = facts.groupBy(*keys).agg(F.count("*").alias(rows)).orderBy(F.desc(rows)).limit(_HOT_KEYS)
-    hot = F.broadcast(materialize(commonest))
+    spark = facts.sparkSession
+    key, rows, salt = (unused_name(stem, [*facts.columns, *lookup.columns]) for stem in ("key", "rows", "salt"))
+    # Structs with null fields equal each other. The rollup's total has no struct, so it matches no row.
+    keyed = facts.withColumn(key, F.struct(*keys))
+    counts = keyed.rollup(key).agg(F.count("*").alias(rows)).orderBy(F.desc(rows)).limit(_HOT_KEYS + 1)
+    hot, measured = materialize_measuring(counts, facts=f"coalesce(max({rows}), 0)")
     salts = F.least(F.ceil(F.sqrt(F.coalesce(rows, F.lit(1)))), F.lit(_MAX_SALTS))
     hashable = [quoted(name) for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
-    split = facts.join(hot, keys, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), salts))
-    copies = lookup.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.drop(rows).join(copies.drop(rows), [*keys, salt], how).drop(salt)
+    split = keyed.join(F.broadcast(hot), key, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), salts))
+    copies = lookup.join(F.broadcast(hot.select(f"{key}.*", rows)), keys, "left")
+    copies = copies.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    tasks = max(partitions_for(spark, measured["facts"]), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    split, copies = (side.drop(key, rows).repartition(tasks, *keys, salt) for side in (split, copies))
+    return split.join(copies, [*keys, salt], how).drop(salt)
 
 
 def attach_scores(customers: DataFrame, scores: DataFrame, key: str = "customer_id") -> DataFrame:
