@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.execution import partitions_for
 from patronlens.functions.numbers import ratio_at_least
 from patronlens.operators.cleaning import drop_missing
 
@@ -44,12 +45,16 @@ def baskets(
     """Per invoice, the sorted ``products`` whose quantities add up to more than zero.
 
     Lines are netted per item first, so even a huge invoice brings only one row per product to its basket.
+    Few lines repeat an item, so netting them where they are read would only hold a whole input split in memory.
+    They are counted instead, and dealt to as many tasks as keep each one's share small.
     """
     if country is not None:
         lines = lines.where(F.col("country") == country)
     keys = [*by, "invoice"]
-    netted = drop_missing(lines, [*keys, item]).groupBy(*keys, item).agg(F.sum("quantity").alias("units"))
-    return netted.groupBy(*keys).agg(basket_products(item))
+    known = drop_missing(lines, [*keys, item])
+    tasks = partitions_for(lines.sparkSession, known.count())
+    netted = known.repartition(tasks, *keys, item).groupBy(*keys, item).agg(F.sum("quantity").alias("units"))
+    return netted.repartition(tasks, *keys).groupBy(*keys).agg(basket_products(item))
 
 
 def _reaches(metric: str, threshold: float) -> Column:
