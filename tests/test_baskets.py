@@ -41,3 +41,9 @@ def test_rules_are_mined_without_holding_an_input_split(spark, shop, stored_plan
     rules = market_baskets.basket_rules(spark, shop).select("antecedent", "consequent", "lift")
     assert sorted(rules.collect()) == [(["cup"], ["saucer"], 1), (["saucer"], ["cup"], 1)]
     assert_lines_are_not_grouped_where_they_are_read(stored_plans, shop)
+
+
+def test_itemsets_are_mined_without_holding_an_input_split(spark, shop, stored_plans):
+    found = market_baskets.frequent_itemsets(spark, shop).select("itemset", "baskets")
+    assert sorted(found.collect()) == [(["cup"], 300), (["cup", "saucer"], 300), (["saucer"], 300)]
+    assert_lines_are_not_grouped_where_they_are_read(stored_plans, shop)
