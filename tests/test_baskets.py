@@ -2,7 +2,9 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from patronlens import execution
 from patronlens.plans import market_baskets
 from tests.made_up import line
 from tests.support import write_tables
@@ -47,3 +49,10 @@ def test_itemsets_are_mined_without_holding_an_input_split(spark, shop, stored_p
     found = market_baskets.frequent_itemsets(spark, shop).select("itemset", "baskets")
     assert sorted(found.collect()) == [(["cup"], 300), (["cup", "saucer"], 300), (["saucer"], 300)]
     assert_lines_are_not_grouped_where_they_are_read(stored_plans, shop)
+
+
+def test_more_lines_go_to_more_tasks(spark, shop, monkeypatch):
+    monkeypatch.setattr(execution, "_ROWS_PER_TASK", 50)
+    found = market_baskets.invoice_baskets(spark, shop).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.products for row in found] == [["cup", "saucer"]] * 300
+    assert len({row.task for row in found}) >= 30
