country_pair_rules: shuffle invoice lines once to build baskets

Symptom: The job wrote and read 433 MB of shuffle for 7 M invoice lines (0.05 GB).
Evidence: Lines were shuffled by invoice and product to be netted (193 MB), which removed only 5% of them, and then again by invoice (184 MB).
Fix: Shuffle by invoice, then net and gather in the same tasks, each with half the share. The existing counting pass now spots huge invoices; only their lines are netted across all tasks first, which takes one more scan if there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1031 -> 891 s, shuffle 4.57 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.66 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5016 -> 3509 s, shuffle 27.90 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.01 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 885 -> 688 s, shuffle 4.45 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.62 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,6 +5,7 @@ total. Support, confidence and lift are held against their thresholds in exact i
 """
 
 from collections.abc import Sequence
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from patronlens.execution import partitions_for
 from patronlens.functions.numbers import ratio_at_least
 from patronlens.operators.cleaning import drop_missing
 
+# Lines are counted in this many slots by a hash of their invoice, which shows huge invoices without listing any.
+_SLOTS = 4096
+
 # Rule measures that are ratios of counts, as numerator and denominator.
 _RATIOS = {
     "support": ("baskets", "all_baskets"),
@@ -44,17 +48,34 @@ def baskets(
 ) -> DataFrame:
     """Per invoice, the sorted ``products`` whose quantities add up to more than zero.
 
-    Lines are netted per item first, so even a huge invoice brings only one row per product to its basket.
+    The lines are shuffled once, by invoice, and one task both nets them per item and gathers them. Only the lines
+    that share a slot with a huge invoice are netted across all tasks first, so it brings one row per product.
     Few lines repeat an item, so netting them where they are read would only hold a whole input split in memory.
     They are counted instead, and dealt to as many tasks as keep each one's share small.
     """
     if country is not None:
         lines = lines.where(F.col("country") == country)
     keys = [*by, "invoice"]
-    known = drop_missing(lines, [*keys, item])
-    tasks = partitions_for(lines.sparkSession, known.count())
-    netted = known.repartition(tasks, *keys, item).groupBy(*keys, item).agg(F.sum("quantity").alias("units"))
-    return netted.repartition(tasks, *keys).groupBy(*keys).agg(basket_products(item))
+
+    def netted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, item).agg(F.sum("units").alias("units"))
+
+    known = drop_missing(lines, [*keys, item]).select(*keys, item, F.col("quantity").alias("units"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    sizes = dict(known.groupBy(slot).count().collect())
+    # A task holds its lines twice, netted and gathered, so it gets half the usual share.
+    tasks = 2 * partitions_for(lines.sparkSession, sum(sizes.values()))
+    if crowded := _crowded_slots(sizes, tasks):
+        is_crowded = slot.isin(crowded)
+        known = known.where(~is_crowded).unionByName(netted(known.where(is_crowded).repartition(tasks, *keys, item)))
+    return netted(known.repartition(tasks, *keys)).groupBy(*keys).agg(basket_products(item))
+
+
+def _crowded_slots(sizes: dict[int, int], tasks: int) -> list[int]:
+    """The slots whose lines exceed those of a typical slot by more than half a task's share."""
+    typical = median(sizes.get(slot, 0) for slot in range(_SLOTS))
+    share = sum(sizes.values()) / tasks
+    return [slot for slot, size in sizes.items() if size > typical + share / 2]
 
 
 def _reaches(metric: str, threshold: float) -> Column:

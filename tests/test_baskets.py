@@ -1,13 +1,16 @@
 """Baskets are built in tasks whose share of the lines does not grow with the input."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patronlens import execution
+from patronlens.operators.baskets import baskets
 from patronlens.plans import market_baskets
 from tests.made_up import line
-from tests.support import write_tables
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +59,34 @@ def test_more_lines_go_to_more_tasks(spark, shop, monkeypatch):
     found = market_baskets.invoice_baskets(spark, shop).withColumn("task", F.spark_partition_id()).collect()
     assert [row.products for row in found] == [["cup", "saucer"]] * 300
     assert len({row.task for row in found}) >= 30
+
+
+def shuffle_keys(df):
+    """The columns of each of a plan's shuffles, the last shuffle first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange \w+\((.*?)\)", plan)]
+
+
+def test_the_lines_of_ordinary_invoices_are_shuffled_once(spark, shop):
+    assert shuffle_keys(market_baskets.invoice_baskets(spark, shop)) == [["invoice"]]
+
+
+@pytest.mark.parametrize(
+    ("copies", "shuffles"),
+    [(1, [["country", "invoice"]]), (400, [["country", "invoice"], ["country", "invoice", "description"]])],
+)
+def test_only_a_huge_invoice_is_netted_apart_and_odd_lines_count_alike(spark, monkeypatch, copies, shuffles):
+    monkeypatch.setattr("patronlens.operators.baskets.partitions_for", lambda *_: 4)
+    odd = [("cup", 1), ("cup", 1), ("cup", None), ("jug", None), ("spoon", 2), ("spoon", -2), ("", 1), (None, 1)]
+    bought = [("north", "odd", name, quantity) for name, quantity in odd] * copies
+    bought += [("south", "odd", "cup", -1), (None, "odd", "cup", 1), ("north", None, "cup", 1), ("north", "", None, 1)]
+    bought += [("north", str(number), "cup", 1) for number in range(1000)]
+    lines = [line(country=row[0], invoice=row[1], description=row[2], quantity=row[3]) for row in bought]
+    found = baskets(frame(spark, "invoice_lines", lines), by=["country"])
+    assert shuffle_keys(found) == shuffles
+    expected = [("north", str(number), ["cup"]) for number in range(1000)]
+    assert sorted(found.collect()) == sorted([*expected, ("north", "odd", ["", "cup"]), ("south", "odd", [])])
+
+
+def test_no_lines_give_no_baskets(spark):
+    assert baskets(frame(spark, "invoice_lines", [line(invoice=None)])).collect() == []
