country_pair_rules: count pairs without merging equal baskets first

Symptom: Before the last counting pass, the baskets were shuffled and stored to merge equal ones, and then read only once.
Evidence: On 7 M invoice lines that merge shuffled 39 MB, about four times as much as the pair counts that followed it.
Fix: When the next set size is the largest one asked for, count straight from the stored baskets. Earlier sizes still merge, since later passes gain from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1031 -> 891 s, shuffle 4.57 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.66 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5016 -> 3509 s, shuffle 27.90 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.01 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 885 -> 688 s, shuffle 4.45 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.62 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -48,7 +48,7 @@ def mine_itemsets(
     totals = stored.groupBy("market").agg(F.count("*").alias("all_baskets"))
     levels = [families_of(_count_items(candidates).join(totals, "market"))]
     while levels[-1].measured["growing"] and len(levels) < max_size:
-        candidates = _longer_stems(_holdings(candidates, levels[-1]))
+        candidates = _longer_stems(_holdings(candidates, levels[-1], last=len(levels) + 1 >= max_size))
         levels.append(families_of(_count_items(candidates, "all_baskets")))
 
     found = union_all(level.table for level in levels).selectExpr("*", "inline(members)")
@@ -67,10 +67,15 @@ def _count_items(candidates: DataFrame, *carried: str) -> DataFrame:
     return items.groupBy("market", "stem", "item", *carried).agg(F.sum("baskets").alias("baskets"))
 
 
-def _holdings(candidates: DataFrame, families: Lookup) -> DataFrame:
-    """Cut each row's items down to those of its stem's family, and merge the rows that can still give a pair."""
+def _holdings(candidates: DataFrame, families: Lookup, last: bool) -> DataFrame:
+    """Cut each row's items down to those of its stem's family, and merge the rows that can still give a pair.
+
+    The ``last`` holdings are counted once, where they lie. Merging them would shuffle more than their counts do.
+    """
     known = families.join(candidates.drop("all_baskets"), ["market", "stem"])
     held = known.withColumn("items", F.array_intersect("items", "members.item")).where("size(items) > 1")
+    if last:
+        return held
     return materialize(held.groupBy("market", "stem", "items", "all_baskets").agg(F.sum("baskets").alias("baskets")))
 
 

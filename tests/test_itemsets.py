@@ -52,6 +52,19 @@ def test_a_basket_of_seventeen_takes_one_pass_per_set_size(spark, monkeypatch):
     assert len(passes) == 17
 
 
+@pytest.mark.parametrize("max_size", [2, 3])
+def test_the_largest_sets_are_counted_without_merging_baskets(spark, market_baskets, monkeypatch, max_size):
+    stored, materialize = [], itemsets.materialize
+    monkeypatch.setattr(itemsets, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    known = market_baskets * 2
+    counts = Counter((market, subset) for market, products in known for subset in subsets(products))
+    baskets = local_table(spark, [*known, (None, PRODUCTS[:3]), ("north", None)], "shop string, products array<string>")
+    found = mine_itemsets(baskets, 0.001, min_baskets=4, max_size=max_size, by="shop").collect()
+    expected = [(*key, count) for key, count in counts.items() if count >= 4 and len(key[1]) <= max_size]
+    assert sorted((row.shop, tuple(row.itemset), row.baskets) for row in found) == sorted(expected)
+    assert sum("stem" in columns for columns in stored) == max_size - 2
+
+
 def test_recommendations_from_rules_over_several_words_of_products(scattered):
     rng = random.Random(4)
     products = [f"product {i}" for i in range(200)]
