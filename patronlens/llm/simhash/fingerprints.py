@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.sql import quoted
-from patronlens.llm.columns import bind, whole_text
+from patronlens.llm.columns import whole_text
 
 BITS = 64
 
 _MAX_LENGTH = 0xF
+_INDEX_BITS = 31
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -26,12 +27,8 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
     """
     text = whole_text()
     row = F.struct(F.struct(*map(quoted, keys)).alias("keys"), F.xxhash64(text).alias("text_hash"))
-    terms = docs.select(row.alias("row"), _term_runs(text).alias("runs"))
-    votes = terms.select("row", F.posexplode_outer("runs").alias("place", "run")).selectExpr(
-        "row",
-        "place",
-        "xxhash64(run.key) AS hash",
-        f"coalesce((run.key & {_MAX_LENGTH}) * ceil(log2(run.end - run.start + 0.5D)), 0) AS weight",
+    votes = _term_runs(docs, row, text).selectExpr(
+        "row", "place", "xxhash64(key) AS hash", f"coalesce((key & {_MAX_LENGTH}) * magnitude, 0) AS weight"
     )
     ayes = [f"sum(weight & shiftright(shiftleft(hash, {BITS - 1 - bit}), {BITS - 1}))" for bit in range(BITS)]
     bits = [f"IF(2 * {own} > sum(weight), shiftleft(1L, {bit}), 0L)" for bit, own in enumerate(ayes)]
@@ -57,23 +54,22 @@ def as_hex(fingerprint: Column) -> Column:
     return F.format_string("%016x", fingerprint)
 
 
-def _term_runs(text: Column) -> Column:
-    """Sort the words by a ``key`` that holds their hash and length, and give each run's ``start`` and ``end``.
+def _term_runs(docs: DataFrame, row: Column, text: Column) -> DataFrame:
+    """Sort each text's words by a ``key`` that holds their hash and length, and give one row per run of equal keys.
 
-    Splitting at single spaces is much faster than matching words. The empty words that it leaves weigh nothing.
+    ``place`` is where the run starts, and ``magnitude`` is ``1 + floor(log2(its length))``. Looking at its 2nd, 4th,
+    8th ... place tells that in generated code, whereas Spark would interpret a lambda that searches for its end.
+
+    Splitting at single spaces is much faster than matching words. The empty words that it leaves weigh nothing, and
+    give even an empty text a run.
     """
 
     def key_of(word: Column) -> Column:
         return F.xxhash64(word).bitwiseAND(~_MAX_LENGTH).bitwiseOR(F.least(F.length(word), F.lit(_MAX_LENGTH)))
 
-    def runs_of(keys: Column) -> Column:
-        def between(edges: Column) -> Column:
-            starts, ends = (F.slice(edges, first, F.size(edges) - 1) for first in (1, 2))
-            return F.arrays_zip(F.array_distinct(keys), starts, ends)
-
-        places = F.sequence(F.lit(0), F.size(keys))
-        return bind(F.filter(places, lambda at: ~F.get(keys, at).eqNullSafe(F.get(keys, at - 1))), between)
-
     words = F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
-    runs = bind(F.sort_array(F.transform(words, key_of)), runs_of)
-    return runs.cast("array<struct<key: long, start: int, end: int>>")
+    listed = docs.select(row.alias("row"), F.sort_array(F.transform(words, key_of)).alias("terms"))
+    placed = listed.select("*", F.posexplode_outer("terms").alias("place", "key"))
+    ends = [f"WHEN NOT key <=> get(terms, place + {2**bits - 1}) THEN {bits}" for bits in range(1, _INDEX_BITS)]
+    starts = placed.where("NOT key <=> get(terms, place - 1)")
+    return starts.selectExpr("row", "place", "key", f"CASE {' '.join(ends)} ELSE {_INDEX_BITS} END AS magnitude")

@@ -56,6 +56,21 @@ def test_fingerprints_are_the_weighted_votes_of_whole_texts(spark):
     assert "Python" not in physical_plan(found)
 
 
+def test_a_word_gains_weight_at_each_doubling_of_its_count(spark):
+    counts = sorted({2**power + step for power in range(11) for step in (-1, 0, 1)})
+    texts = [None, "", " \t", *("ash " * count + "elm " * (count + 1) + "oak\n" * (count // 2) for count in counts)]
+    texts += ["ash " * count + "elm " * (count + 1) for count in counts]
+    rows = [*enumerate(texts), (0, None), (None, texts[-1]), (None, texts[-1]), (1, texts[-1])]
+    found = fingerprint_texts(local_table(spark, rows, "doc_id long, text string")).collect()
+    assert Counter((key, value % 2**64) for key, value in found) == Counter((key, voted(text)) for key, text in rows)
+
+
+def test_words_pass_through_one_interpreted_lambda_only(spark):
+    found = fingerprint_texts(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
+    before_shuffle = found._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert before_shuffle.count("lambdafunction") == 1
+
+
 def test_edits_move_a_fingerprint_little_and_other_texts_far():
     rng = random.Random(11)
     texts = [prose(rng, 300) for _ in range(20)]
