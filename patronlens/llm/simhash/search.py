@@ -21,19 +21,25 @@ from patronlens.llm.frames import with_lookup
 from patronlens.llm.simhash.fingerprints import BITS, hamming_distance
 from patronlens.operators.joins import lookup_join
 
+# A join that tests more blocks one by one comes close to the longest method that the JVM compiles.
+_MAX_BLOCK_TESTS = 24
+
 
 def near_fingerprints(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 256) -> DataFrame:
     """Each pair of different values of ``fingerprint`` within ``radius`` bits, once: ``first, second, distance``.
 
     Repeated fingerprints count once and nulls not at all. ``max_bucket`` affects only the work, not the result.
     """
-    near = _join_near(_bucket_entries(fingerprints, radius, max_bucket), radius, "inner")
+    near = _join_near(*_bucket_entries(fingerprints, radius, max_bucket), radius, "inner")
     distance = hamming_distance(F.col("fingerprint"), F.col("second")).alias("distance")
     return near.where("fingerprint < second").select(F.col("fingerprint").alias("first"), "second", distance)
 
 
-def _bucket_entries(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
-    """The entries of all shared buckets. None holds more than ``max_bucket`` or, if that is more, ``2 ** radius``."""
+def _bucket_entries(fingerprints: DataFrame, radius: int, max_bucket: int) -> tuple[DataFrame, int]:
+    """The entries of all shared buckets, and the most blocks that one of them can have ``passed``.
+
+    No bucket holds more than ``max_bucket`` or, if that is more, ``2 ** radius``.
+    """
     if not 0 <= radius < BITS // 4:
         raise ValueError(f"The radius must be from 0 to {BITS // 4 - 1}.")
     distinct = fingerprints.select("fingerprint").dropna().distinct()
@@ -46,7 +52,8 @@ def _bucket_entries(fingerprints: DataFrame, radius: int, max_bucket: int) -> Da
         shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
         entries, measured = materialize_measuring(entries.join(shared, "bucket"), largest="coalesce(max(size), 0)")
         if measured["largest"] <= max_bucket or free_bits <= radius:
-            return union_all([*levels, entries]).select("bucket", "passed", "fingerprint", "permuted")
+            levels.append(entries)
+            return union_all(levels).select("bucket", "passed", "fingerprint", "permuted"), radius * len(levels)
         levels.append(entries.where(F.col("size") <= max_bucket))
         crowded = entries.where(F.col("size") > max_bucket)
 
@@ -79,16 +86,27 @@ def _signed(bits: int) -> int:
     return bits - (bits >> (BITS - 1) << BITS)
 
 
+def _are_near(own: Column, other: Column, radius: int) -> Column:
+    return (hamming_distance(own, other) <= radius) & (own != other)
+
+
 def _are_linked(own: Column, other: Column, radius: int) -> Column:
     """Whether two permuted fingerprints differ within the radius, and meet in no table before this one."""
     first_meeting = F.forall("passed", lambda mask: own.bitwiseXOR(other).bitwiseAND(mask) != 0)
-    return (hamming_distance(own, other) <= radius) & (own != other) & first_meeting
+    return _are_near(own, other, radius) & first_meeting
+
 
+def _join_near(entries: DataFrame, most_passed: int, radius: int, how: str) -> DataFrame:
+    """Join each entry to those of its bucket that it is linked to.
 
-def _join_near(entries: DataFrame, radius: int, how: str) -> DataFrame:
+    The passed blocks are tested one by one, because Spark generates no code for a join whose condition has a lambda.
+    """
     others = entries.selectExpr("bucket AS other_bucket", "fingerprint AS second", "permuted AS other")
-    linked = _are_linked(F.col("permuted"), F.col("other"), radius)
-    return entries.join(others, F.expr("bucket = other_bucket") & linked, how)
+    own, other, same_bucket = F.col("permuted"), F.col("other"), F.expr("bucket = other_bucket")
+    if most_passed > _MAX_BLOCK_TESTS:
+        return entries.join(others, same_bucket & _are_linked(own, other, radius), how)
+    first_meeting = [~own.bitwiseXOR(other).bitwiseAND(F.get("passed", at)).eqNullSafe(0) for at in range(most_passed)]
+    return entries.join(others, [same_bucket, _are_near(own, other, radius), *first_meeting], how)
 
 
 def _sum_up_neighbours(seats: DataFrame, radius: int, fields: list[str], summary: Callable[..., Column]) -> DataFrame:
@@ -137,7 +155,7 @@ def fingerprint_classes(docs: DataFrame, radius: int = 3, max_bucket: int = 256)
     """
     known = docs.where(F.col("fingerprint").isNotNull())
     nodes = materialize(known.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id")))
-    with_neighbour = _join_near(_bucket_entries(nodes, radius, max_bucket), radius, "left_semi")
+    with_neighbour = _join_near(*_bucket_entries(nodes, radius, max_bucket), radius, "left_semi")
     seats = materialize(with_neighbour.join(nodes.select("fingerprint", "rows"), "fingerprint"))
     near = materialize(_neighbourhoods(seats, radius))
     roots = connected_components(_spanning_links(seats, near.select("fingerprint", "hub"), radius))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patronlens.execution import local_table
+from patronlens.llm.simhash import search
 from patronlens.llm.simhash.fingerprints import as_hex, fingerprint_texts
 from patronlens.llm.simhash.search import fingerprint_classes, near_fingerprints
 from tests.llm import support
@@ -85,6 +86,18 @@ def test_every_near_pair_is_found_once(spark, fingerprints, radius, max_bucket):
     assert sorted(map(tuple, near_fingerprints(table, radius, max_bucket).collect())) == pairs
 
 
+def test_buckets_are_compared_in_generated_code(spark, fingerprints):
+    near = near_fingerprints(local_table(spark, [(value,) for value in fingerprints], "fingerprint long"), 7)
+    assert "lambdafunction" not in physical_plan(near)
+
+
+def test_pairs_are_found_once_beyond_the_most_block_tests(spark, fingerprints, monkeypatch):
+    monkeypatch.setattr(search, "_MAX_BLOCK_TESTS", 2)
+    table = local_table(spark, [(value,) for value in fingerprints], "fingerprint long")
+    pairs = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(fingerprints)), 2) if distance(a, b) <= 3]
+    assert sorted(map(tuple, near_fingerprints(table).collect())) == pairs
+
+
 def test_classes_and_link_counts_match_all_pairs(spark, fingerprints):
     values = [*enumerate(fingerprints), (0, fingerprints[0]), (None, fingerprints[1]), (None, 0x5555 << 20), (-1, None)]
     rows = [{"doc_id": doc_id, "fingerprint": value} for doc_id, value in values]
