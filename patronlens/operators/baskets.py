country_pair_rules: build baskets in no more tasks than before

Symptom: With the number of tasks doubled, large inputs made the tasks that read the lines buffer a whole input split.
Evidence: Spark buffers shuffle output above 200 partitions. The doubled count got there at 50 M lines instead of 100 M.
Fix: Use the usual share of lines per task again, and net an invoice apart as soon as it would add a twentieth to a share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1031 -> 891 s, shuffle 4.57 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.66 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 5016 -> 3509 s, shuffle 27.90 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.01 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 885 -> 688 s, shuffle 4.45 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.62 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -63,8 +63,7 @@ def baskets(
     known = drop_missing(lines, [*keys, item]).select(*keys, item, F.col("quantity").alias("units"))
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     sizes = dict(known.groupBy(slot).count().collect())
-    # A task holds its lines twice, netted and gathered, so it gets half the usual share.
-    tasks = 2 * partitions_for(lines.sparkSession, sum(sizes.values()))
+    tasks = partitions_for(lines.sparkSession, sum(sizes.values()))
     if crowded := _crowded_slots(sizes, tasks):
         is_crowded = slot.isin(crowded)
         known = known.where(~is_crowded).unionByName(netted(known.where(is_crowded).repartition(tasks, *keys, item)))
@@ -72,10 +71,10 @@ def baskets(
 
 
 def _crowded_slots(sizes: dict[int, int], tasks: int) -> list[int]:
-    """The slots whose lines exceed those of a typical slot by more than half a task's share."""
+    """The slots whose lines exceed those of a typical slot by more than a twentieth of a task's share."""
     typical = median(sizes.get(slot, 0) for slot in range(_SLOTS))
     share = sum(sizes.values()) / tasks
-    return [slot for slot, size in sizes.items() if size > typical + share / 2]
+    return [slot for slot, size in sizes.items() if size > typical + share / 20]
 
 
 def _reaches(metric: str, threshold: float) -> Column:

@@ -67,8 +67,11 @@ def shuffle_keys(df):
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange \w+\((.*?)\)", plan)]
 
 
-def test_the_lines_of_ordinary_invoices_are_shuffled_once(spark, shop):
-    assert shuffle_keys(market_baskets.invoice_baskets(spark, shop)) == [["invoice"]]
+def test_the_lines_of_ordinary_invoices_are_shuffled_once(spark, shop, monkeypatch):
+    monkeypatch.setattr("patronlens.operators.baskets.partitions_for", lambda *_: 3)
+    found = market_baskets.invoice_baskets(spark, shop)
+    assert shuffle_keys(found) == [["invoice"]]
+    assert found.rdd.getNumPartitions() == 3
 
 
 @pytest.mark.parametrize(
